@@ -14,7 +14,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
             connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
-        return connection.sql(statement).to_arrow_table()
+        result = connection.sql(statement).to_arrow_table()
+    in_utc = pa.timestamp("us", "UTC")
+    fields = (f.with_type(in_utc) if pa.types.is_timestamp(f.type) else f for f in result.schema)
+    return result.cast(pa.schema(fields))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:

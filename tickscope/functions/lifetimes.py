@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 
 class Moments(NamedTuple):
@@ -17,6 +18,17 @@ class Moments(NamedTuple):
         """The population variance, 0 where there are no values."""
         return self.squares / np.maximum(self.n, 1)
 
+    def take(self, positions: np.ndarray) -> "Moments":
+        """The moments at the given positions."""
+        return Moments(*(column[positions] for column in self))
+
+    def pooled_with(self, other: "Moments") -> "Moments":
+        """Position by position, the moments of both sets of values together."""
+        n = self.n + other.n
+        gap = other.mean - self.mean
+        move = gap * (other.n / np.maximum(n, 1))
+        return Moments(n, self.mean + move, self.squares + other.squares + gap * self.n * move)
+
 
 def moments_by(position: np.ndarray, values: np.ndarray, size: int) -> Moments:
     """Moments of the values at each of `size` positions. Equal values give exactly no variance."""
@@ -46,13 +58,27 @@ def live_moments(start: np.ndarray, stop: np.ndarray, values: np.ndarray, steps:
             np.concatenate([values[odd_start], values[odd_stop]]),
             block[-1] + 1,
         )
-        total = _pool(total, Moments(*(column[block] for column in blocks)))
+        total = total.pooled_with(blocks.take(block))
         start, stop, block = (start + 1) >> 1, stop >> 1, block >> 1
     return total
 
 
-def _pool(left: Moments, right: Moments) -> Moments:
-    n = left.n + right.n
-    gap = right.mean - left.mean
-    move = gap * (right.n / np.maximum(n, 1))
-    return Moments(n, left.mean + move, left.squares + right.squares + gap * left.n * move)
+def batch_windows(
+    group: np.ndarray, batch_no: np.ndarray, time: np.ndarray, price: np.ndarray, horizon: int
+) -> tuple[np.ndarray, np.ndarray, Moments]:
+    """Replay rows sorted by group and batch, with one step for each batch of each group.
+
+    Returns each row's step, and for each step the newest time so far and the moments of the prices
+    received within `horizon` of it. A row whose price is NaN only moves the time forward.
+    """
+    starts_batch = np.r_[True, (batch_no[1:] != batch_no[:-1]) | (group[1:] != group[:-1])]
+    ends_batch = np.r_[starts_batch[1:], True]
+    step = np.cumsum(starts_batch) - 1
+    newest = pd.Series(time).groupby(group).cummax().to_numpy()[ends_batch]
+
+    # Newest times never fall, so a price is in the window from its own batch until the first one
+    # whose newest time has left it behind. Complex numbers sort as (group, time) pairs.
+    clocks = group[ends_batch] + 1j * newest
+    expiry = np.searchsorted(clocks, group + 1j * (time + horizon), side="right")
+    priced = ~np.isnan(price)
+    return step, newest, live_moments(step[priced], expiry[priced], price[priced], len(newest))

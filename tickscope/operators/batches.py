@@ -10,14 +10,13 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
 from tickscope.functions import moments
-from tickscope.functions.lifetimes import live_moments
+from tickscope.functions.lifetimes import batch_windows
 from tickscope.functions.times import micros, shift, slot_start
 from tickscope.operators.scoring import baseline_columns
 from tickscope.operators.ticks import usable_ticks
@@ -36,11 +35,21 @@ from tickscope.sources.scratch import lookup_table, materialize
 
 BATCH_KEYS = ["symbol", "batch_no"]
 
+# Ticks retained from earlier batches are replayed under this number, below that of any real batch.
+EARLIER_BATCH = -(2**62)
+
 _BASELINE = "newest_time timestamp, window_count bigint, average_price double, std_dev double"
 # Busy symbols are replayed in stretches this many horizons long, which overlap by one horizon.
 _HORIZONS_PER_STRETCH = 12
 
 
+def with_batch_no(ticks: DataFrame) -> DataFrame:
+    """The ticks as they are if they have a `batch_no`, and otherwise as a single batch."""
+    if "batch_no" in ticks.columns:
+        return ticks
+    return ticks.withColumn("batch_no", F.lit(0).cast("long"))
+
+
 def batch_scores(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Usable ticks with their batch's baseline and their unrounded score and flag."""
     quiet, busy = split_by_size(usable_ticks(ticks), ["symbol"])
@@ -147,22 +156,10 @@ def _add_baselines(
 ) -> Columns:
     batch_no, price = rows["batch_no"].to_numpy(), rows["price"].to_numpy()
     time = rows["event_time"].cast(pa.int64()).to_numpy()
-
-    starts_batch = np.r_[True, (batch_no[1:] != batch_no[:-1]) | (group[1:] != group[:-1])]
-    ends_batch = np.r_[starts_batch[1:], True]
-    step = np.cumsum(starts_batch) - 1
-    newest = pd.Series(time).groupby(group).cummax().to_numpy()[ends_batch]
-
-    # Newest times never fall, so a tick is in the window from its own batch until the first one
-    # whose newest time has left it behind. Complex numbers sort as (group, time) pairs.
-    expiry = np.searchsorted(
-        group[ends_batch] + 1j * newest, group + 1j * (time + horizon_micros), side="right"
-    )
-    priced = ~np.isnan(price)
-    window = live_moments(step[priced], expiry[priced], price[priced], len(newest))
-
+    step, newest, window = batch_windows(group, batch_no, time, price, horizon_micros)
     if once_per_batch:
-        rows, step = rows.filter(starts_batch), step[starts_batch]
+        step, first_rows = np.unique(step, return_index=True)
+        rows = rows.take(first_rows)
     return {
         **columns_of(rows),
         "newest_time": newest[step],

@@ -46,7 +46,7 @@ def cusum_drift_alerts(
 
 
 def _accumulate_drift(
-    scores: np.ndarray, state: State | None, slack: float, limit: float
+    scores: np.ndarray, state: State, slack: float, limit: float
 ) -> tuple[Columns, State]:
     """The sum that raised an alert, negative for a fall, and 0 at all other ticks."""
     up, down = state or (0.0, 0.0)

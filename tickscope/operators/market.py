@@ -176,9 +176,9 @@ def trend_downsample(ticks: DataFrame, min_move: float = 0.002) -> DataFrame:
     return moves.select(*columns).unionByName(last.select("symbol", "tick.*")).distinct()
 
 
-def _keep_moves(prices: np.ndarray, state: State | None, min_move: float) -> tuple[Columns, State]:
+def _keep_moves(prices: np.ndarray, state: State, min_move: float) -> tuple[Columns, State]:
     is_kept = np.zeros(len(prices), dtype=bool)
-    is_kept[0] = state is None
+    is_kept[0] = not state
     (kept,) = state or [float(prices[0])]
     band = min_move * abs(kept) + TOLERANCE
     for index, price in enumerate(prices.tolist()):

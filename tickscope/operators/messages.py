@@ -39,6 +39,17 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return usable_ticks(ticks).withColumns(message).drop("symbol", "price", "event_time")
 
 
+def read_back(messages: DataFrame) -> DataFrame:
+    """Add the `symbol`, `price` and `event_time` that `encode_ticks` put in, checking nothing."""
+    body = F.from_json(
+        F.col("payload").cast("string"), "symbol string, price double, timestamp decimal(19,6)"
+    )
+    event_time = F.timestamp_micros((F.col("_body.timestamp") * 1_000_000).cast("long"))
+    return messages.withColumn("_body", body).select(
+        *messages.columns, "_body.symbol", "_body.price", event_time.alias("event_time")
+    )
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each `payload`'s `symbol`, `price` and `event_time`, and a `status`.
 

@@ -116,7 +116,7 @@ def ewma_scores(
     return detector.score(baselines).drop("average_price", "std_dev")
 
 
-def _smooth(prices: np.ndarray, state: State | None, weight: float) -> tuple[Columns, State]:
+def _smooth(prices: np.ndarray, state: State, weight: float) -> tuple[Columns, State]:
     def smoothed(start: float, values: np.ndarray) -> np.ndarray:
         return pd.Series(np.r_[start, values]).ewm(alpha=weight, adjust=False).mean().to_numpy()
 

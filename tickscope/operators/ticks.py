@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickscope.functions.numbers import is_finite
 from tickscope.functions.times import shift
 from tickscope.series.ordered import Series
+from tickscope.sources.scratch import lookup_table
 
 TICK_COLUMNS = ("tick_id", "symbol", "price", "event_time")
 TICK_ORDER = ("event_time", "tick_id")
@@ -43,7 +44,8 @@ def is_late(max_lateness: timedelta = MAX_LATENESS) -> Column:
 def filter_symbols(rows: DataFrame, symbols: str | Sequence[str] | DataFrame) -> DataFrame:
     """Keep the rows of one symbol, of a list of them, or of those in a table's `symbol` column."""
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols, "symbol", "left_semi").select(*rows.columns)
+        wanted = lookup_table(symbols.select("symbol").distinct())
+        return rows.join(wanted, "symbol", "left_semi").select(*rows.columns)
     return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else [*symbols]))
 
 

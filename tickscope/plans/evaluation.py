@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.operators import evaluation
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.history import inject_spikes
-from tickscope.sources.tables import load_table
+from tickscope.plans.inputs import load_table
 
 # Whatever is learned is learned from the ticks before this time, and tested on the rest.
 TRAIN_UNTIL = datetime(2025, 3, 4, 1, tzinfo=UTC)

@@ -7,8 +7,8 @@ from tickscope.jobs import backfill, publish
 from tickscope.operators import messages, quality, sketches
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.plans import sql_parts as sql
+from tickscope.plans.inputs import load_table, use_all_cores
 from tickscope.sources.scratch import scratch_folder
-from tickscope.sources.tables import load_table, use_all_cores
 from tickscope.sources.topics import FolderTopic
 
 
@@ -17,7 +17,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
     ticks = load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS)
     publish.publish_ticks(use_all_cores(ticks), topic)
-    published = messages.decode_messages(topic.read(spark, headers="tick_id bigint"))
+    published = messages.read_back(topic.read(spark, headers="tick_id bigint"))
     return published.select(*TICK_COLUMNS, F.col("payload").cast("string"))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.jobs import publish
 from tickscope.operators import history, shards
 from tickscope.plans import sql_parts as sql
+from tickscope.plans.inputs import load_table
 from tickscope.sources.scratch import scratch_folder
-from tickscope.sources.tables import load_table
 
 
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.models import clusters, forecast, regimes, spikes
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.evaluation import TRAIN_UNTIL
+from tickscope.plans.inputs import load_table
 from tickscope.sources.scratch import scratch_folder
-from tickscope.sources.tables import load_table
 
 
 def spike_classifier(

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.operators import correlation, market, sketches
 from tickscope.operators.scored import WINDOW_CHOICES
 from tickscope.plans import sql_parts as sql
+from tickscope.plans.inputs import load_table
 from tickscope.sources.scratch import materialize
-from tickscope.sources.tables import load_table
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

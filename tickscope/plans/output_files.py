@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators import output_files
 from tickscope.plans import sql_parts as sql
-from tickscope.sources.tables import load_table, use_all_cores
+from tickscope.plans.inputs import load_table, use_all_cores
 
 
 def recent_sink_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators import alerts, reports, scored
 from tickscope.plans import sql_parts as sql
-from tickscope.sources.tables import load_table
-
-
-def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's rows that have a symbol and a readable time, typed."""
-    return scored.reportable(scored.clean_scored(load_table(spark, data_dir, "scored_rows")))
+from tickscope.plans.inputs import load_scored, load_table
 
 
 def clean_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +19,18 @@ SELECT *, {sql.MINUTES_ELAPSED} AS minutes_elapsed, rank() OVER (ORDER BY event_
 FROM typed"""
 
 
+def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the last three minutes in time order, on the time axis of the whole archive."""
+    timed = scored.with_minutes_elapsed(load_scored(spark, data_dir))
+    return scored.chronological(scored.recent_window(timed))
+
+
+RECENT_WINDOW_SQL = f"""
+WITH {sql.SCORED_ROWS}
+SELECT * EXCLUDE (age_us), {sql.MINUTES_ELAPSED} AS minutes_elapsed
+FROM scored QUALIFY age_us <= 180000000 ORDER BY event_time, symbol, price NULLS FIRST"""
+
+
 def stored_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived rows whose flag disagrees with their own mean and deviation."""
     return scored.stored_flag_audit(load_table(spark, data_dir, "scored_rows"))
@@ -90,15 +97,7 @@ def first_anomaly_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.dedup_anomalies(load_scored(spark, data_dir))
 
 
-ALERTS = f"""{sql.SCORED_ROWS},
-alerts AS (
-    SELECT symbol, {sql.slot("event_time", 60)} AS minute_start, event_time, price, z_score,
-        count(*) OVER (PARTITION BY symbol, minute_start) AS flagged_rows, age_us
-    FROM scored WHERE is_anomaly
-    QUALIFY row_number() OVER (PARTITION BY symbol, minute_start
-                               ORDER BY event_time, price NULLS LAST, z_score NULLS LAST) = 1)"""
-
-FIRST_ANOMALY_PER_MINUTE_SQL = f"WITH {ALERTS} SELECT * EXCLUDE (age_us) FROM alerts"
+FIRST_ANOMALY_PER_MINUTE_SQL = f"WITH {sql.ALERTS} SELECT * EXCLUDE (age_us) FROM alerts"
 
 
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANOMALY_FEED_SQL = f"""
-WITH {ALERTS}
+WITH {sql.ALERTS}
 SELECT (row_number() OVER (ORDER BY event_time DESC, symbol))::INT AS position,
     symbol, price, z_score, event_time
 FROM alerts QUALIFY position <= 20"""
@@ -119,7 +118,7 @@ def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_ALERT_SQL = f"""
-WITH {ALERTS}
+WITH {sql.ALERTS}
 SELECT symbol, price, event_time
 FROM (FROM alerts ORDER BY event_time DESC, symbol LIMIT 1) WHERE age_us < 300000000"""
 

@@ -7,8 +7,8 @@ from tickscope.jobs import score_table
 from tickscope.operators import batches, clipping, drift, scoring
 from tickscope.operators.ticks import TICK_COLUMNS, is_late
 from tickscope.plans import sql_parts as sql
+from tickscope.plans.inputs import load_table
 from tickscope.sources.scratch import scratch_folder
-from tickscope.sources.tables import load_table
 
 
 def score_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

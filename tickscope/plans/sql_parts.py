@@ -125,6 +125,14 @@ scored AS (
     SELECT *, epoch_us(max(event_time) OVER ()) - epoch_us(event_time) AS age_us
     FROM typed WHERE symbol <> '')"""
 
+ALERTS = f"""{SCORED_ROWS},
+alerts AS (
+    SELECT symbol, {slot("event_time", 60)} AS minute_start, event_time, price, z_score,
+        count(*) OVER (PARTITION BY symbol, minute_start) AS flagged_rows, age_us
+    FROM scored WHERE is_anomaly
+    QUALIFY row_number() OVER (PARTITION BY symbol, minute_start
+                               ORDER BY event_time, price NULLS LAST, z_score NULLS LAST) = 1)"""
+
 IS_RECENT = "age_us <= window_minutes * 60000000::BIGINT"
 DASHBOARD_WINDOWS = "windows AS (SELECT unnest([1, 3, 5, 10, 15, 30]) AS window_minutes)"
 MINUTES_ELAPSED = "(epoch_us(event_time) - epoch_us(min(event_time) OVER ())) / 6e7"

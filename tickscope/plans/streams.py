@@ -9,17 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.detector import SCORED_COLUMNS
 from tickscope.functions.times import slot_number
 from tickscope.operators.scored import clean_scored
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.plans import sql_parts as sql
+from tickscope.plans.inputs import load_table
 from tickscope.sources.output_folder import read_scored
 from tickscope.sources.scratch import scratch_folder
-from tickscope.sources.tables import load_table
 from tickscope.sources.topics import FolderTopic
-from tickscope.streaming import dashboard, monitoring, scorer, windows
+from tickscope.streaming import dashboard, keyed_scorer, monitoring, scorer, windows
 from tickscope.streaming.replay import StartJob, replay, replay_instalments
 from tickscope.streaming.run import POLL_INTERVAL, Run
 from tickscope.streaming.tables import BatchLog, Snapshots
@@ -63,6 +64,23 @@ polled AS (SELECT *, {sql.slot("appended_at", 2)} AS batch_no FROM decoded WHERE
 SELECT {sql.ROUNDED_SCORES} FROM batched"""
 
 
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks scored in keyed state, and appended to one flat CSV folder with a commit log."""
+    busy = keyed_scorer.find_busy_symbols(load_table(spark, data_dir, "ticks"))
+    folder = scratch_folder(spark, "scored")
+
+    def start(ticks: DataFrame, run: Run) -> StreamingQuery:
+        scored = keyed_scorer.score_stream(ticks, busy_symbols=busy)
+        return keyed_scorer.write_scored(scored, run, folder)
+
+    _replay_batches(spark, data_dir, start)
+    return read_scored(spark, folder)
+
+
+SCORE_STREAM_SQL = f"""
+WITH {sql.USED_TICKS}, {sql.batched("used")} SELECT {sql.ROUNDED_SCORES} FROM batched"""
+
+
 def resume_after_outage(
     spark: SparkSession, data_dir: str, outage: tuple[datetime, datetime] = OUTAGE
 ) -> DataFrame:

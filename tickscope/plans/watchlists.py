@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators import alerts
-from tickscope.operators.watchlists import WatchlistReports, prices_as_viewed
+from tickscope.operators.scored import anomalies
+from tickscope.operators.ticks import filter_symbols
+from tickscope.operators.watchlists import WatchlistReports, prices_as_viewed, watched_symbols
 from tickscope.plans import sql_parts as sql
-from tickscope.plans.reports import ALERTS, load_scored
-from tickscope.sources.tables import load_table
+from tickscope.plans.inputs import load_scored, load_table
 
 _CHOSEN = f"""{sql.SCORED_ROWS},
 settings AS (
@@ -72,6 +73,18 @@ FROM series JOIN recent USING (window_minutes, symbol)
 QUALIFY count(*) OVER (PARTITION BY window_minutes, symbol) >= 2"""
 
 
+def watched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged row, before any deduplication, of the symbols that some viewer watches."""
+    watched = watched_symbols(load_table(spark, data_dir, "watchlists"))
+    return filter_symbols(anomalies(load_scored(spark, data_dir)), watched)
+
+
+WATCHED_ANOMALIES_SQL = f"""
+WITH {sql.SCORED_ROWS}
+SELECT * EXCLUDE (age_us) FROM scored
+WHERE is_anomaly AND symbol IN (SELECT unnest(wanted) FROM watchlists)"""
+
+
 def watchlist_prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that each viewer could see at their last page view."""
     return prices_as_viewed(
@@ -101,7 +114,7 @@ def alerts_as_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERTS_AS_VIEWED_SQL = f"""
-WITH {ALERTS}
+WITH {sql.ALERTS}
 SELECT watchlist_id, symbol, price, event_time
 FROM watchlists
 LEFT JOIN alerts ON epoch_us(viewed_at) - epoch_us(event_time) BETWEEN 0 AND 299999999

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +21,7 @@ from tickscope.series.ordered import SLICE, Series
 from tickscope.sources.scratch import lookup_table, materialize
 
 State = list[float]
-Step = Callable[[np.ndarray, State | None], tuple[Columns, State]]
+Step = Callable[[np.ndarray, State], tuple[Columns, State]]
 
 _UNCUT = -1
 
@@ -29,7 +29,7 @@ _UNCUT = -1
 def walk(series: Series, value_column: str, step: Step, outputs: str) -> DataFrame:
     """Add the columns that `step` computes along each series, whose order must have no ties.
 
-    `step` takes consecutive values and the state before them (None at the start of a series). It
+    `step` takes consecutive values and the state before them (empty at the start of a series). It
     returns the columns declared in `outputs` and the state after them.
     """
     columns = series.to_frame().columns
@@ -70,12 +70,11 @@ def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: St
 
     # A piece that left its state untouched is expected to do so again, so one pass carries a
     # state through any number of them.
-    earlier = Window.partitionBy(*series.keys).orderBy("_piece")
-    changed_exit = F.when(~F.col("_exit").eqNullSafe(F.col("_entry")), F.col("_exit"))
-    handed_over = F.last(changed_exit, ignorenulls=True).over(
-        earlier.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_settled = F.col("_handed_over").eqNullSafe(F.col("_entry"))
+    by_piece = Window.partitionBy(*series.keys).orderBy("_piece")
+    earlier = by_piece.rowsBetween(Window.unboundedPreceding, -1)
+    changed_exit = F.when(F.col("_exit") != F.col("_entry"), F.col("_exit"))
+    handed_over = F.coalesce(F.last(changed_exit, ignorenulls=True).over(earlier), _no_state())
+    is_settled = F.col("_handed_over") == F.col("_entry")
 
     walked = _in_walking_order(rows, None, keys, series.order).mapInArrow(emit_exits, schema)
     while True:
@@ -94,12 +93,17 @@ def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: St
 def _in_walking_order(
     rows: DataFrame, entries: DataFrame | None, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    if entries is None:
-        rows = rows.withColumn("_entry", F.lit(None).cast("array<double>"))
-    else:
+    entry = _no_state()
+    if entries is not None:
         # One row per slice, and `Series` bounds the number of slices.
         rows = rows.join(F.broadcast(entries), list(keys), "left")
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+        entry = F.coalesce("_entry", entry)
+    return rows.withColumn("_entry", entry).repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _no_state() -> Column:
+    # Not null: Spark takes quadratic time to convert a run of null arrays to Arrow.
+    return F.array().cast("array<double>")
 
 
 def _walk_batches(

@@ -1,4 +1,4 @@
-"""Parquet tables: the named inputs of a data folder, and tables stored by date and hour."""
+"""Parquet tables stored by date and hour."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,6 @@ from tickscope.sources.scratch import materialize
 HOUR_COLUMNS = ["date", "hour"]
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly parsing."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the planner knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,0 +1,124 @@
+"""Scoring as a stream-to-stream operator, with each symbol's window in Spark's state store.
+
+It gives the same scores as `scorer`, in one Spark job per micro-batch, and its output can go to any
+streaming sink. State is laid out before the ticks are seen, so busy symbols must be named in
+advance: their ticks are dealt into lanes that each keep a part of the window.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
+from tickscope.functions.lifetimes import Moments, batch_windows
+from tickscope.functions.times import micros
+from tickscope.operators.batches import BATCH_KEYS, EARLIER_BATCH, with_batch_no
+from tickscope.operators.ticks import has_symbol, usable_ticks
+from tickscope.series.groups import GROUP_ROWS, large_groups
+from tickscope.sources.output_folder import CSV_OPTIONS, as_csv_rows
+from tickscope.streaming.run import Run
+
+_STATE = "instants binary, prices binary"
+_LANE_ROWS = (
+    "symbol string, batch_no bigint, instant bigint, price double, lane bigint, "
+    "n bigint, mean double, squares double"
+)
+
+
+def find_busy_symbols(ticks: DataFrame, k: int = 100) -> list[str]:
+    """Of the symbols in a recording that are too large for one task, the `k` largest."""
+    large = large_groups(ticks.where(has_symbol()), ["symbol"])
+    return [] if large is None else [row.symbol for row in large.sort(F.desc(GROUP_ROWS)).take(k)]
+
+
+def score_stream(
+    ticks: DataFrame,
+    detector: Detector = DEFAULT_DETECTOR,
+    busy_symbols: Sequence[str] = (),
+    lanes: int = 16,
+) -> DataFrame:
+    """Score each usable tick against its symbol's window after its batch, however late it is.
+
+    A `batch_no` column divides a micro-batch into several arrival batches. Idle symbols never
+    expire. A restart may add busy symbols or lanes; taking any away needs a new checkpoint.
+    """
+    ticks = with_batch_no(usable_ticks(ticks))
+    is_busy = F.col("symbol").isin([*busy_symbols])
+    all_lanes = F.sequence(F.lit(0), F.lit(lanes - 1))
+    lane = F.when(is_busy, F.pmod(F.xxhash64(*ticks.columns), lanes)).otherwise(0)
+    instant = F.unix_micros("event_time").alias("instant")
+    rows = ticks.select(*BATCH_KEYS, instant, "price", lane.alias("lane"))
+    if busy_symbols:
+        # Every lane learns each batch's newest time from rows without a price.
+        times = ticks.where(is_busy).select(*BATCH_KEYS, instant)
+        clocks = times.mapInPandas(_newest_per_batch, times.schema)
+        clocks = clocks.withColumn("lane", F.explode(all_lanes))
+        rows = rows.unionByName(clocks, allowMissingColumns=True)
+
+    rows = rows.groupBy("symbol", "lane").applyInPandasWithState(
+        partial(_advance_window, horizon_micros=micros(detector.horizon)),
+        _LANE_ROWS,
+        _STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    if busy_symbols:
+        # Those rows now carry one lane's moments, which all lanes need.
+        targets = F.when(F.col("price").isNull(), all_lanes).otherwise(F.array("lane"))
+        shared = rows.withColumn("target", F.explode(targets))
+        rows = shared.groupBy("symbol", "target").applyInPandas(_pool_lanes, shared.schema)
+
+    baselines = rows.select(
+        "symbol",
+        "price",
+        F.timestamp_micros("instant").alias("event_time"),
+        F.col("mean").alias("average_price"),
+        F.sqrt(F.col("squares") / F.col("n")).alias("std_dev"),
+    )
+    return round_statistics(detector.score(baselines))
+
+
+def write_scored(scored: DataFrame, run: Run, folder: str) -> StreamingQuery:
+    """Append a stream of scored ticks to one flat folder of CSV files, with a commit log."""
+    return run.write(as_csv_rows(scored), "csv", {**CSV_OPTIONS, "path": folder})
+
+
+def _newest_per_batch(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for chunk in chunks:
+        yield chunk.groupby(BATCH_KEYS, as_index=False).max()
+
+
+def _advance_window(
+    _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, horizon_micros: int
+) -> Iterator[pd.DataFrame]:
+    new = pd.concat(chunks).sort_values("batch_no")
+    instants, prices = state.get if state.exists else (b"", b"")
+    time = np.r_[np.frombuffer(instants, "<i8"), new["instant"]]
+    price = np.r_[np.frombuffer(prices, "<f8"), new["price"]]
+    retained = len(time) - len(new)
+    batch_no = np.r_[np.full(retained, EARLIER_BATCH), new["batch_no"]]
+
+    step, newest, window = batch_windows(np.zeros_like(time), batch_no, time, price, horizon_micros)
+    kept = time >= newest[-1] - horizon_micros
+    state.update((time[kept].astype("<i8").tobytes(), price[kept].astype("<f8").tobytes()))
+    yield new.assign(**window.take(step[retained:])._asdict())
+
+
+def _pool_lanes(rows: pd.DataFrame) -> pd.DataFrame:
+    is_tick = rows["price"].notna()
+    if is_tick.all():
+        return rows
+    parts = rows[~is_tick].drop_duplicates(["lane", "batch_no"]).sort_values("batch_no")
+    by_lane = (
+        Moments(*(part[name].to_numpy() for name in Moments._fields))
+        for _, part in parts.groupby("lane")
+    )
+    ticks = rows[is_tick]
+    step = np.searchsorted(parts["batch_no"].unique(), ticks["batch_no"])
+    return ticks.assign(**reduce(Moments.pooled_with, by_lane).take(step)._asdict())

@@ -1,8 +1,8 @@
 """The live scorer: every tick is scored against its symbol's last five minutes as it arrives.
 
 Each symbol's window is kept between micro-batches as a table inside the checkpoint, and a
-micro-batch is scored by the same table operators as a stored history. Keyed state would tie a
-symbol to one task; this way even the busiest symbol is spread over the cluster.
+micro-batch is scored by the same table operators as a stored history. Whichever symbol turns busy
+is thus spread over the cluster. `keyed_scorer` trades that for a lower cost per micro-batch.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import shift, slot_number
-from tickscope.operators.batches import retained_ticks, score_batches
+from tickscope.operators.batches import EARLIER_BATCH, retained_ticks, score_batches, with_batch_no
 from tickscope.operators.messages import decode_ticks
 from tickscope.operators.scored import anomalies, newest_time
 from tickscope.operators.ticks import MAX_LATENESS, usable_ticks
@@ -25,9 +25,6 @@ from tickscope.sources.scratch import cached, lookup_table
 from tickscope.streaming.run import POLL_INTERVAL, BatchHandler, Run
 from tickscope.streaming.tables import BatchLog, Snapshots, batch_folder
 
-# Retained ticks enter a micro-batch under this number, which is below that of any real batch.
-_EARLIER_BATCH = -(2**62)
-
 
 @dataclass(frozen=True)
 class LatenessLimit:
@@ -84,8 +81,6 @@ def start_scorer(
     Under a `lateness` limit, a symbol is forgotten once no accepted tick can need its window.
     """
     history = Snapshots(f"{run.checkpoint}/history")
-    if "batch_no" not in ticks.columns:
-        ticks = ticks.withColumn("batch_no", F.lit(0).cast("long"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -94,10 +89,10 @@ def start_scorer(
                 known = _drop_stale(known, lateness, batch_id)
                 needed_from = shift(newest_time(known), -(lateness.delay + detector.horizon))
                 kept = known.where(F.col("event_time") >= needed_from)
-            sink(score_batches(known, detector).where(F.col("batch_no") > _EARLIER_BATCH), batch_id)
+            sink(score_batches(known, detector).where(F.col("batch_no") > EARLIER_BATCH), batch_id)
             history.write(_windows(kept, detector.horizon), batch_id)
 
-    return run.for_each_batch(usable_ticks(ticks), score)
+    return run.for_each_batch(with_batch_no(usable_ticks(ticks)), score)
 
 
 def start_message_scorer(
@@ -147,7 +142,7 @@ def read_baselines(spark: SparkSession, history: Snapshots) -> DataFrame:
 
 def _windows(ticks: DataFrame, horizon: timedelta) -> DataFrame:
     retained = retained_ticks(ticks.select("symbol", "price", "event_time"), horizon)
-    return retained.withColumn("batch_no", F.lit(_EARLIER_BATCH)).hint("rebalance")
+    return retained.withColumn("batch_no", F.lit(EARLIER_BATCH)).hint("rebalance")
 
 
 def _drop_stale(ticks: DataFrame, lateness: LatenessLimit, batch_id: int) -> DataFrame:
