@@ -56,6 +56,8 @@ DECODED = {
     b"null": NOT_JSON,
     b"7": NOT_JSON,
     b"{'symbol':'A'}": NOT_JSON,
+    message(price=b"01"): NOT_JSON,
+    message(symbol=b'"\t"'): NOT_JSON,
     message()[:-1]: NOT_JSON,
     message() + b" x": NOT_JSON,
     message() + b"," + message(): NOT_JSON,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
 from tickscope.functions import moments
 from tickscope.functions.lifetimes import batch_windows
-from tickscope.functions.times import micros, shift, slot_start
+from tickscope.functions.times import micros, shift
 from tickscope.operators.scoring import baseline_columns
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.folds import max_of
@@ -31,6 +31,7 @@ from tickscope.series.groups import (
     split_by_size,
 )
 from tickscope.series.ordered import Series
+from tickscope.series.trailing import STRETCH, stretch_of, with_stretches
 from tickscope.sources.scratch import lookup_table, materialize
 
 BATCH_KEYS = ["symbol", "batch_no"]
@@ -39,8 +40,6 @@ BATCH_KEYS = ["symbol", "batch_no"]
 EARLIER_BATCH = -(2**62)
 
 _BASELINE = "newest_time timestamp, window_count bigint, average_price double, std_dev double"
-# Busy symbols are replayed in stretches this many horizons long, which overlap by one horizon.
-_HORIZONS_PER_STRETCH = 12
 
 
 def with_batch_no(ticks: DataFrame) -> DataFrame:
@@ -96,22 +95,16 @@ def _replay_in_stretches(ticks: DataFrame, horizon: timedelta) -> DataFrame:
     crowded stretch deals its ticks into lanes; each lane replays all the stretch's batches, and
     the lanes' moments are pooled.
     """
-    stretch = horizon * _HORIZONS_PER_STRETCH
-    keys = ["symbol", "_stretch"]
+    keys = ["symbol", STRETCH]
     latest = materialize(ticks.groupBy(*BATCH_KEYS).agg(F.max("event_time").alias("_latest")))
     batches = (
         Series.of(latest, ["symbol"], ["batch_no"])
         .running("event_time", max_of(F.col("_latest")))
         .to_frame()
-        .select(*BATCH_KEYS, "event_time", slot_start("event_time", stretch).alias("_stretch"))
-    )
-    reach = [slot_start(time, stretch) for time in ("event_time", shift("event_time", horizon))]
-    members = ticks.select(
-        *BATCH_KEYS,
-        "event_time",
-        "price",
-        F.explode(F.array_distinct(F.array(*reach))).alias("_stretch"),
+        .select(*BATCH_KEYS, "event_time", stretch_of("event_time", horizon).alias(STRETCH))
     )
+    quotes = ticks.select(*BATCH_KEYS, "event_time", "price")
+    members = with_stretches(quotes, "event_time", horizon)
 
     crowded = large_groups(members, keys)
     if crowded is not None:

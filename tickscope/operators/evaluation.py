@@ -20,7 +20,7 @@ from tickscope.operators.ticks import TICK_COLUMNS, TICK_ORDER, usable_ticks
 from tickscope.series.asof import lookup_as_of
 from tickscope.series.folds import moments_of, sum_of
 from tickscope.series.quantiles import order_statistic
-from tickscope.series.trailing import with_trailing
+from tickscope.series.trailing import SPAN, with_trailing
 from tickscope.sources.scratch import lookup_table, materialize
 
 
@@ -72,15 +72,16 @@ def detector_sweep(
 
     Only the horizon changes a tick's window, so all other settings are tried in one aggregation.
     """
-    horizons = F.explode(F.array_distinct(F.lit([*horizons_seconds]))).alias("horizon_seconds")
-    labelled = with_labels(usable_ticks(ticks), labels)
-    baselines = with_trailing(
-        labelled.select("symbol", "event_time", "price", "is_spike", horizons),
-        ["symbol", "horizon_seconds"],
+    windows = with_trailing(
+        with_labels(usable_ticks(ticks), labels),
+        ["symbol"],
         "event_time",
-        F.col("horizon_seconds").cast("long") * micros(SECOND),
+        [seconds * SECOND for seconds in horizons_seconds],
         {"_moments": (moments_of, F.col("price"))},
-    ).withColumns(baseline_columns(F.col("_moments")))
+    )
+    baselines = windows.withColumns(baseline_columns(F.col("_moments"))).withColumn(
+        "horizon_seconds", (F.col(SPAN) / micros(SECOND)).cast("int")
+    )
 
     def trial(min_std: float, threshold: float) -> Column:
         detector = Detector(min_std=min_std, threshold=threshold)
@@ -93,6 +94,7 @@ def detector_sweep(
 
     trials = F.array(*(trial(*setting) for setting in product(min_stds, thresholds)))
     # An unlabelled row per horizon keeps every combination in the result, even without labels.
+    horizons = F.explode(F.lit([*horizons_seconds])).alias("horizon_seconds")
     placeholders = ticks.sparkSession.range(1, numPartitions=1).select(horizons)
     return with_rates(
         baselines.where(F.col("is_spike").isNotNull())

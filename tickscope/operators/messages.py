@@ -3,9 +3,12 @@
 Encoding and decoding work on tables and streams alike.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscope.functions.barrier import computed_once
 from tickscope.functions.numbers import finite_or_null, round_half_away
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.ordered import Series
@@ -13,6 +16,13 @@ from tickscope.series.ordered import Series
 # Later times are taken for another unit, such as milliseconds.
 MAX_EPOCH_SECONDS = 9e9
 
+# Nearly all messages have the publishers' own layout and no escapes. Splitting those is several
+# times cheaper than parsing them, so only the others go to the JSON parser.
+_NUMBER = r"-?(0|[1-9]\d*+)(\.\d++)?"
+_PLAIN_MESSAGE = (
+    rf'^\{{"symbol": ?"[^"\\\x00-\x1f]++", ?"price": ?{_NUMBER}, ?"timestamp": ?{_NUMBER}\}}\z'
+)
+
 # Spark's JSON parser ignores whatever follows the first value. Inside an envelope, trailing text
 # is a syntax error instead, or keeps the checksum behind it from being read. Variants keep JSON's
 # own types apart, so "1.5" and true are not mistaken for numbers.
@@ -29,12 +39,9 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     The price is rounded to cents and the time keeps its microseconds. The key is the symbol, so
     that a broker keeps each symbol's ticks in order.
     """
-    seconds = F.unix_micros("event_time").cast("decimal(19,0)") / F.lit(1_000_000)
-    body = F.struct(
-        "symbol",
-        round_half_away(F.col("price")).alias("price"),
-        seconds.cast("decimal(19,6)").alias("timestamp"),
-    )
+    seconds = F.unix_micros("event_time") * F.lit(Decimal("0.000001"))
+    price = round_half_away(F.col("price"))
+    body = F.struct("symbol", price.alias("price"), seconds.alias("timestamp"))
     message = {"key": F.col("symbol").cast("binary"), "payload": F.to_json(body).cast("binary")}
     return usable_ticks(ticks).withColumns(message).drop("symbol", "price", "event_time")
 
@@ -56,37 +63,27 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A bad field is null and leaves the others intact. The status is the first that applies of
     'not_json', 'no_symbol', 'no_price', 'no_time' and 'ok'.
     """
-    text = F.col("payload").cast("string")
-    checksum = F.crc32("payload")
-    envelope = F.concat(
-        F.lit('{"body":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
-    )
-    parsed = F.from_json(F.when(F.is_valid_utf8(text), envelope), _ENVELOPE, _JSON_OPTIONS)
-    is_one_value = (
-        F.col("_parsed.error").isNull()
-        & (F.size("_parsed.body") == 1)
-        & (F.col("_parsed.checksum") == checksum)
-    )
-    body = F.col("_body")
-    fields = F.struct(
-        _symbol(body["symbol"]).alias("symbol"),
-        finite_or_null(F.to_json(body["price"]).try_cast("double")).alias("price"),
-        F.to_json(body["timestamp"]).alias("_seconds"),
-    )
+    text, is_plain = F.col("_text"), F.col("_is_plain")
+    fields = F.when(is_plain, _plain_fields(text)).otherwise(_parsed_fields(F.col("_parsed"), text))
+    typed = {
+        "symbol": F.col("_fields.symbol"),
+        "price": finite_or_null(F.col("_fields.price").try_cast("double")),
+        "event_time": _event_time(F.col("_fields.seconds")),
+    }
     status = (
-        F.when(body.isNull(), "not_json")
+        F.when(F.col("_fields").isNull(), "not_json")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("price").isNull(), "no_price")
         .when(F.col("event_time").isNull(), "no_time")
         .otherwise("ok")
     )
     return (
-        messages.withColumn("_parsed", parsed)
-        .withColumn("_body", F.when(is_one_value, F.get("_parsed.body", 0)))
-        # Filters are not pushed through a generator, so they cannot cause a second parse.
-        .select(*messages.columns, "_body", F.inline(F.array(fields)))
-        .withColumn("event_time", _event_time(F.col("_seconds")))
-        .select(*messages.columns, "symbol", "price", "event_time", status.alias("status"))
+        messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
+        .withColumn("_is_plain", text.rlike(_PLAIN_MESSAGE))
+        .withColumn("_parsed", _parse(F.when(~is_plain, text)))
+        .withColumn("_fields", computed_once(fields))
+        .withColumns(typed)
+        .select(*messages.columns, *typed, status.alias("status"))
     )
 
 
@@ -121,9 +118,36 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def _symbol(value: Column) -> Column:
-    is_text_or_number = F.to_json(value).rlike(r'^(?!""$)["\d-]')
-    return F.when(is_text_or_number, value.cast("string"))
+def _fields(symbol: Column, price: Column, seconds: Column) -> Column:
+    """A message's symbol, and the JSON texts of its price and time."""
+    return F.struct(symbol.alias("symbol"), price.alias("price"), seconds.alias("seconds"))
+
+
+def _plain_fields(text: Column) -> Column:
+    between_quotes = F.split(text, '"')
+    price, seconds = (F.btrim(F.get(between_quotes, index), F.lit(": ,}")) for index in (6, 8))
+    return _fields(F.get(between_quotes, 3), price, seconds)
+
+
+def _parse(text: Column) -> Column:
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"checksum":'), checksum, F.lit("}"))
+    return F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
+
+
+def _parsed_fields(envelope: Column, text: Column) -> Column:
+    """The fields of a parsed envelope, or null unless it holds exactly one object."""
+    body = F.get(envelope["body"], 0)
+    is_one_object = (
+        envelope["error"].isNull()
+        & (envelope["checksum"] == F.xxhash64(text))
+        & (F.size(envelope["body"]) == 1)
+        & body.isNotNull()
+    )
+    is_text_or_number = F.to_json(body["symbol"]).rlike(r'^(?!""$)["\d-]')
+    symbol = F.when(is_text_or_number, body["symbol"].cast("string"))
+    fields = _fields(symbol, F.to_json(body["price"]), F.to_json(body["timestamp"]))
+    return F.when(is_one_object, fields)
 
 
 def _event_time(seconds_text: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.detector import STATISTICS
+from tickscope.functions.barrier import computed_once
 from tickscope.functions.csv_text import split_fields, split_records
 from tickscope.functions.numbers import parse_number
 from tickscope.functions.times import parse_instant, shift
@@ -103,8 +104,7 @@ def audit_output_files(files: DataFrame) -> DataFrame:
 def _with_lines(files: DataFrame) -> DataFrame:
     """Add each file's `_header` and data `_lines`, as arrays of fields."""
     records = F.transform(split_records(F.col("file_text")), split_fields)
-    # Filters are not pushed through a generator, so they cannot cause a second parse.
-    return files.withColumn("_records", F.explode(F.array(records))).withColumns(
+    return files.withColumn("_records", computed_once(records)).withColumns(
         {
             "_header": F.get("_records", 0),
             "_lines": F.filter("_records", lambda _, index: index > 0),

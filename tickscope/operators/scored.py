@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, SCORED_COLUMNS, STATISTICS, Detector
+from tickscope.functions.barrier import computed_once
 from tickscope.functions.numbers import finite_or_null, is_finite
 from tickscope.functions.times import MINUTE, elapsed, parse_instant, shift
 from tickscope.operators.ticks import has_symbol
@@ -34,8 +35,7 @@ def clean_scored(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumns(absent)
         .withColumns({**typed, "is_anomaly": parse_flag(F.col("is_anomaly"))})
-        # Filters are not pushed through a generator, so they cannot cause a second parse.
-        .withColumn("event_time", F.explode(F.array(parse_instant(F.col("time_text")))))
+        .withColumn("event_time", computed_once(parse_instant(F.col("time_text"))))
         .where(F.col("event_time").isNotNull())
         .select(*others, *SCORED_COLUMNS)
     )

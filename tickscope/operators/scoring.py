@@ -1,6 +1,5 @@
 """Scoring a history of ticks by event time alone, regardless of how the ticks arrived."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -10,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
-from tickscope.functions.times import micros, slot_start
+from tickscope.functions.times import slot_start
 from tickscope.operators.ticks import tick_series, usable_ticks
-from tickscope.series.folds import FoldFactory, moments_of
+from tickscope.series.folds import moments_of
 from tickscope.series.groups import Columns, split_by_size
 from tickscope.series.quantiles import medians
-from tickscope.series.trailing import with_trailing
+from tickscope.series.trailing import SPAN, Aggregates, with_trailing
 from tickscope.series.walk import State, walk
 from tickscope.sources.scratch import lookup_table
 
@@ -37,7 +36,7 @@ def rolling_scores(
     detector: Detector = DEFAULT_DETECTOR,
     *,
     earlier_only: bool = False,
-    also: Mapping[str, tuple[FoldFactory, Column]] | None = None,
+    also: Aggregates | None = None,
 ) -> DataFrame:
     """Usable ticks with their trailing window's baseline and their unrounded score and flag.
 
@@ -48,11 +47,12 @@ def rolling_scores(
         usable_ticks(ticks),
         ["symbol"],
         "event_time",
-        micros(detector.horizon),
+        [detector.horizon],
         {"_moments": (moments_of, F.col("price")), **(also or {})},
         strict=earlier_only,
     )
-    return detector.score(windows.withColumns(baseline_columns(F.col("_moments"))).drop("_moments"))
+    baselines = windows.withColumns(baseline_columns(F.col("_moments")))
+    return detector.score(baselines.drop("_moments", SPAN))
 
 
 def score_rolling(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:

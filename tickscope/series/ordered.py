@@ -57,6 +57,8 @@ class Series:
         long_series = large_groups(measured, keys)
         if long_series is not None:
             cuts, cut_count = _choose_cuts(measured, long_series, keys, order)
+            # Every carry reads the rows once more.
+            rows = rows if sized_like is None else materialize(rows)
             rows = _assign_slices(rows, cuts, cut_count, keys, order)
         return cls(rows, tuple(keys), tuple(order), has_cuts=long_series is not None)
 

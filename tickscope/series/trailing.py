@@ -1,51 +1,92 @@
 """Aggregates over a trailing span of time, at a cost that does not grow with the span.
 
 Spark evaluates a sliding frame afresh for every row. Instead, time is divided into blocks as long
-as the span. A row's span is then the end of the previous block plus the start of its own: two
-running aggregates, which need one shuffle between them.
+as the span. A row's span is then the end of the previous block plus the start of its own, which
+are two running aggregates. Rows are shuffled once, in stretches of several blocks.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscope.functions.times import micros, shift, slot_number
 from tickscope.series.folds import FoldFactory
+from tickscope.series.groups import split_by_size
 from tickscope.series.ordered import Series
 
+STRETCH = "_stretch"
+SPAN = "_span_micros"
+
+# Neighbouring stretches overlap by one span, so one row in this many is shuffled twice.
+_SPANS_PER_STRETCH = 12
+
+Aggregates = Mapping[str, tuple[FoldFactory, Column]]
+
+
+def stretch_of(time: Column | str, span: timedelta) -> Column:
+    """The number of the stretch that holds `time`."""
+    return slot_number(time, span * _SPANS_PER_STRETCH)
+
+
+def with_stretches(rows: DataFrame, time_column: str, span: timedelta) -> DataFrame:
+    """Each row under its own `STRETCH`, and again under the next if that starts within `span`."""
+    own, reached = stretch_of(time_column, span), stretch_of(shift(time_column, span), span)
+    return rows.withColumn(STRETCH, F.explode(F.sequence(own, reached)))
+
 
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
     time_column: str,
-    span_micros: Column | int,
-    aggregates: Mapping[str, tuple[FoldFactory, Column]],
+    spans: Sequence[timedelta],
+    aggregates: Aggregates,
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Add aggregates over each row's key, from `span_micros` before its time through that time.
+    """Each row once per `SPAN`, with aggregates over its key from that long ago through its time.
 
     `aggregates` maps new column names to a fold and the value to fold. With `strict`, rows at the
-    very same time are left out. A span given as a column must be constant within a key.
+    very same time are left out.
     """
-    instant = F.unix_micros(time_column)
-    offset = F.pmod(instant, span_micros)
-    # Every row appears twice: in its own block, and one span later as that block's history.
-    is_history = F.col("_is_history")
-    block = instant - offset + F.when(is_history, span_micros).otherwise(0)
-    doubled = rows.withColumn("_is_history", F.explode(F.lit([False, True]))).withColumns(
-        {"_block": block, "_offset": offset}
+    by_stretch = (*keys, STRETCH)
+    by_block, order = (*by_stretch, SPAN, "_block"), ("_instant",)
+    small, large = split_by_size(with_stretches(rows, time_column, max(spans)), by_stretch)
+
+    blocks = _in_blocks(small.repartition(*by_stretch), time_column, spans)
+    result = _fold_blocks(Series(blocks, by_block, order, has_cuts=False), aggregates, strict)
+    if large is not None:
+        # A crowded stretch is shuffled block by block, and a crowded block is cut further.
+        series = Series.of(_in_blocks(large, time_column, spans), by_block, order)
+        result = result.unionByName(_fold_blocks(series, aggregates, strict))
+
+    is_own_stretch = F.col(STRETCH) == stretch_of(time_column, max(spans))
+    return result.where(is_own_stretch).select(*rows.columns, SPAN, *aggregates)
+
+
+def _in_blocks(rows: DataFrame, time_column: str, spans: Sequence[timedelta]) -> DataFrame:
+    """Every row twice per span: in its own block, and one span later as that block's history."""
+    roles = [
+        F.struct(F.lit(micros(span)).cast("long").alias(SPAN), F.lit(later).alias("_is_history"))
+        for span in sorted(set(spans))
+        for later in (False, True)
+    ]
+    delay = F.when(F.col("_is_history"), F.col(SPAN)).otherwise(0)
+    return (
+        rows.select("*", F.inline(F.array(*roles)))
+        .withColumn("_instant", F.unix_micros(time_column) + delay)
+        .withColumn("_block", F.col("_instant") - F.pmod("_instant", SPAN))
     )
 
-    series = Series.of(doubled, [*keys, "_block"], ["_offset"])
+
+def _fold_blocks(series: Series, aggregates: Aggregates, strict: bool) -> DataFrame:
+    is_history = F.col("_is_history")
     for name, (fold_of, value) in aggregates.items():
         series = series.running(name, fold_of(F.when(is_history, value)), backward=True)
     series = series.where(~is_history)
     for name, (fold_of, value) in aggregates.items():
-        series = series.running(f"_own_{name}", fold_of(value), strict=strict)
-
-    totals = (
-        fold_of(value).combine(F.col(name), F.col(f"_own_{name}")).alias(name)
-        for name, (fold_of, value) in aggregates.items()
-    )
-    return series.to_frame().select(*rows.columns, *totals)
+        fold = fold_of(value)
+        series = series.running("_own", fold, strict=strict)
+        series = series.with_column(name, fold.combine(F.col(name), F.col("_own")))
+    return series.to_frame()

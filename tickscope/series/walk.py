@@ -37,9 +37,9 @@ def walk(series: Series, value_column: str, step: Step, outputs: str) -> DataFra
     if series.has_cuts:
         # A row on a cut joins the slice before it: alone it could never outgrow a wrong guess.
         piece = F.coalesce(F.shiftright(SLICE, 1), F.lit(_UNCUT))
-        rows = materialize(series.rows.select(*columns, piece.alias("_piece")))
+        rows = series.rows.select(*columns, piece.alias("_piece"))
         cut_rows = rows.where(F.col("_piece") != _UNCUT).select(*keys, *series.order, value_column)
-        entries = _settle_entries(cut_rows, series, value_column, step)
+        entries = _settle_entries(materialize(cut_rows), series, value_column, step)
     else:
         rows, entries = series.to_frame().withColumn("_piece", F.lit(_UNCUT)), None
 

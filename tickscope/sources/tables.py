@@ -57,5 +57,5 @@ def upsert_hours(rows: DataFrame, time_column: str, key: str, path: str) -> None
     if folders.exists(spark, path):
         rows, time = materialize(rows), F.col(time_column)
         stored = only_hours(read_hours(spark, path, rows.schema.toDDL()), rows, time, time)
-        rows = rows.unionByName(stored.join(rows.select(key), key, "left_anti"))
+        rows = rows.unionByName(stored.join(rows.select(key).distinct(), key, "left_anti"))
     write_hours(rows, time_column, path)

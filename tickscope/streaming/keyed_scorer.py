@@ -25,9 +25,10 @@ from tickscope.sources.output_folder import CSV_OPTIONS, as_csv_rows
 from tickscope.streaming.run import Run
 
 _STATE = "instants binary, prices binary"
-_LANE_ROWS = (
-    "symbol string, batch_no bigint, instant bigint, price double, lane bigint, "
-    "n bigint, mean double, squares double"
+# A lane returns its rows as arrays in one row, as the state operator has a high cost per row.
+_LANE_OUTPUT = (
+    "symbol string, lane bigint, batch_no array<bigint>, instant array<bigint>, "
+    "price array<double>, n array<bigint>, mean array<double>, squares array<double>"
 )
 
 
@@ -61,13 +62,14 @@ def score_stream(
         clocks = clocks.withColumn("lane", F.explode(all_lanes))
         rows = rows.unionByName(clocks, allowMissingColumns=True)
 
-    rows = rows.groupBy("symbol", "lane").applyInPandasWithState(
+    packed = rows.groupBy("symbol", "lane").applyInPandasWithState(
         partial(_advance_window, horizon_micros=micros(detector.horizon)),
-        _LANE_ROWS,
+        _LANE_OUTPUT,
         _STATE,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    rows = packed.select("symbol", "lane", F.inline(F.arrays_zip(*packed.columns[2:])))
     if busy_symbols:
         # Those rows now carry one lane's moments, which all lanes need.
         targets = F.when(F.col("price").isNull(), all_lanes).otherwise(F.array("lane"))
@@ -95,7 +97,7 @@ def _newest_per_batch(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _advance_window(
-    _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, horizon_micros: int
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, horizon_micros: int
 ) -> Iterator[pd.DataFrame]:
     new = pd.concat(chunks).sort_values("batch_no")
     instants, prices = state.get if state.exists else (b"", b"")
@@ -107,7 +109,8 @@ def _advance_window(
     step, newest, window = batch_windows(np.zeros_like(time), batch_no, time, price, horizon_micros)
     kept = time >= newest[-1] - horizon_micros
     state.update((time[kept].astype("<i8").tobytes(), price[kept].astype("<f8").tobytes()))
-    yield new.assign(**window.take(step[retained:])._asdict())
+    rows = (batch_no[retained:], time[retained:], price[retained:], *window.take(step[retained:]))
+    yield pd.DataFrame([(*key, *rows)])
 
 
 def _pool_lanes(rows: pd.DataFrame) -> pd.DataFrame:

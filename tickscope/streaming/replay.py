@@ -17,8 +17,12 @@ _DEFAULT_MIN_INSTALMENTS = 2
 # Watermarks free state only between micro-batches, so their size is tied to the cluster's.
 _ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_PARTITION = 50_000
-# With isolation, every restart would launch Python workers of its own.
-_RESTART_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+_REPLAY_SETTINGS = {
+    # With isolation, every restart would launch Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The next instalment frees old state soon enough.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 StartJob = Callable[[DataFrame, Run], StreamingQuery]
 
@@ -53,7 +57,7 @@ def replay_instalments(
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    run = Run(f"{folder}/checkpoint", None, {**_RESTART_SETTINGS, **(settings or {})})
+    run = Run(f"{folder}/checkpoint", None, {**_REPLAY_SETTINGS, **(settings or {})})
     numbered = table.withColumn("instalment", instalment).hint("rebalance")
     numbered.write.partitionBy("instalment").parquet(staged)
 

@@ -37,9 +37,11 @@ def timely_ticks(ticks: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> Da
     delay = interval_text(max_lateness + SECOND)
     accepted = usable_ticks(ticks).where(~is_late(max_lateness)).select(*TICK_COLUMNS)
     arrival_clock = (
-        ticks.select(F.coalesce("received_at", F.timestamp_seconds(F.lit(0))).alias("event_time"))
+        ticks.select(F.col("received_at").alias("event_time"))
+        .dropna()
         .withWatermark("event_time", delay)
-        .where(F.unix_micros("event_time") == -(2**63))
+        # No row passes. A constant false would let the planner remove the watermark too.
+        .where(F.col("event_time").isNull())
     )
     return accepted.withWatermark("event_time", delay).unionByName(
         arrival_clock, allowMissingColumns=True
