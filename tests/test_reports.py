@@ -15,7 +15,7 @@ from tickscope.operators.scored import (
     reportable,
 )
 from tickscope.operators.ticks import filter_symbols
-from tickscope.operators.watchlists import WatchlistReports
+from tickscope.operators.watchlists import choose_symbols, price_trends, watchlist_changes
 
 ROWS = [
     ("AAA", 90.0, iso(0), 90.0, 0.0, 0.0, "false"),
@@ -41,9 +41,9 @@ def scored(spark):
 
 
 @pytest.fixture(scope="module")
-def lists(spark, scored):
+def chosen(spark, scored):
     rows = [(1, ["CCC", "ZZZ", None, "AAA", "CCC"], 3, None), (2, None, None, None)]
-    return WatchlistReports(scored, table(spark, WATCHLISTS, rows))
+    return choose_symbols(scored, table(spark, WATCHLISTS, rows))
 
 
 def test_missing_columns_mean_no_scores_and_no_flags(spark):
@@ -87,20 +87,20 @@ def test_the_banner_lasts_under_five_minutes(scored, as_of, rows):
     assert_same_rows(alerts.latest_alert(scored, at(as_of)), [("AAA", 110.0, at(490))] * rows)
 
 
-def test_watchlists_keep_their_order_or_fall_back(lists):
+def test_watchlists_keep_their_order_or_fall_back(chosen):
     expected = [(1, 0, "CCC"), (1, 1, "AAA"), (2, 0, "AAA"), (2, 1, "BBB"), (2, 2, "CCC")]
-    assert_same_rows(lists.symbols(), expected)
+    assert_same_rows(chosen.select("watchlist_id", "position", "symbol"), expected)
 
 
-def test_watchlist_changes(lists):
+def test_watchlist_changes(chosen):
     assert_same_rows(
-        lists.changes().where("watchlist_id = 2").drop("watchlist_id"),
+        watchlist_changes(chosen).where("watchlist_id = 2").drop("watchlist_id"),
         [("AAA", 100, 105, 5, "up"), ("BBB", 50, 40, -20, "down"), ("CCC", 7, 7, 0, "up")],
     )
 
 
-def test_a_series_of_one_point_is_not_charted(lists):
-    series = lists.trends().groupBy("symbol", "list_count").min("minutes_elapsed")
+def test_a_series_of_one_point_is_not_charted(scored, chosen):
+    series = price_trends(scored, chosen).groupBy("symbol", "list_count").min("minutes_elapsed")
     assert_same_rows(series, [("AAA", 2, 7.0), ("BBB", 1, 7.5)])
 
 
@@ -111,8 +111,8 @@ def test_changes_from_zero(spark):
         for symbol, ends in prices.items()
         for second, price in enumerate(ends)
     ]
-    lists = WatchlistReports(typed(spark, rows), table(spark, WATCHLISTS, [(1, [], 1, None)]))
+    chosen = choose_symbols(typed(spark, rows), table(spark, WATCHLISTS, [(1, [], 1, None)]))
     assert_same_rows(
-        lists.changes().select("symbol", "pct_change", "direction"),
+        watchlist_changes(chosen).select("symbol", "pct_change", "direction"),
         [("A", 0, "up"), ("B", math.inf, "up"), ("C", -math.inf, "down"), ("D", 0, "up")],
     )

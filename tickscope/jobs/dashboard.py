@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.operators.alerts import anomaly_feed, latest_alert
 from tickscope.operators.reports import kpis, top_symbols
 from tickscope.operators.scored import DEFAULT_WINDOW, reportable
-from tickscope.operators.watchlists import WatchlistReports, default_watchlist
+from tickscope.operators.watchlists import (
+    choose_symbols,
+    default_watchlist,
+    price_trends,
+    watchlist_changes,
+)
 from tickscope.sources.output_folder import load_recent_output
 from tickscope.sources.scratch import scratch_scope
 
@@ -32,12 +37,12 @@ def refresh_dashboard(
     with scratch_scope(spark):
         scored = reportable(load_recent_output(spark, folder, as_of))
         viewers = default_watchlist(spark) if watchlists is None else watchlists
-        lists = WatchlistReports(scored, viewers, minutes)
+        chosen = choose_symbols(scored, viewers, minutes)
         reports = {
             "headline": kpis(scored, [minutes]).drop("window_minutes"),
             "alert": latest_alert(scored, as_of),
-            "watchlist_changes": lists.changes(),
-            "price_trends": lists.trends(),
+            "watchlist_changes": watchlist_changes(chosen),
+            "price_trends": price_trends(scored, chosen),
             "top_symbols": top_symbols(scored, minutes),
             "anomaly_feed": anomaly_feed(scored),
         }

@@ -5,6 +5,8 @@ time of its last page view, `viewed_at`. Scored rows are reduced to one per symb
 they meet the watchlists, so a busy symbol is never multiplied by its many watchers.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,127 +36,66 @@ def default_watchlist(spark: SparkSession) -> DataFrame:
     )
 
 
-class WatchlistReports:
-    """The reports on a table of watchlists, which share one summary of the scored rows."""
+def choose_symbols(
+    scored: DataFrame, watchlists: DataFrame, default_minutes: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each list's wanted symbols that have rows in its window, with `position` counted from 0.
 
-    def __init__(
-        self, scored: DataFrame, watchlists: DataFrame, default_minutes: int = DEFAULT_WINDOW
-    ) -> None:
-        self._settings = watchlists.select(
-            "watchlist_id",
-            F.array_distinct(F.coalesce("wanted", F.lit([*DEFAULT_SYMBOLS]))).alias("wanted"),
-            F.coalesce("window_minutes", F.lit(default_minutes)).alias("window_minutes"),
-        )
-        longest_window = self._settings.agg(F.max("window_minutes")).scalar()
-        self._scored = scored
-        self._minutes = lookup_table(
-            with_age(scored)
-            .where(F.col("age_minutes") <= longest_window)
-            .groupBy("symbol", "age_minutes")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min(timed_price()).alias("first"),
-                F.max(timed_price()).alias("latest"),
-            )
-        )
-        self._chosen = self._choose_symbols()
-
-    def symbols(self) -> DataFrame:
-        """Each list's wanted symbols that have recent rows, with `position` counted from 0.
+    A list without any gets the first few such symbols in code point order instead. Each row also
+    has the symbol's `row_count`, `first_price` and `latest_price` within the window.
+    """
+    settings = watchlists.select(
+        "watchlist_id",
+        F.array_distinct(F.coalesce("wanted", F.lit([*DEFAULT_SYMBOLS]))).alias("wanted"),
+        F.coalesce("window_minutes", F.lit(default_minutes)).alias("window_minutes"),
+    )
+    trading = lookup_table(_trading_symbols(scored, settings.select("window_minutes")))
+    in_list_order = Window.partitionBy("watchlist_id").orderBy("position")
+    wanted = (
+        settings.select("*", F.posexplode("wanted").alias("position", "symbol"))
+        .join(trading, _SERIES_KEYS)
+        .withColumn("position", F.row_number().over(in_list_order))
+    )
+    first_symbols = top_rows_by(trading, ["window_minutes"], [F.asc("symbol")], FALLBACK_SYMBOLS)
+    unmatched = settings.join(wanted, "watchlist_id", "left_anti")
+    chosen = wanted.unionByName(unmatched.join(first_symbols, "window_minutes"))
+    return chosen.withColumn("position", F.col("position") - 1).drop("wanted")
 
-        A list without any gets the first few recent symbols in code point order instead.
-        """
-        return self._chosen.select("watchlist_id", "position", "symbol")
 
-    def changes(self) -> DataFrame:
-        """First and latest recent price and the percent change of each list's symbols.
+def watchlist_changes(chosen: DataFrame) -> DataFrame:
+    """The percent change and its `direction` for the rows of `choose_symbols`.
 
-        The change is 0 without prices or movement, and infinite for a move away from zero.
-        """
-        first, latest = F.col("first_price"), F.col("latest_price")
-        change = (
-            F.when(first.eqNullSafe(latest), 0.0)
-            .when(first == 0, F.signum(latest) * float("inf"))
-            .otherwise((latest - first) / first * 100)
-        )
-        prices = lookup_table(
-            self._recent_minutes(self._chosen.select(*_SERIES_KEYS).distinct())
-            .groupBy(*_SERIES_KEYS)
-            .agg(
-                F.min("first")["price"].alias("first_price"),
-                F.max("latest")["price"].alias("latest_price"),
-            )
-        )
-        return (
-            self._chosen.join(prices, _SERIES_KEYS)
-            .select("watchlist_id", "symbol", first, latest, change.alias("pct_change"))
-            .withColumn("direction", F.when(F.col("pct_change") >= 0, "up").otherwise("down"))
-        )
-
-    def trends(self, max_series: int = MAX_SERIES, min_points: int = 2) -> DataFrame:
-        """The recent points of each list's first `max_series` symbols, every series only once.
+    The change is 0 without prices or movement, and infinite for a move away from zero.
+    """
+    first, latest = F.col("first_price"), F.col("latest_price")
+    change = (
+        F.when(first.eqNullSafe(latest), 0.0)
+        .when(first == 0, F.signum(latest) * math.inf)
+        .otherwise((latest - first) / first * 100)
+    )
+    changes = chosen.select("watchlist_id", "symbol", first, latest, change.alias("pct_change"))
+    return changes.withColumn("direction", F.when(F.col("pct_change") >= 0, "up").otherwise("down"))
 
-        `list_count` says how many lists chart a series. One with fewer than `min_points` is left
-        out, and no other symbol takes its place.
-        """
-        charted = (
-            self._chosen.where(F.col("position") < max_series)
-            .groupBy(*_SERIES_KEYS)
-            .agg(F.count("*").alias("list_count"))
-        )
-        series = lookup_table(
-            self._recent_minutes(charted)
-            .groupBy(*_SERIES_KEYS, "list_count")
-            .agg(F.sum("row_count").alias("points"))
-            .where(F.col("points") >= min_points)
-        )
-        age = F.col("age_minutes")
-        return (
-            with_age(with_minutes_elapsed(self._scored))
-            .where(age <= series.agg(F.max("window_minutes")).scalar())
-            .join(series, "symbol")
-            .where(age <= F.col("window_minutes"))
-            .select(*_SERIES_KEYS, "event_time", "minutes_elapsed", "price", "list_count")
-        )
 
-    def _recent_minutes(self, series: DataFrame) -> DataFrame:
-        joined = series.join(self._minutes, "symbol")
-        return joined.where(F.col("age_minutes") <= F.col("window_minutes"))
+def price_trends(
+    scored: DataFrame, chosen: DataFrame, max_series: int = MAX_SERIES, min_points: int = 2
+) -> DataFrame:
+    """The recent points of each list's first `max_series` chosen symbols, every series only once.
 
-    def _choose_symbols(self) -> DataFrame:
-        columns = ["watchlist_id", "window_minutes", "symbol"]
-        last_seen = lookup_table(
-            self._minutes.groupBy("symbol").agg(F.min("age_minutes").alias("age_minutes"))
-        )
-        in_list_order = Window.partitionBy("watchlist_id").orderBy("place")
-        trading = (
-            self._settings.select("*", F.posexplode("wanted").alias("place", "symbol"))
-            .join(last_seen, "symbol")
-            .where(F.col("age_minutes") <= F.col("window_minutes"))
-            .select(*columns, F.row_number().over(in_list_order).alias("position"))
-        )
-        stand_ins = (
-            self._settings.join(trading, "watchlist_id", "left_anti")
-            .join(self._first_symbols(last_seen), "window_minutes")
-            .select(*columns, "position")
-        )
-        return trading.unionByName(stand_ins).withColumn("position", F.col("position") - 1)
-
-    def _first_symbols(self, last_seen: DataFrame) -> DataFrame:
-        """Per window in use, its first symbols. They are among the first of each age within it."""
-        by_name = [F.asc("symbol")]
-        oldest = last_seen.agg(F.zeroifnull(F.max("age_minutes"))).scalar()
-        ages = (
-            self._settings.select("window_minutes")
-            .where(F.col("window_minutes") >= 0)
-            .distinct()
-            .withColumn("reach", F.least("window_minutes", oldest))
-            .select("window_minutes", F.explode(F.sequence(F.lit(0), "reach")).alias("age_minutes"))
-        )
-        candidates = top_rows_by(last_seen, ["age_minutes"], by_name, FALLBACK_SYMBOLS)
-        return top_rows_by(
-            ages.join(candidates, "age_minutes"), ["window_minutes"], by_name, FALLBACK_SYMBOLS
-        )
+    `list_count` says how many lists chart a series. One with fewer than `min_points` is left out,
+    and no other symbol takes its place.
+    """
+    series = lookup_table(
+        chosen.where((F.col("position") < max_series) & (F.col("row_count") >= min_points))
+        .groupBy(*_SERIES_KEYS)
+        .agg(F.count("*").alias("list_count"))
+    )
+    return (
+        _within_longest_window(with_minutes_elapsed(scored), series)
+        .join(series, "symbol")
+        .where(F.col("age_minutes") <= F.col("window_minutes"))
+        .select(*_SERIES_KEYS, "event_time", "minutes_elapsed", "price", "list_count")
+    )
 
 
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
@@ -202,3 +143,37 @@ def unseen_alerts(scored: DataFrame, watchlists: DataFrame) -> DataFrame:
     ).withColumnRenamed("found", "first_time")
     columns = ["watchlist_id", *keys, "first_time"]
     return later_minutes.select(*columns).union(viewed_minutes.select(*columns).dropna())
+
+
+def _trading_symbols(scored: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per `window_minutes` in use and symbol with rows in that window."""
+    minutes = lookup_table(
+        _within_longest_window(scored, windows)
+        .groupBy("symbol", "age_minutes")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(timed_price()).alias("first"),
+            F.max(timed_price()).alias("latest"),
+        )
+    )
+    oldest = minutes.agg(F.zeroifnull(F.max("age_minutes"))).scalar()
+    ages = (
+        windows.where(F.col("window_minutes") >= 0)
+        .distinct()
+        .withColumn("reach", F.least("window_minutes", oldest))
+        .select("window_minutes", F.explode(F.sequence(F.lit(0), "reach")).alias("age_minutes"))
+    )
+    return (
+        minutes.join(ages, "age_minutes")
+        .groupBy(*_SERIES_KEYS)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first")["price"].alias("first_price"),
+            F.max("latest")["price"].alias("latest_price"),
+        )
+    )
+
+
+def _within_longest_window(scored: DataFrame, windows: DataFrame) -> DataFrame:
+    longest = windows.agg(F.max("window_minutes")).scalar()
+    return with_age(scored).where(F.col("age_minutes") <= longest)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscope.operators import alerts
+from tickscope.operators import alerts, watchlists
 from tickscope.operators.scored import anomalies
 from tickscope.operators.ticks import filter_symbols
-from tickscope.operators.watchlists import WatchlistReports, prices_as_viewed, watched_symbols
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.inputs import load_scored, load_table
 
@@ -26,13 +25,14 @@ offered AS (
 chosen AS (FROM offered WHERE position < if(matches > 0, matches, 5))"""
 
 
-def _reports(spark: SparkSession, data_dir: str) -> WatchlistReports:
-    return WatchlistReports(load_scored(spark, data_dir), load_table(spark, data_dir, "watchlists"))
+def _chosen_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    viewers = load_table(spark, data_dir, "watchlists")
+    return watchlists.choose_symbols(load_scored(spark, data_dir), viewers)
 
 
 def resolve_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's chosen symbols that trade now, or else the first five that do."""
-    return _reports(spark, data_dir).symbols()
+    return _chosen_symbols(spark, data_dir).select("watchlist_id", "position", "symbol")
 
 
 RESOLVE_WATCHLISTS_SQL = f"WITH {_CHOSEN} SELECT watchlist_id, position, symbol FROM chosen"
@@ -40,7 +40,7 @@ RESOLVE_WATCHLISTS_SQL = f"WITH {_CHOSEN} SELECT watchlist_id, position, symbol
 
 def watchlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest price and percent change within the viewer's window, for each watched symbol."""
-    return _reports(spark, data_dir).changes()
+    return watchlists.watchlist_changes(_chosen_symbols(spark, data_dir))
 
 
 WATCHLIST_CHANGES_SQL = f"""
@@ -60,7 +60,7 @@ FROM chosen JOIN ends USING (window_minutes, symbol)"""
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series that the viewers need, each series once."""
-    return _reports(spark, data_dir).trends()
+    return watchlists.price_trends(load_scored(spark, data_dir), _chosen_symbols(spark, data_dir))
 
 
 PRICE_TRENDS_SQL = f"""
@@ -75,7 +75,7 @@ QUALIFY count(*) OVER (PARTITION BY window_minutes, symbol) >= 2"""
 
 def watched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged row, before any deduplication, of the symbols that some viewer watches."""
-    watched = watched_symbols(load_table(spark, data_dir, "watchlists"))
+    watched = watchlists.watched_symbols(load_table(spark, data_dir, "watchlists"))
     return filter_symbols(anomalies(load_scored(spark, data_dir)), watched)
 
 
@@ -87,7 +87,7 @@ WHERE is_anomaly AND symbol IN (SELECT unnest(wanted) FROM watchlists)"""
 
 def watchlist_prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that each viewer could see at their last page view."""
-    return prices_as_viewed(
+    return watchlists.prices_as_viewed(
         load_table(spark, data_dir, "ticks"), load_table(spark, data_dir, "watchlists")
     )
 

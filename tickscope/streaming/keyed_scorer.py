@@ -24,12 +24,9 @@ from tickscope.series.groups import GROUP_ROWS, large_groups
 from tickscope.sources.output_folder import CSV_OPTIONS, as_csv_rows
 from tickscope.streaming.run import Run
 
-_STATE = "instants binary, prices binary"
-# A lane returns its rows as arrays in one row, as the state operator has a high cost per row.
-_LANE_OUTPUT = (
-    "symbol string, lane bigint, batch_no array<bigint>, instant array<bigint>, "
-    "price array<double>, n array<bigint>, mean array<double>, squares array<double>"
-)
+# The state operator is slow per row, so a lane stores and returns its rows packed into bytes.
+_TICK = np.dtype([("batch_no", "<i8"), ("instant", "<i8"), ("price", "<f8")])
+_TICK_WITH_MOMENTS = np.dtype([*_TICK.descr, ("n", "<i8"), ("mean", "<f8"), ("squares", "<f8")])
 
 
 def find_busy_symbols(ticks: DataFrame, k: int = 100) -> list[str]:
@@ -64,24 +61,21 @@ def score_stream(
 
     packed = rows.groupBy("symbol", "lane").applyInPandasWithState(
         partial(_advance_window, horizon_micros=micros(detector.horizon)),
-        _LANE_OUTPUT,
-        _STATE,
+        "symbol string, lane bigint, is_clock boolean, rows binary",
+        "window binary",
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    rows = packed.select("symbol", "lane", F.inline(F.arrays_zip(*packed.columns[2:])))
-    if busy_symbols:
-        # Those rows now carry one lane's moments, which all lanes need.
-        targets = F.when(F.col("price").isNull(), all_lanes).otherwise(F.array("lane"))
-        shared = rows.withColumn("target", F.explode(targets))
-        rows = shared.groupBy("symbol", "target").applyInPandas(_pool_lanes, shared.schema)
-
-    baselines = rows.select(
-        "symbol",
-        "price",
-        F.timestamp_micros("instant").alias("event_time"),
-        F.col("mean").alias("average_price"),
-        F.sqrt(F.col("squares") / F.col("n")).alias("std_dev"),
+    # The clock rows now carry one lane's moments, which all lanes of the symbol need.
+    recipients = F.when(F.col("is_clock"), all_lanes).otherwise(F.array("lane"))
+    baselines = (
+        packed.withColumn("lane", F.explode(recipients))
+        .groupBy("symbol", "lane")
+        .applyInPandas(
+            _pool_lanes,
+            "symbol string, price double, event_time bigint, average_price double, std_dev double",
+        )
+        .withColumn("event_time", F.timestamp_micros("event_time"))
     )
     return round_statistics(detector.score(baselines))
 
@@ -99,29 +93,46 @@ def _newest_per_batch(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _advance_window(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, horizon_micros: int
 ) -> Iterator[pd.DataFrame]:
-    new = pd.concat(chunks).sort_values("batch_no")
-    instants, prices = state.get if state.exists else (b"", b"")
-    time = np.r_[np.frombuffer(instants, "<i8"), new["instant"]]
-    price = np.r_[np.frombuffer(prices, "<f8"), new["price"]]
-    retained = len(time) - len(new)
-    batch_no = np.r_[np.full(retained, EARLIER_BATCH), new["batch_no"]]
+    """Add a lane's new rows to its window, and return each with the window's moments."""
+    retained = np.frombuffer(state.get[0] if state.exists else b"", _TICK)
+    arrived = pd.concat(chunks).sort_values("batch_no")
+    new = [arrived[name].to_numpy() for name in _TICK.names]
+    rows = np.concatenate([retained, np.rec.fromarrays(new, _TICK)])
 
+    batch_no, time, price = (rows[name] for name in _TICK.names)
     step, newest, window = batch_windows(np.zeros_like(time), batch_no, time, price, horizon_micros)
-    kept = time >= newest[-1] - horizon_micros
-    state.update((time[kept].astype("<i8").tobytes(), price[kept].astype("<f8").tobytes()))
-    rows = (batch_no[retained:], time[retained:], price[retained:], *window.take(step[retained:]))
-    yield pd.DataFrame([(*key, *rows)])
-
-
-def _pool_lanes(rows: pd.DataFrame) -> pd.DataFrame:
-    is_tick = rows["price"].notna()
-    if is_tick.all():
-        return rows
-    parts = rows[~is_tick].drop_duplicates(["lane", "batch_no"]).sort_values("batch_no")
-    by_lane = (
-        Moments(*(part[name].to_numpy() for name in Moments._fields))
-        for _, part in parts.groupby("lane")
+    kept = rows[time >= newest[-1] - horizon_micros]
+    kept["batch_no"] = EARLIER_BATCH
+    state.update((kept.tobytes(),))
+
+    result = np.rec.fromarrays([*new, *window.take(step[len(retained) :])], _TICK_WITH_MOMENTS)
+    is_clock = np.isnan(result["price"])
+    _, one_per_batch = np.unique(result["batch_no"][is_clock], return_index=True)
+    parts = [(False, result[~is_clock]), (True, result[is_clock][one_per_batch])]
+    yield pd.DataFrame(
+        [(*key, kind, part.tobytes()) for kind, part in parts if len(part)],
+        columns=["symbol", "lane", "is_clock", "rows"],
+    )
+
+
+def _pool_lanes(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
+    """Unpack one lane's ticks, with the moments of all the symbol's lanes together."""
+
+    def moments(rows: np.ndarray) -> Moments:
+        return Moments(*(rows[name] for name in Moments._fields))
+
+    is_clock = packed["is_clock"]
+    ticks = np.frombuffer(b"".join(packed["rows"][~is_clock]), _TICK_WITH_MOMENTS)
+    window = moments(ticks)
+    if clocks := [np.frombuffer(rows, _TICK_WITH_MOMENTS) for rows in packed["rows"][is_clock]]:
+        step = np.searchsorted(clocks[0]["batch_no"], ticks["batch_no"])
+        window = reduce(Moments.pooled_with, map(moments, clocks)).take(step)
+    return pd.DataFrame(
+        {
+            "symbol": key[0],
+            "price": ticks["price"],
+            "event_time": ticks["instant"],
+            "average_price": window.mean,
+            "std_dev": np.sqrt(window.variance),
+        }
     )
-    ticks = rows[is_tick]
-    step = np.searchsorted(parts["batch_no"].unique(), ticks["batch_no"])
-    return ticks.assign(**reduce(Moments.pooled_with, by_lane).take(step)._asdict())

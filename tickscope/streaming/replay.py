@@ -17,6 +17,10 @@ _DEFAULT_MIN_INSTALMENTS = 2
 # Watermarks free state only between micro-batches, so their size is tied to the cluster's.
 _ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_PARTITION = 50_000
+_MAX_ROWS_PER_FILE = 100_000
+# With more instalments than this, a shuffle is cheaper than a small file per task and instalment.
+_MAX_FOLDERS_PER_TASK = 8
+
 _REPLAY_SETTINGS = {
     # With isolation, every restart would launch Python workers of its own.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -58,8 +62,11 @@ def replay_instalments(
     folder = scratch_folder(spark, "replay")
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
     run = Run(f"{folder}/checkpoint", None, {**_REPLAY_SETTINGS, **(settings or {})})
-    numbered = table.withColumn("instalment", instalment).hint("rebalance")
-    numbered.write.partitionBy("instalment").parquet(staged)
+    numbered = table.withColumn("instalment", instalment)
+    if count > _MAX_FOLDERS_PER_TASK:
+        numbered = numbered.hint("rebalance", "instalment")
+    writer = numbered.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+    writer.partitionBy("instalment").parquet(staged)
 
     folders.create(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
