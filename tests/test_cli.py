@@ -31,6 +31,13 @@ def test_from_price_csv_to_reports_and_archive(spark, run, tmp_path):
     assert_same_rows(rescored.groupBy("is_anomaly").count(), [(True, 1), (False, 919)])
 
 
+def test_keyed_scoring_writes_one_flat_folder(spark, run, tmp_path):
+    run("publish @prices.csv @topic --no-spikes")
+    run("score-keyed @topic @scored @scoring --once --busy-symbols K")
+    scored = spark.read.csv(f"{tmp_path}/scored/*.csv", header=True)
+    assert_same_rows(scored.groupBy("is_anomaly").count(), [("false", 920)])
+
+
 def test_the_chain_alerts_on_the_injected_spike_and_refuses_a_used_folder(spark, run, tmp_path):
     run("chain @prices.csv @work --output @alerts")
     alerts = spark.read.parquet(f"{tmp_path}/alerts")

@@ -5,6 +5,8 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tickscope.plans import streams
 from tickscope.plans.catalog import all_queries
+from tickscope.session import session_settings
+from tickscope.streaming.replay import INSTALMENTS_SETTING
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 STREAMING = [name for name in QUERIES if hasattr(streams, name)]
@@ -27,8 +29,9 @@ def test_on_awkward_data_with_large_groups_spread_out(spark, awkward_dir, tiny_t
 
 
 @pytest.mark.parametrize("name", STREAMING)
-def test_streams_on_awkward_data_across_a_restart(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+def test_streams_on_awkward_data_across_restarts(spark, awkward_dir, name):
+    with session_settings(spark, {INSTALMENTS_SETTING: "3"}):
+        check(spark, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -21,9 +21,10 @@ from tickscope.plans.catalog import all_queries
 from tickscope.session import build_session
 from tickscope.sources.scratch import scratch_folder
 from tickscope.sources.topics import open_topic
+from tickscope.streaming.keyed_scorer import score_stream, write_scored
 from tickscope.streaming.monitoring import read_archive, start_archive, start_tap
 from tickscope.streaming.run import POLL_INTERVAL, Run
-from tickscope.streaming.scorer import LatenessLimit, start_message_scorer
+from tickscope.streaming.scorer import LatenessLimit, polled_ticks, start_message_scorer
 from tickscope.streaming.tables import BatchLog
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -62,6 +63,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _score_keyed(spark: SparkSession, args: Namespace) -> None:
+    """Like score, with a lower latency and one flat folder, but busy symbols must be named."""
+    ticks = polled_ticks(open_topic(args.topic).read_stream(spark))
+    scored = score_stream(ticks, _detector(args), args.busy_symbols)
+    write_scored(scored, Run(args.checkpoint, args.trigger), args.folder).awaitTermination()
+
+
 def _tap(spark: SparkSession, args: Namespace) -> None:
     """Print every new payload of a topic, unparsed."""
     run = Run(scratch_folder(spark, "tap"), args.trigger)
@@ -119,7 +127,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, paths: str, *options: ArgumentParser) -> ArgumentParser:
-        name, summary = command.__name__.lstrip("_"), command.__doc__
+        name, summary = command.__name__[1:].replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary, parents=options)
         subparser.set_defaults(command=command)
         for path in paths.split():
@@ -146,6 +154,9 @@ def build_parser() -> ArgumentParser:
     score.add_argument("--anomaly-folder", help="also append flagged ticks here")
     score.add_argument("--drop-late", metavar="TABLE", help="drop stale ticks and count them here")
 
+    keyed = add(_score_keyed, "topic folder checkpoint", trigger, detector)
+    keyed.add_argument("--busy-symbols", nargs="+", default=[], metavar="SYMBOL")
+
     add(_tap, "topic", trigger)
     add(_archive, "topic archive checkpoint", trigger)
 

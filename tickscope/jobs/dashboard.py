@@ -1,9 +1,8 @@
 """One refresh of every table that the dashboard shows."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators.alerts import anomaly_feed, latest_alert
@@ -15,6 +14,7 @@ from tickscope.operators.watchlists import (
     price_trends,
     watchlist_changes,
 )
+from tickscope.session import run_together
 from tickscope.sources.output_folder import load_recent_output
 from tickscope.sources.scratch import scratch_scope
 
@@ -50,10 +50,5 @@ def refresh_dashboard(
         def write(name: str) -> None:
             reports[name].write.mode("overwrite").parquet(f"{report_folder}/{name}")
 
-        # The reports are small and independent, so together they fill the cluster better.
-        in_this_session = inheritable_thread_target(spark)
-        with ThreadPoolExecutor(len(reports)) as pool:
-            writes = [pool.submit(in_this_session(write), name) for name in reports]
-        for done in writes:
-            done.result()
+        run_together(spark, [partial(write, name) for name in reports])
     return spark.read.parquet(f"{report_folder}/headline")

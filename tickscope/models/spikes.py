@@ -89,14 +89,12 @@ def outlier_scores(ticks: DataFrame) -> DataFrame:
     in standard deviations.
     """
     features = materialize(with_spike_features(ticks).select("tick_id", "symbol", *FEATURES))
-    means, covariances = features.agg(
-        F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
-        F.array(*(F.zeroifnull(F.covar_pop(a, b)) for a, b in product(FEATURES, repeat=2))),
-    ).first()
+    products = [F.col(a) * F.col(b) for a, b in product(FEATURES, repeat=2)]
+    averages = features.agg(*(F.zeroifnull(F.avg(term)) for term in (*FEATURES, *products))).first()
     # Rounding keeps the order of summation from showing in the scores.
-    means, covariances = np.round(means, 6), np.round(covariances, 6).reshape(len(FEATURES), -1)
-    variances, directions = np.linalg.eigh(covariances)
-    weights = np.abs(directions[:, -1]) / (math.sqrt(variances[-1]) or 1.0)
+    means, *mean_products = np.round(averages, 6).reshape(-1, len(FEATURES))
+    variances, directions = np.linalg.eigh(mean_products - np.outer(means, means))
+    weights = np.abs(directions[:, -1]) / math.sqrt(max(variances[-1], 1e-6))
     terms = zip(FEATURES, means.tolist(), weights.tolist(), strict=True)
     score = sum((F.col(name) - mean) * weight for name, mean, weight in terms)
     return features.select("tick_id", "symbol", score.alias("outlier_score"))

@@ -14,7 +14,7 @@ from tickscope.sources.scratch import lookup_table
 def assign_shards(rows: DataFrame, total: int) -> DataFrame:
     """Deal the distinct symbols, sorted by code point, to `total` shards in turn."""
     _check_shard(1, total)
-    symbols = rows.where(has_symbol()).select("symbol").distinct()
+    symbols = lookup_table(rows.where(has_symbol()).select("symbol").distinct())
     ranked = Series.of(symbols, [], ["symbol"]).numbered("symbol_rank").to_frame()
     return ranked.withColumn("shard", (F.col("symbol_rank") % total + 1).cast("int"))
 

@@ -1,8 +1,12 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Building a Spark session, and sharing one safely."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import RLock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -15,6 +19,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,14 +38,24 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block, and restore the earlier ones after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions at the same time. A failure is raised once all have ended."""
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(copy_context().run, in_this_session(action)) for action in actions]
+    for action in started:
+        action.result()

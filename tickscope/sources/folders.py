@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,9 +51,11 @@ def empty_files(spark: SparkSession, folder: str, uris: Iterable[str]) -> Iterat
     file_system, _ = resolve(spark, folder)
     to_location = spark._jvm.org.apache.hadoop.fs.Path
     for uri in uris:
-        status = file_system.getFileStatus(to_location(unquote(uri)))
-        if status.getLen() == 0:
-            yield status.getPath().getName(), status.getModificationTime()
+        # A file may vanish after it was listed.
+        with suppress(Py4JJavaError):
+            status = file_system.getFileStatus(to_location(unquote(uri)))
+            if status.getLen() == 0:
+                yield status.getPath().getName(), status.getModificationTime()
 
 
 def literal_pattern(path: str) -> str:

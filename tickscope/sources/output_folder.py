@@ -103,6 +103,7 @@ def load_recent_output(
         return recent_files(files.drop("file_text"), as_of, max_age, max_files)
 
     listing = read_files(spark, folder, committed_only=False, modified_after=as_of - max_age)
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
     oldest = newest(listing).agg(F.min(F.unix_seconds("modified_at"))).first()[0]
     since = as_of if oldest is None else datetime.fromtimestamp(oldest - 1, UTC)
     files = read_files(spark, folder, committed_only=False, modified_after=since)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.sources import folders
-from tickscope.sources.scratch import scratch_folder
+from tickscope.sources.scratch import scratch_folder, scratch_scope
 from tickscope.streaming.run import Run
 
 INSTALMENTS_SETTING = "spark.tickscope.replay.minInstalments"
@@ -59,26 +59,26 @@ def replay_instalments(
     The job is stopped after each one and started anew from its checkpoint, which is returned.
     """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    run = Run(f"{folder}/checkpoint", None, {**_REPLAY_SETTINGS, **(settings or {})})
-    numbered = table.withColumn("instalment", instalment)
-    if count > _MAX_FOLDERS_PER_TASK:
-        numbered = numbered.hint("rebalance", "instalment")
-    writer = numbered.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-    writer.partitionBy("instalment").parquet(staged)
-
-    folders.create(spark, inbox)
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-    for number in range(count):
-        if folders.exists(spark, f"{staged}/instalment={number}"):
-            folders.move(spark, f"{staged}/instalment={number}", f"{inbox}/{number}")
-        elif number == 0:
-            # Even without rows, the job gets one batch in which to create its tables.
-            table.limit(0).write.parquet(f"{inbox}/{number}")
-        else:
-            continue
-        start_job(stream, run).awaitTermination()
+    run = Run(scratch_folder(spark, "checkpoint"), None, {**_REPLAY_SETTINGS, **(settings or {})})
+    with scratch_scope(spark):
+        staged, inbox = scratch_folder(spark, "staged"), scratch_folder(spark, "inbox")
+        numbered = table.withColumn("instalment", instalment)
+        if count > _MAX_FOLDERS_PER_TASK:
+            numbered = numbered.hint("rebalance", "instalment")
+        writer = numbered.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+        writer.partitionBy("instalment").parquet(staged)
+
+        folders.create(spark, inbox)
+        stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+        for number in range(count):
+            if folders.exists(spark, f"{staged}/instalment={number}"):
+                folders.move(spark, f"{staged}/instalment={number}", f"{inbox}/{number}")
+            elif number == 0:
+                # Even without rows, the job gets one batch in which to create its tables.
+                table.limit(0).write.parquet(f"{inbox}/{number}")
+            else:
+                continue
+            start_job(stream, run).awaitTermination()
     return run
 
 

@@ -20,6 +20,7 @@ from tickscope.operators.scored import anomalies, newest_time
 from tickscope.operators.ticks import MAX_LATENESS, usable_ticks
 from tickscope.series.folds import max_of
 from tickscope.series.ordered import Series
+from tickscope.session import run_together
 from tickscope.sources.output_folder import CSV_OPTIONS, as_csv_rows
 from tickscope.sources.scratch import cached, lookup_table
 from tickscope.streaming.run import POLL_INTERVAL, BatchHandler, Run
@@ -83,14 +84,22 @@ def start_scorer(
     history = Snapshots(f"{run.checkpoint}/history")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            known = kept = history.with_earlier(batch, batch_id)
+        with cached(history.with_earlier(batch, batch_id)) as known:
+            needed, side_outputs = known, []
             if lateness is not None:
-                known = _drop_stale(known, lateness, batch_id)
+                known, dropped = _drop_stale(known, lateness.delay)
                 needed_from = shift(newest_time(known), -(lateness.delay + detector.horizon))
-                kept = known.where(F.col("event_time") >= needed_from)
-            sink(score_batches(known, detector).where(F.col("batch_no") > EARLIER_BATCH), batch_id)
-            history.write(_windows(kept, detector.horizon), batch_id)
+                needed = known.where(F.col("event_time") >= needed_from)
+                side_outputs.append(lambda: lateness.dropped.write(dropped, batch_id))
+
+            def deliver() -> None:
+                scored = score_batches(known, detector)
+                sink(scored.where(F.col("batch_no") > EARLIER_BATCH), batch_id)
+
+            def remember() -> None:
+                history.write(_windows(needed, detector.horizon), batch_id)
+
+            run_together(batch.sparkSession, [deliver, remember, *side_outputs])
 
     return run.for_each_batch(with_batch_no(usable_ticks(ticks)), score)
 
@@ -145,8 +154,11 @@ def _windows(ticks: DataFrame, horizon: timedelta) -> DataFrame:
     return retained.withColumn("batch_no", F.lit(EARLIER_BATCH)).hint("rebalance")
 
 
-def _drop_stale(ticks: DataFrame, lateness: LatenessLimit, batch_id: int) -> DataFrame:
-    """The ticks that are in time. The newest earlier tick is retained, so it sets the clock."""
+def _drop_stale(ticks: DataFrame, delay: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The ticks that are in time, and each symbol's count of the others.
+
+    The newest tick of earlier micro-batches is always among the retained ones, and sets the clock.
+    """
     latest = ticks.groupBy("batch_no").agg(F.max("event_time").alias("_latest"))
     clocks = (
         Series.of(latest, [], ["batch_no"])
@@ -154,7 +166,6 @@ def _drop_stale(ticks: DataFrame, lateness: LatenessLimit, batch_id: int) -> Dat
         .to_frame()
     )
     timed = ticks.join(lookup_table(clocks.drop("_latest")), "batch_no")
-    is_stale = F.coalesce(F.col("event_time") < shift("_clock", -lateness.delay), F.lit(False))
+    is_stale = F.coalesce(F.col("event_time") < shift("_clock", -delay), F.lit(False))
     dropped = timed.where(is_stale).groupBy("symbol").agg(F.count("*").alias("dropped_count"))
-    lateness.dropped.write(dropped, batch_id)
-    return timed.where(~is_stale).select(*ticks.columns)
+    return timed.where(~is_stale).select(*ticks.columns), dropped
