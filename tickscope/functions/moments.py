@@ -8,13 +8,17 @@ absurd price back out of a sum of squares would leave more rounding error than r
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_TYPE = "struct<n: bigint, mean: double, variance: double>"
+
 # Means of equal prices that differ by less than this share differ only by summation error.
 _SUMMATION_NOISE = 1e-13
 
 
 def pack(n: Column, mean: Column, variance: Column) -> Column:
     """Build the struct from its parts."""
-    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
+    # The cast fixes which fields are nullable. If the optimiser can change that, it may take one
+    # column for two and prune fields that are still in use.
+    return F.struct(n, mean, variance).cast(_TYPE)
 
 
 def pool(left: Column, right: Column) -> Column:
@@ -32,8 +36,7 @@ def pool(left: Column, right: Column) -> Column:
 
 def pool_array(parts: Column) -> Column:
     """Moments of all the sets in an array together."""
-    nothing = F.lit(None).cast("struct<n: bigint, mean: double, variance: double>")
-    return F.aggregate(parts, nothing, pool)
+    return F.aggregate(parts, F.lit(None).cast(_TYPE), pool)
 
 
 def pool_over(part: Column, frame: WindowSpec) -> Column:

@@ -10,7 +10,7 @@ from tickscope.functions.times import HOUR, slot_start
 from tickscope.jobs.score_table import SCORE_SCHEMA
 from tickscope.operators.messages import decode_messages
 from tickscope.operators.scoring import rolling_scores
-from tickscope.sources.scratch import materialize, scratch_scope
+from tickscope.sources.scratch import cached, scratch_scope
 from tickscope.sources.tables import read_hours, write_hours
 
 _POSITION = ("partition_id", "log_offset")
@@ -48,9 +48,9 @@ def backfill(
     spark = messages.sparkSession
     is_needed = _is_ok() & _in_range("event_time", start and start - detector.horizon, end)
     is_rejected = ~_is_ok() & _in_range("appended_at", start, end)
-    with scratch_scope(spark):
-        # A tick can arrive at any time, so the archive cannot be pruned by hour of arrival.
-        decoded = materialize(_decode(messages).where(is_needed | is_rejected))
+    # A tick can arrive at any time, so the archive cannot be pruned by hour of arrival.
+    decoded = _decode(messages).where(is_needed | is_rejected)
+    with scratch_scope(spark), cached(decoded):
         write_hours(decoded.where(~_is_ok()), "appended_at", quarantine)
         ticks = decoded.where(_is_ok()).select(*_POSITION, "symbol", "price", "event_time")
         scores = rolling_scores(ticks, detector).where(_in_range("event_time", start, end))

@@ -11,7 +11,7 @@ from tickscope.operators.history import as_paced_ticks, inject_spikes, is_usable
 from tickscope.operators.messages import encode_ticks
 from tickscope.operators.shards import select_shard, shard_sizes, with_shards
 from tickscope.sources.price_csv import read_price_records
-from tickscope.sources.scratch import materialize, scratch_scope
+from tickscope.sources.scratch import cached, scratch_scope
 from tickscope.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,7 @@ def publish_price_csv(
     overlap; otherwise all shards are. Ticks carry the time of sending or, with `paced_from`, the
     time at which a steady feed starting then would have sent them.
     """
-    with scratch_scope(spark):
-        records = materialize(read_price_records(spark, csv_path))
+    with scratch_scope(spark), cached(read_price_records(spark, csv_path)) as records:
         if shard_index is None:
             sharded = with_shards(records, shard_total)
         else:

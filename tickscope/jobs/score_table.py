@@ -8,7 +8,7 @@ from tickscope.functions.times import shift, slot_number
 from tickscope.operators.scoring import rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, usable_ticks
 from tickscope.series.folds import sum_of
-from tickscope.sources.scratch import lookup_table, materialize
+from tickscope.sources.scratch import cached, lookup_table, materialize
 from tickscope.sources.tables import only_hours, read_hours, upsert_hours, write_hours
 
 SCORE_SCHEMA = (
@@ -47,14 +47,13 @@ def merge_ticks(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETEC
         .withColumnsRenamed({"z_score": "old_z", "window_count": "old_count"})
     )
     given = ticks.withColumn("is_given", F.lit(1))
-    merged = materialize(nearby.join(given, [*TICK_COLUMNS], "full"))
-
     old_count = F.col("old_count")
-    changes = materialize(
-        rolling_scores(merged, detector, also={"given": (sum_of, F.col("is_given"))})
-        .where((F.col("given") > 0) & ~F.col("window_count").eqNullSafe(old_count))
-        .drop("is_given", "given")
-    )
+    with cached(nearby.join(given, [*TICK_COLUMNS], "full")) as merged:
+        changes = materialize(
+            rolling_scores(merged, detector, also={"given": (sum_of, F.col("is_given"))})
+            .where((F.col("given") > 0) & ~F.col("window_count").eqNullSafe(old_count))
+            .drop("is_given", "given")
+        )
     upsert_hours(changes.drop("old_z", "old_count"), "event_time", "tick_id", table)
     return changes.select(
         "tick_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickscope.functions.numbers import TOLERANCE
 from tickscope.operators.market import with_log_returns
 from tickscope.series.quantiles import medians
-from tickscope.sources.scratch import materialize
+from tickscope.sources.scratch import cached, materialize
 
 PROFILE = ("log_ticks", "log_price", "typical_move")
 
@@ -18,20 +18,20 @@ _MAX_SEEDS = 20
 
 def symbol_profiles(ticks: DataFrame, min_ticks: int = 20) -> DataFrame:
     """Activity, price level and median tick-to-tick move of the symbols with enough ticks."""
-    moves = materialize(with_log_returns(ticks).select("symbol", "price", "log_return"))
-    levels = moves.groupBy("symbol").agg(
-        F.count("*").alias("ticks"), F.avg(F.log("price")).alias("log_price")
-    )
-    return (
-        levels.where(F.col("ticks") >= min_ticks)
-        .join(medians(moves, ["symbol"], F.abs("log_return"), "typical_move"), "symbol")
-        .select("symbol", F.log("ticks").alias("log_ticks"), "log_price", "typical_move")
-    )
+    with cached(with_log_returns(ticks).select("symbol", "price", "log_return")) as moves:
+        levels = moves.groupBy("symbol").agg(
+            F.count("*").alias("ticks"), F.avg(F.log("price")).alias("log_price")
+        )
+        return materialize(
+            levels.where(F.col("ticks") >= min_ticks)
+            .join(medians(moves, ["symbol"], F.abs("log_return"), "typical_move"), "symbol")
+            .select("symbol", F.log("ticks").alias("log_ticks"), "log_price", "typical_move")
+        )
 
 
 def symbol_clusters(ticks: DataFrame, k: int = 4, min_ticks: int = 20) -> DataFrame:
     """`symbol_profiles` with a `cluster` from 0 to `k` - 1, by k-means on standardised features."""
-    profiles = materialize(symbol_profiles(ticks, min_ticks))
+    profiles = symbol_profiles(ticks, min_ticks)
     *scales, distinct = profiles.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE), F.count_distinct(*PROFILE)
     ).first()

@@ -17,7 +17,7 @@ from tickscope.operators.scoring import rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.series.folds import sum_of
 from tickscope.series.ordered import Series
-from tickscope.sources.scratch import lookup_table, materialize
+from tickscope.sources.scratch import materialize
 
 
 def classify_spikes(
@@ -41,10 +41,8 @@ def classify_spikes(
 
     later_ticks = ticks.where(F.col("event_time") >= train_until - detector.horizon)
     rule = rolling_scores(later_ticks, detector)
-    held_out = lookup_table(
-        scored.where(is_labelled & ~is_early).select("tick_id", "is_spike", "spike_probability")
-    )
-    _quality(held_out.join(rule, "tick_id")).write.parquet(f"{folder}/quality")
+    held_out = scored.where(is_labelled & ~is_early).join(rule, "tick_id")
+    _quality(held_out).write.parquet(f"{folder}/quality")
     in_training = (is_labelled & is_early).alias("in_training")
     return scored.select("tick_id", "symbol", in_training, "spike_probability")
 
@@ -56,7 +54,7 @@ def train_classifier(examples: DataFrame) -> LogisticRegressionModel:
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *(extreme.alias(name) for name in FEATURES), (F.col("id") == 1).alias("is_spike")
     )
-    training = examples.select(*prior.columns).union(prior)
+    training = examples.select(*prior.columns).union(prior).hint("rebalance")
     return LogisticRegression(regParam=1e-3, tol=1e-5).fit(
         training.select(_feature_vector(), F.col("is_spike").cast("double").alias("label"))
     )

@@ -66,7 +66,7 @@ def comoving_groups(ticks: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> Dat
     """Every symbol with the lowest symbol and the size of the group that chains of links form."""
     prices = _slot_prices(ticks, rule)
     roots = connected_components(_links(prices, rule, spanning_only=True))
-    members = lookup_table(
+    members = materialize(
         prices.select("symbol")
         .distinct()
         .join(roots.withColumnRenamed("node", "symbol"), "symbol", "left")

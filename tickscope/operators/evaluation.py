@@ -21,7 +21,7 @@ from tickscope.series.asof import lookup_as_of
 from tickscope.series.folds import moments_of, sum_of
 from tickscope.series.quantiles import order_statistic
 from tickscope.series.trailing import SPAN, with_trailing
-from tickscope.sources.scratch import lookup_table, materialize
+from tickscope.sources.scratch import cached, lookup_table, materialize
 
 
 def with_labels(ticks: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,20 +132,21 @@ def batch_rolling_disagreement(
     ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
     """The ticks that only one of the live (`batch`) and the historical (`rolling`) view flags."""
-    live = batch_scores(ticks.select(*TICK_COLUMNS, "batch_no"), detector)
-    live = materialize(live.select(*TICK_COLUMNS, F.col("z_score").alias("batch_z")))
     by_rolling = F.col("is_anomaly")
-    return (
-        rolling_scores(live, detector)
-        .where(by_rolling != detector.flags(F.col("batch_z")))
-        .select(
-            "tick_id",
-            "symbol",
-            F.col("z_score").alias("rolling_z"),
-            "batch_z",
-            F.when(by_rolling, "rolling").otherwise("batch").alias("flagged_by"),
+    live = batch_scores(ticks.select(*TICK_COLUMNS, "batch_no"), detector)
+    with cached(live.select(*TICK_COLUMNS, F.col("z_score").alias("batch_z"))) as live:
+        return materialize(
+            rolling_scores(live, detector)
+            .where(by_rolling != detector.flags(F.col("batch_z")))
+            .select(
+                "tick_id",
+                "symbol",
+                F.col("z_score").alias("rolling_z"),
+                "batch_z",
+                F.when(by_rolling, "rolling").otherwise("batch").alias("flagged_by"),
+            )
+            .hint("rebalance")
         )
-    )
 
 
 def anomaly_aftermath(
@@ -157,10 +158,10 @@ def anomaly_aftermath(
     is 'unknown' without an earlier price, or without a later one in time.
     """
     ticks = usable_ticks(ticks).select(*TICK_COLUMNS)
-    flagged = materialize(rolling_scores(ticks, detector).where("is_anomaly").select(*TICK_COLUMNS))
+    flagged = rolling_scores(ticks, detector).where("is_anomaly").select(*TICK_COLUMNS)
     moments = F.array(shift("event_time", -MICROSECOND), shift("event_time", wait))
     looked_up = lookup_as_of(
-        flagged.withColumn("_moment", F.explode(moments)),
+        materialize(flagged.hint("rebalance")).withColumn("_moment", F.explode(moments)),
         ticks,
         ["symbol"],
         asked_at="_moment",
@@ -196,27 +197,27 @@ def calibrated_thresholds(
     A symbol with fewer than `one_in` ticks before `train_until` keeps the detector's threshold.
     """
     is_training, size = F.col("is_training"), F.col("size")
-    scores = materialize(
-        rolling_scores(ticks, detector).select(
-            "symbol",
-            (F.col("event_time") < train_until).alias("is_training"),
-            F.abs("z_score").alias("size"),
-        )
-    )
-    quantiles = order_statistic(
-        scores.where(is_training), ["symbol"], size, lambda n: n - F.floor(n / one_in), "quantile"
-    )
     quantile = F.greatest("quantile", F.lit(float(min_threshold)))
-    counts = (
-        scores.join(lookup_table(quantiles), "symbol", "left")
-        .groupBy("symbol", quantile.alias("quantile"))
-        .agg(
-            F.count_if(is_training).alias("train_count"),
-            F.count_if(~is_training).alias("test_count"),
-            F.count_if(~is_training & exceeds(size, quantile)).alias("quantile_alerts"),
-            F.count_if(~is_training & detector.flags(size)).alias("fixed_alerts"),
-        )
+    scores = rolling_scores(ticks, detector).select(
+        "symbol",
+        (F.col("event_time") < train_until).alias("is_training"),
+        F.abs("z_score").alias("size"),
     )
+    with cached(scores):
+        training = scores.where(is_training)
+        quantiles = order_statistic(
+            training, ["symbol"], size, lambda n: n - F.floor(n / one_in), "quantile"
+        )
+        counts = materialize(
+            scores.join(lookup_table(quantiles), "symbol", "left")
+            .groupBy("symbol", quantile.alias("quantile"))
+            .agg(
+                F.count_if(is_training).alias("train_count"),
+                F.count_if(~is_training).alias("test_count"),
+                F.count_if(~is_training & exceeds(size, quantile)).alias("quantile_alerts"),
+                F.count_if(~is_training & detector.flags(size)).alias("fixed_alerts"),
+            )
+        )
 
     def if_learned(learned: str, fixed: Column) -> Column:
         return F.when(F.col("train_count") >= one_in, F.col(learned)).otherwise(fixed)

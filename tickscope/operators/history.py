@@ -3,7 +3,6 @@
 A history is a list of records in file order, with a `symbol` and a `price` cell that is still text.
 """
 
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -23,9 +22,9 @@ SPIKE_FACTOR = 5
 FEED_START = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def number_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace the columns that give the file order by `seq`, counting from 0 without gaps."""
-    return Series.of(records, [], order).numbered("seq").to_frame().drop(*order)
+def number_records(records: DataFrame) -> DataFrame:
+    """Replace the unique `line_no` by `seq`, which counts from 0 without gaps."""
+    return Series.of(records, [], ["line_no"]).numbered("seq").to_frame().drop("line_no")
 
 
 def typed_prices(records: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from tickscope.functions.numbers import finite_or_null, round_half_away
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.ordered import Series
 
-# Later times are taken for another unit, such as milliseconds.
-MAX_EPOCH_SECONDS = 9e9
+# Ranges of epoch seconds. A sender's time outside the first is taken for another unit, such as
+# milliseconds; the second admits every time that `encode_ticks` can be given.
+PLAUSIBLE_TIMES = (0.0, 9e9)
+ALL_TIMES = (-3e11, 3e11)
 
 # Nearly all messages have the publishers' own layout and no escapes. Splitting those is several
 # times cheaper than parsing them, so only the others go to the JSON parser.
@@ -46,18 +48,7 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return usable_ticks(ticks).withColumns(message).drop("symbol", "price", "event_time")
 
 
-def read_back(messages: DataFrame) -> DataFrame:
-    """Add the `symbol`, `price` and `event_time` that `encode_ticks` put in, checking nothing."""
-    body = F.from_json(
-        F.col("payload").cast("string"), "symbol string, price double, timestamp decimal(19,6)"
-    )
-    event_time = F.timestamp_micros((F.col("_body.timestamp") * 1_000_000).cast("long"))
-    return messages.withColumn("_body", body).select(
-        *messages.columns, "_body.symbol", "_body.price", event_time.alias("event_time")
-    )
-
-
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, times: tuple[float, float] = PLAUSIBLE_TIMES) -> DataFrame:
     """Add each `payload`'s `symbol`, `price` and `event_time`, and a `status`.
 
     A bad field is null and leaves the others intact. The status is the first that applies of
@@ -68,7 +59,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     typed = {
         "symbol": F.col("_fields.symbol"),
         "price": finite_or_null(F.col("_fields.price").try_cast("double")),
-        "event_time": _event_time(F.col("_fields.seconds")),
+        "event_time": _event_time(F.col("_fields.seconds"), times),
     }
     status = (
         F.when(F.col("_fields").isNull(), "not_json")
@@ -150,9 +141,9 @@ def _parsed_fields(envelope: Column, text: Column) -> Column:
     return F.when(is_one_object, fields)
 
 
-def _event_time(seconds_text: Column) -> Column:
+def _event_time(seconds_text: Column, times: tuple[float, float]) -> Column:
     seconds = seconds_text.try_cast("double")
     # Read as a decimal, because a double cannot hold the microseconds of large times.
-    exact = F.when(seconds < 1e-7, 0).otherwise(seconds_text.try_cast("decimal(16,6)"))
+    exact = F.when(F.abs(seconds) < 1e-7, 0).otherwise(seconds_text.try_cast("decimal(18,6)"))
     instant = F.timestamp_micros((exact * 1_000_000).cast("long"))
-    return F.when(seconds.between(0, MAX_EPOCH_SECONDS), instant)
+    return F.when(seconds.between(*times), instant)

@@ -15,7 +15,7 @@ from tickscope.operators.scored import DEFAULT_WINDOW, WINDOW_CHOICES, with_age
 from tickscope.series.folds import max_of
 from tickscope.series.ordered import Series
 from tickscope.series.top import top_rows
-from tickscope.sources.scratch import lookup_table
+from tickscope.sources.scratch import lookup_table, materialize
 
 # How many symbols the analytics page lists.
 TOP_SYMBOLS = 15
@@ -66,7 +66,7 @@ def kpis(scored: DataFrame, windows: Sequence[int] = WINDOW_CHOICES) -> DataFram
 def active_symbols(scored: DataFrame, windows: Sequence[int] = WINDOW_CHOICES) -> DataFrame:
     """Per window, the symbols with a recent row, with their sorted `position` counted from 0."""
     last_seen = scored.groupBy("symbol").agg(F.max("event_time").alias("event_time"))
-    active = _in_windows(lookup_table(last_seen), windows).select("window_minutes", "symbol")
+    active = _in_windows(materialize(last_seen), windows).select("window_minutes", "symbol")
     return Series.of(active, ["window_minutes"], ["symbol"]).numbered("position").to_frame()
 
 
@@ -133,7 +133,7 @@ def max_drawdown(scored: DataFrame) -> DataFrame:
     price, peak = F.col("price"), F.col("peak_price")
     kept = scored.where(~F.col("is_anomaly") & (price > 0)).select("symbol", "event_time", price)
     # The first row near the worst fall is a record at its time, so only records are stored.
-    records = lookup_table(
+    records = materialize(
         Series.of(kept, ["symbol"], ["event_time", "price"])
         .running("peak_price", max_of(price))
         .with_column("fall", (peak - price) / peak * 100)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tickscope.operators.ticks import has_symbol
 from tickscope.series.folds import sum_of
 from tickscope.series.ordered import Series
-from tickscope.sources.scratch import lookup_table
+from tickscope.sources.scratch import lookup_table, materialize
 
 
 def assign_shards(rows: DataFrame, total: int) -> DataFrame:
     """Deal the distinct symbols, sorted by code point, to `total` shards in turn."""
     _check_shard(1, total)
-    symbols = lookup_table(rows.where(has_symbol()).select("symbol").distinct())
+    symbols = rows.where(has_symbol()).select("symbol").distinct()
     ranked = Series.of(symbols, [], ["symbol"]).numbered("symbol_rank").to_frame()
     return ranked.withColumn("shard", (F.col("symbol_rank") % total + 1).cast("int"))
 
@@ -52,7 +52,7 @@ def balanced_shards(rows: DataFrame, total: int) -> DataFrame:
     """
     _check_shard(1, total)
     size = F.col("row_count")
-    counts = lookup_table(
+    counts = materialize(
         rows.where(has_symbol()).groupBy("symbol").agg(F.count("*").alias("row_count"))
     )
     all_rows = counts.agg(F.zeroifnull(F.sum(size))).first()[0]

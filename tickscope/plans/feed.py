@@ -7,7 +7,7 @@ from tickscope.jobs import backfill, publish
 from tickscope.operators import messages, quality, sketches
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.plans import sql_parts as sql
-from tickscope.plans.inputs import load_table, use_all_cores
+from tickscope.plans.inputs import load_table, spread_for_parsing
 from tickscope.sources.scratch import scratch_folder
 from tickscope.sources.topics import FolderTopic
 
@@ -16,14 +16,15 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks published as wire messages, each with what its payload decodes to."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     ticks = load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS)
-    publish.publish_ticks(use_all_cores(ticks), topic)
-    published = messages.read_back(topic.read(spark, headers="tick_id bigint"))
-    return published.select(*TICK_COLUMNS, F.col("payload").cast("string"))
+    publish.publish_ticks(spread_for_parsing(ticks), topic)
+    published = topic.read(spark, headers="tick_id bigint")
+    decoded = messages.decode_messages(published, messages.ALL_TIMES)
+    return decoded.select(*TICK_COLUMNS, F.col("payload").cast("string"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed tick, or with the reason why it went to quarantine."""
-    raw = use_all_cores(load_table(spark, data_dir, "tick_messages"))
+    raw = spread_for_parsing(load_table(spark, data_dir, "tick_messages"))
     stored = backfill.store_decoded(raw, scratch_folder(spark, "decoded"))
     return stored.select("partition_id", "log_offset", "symbol", "price", "event_time", "status")
 
@@ -33,7 +34,7 @@ DECODE_MESSAGES_SQL = f"WITH {sql.DECODED_MESSAGES} SELECT * EXCLUDE (appended_a
 
 def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per symbol and hour of the score table rebuilt from the raw messages."""
-    raw = use_all_cores(load_table(spark, data_dir, "tick_messages"))
+    raw = spread_for_parsing(load_table(spark, data_dir, "tick_messages"))
     folder = scratch_folder(spark, "backfill")
     return backfill.hourly_summary(backfill.backfill(raw, f"{folder}/scores", f"{folder}/rejects"))
 

@@ -12,7 +12,7 @@ from tickscope.sources.scratch import scratch_folder
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a labelled back-test table, with every 900th price raised fivefold."""
     records = load_table(spark, data_dir, "price_history").select("line_no", "symbol", "price")
-    spiked = history.inject_spikes(history.number_records(records, ["line_no"]))
+    spiked = history.inject_spikes(history.number_records(records))
     return spiked.select("seq", "symbol", "price", "is_injected")
 
 

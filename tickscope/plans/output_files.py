@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators import output_files
 from tickscope.plans import sql_parts as sql
-from tickscope.plans.inputs import load_table, use_all_cores
+from tickscope.plans.inputs import load_table
 
 
 def recent_sink_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ QUALIFY position <= 500"""
 
 def sink_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every file, to show what the dashboard skips or counts twice."""
-    return output_files.audit_output_files(use_all_cores(load_table(spark, data_dir, "sink_files")))
+    return output_files.audit_output_files(load_table(spark, data_dir, "sink_files"))
 
 
 SPLIT_FILES = r"""split_files AS (

@@ -150,8 +150,9 @@ def _choose_cuts(
         sample = sample.join(long_series, list(keys), "left_semi")
     step = max(min(_SAMPLES_PER_SLICE, int(slice_rows)), 1)
     points = F.sort_array(F.collect_list(F.struct(*order)))
-    cuts = F.filter(points, lambda _, index: index % step == step - 1)
-    return materialize(sample.groupBy(*keys).agg(cuts.alias("_cuts"))), int(total / slice_rows)
+    every_step = F.filter(points, lambda _, index: index % step == step - 1)
+    cuts = sample.groupBy(*keys).agg(every_step.alias("_cuts")).where(F.size("_cuts") > 0)
+    return materialize(cuts), int(total / slice_rows)
 
 
 def _assign_slices(

@@ -85,8 +85,9 @@ def _fold_blocks(series: Series, aggregates: Aggregates, strict: bool) -> DataFr
     for name, (fold_of, value) in aggregates.items():
         series = series.running(name, fold_of(F.when(is_history, value)), backward=True)
     series = series.where(~is_history)
+    totals = {}
     for name, (fold_of, value) in aggregates.items():
         fold = fold_of(value)
-        series = series.running("_own", fold, strict=strict)
-        series = series.with_column(name, fold.combine(F.col(name), F.col("_own")))
-    return series.to_frame()
+        series = series.running(f"_own_{name}", fold, strict=strict)
+        totals[name] = fold.combine(F.col(name), F.col(f"_own_{name}"))
+    return series.to_frame().withColumns(totals)

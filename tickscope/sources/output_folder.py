@@ -115,4 +115,4 @@ def load_recent_output(
     ).withColumn("modified_at", F.timestamp_millis("modified_at"))
     chosen = newest(files.unionByName(empty, allowMissingColumns=True))
     lines = parse_output_files(files.join(F.broadcast(chosen), "path", "left_semi"))
-    return with_minutes_elapsed(materialize(lines.drop("file_name")))
+    return with_minutes_elapsed(materialize(lines.drop("file_name").hint("rebalance")))

@@ -7,9 +7,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators.history import number_records, typed_prices
+from tickscope.operators.history import typed_prices
+from tickscope.series.folds import sum_of
+from tickscope.series.ordered import Series
 from tickscope.sources import folders
-from tickscope.sources.scratch import materialize
+from tickscope.sources.scratch import lookup_table, materialize
 from tickscope.sources.tables import empty_table
 
 # RFC 4180: quotes are doubled, and spaces belong to the cell.
@@ -21,7 +23,7 @@ CSV_DIALECT = {
 }
 
 _CELLS = ("symbol", "price")
-_FILE_ORDER = ["_file", "_split", "_row"]
+_SPLIT = ["_file", "_split"]
 
 
 def read_price_records(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +32,16 @@ def read_price_records(spark: SparkSession, path: str) -> DataFrame:
     `seq` counts from 0 through the files in order of their names. Each file's header says where
     its columns are; a ValueError is raised if one lacks either.
     """
-    layouts = [_read_layout(spark, layout) for layout in _find_layouts(spark, path)]
+    layouts = _find_layouts(spark, path)
     if not layouts:
         return empty_table(spark, "symbol string, price string, seq bigint")
-    return number_records(materialize(reduce(DataFrame.union, layouts)), _FILE_ORDER)
+    if len(layouts) == 1:
+        return _number_in_file_order(_read_layout(spark, layouts[0], [path]))
+    parts = (
+        _read_layout(spark, layout, [folders.literal_pattern(unquote(uri)) for uri in layout.files])
+        for layout in layouts
+    )
+    return _number_in_file_order(reduce(DataFrame.union, parts))
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:
@@ -48,13 +56,14 @@ def _find_layouts(spark: SparkSession, path: str) -> list[Row]:
     result holds only file names, which Spark has already listed in this process.
     """
     line = F.col("value")
+    has_open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     return (
         _with_file_order(spark.read.text(path), line)
-        .where(F.trim(line) != "")
+        .where(has_open_quote | ((F.col("_split") == 0) & (F.trim(line) != "")))
         .groupBy("_file")
         .agg(
             F.min(F.struct("_split", "_row", line))["value"].alias("header"),
-            F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1).alias("spans_lines"),
+            F.bool_or(has_open_quote).alias("spans_lines"),
         )
         .groupBy("header", "spans_lines")
         .agg(F.collect_list("_file").alias("files"))
@@ -62,14 +71,14 @@ def _find_layouts(spark: SparkSession, path: str) -> list[Row]:
     )
 
 
-def _read_layout(spark: SparkSession, layout: Row) -> DataFrame:
+def _read_layout(spark: SparkSession, layout: Row, paths: list[str]) -> DataFrame:
     names = next(csv.reader([layout.header]))
     if missing := [name for name in _CELLS if name not in names]:
         raise ValueError(f"{layout.files[0]} has no column {' or '.join(missing)}: found {names}")
     records = (
         spark.read.schema(", ".join(f"c{index} string" for index in range(len(names))))
         .options(**CSV_DIALECT, multiLine=layout.spans_lines)
-        .csv([folders.literal_pattern(unquote(file)) for file in layout.files])
+        .csv(paths)
     )
     return _with_file_order(records, *(F.col(f"c{names.index(n)}").alias(n) for n in _CELLS))
 
@@ -81,3 +90,18 @@ def _with_file_order(scan: DataFrame, *columns: Column) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
+
+
+def _number_in_file_order(records: DataFrame) -> DataFrame:
+    """Ids are consecutive within a split, so an offset per split numbers them with no shuffle."""
+    # Stored, because another scan could pack the splits into tasks differently and give other ids.
+    records = materialize(records)
+    splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+    offsets = (
+        Series.of(splits, [], _SPLIT)
+        .running("end", sum_of(F.col("size")))
+        .to_frame()
+        .select(*_SPLIT, (F.col("end") - 1 - F.col("last")).alias("offset"))
+    )
+    seq = F.col("_row") + F.col("offset")
+    return records.join(lookup_table(offsets), _SPLIT).select(*_CELLS, seq.alias("seq"))

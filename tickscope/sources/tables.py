@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tickscope.functions.times import HOUR, date_and_hour, slot_number
 from tickscope.sources import folders
-from tickscope.sources.scratch import materialize
+from tickscope.sources.scratch import cached
 
 HOUR_COLUMNS = ["date", "hour"]
 
@@ -53,9 +53,11 @@ def upsert_hours(rows: DataFrame, time_column: str, key: str, path: str) -> None
 
     Only those hours are read and rewritten. Repeating the call changes nothing.
     """
-    spark = rows.sparkSession
-    if folders.exists(spark, path):
-        rows, time = materialize(rows), F.col(time_column)
+    spark, time = rows.sparkSession, F.col(time_column)
+    if not folders.exists(spark, path):
+        write_hours(rows, time_column, path)
+        return
+    with cached(rows):
         stored = only_hours(read_hours(spark, path, rows.schema.toDDL()), rows, time, time)
-        rows = rows.unionByName(stored.join(rows.select(key).distinct(), key, "left_anti"))
-    write_hours(rows, time_column, path)
+        kept = stored.join(rows.select(key).distinct(), key, "left_anti")
+        write_hours(rows.unionByName(kept), time_column, path)

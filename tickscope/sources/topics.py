@@ -19,6 +19,8 @@ MESSAGE_SCHEMA = (
     "partition_id bigint, log_offset bigint, appended_at timestamp, key binary, payload binary"
 )
 _MESSAGE_COLUMNS = [field.split()[0] for field in MESSAGE_SCHEMA.split(",")]
+# Readers cannot split a small file, so this bounds how many messages one of their tasks decodes.
+_MESSAGES_PER_FILE = 100_000
 
 Start = Literal["earliest", "latest"]
 
@@ -95,7 +97,8 @@ class FolderTopic:
             "appended_at": F.current_timestamp(),
         }
         missing = {name: value for name, value in added.items() if name not in messages.columns}
-        messages.withColumns(missing).write.mode("append").parquet(self.path)
+        writer = messages.withColumns(missing).write.mode("append")
+        writer.option("maxRecordsPerFile", _MESSAGES_PER_FILE).parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

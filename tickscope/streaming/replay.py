@@ -16,8 +16,7 @@ INSTALMENTS_SETTING = "spark.tickscope.replay.minInstalments"
 _DEFAULT_MIN_INSTALMENTS = 2
 # Watermarks free state only between micro-batches, so their size is tied to the cluster's.
 _ROWS_PER_CORE = 1_000_000
-_MIN_ROWS_PER_PARTITION = 50_000
-_MAX_ROWS_PER_FILE = 100_000
+_ROWS_PER_TASK = 100_000
 # With more instalments than this, a shuffle is cheaper than a small file per task and instalment.
 _MAX_FOLDERS_PER_TASK = 8
 
@@ -26,6 +25,8 @@ _REPLAY_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The next instalment frees old state soon enough.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The checkpoint is too short-lived to need a second file beside each of its own.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 StartJob = Callable[[DataFrame, Run], StreamingQuery]
@@ -65,7 +66,7 @@ def replay_instalments(
         numbered = table.withColumn("instalment", instalment)
         if count > _MAX_FOLDERS_PER_TASK:
             numbered = numbered.hint("rebalance", "instalment")
-        writer = numbered.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+        writer = numbered.write.option("maxRecordsPerFile", _ROWS_PER_TASK)
         writer.partitionBy("instalment").parquet(staged)
 
         folders.create(spark, inbox)
@@ -85,5 +86,5 @@ def replay_instalments(
 def _settings(spark: SparkSession, batch_rows: float) -> dict[str, str]:
     """No more partitions than a batch can fill: each commits state files, and none is coalesced."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = max(math.ceil(batch_rows / _MIN_ROWS_PER_PARTITION), 1)
+    needed = max(math.ceil(batch_rows / _ROWS_PER_TASK), 1)
     return {"spark.sql.shuffle.partitions": str(min(configured, needed))}
