@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.default.parallelism": "2",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -62,3 +62,10 @@ def test_a_merge_equals_scoring_everything_and_can_be_repeated(spark, tmp_path):
     at_once = rolling_scores(table(spark, TICKS, stored + late).select(*TICK_COLUMNS))
     assert_same_rows(read_scores(spark, str(tmp_path)).select(*at_once.columns), at_once)
     assert files(tmp_path, 2) == untouched
+
+
+def test_a_merge_does_not_open_distant_hours(spark, tmp_path):
+    store_scores(table(spark, TICKS, tick_rows("A", "9@0 10@7200")), str(tmp_path))
+    # Corrupted on purpose: reading this file would fail the merge.
+    files(tmp_path, 2)[0].write_text("not a Parquet file")
+    assert merge_ticks(table(spark, TICKS, tick_rows("A", "8@-1", 5)), str(tmp_path)).count() == 2

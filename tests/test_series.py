@@ -13,7 +13,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows
 from tickscope.series.components import connected_components
 from tickscope.series.folds import max_of, moments_of, sum_of
-from tickscope.series.groups import large_groups, map_groups
+from tickscope.series.groups import MAX_GROUP_ROWS_SETTING, large_groups, map_groups
 from tickscope.series.ordered import SLICE, Series
 from tickscope.series.quantiles import medians
 from tickscope.series.walk import walk
@@ -71,6 +71,15 @@ def test_chained_steps_equal_one_window(rows, tiny_tasks):
     assert_same_rows(actual.to_frame(), expected)
 
 
+def test_many_cuts_keep_the_plan_small(rows, capsys):
+    with session_settings(rows.sparkSession, {MAX_GROUP_ROWS_SETTING: "10"}):
+        numbered = Series.of(rows, ["key"], ["id"]).numbered("position")
+    numbered.rows.where(F.col(SLICE) > 3).select("id").explain()
+    assert len(capsys.readouterr().out) < 10_000
+    position = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    assert_same_rows(numbered.to_frame(), rows.withColumn("position", position))
+
+
 def test_running_sum_of_nothing_is_zero(rows):
     series = Series.of(rows, [], ["id"]).running("total", sum_of(F.col("id")), strict=True)
     assert_same_rows(series.to_frame().where("id < 3").select("total"), [(0,), (0,), (1,)])

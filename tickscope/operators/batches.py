@@ -69,9 +69,9 @@ def score_batches(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Da
 
 def window_stats(ticks: DataFrame, horizon: timedelta = DEFAULT_DETECTOR.horizon) -> DataFrame:
     """The unrounded baseline of each symbol after every batch that brought it a usable tick."""
-    rows = usable_ticks(ticks).select(*BATCH_KEYS, "event_time", "price")
-    quiet, busy = split_by_size(rows, ["symbol"])
-    stats = _replay(quiet, ["symbol"], horizon, once_per_batch=True).drop("event_time", "price")
+    quiet, busy = split_by_size(usable_ticks(ticks), ["symbol"])
+    quotes = quiet.select(*BATCH_KEYS, "event_time", "price")
+    stats = _replay(quotes, ["symbol"], horizon, once_per_batch=True).drop("event_time", "price")
     if busy is not None:
         stats = stats.unionByName(_replay_in_stretches(busy, horizon))
     return stats.withColumnsRenamed({"window_count": "tick_count", "average_price": "mean_price"})
@@ -103,22 +103,22 @@ def _replay_in_stretches(ticks: DataFrame, horizon: timedelta) -> DataFrame:
         .to_frame()
         .select(*BATCH_KEYS, "event_time", stretch_of("event_time", horizon).alias(STRETCH))
     )
-    quotes = ticks.select(*BATCH_KEYS, "event_time", "price")
-    members = with_stretches(quotes, "event_time", horizon)
+    members = with_stretches(ticks, "event_time", horizon)
 
     crowded = large_groups(members, keys)
     if crowded is not None:
         limit = max_group_rows(ticks.sparkSession)
         lanes = F.coalesce(F.ceil(F.col(GROUP_ROWS) / limit), F.lit(1))
-        # The partition number spreads exact copies, and is the same when a lost task is rerun.
-        lane = F.pmod(F.xxhash64("event_time", "price", F.spark_partition_id()), lanes)
-        members = members.join(crowded, keys, "left").select(*members.columns, lane.alias("_lane"))
+        # Ids tell redelivered ticks apart. Without any, the partition number still spreads them,
+        # and it is the same when a lost task is rerun.
+        lane = F.pmod(F.xxhash64(*ticks.columns, F.spark_partition_id()), lanes)
+        members = members.join(crowded, keys, "left").withColumn("_lane", lane)
         batches = batches.join(crowded, keys, "left").select(
             *batches.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
         )
         keys = [*keys, "_lane"]
 
-    rows = members.unionByName(batches, allowMissingColumns=True)
+    rows = members.select(*batches.columns, "price").unionByName(batches, allowMissingColumns=True)
     n = F.col("window_count")
     part = F.when(n > 0, moments.pack(n, F.col("average_price"), F.col("std_dev") ** 2))
     return (

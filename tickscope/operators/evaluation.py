@@ -26,7 +26,9 @@ from tickscope.sources.scratch import cached, lookup_table, materialize
 
 def with_labels(ticks: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `is_spike`, which is null for ticks without a verdict."""
-    return ticks.join(labels.select("tick_id", "is_spike"), "tick_id", "left")
+    # Grouping tells Spark that ids are unique, so passes that need no label skip the join.
+    verdicts = labels.groupBy("tick_id").agg(F.bool_or("is_spike").alias("is_spike"))
+    return ticks.join(verdicts, "tick_id", "left")
 
 
 def outcome_counts(is_spike: Column, is_flagged: Column) -> list[Column]:
@@ -51,14 +53,10 @@ def with_rates(outcomes: DataFrame) -> DataFrame:
 
 def backtest_injected_spikes(spiked: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Per symbol, how the detector fares on the output of `inject_spikes` played as a feed."""
-    return (
-        rolling_scores(as_paced_ticks(spiked), detector)
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("tick_count"),
-            *outcome_counts(F.col("is_injected"), F.col("is_anomaly")),
-        )
-    )
+    outcomes = outcome_counts(F.col("is_injected"), F.col("is_anomaly"))
+    with cached(as_paced_ticks(spiked)) as ticks:
+        by_symbol = rolling_scores(ticks, detector).groupBy("symbol")
+        return materialize(by_symbol.agg(F.count("*").alias("tick_count"), *outcomes))
 
 
 def detector_sweep(

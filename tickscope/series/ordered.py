@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickscope.functions.barrier import computed_once
 from tickscope.series.folds import Fold, sum_of
 from tickscope.series.groups import GROUP_ROWS, large_groups, max_group_rows
 from tickscope.sources.scratch import materialize
@@ -172,9 +173,7 @@ def _assign_slices(
 
     is_cut = F.col("_cuts").isNotNull()
     is_on_cut = F.get("_cuts", passed - 1).eqNullSafe(point)
-    return located.select(
-        *rows.columns,
-        is_cut.alias(_IS_CUT),
-        F.when(is_cut, 2 * passed - is_on_cut.cast("int")).alias(SLICE),
-        F.when(is_on_cut, F.spark_partition_id()).alias(_SALT),
-    )
+    # A filter on the slice must not be pushed into the search, which would triple it at each step.
+    number = computed_once(F.when(is_cut, 2 * passed - is_on_cut.cast("int")))
+    sliced = located.select(*rows.columns, is_cut.alias(_IS_CUT), number.alias(SLICE))
+    return sliced.withColumn(_SALT, F.when(F.col(SLICE) % 2 == 1, F.spark_partition_id()))

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscope.functions.barrier import computed_once
 from tickscope.functions.times import micros, shift, slot_number
 from tickscope.series.folds import FoldFactory
 from tickscope.series.groups import split_by_size
@@ -85,9 +86,10 @@ def _fold_blocks(series: Series, aggregates: Aggregates, strict: bool) -> DataFr
     for name, (fold_of, value) in aggregates.items():
         series = series.running(name, fold_of(F.when(is_history, value)), backward=True)
     series = series.where(~is_history)
-    totals = {}
     for name, (fold_of, value) in aggregates.items():
-        fold = fold_of(value)
-        series = series.running(f"_own_{name}", fold, strict=strict)
-        totals[name] = fold.combine(F.col(name), F.col(f"_own_{name}"))
-    return series.to_frame().withColumns(totals)
+        series = series.running(f"_own_{name}", fold_of(value), strict=strict)
+    rows = series.to_frame()
+    for name, (fold_of, value) in aggregates.items():
+        total = fold_of(value).combine(F.col(name), F.col(f"_own_{name}"))
+        rows = rows.withColumn(name, computed_once(total))
+    return rows

@@ -7,6 +7,7 @@ is thus spread over the cluster. `keyed_scorer` trades that for a lower cost per
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,28 @@ class LatenessLimit:
     dropped: BatchLog
     delay: timedelta = MAX_LATENESS
 
+    def admit(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """Return the ticks that are in time, and count the others.
+
+        The newest tick of earlier micro-batches is always a retained one, so it sets the clock.
+        """
+        latest = ticks.groupBy("batch_no").agg(F.max("event_time").alias("_latest"))
+        clocks = (
+            Series.of(latest, [], ["batch_no"])
+            .running("_clock", max_of(F.col("_latest")), strict=True)
+            .to_frame()
+        )
+        timed = ticks.join(lookup_table(clocks.drop("_latest")), "batch_no")
+        is_stale = F.coalesce(F.col("event_time") < shift("_clock", -self.delay), F.lit(False))
+        stale = timed.where(is_stale).groupBy("symbol").agg(F.count("*").alias("dropped_count"))
+        self.dropped.write(stale, batch_id)
+        return timed.where(~is_stale).select(*ticks.columns)
+
+    def within_reach(self, ticks: DataFrame, horizon: timedelta) -> DataFrame:
+        """The ticks that can still be in the window of a tick admitted later."""
+        oldest = shift(newest_time(ticks), -(self.delay + horizon))
+        return ticks.where(F.col("event_time") >= oldest)
+
 
 def csv_sink(folder: str) -> BatchHandler:
     """Appends scored ticks to a folder of CSV files, with one subfolder per micro-batch."""
@@ -65,7 +88,7 @@ def polled_ticks(messages: DataFrame, poll: timedelta = POLL_INTERVAL) -> DataFr
     A backlog is thus scored as it would have been live, not against its own last five minutes.
     """
     batch_no = slot_number("appended_at", poll).alias("batch_no")
-    return decode_ticks(messages).select("symbol", "price", "event_time", batch_no)
+    return decode_ticks(messages).select("log_offset", "symbol", "price", "event_time", batch_no)
 
 
 def start_scorer(
@@ -83,23 +106,19 @@ def start_scorer(
     """
     history = Snapshots(f"{run.checkpoint}/history")
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(history.with_earlier(batch, batch_id)) as known:
-            needed, side_outputs = known, []
-            if lateness is not None:
-                known, dropped = _drop_stale(known, lateness.delay)
-                needed_from = shift(newest_time(known), -(lateness.delay + detector.horizon))
-                needed = known.where(F.col("event_time") >= needed_from)
-                side_outputs.append(lambda: lateness.dropped.write(dropped, batch_id))
-
-            def deliver() -> None:
-                scored = score_batches(known, detector)
-                sink(scored.where(F.col("batch_no") > EARLIER_BATCH), batch_id)
+    def deliver(known: DataFrame, batch_id: int) -> None:
+        sink(score_batches(known, detector).where(F.col("batch_no") > EARLIER_BATCH), batch_id)
 
-            def remember() -> None:
-                history.write(_windows(needed, detector.horizon), batch_id)
+    def remember(known: DataFrame, batch_id: int) -> None:
+        if lateness is not None:
+            known = lateness.within_reach(known, detector.horizon)
+        history.write(_windows(known, detector.horizon), batch_id)
 
-            run_together(batch.sparkSession, [deliver, remember, *side_outputs])
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with cached(history.with_earlier(batch, batch_id)) as received:
+            known = received if lateness is None else lateness.admit(received, batch_id)
+            steps = [partial(step, known, batch_id) for step in (deliver, remember)]
+            run_together(batch.sparkSession, steps)
 
     return run.for_each_batch(with_batch_no(usable_ticks(ticks)), score)
 
@@ -150,22 +169,5 @@ def read_baselines(spark: SparkSession, history: Snapshots) -> DataFrame:
 
 
 def _windows(ticks: DataFrame, horizon: timedelta) -> DataFrame:
-    retained = retained_ticks(ticks.select("symbol", "price", "event_time"), horizon)
+    retained = retained_ticks(ticks, horizon)
     return retained.withColumn("batch_no", F.lit(EARLIER_BATCH)).hint("rebalance")
-
-
-def _drop_stale(ticks: DataFrame, delay: timedelta) -> tuple[DataFrame, DataFrame]:
-    """The ticks that are in time, and each symbol's count of the others.
-
-    The newest tick of earlier micro-batches is always among the retained ones, and sets the clock.
-    """
-    latest = ticks.groupBy("batch_no").agg(F.max("event_time").alias("_latest"))
-    clocks = (
-        Series.of(latest, [], ["batch_no"])
-        .running("_clock", max_of(F.col("_latest")), strict=True)
-        .to_frame()
-    )
-    timed = ticks.join(lookup_table(clocks.drop("_latest")), "batch_no")
-    is_stale = F.coalesce(F.col("event_time") < shift("_clock", -delay), F.lit(False))
-    dropped = timed.where(is_stale).groupBy("symbol").agg(F.count("*").alias("dropped_count"))
-    return timed.where(~is_stale).select(*ticks.columns), dropped
