@@ -89,6 +89,13 @@ def test_offsets_before_the_first_are_no_gap(spark):
     assert_same_rows(offset_gaps(table(spark, MESSAGES, rows)), [(0, 7, 8, 2, at(1), at(2))])
 
 
+def test_gaps_are_found_beside_long_complete_stretches(spark):
+    lost = [(-1, -1), (2048, 2050), (5000, 8191), (10239, 10239), (12289, 13310)]
+    offsets = set(range(-1030, 15000)).difference(*(range(low, high + 1) for low, high in lost))
+    gaps = offset_gaps(table(spark, MESSAGES, [(0, n, at(n), None) for n in offsets]))
+    assert_same_rows(gaps, [(0, a, b, b - a + 1, at(a - 1), at(b + 1)) for a, b in lost])
+
+
 def test_a_folder_topic_numbers_the_messages_of_all_publishers(spark, ticks, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for _ in range(2):

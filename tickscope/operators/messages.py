@@ -12,6 +12,7 @@ from tickscope.functions.barrier import computed_once
 from tickscope.functions.numbers import finite_or_null, round_half_away
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.ordered import Series
+from tickscope.sources.scratch import lookup_table
 
 # Ranges of epoch seconds. A sender's time outside the first is taken for another unit, such as
 # milliseconds; the second admits every time that `encode_ticks` can be given.
@@ -34,6 +35,9 @@ _ENVELOPE = (
 )
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
+# How many offsets are checked for completeness together.
+_BLOCK = 1024
+
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Replace each usable tick's three fields by a message `key` and `payload`.
@@ -90,14 +94,26 @@ def payload_text(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing inside each partition, which a tolerant consumer skips."""
-    positions = messages.select("partition_id", "log_offset", "appended_at")
-    before, offset = F.col("_before"), F.col("log_offset")
+    """The ranges of offsets missing inside each partition, which a tolerant consumer skips.
+
+    Offsets must be unique within their partition. They are first counted in blocks, and of a
+    complete block only the two ends are shuffled and sorted.
+    """
+    before, offset, block = F.col("_before"), F.col("log_offset"), F.col("_block")
+    by_block = ["partition_id", "_block"]
+    positions = messages.select(
+        "partition_id", offset, "appended_at", (offset - F.pmod(offset, _BLOCK)).alias("_block")
+    )
+    incomplete = lookup_table(positions.groupBy(*by_block).count().where(F.col("count") < _BLOCK))
+    is_complete = F.col("count").isNull()
+    candidates = positions.join(incomplete, by_block, "left").where(
+        ~is_complete | (offset - block).isin(0, _BLOCK - 1)
+    )
     return (
-        Series.of(positions, ["partition_id"], ["log_offset"])
-        .previous("_before", F.struct("log_offset", "appended_at"))
+        Series.of(candidates, ["partition_id"], ["log_offset"])
+        .previous("_before", F.struct(offset, "appended_at"))
         .to_frame()
-        .where(offset > before["log_offset"] + 1)
+        .where((offset > before["log_offset"] + 1) & (~is_complete | (offset == block)))
         .select(
             "partition_id",
             (before["log_offset"] + 1).alias("first_missing"),

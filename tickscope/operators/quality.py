@@ -77,6 +77,8 @@ def stuck_price_runs(
     ticks: DataFrame, min_ticks: int = 10, min_duration: timedelta = MINUTE
 ) -> DataFrame:
     """Long runs of consecutive ticks at one price. The volatility gate hides such frozen feeds."""
+    if min_ticks < 2:
+        raise ValueError(f"a run has at least two ticks, got min_ticks={min_ticks}")
     starts_run = ~F.col("price").eqNullSafe(F.col("_price_before"))
     runs = (
         tick_series(usable_ticks(ticks).select(*TICK_COLUMNS))
@@ -84,8 +86,10 @@ def stuck_price_runs(
         .running("_first", max_of(F.when(starts_run, F.struct(*TICK_ORDER))))
         .to_frame()
     )
+    # Most ticks start a run that ends at once, so only the ticks that continue one are grouped.
     return (
-        runs.groupBy(
+        runs.where(~starts_run)
+        .groupBy(
             "symbol",
             F.col("_first.tick_id").alias("first_tick_id"),
             F.col("_first.event_time").alias("start_time"),
@@ -93,8 +97,28 @@ def stuck_price_runs(
         .agg(
             F.max("event_time").alias("end_time"),
             F.max("price").alias("price"),
-            F.count("*").alias("tick_count"),
+            (F.count("*") + 1).alias("tick_count"),
         )
         .where(F.col("tick_count") >= min_ticks)
         .where(F.col("end_time") >= shift("start_time", min_duration))
     )
+
+
+def silent_symbols(
+    ticks: DataFrame, min_silence: timedelta = DEFAULT_DETECTOR.horizon, min_gaps: float = 10.0
+) -> DataFrame:
+    """The symbols that have stopped arriving. The scorer keeps their stale baselines for ever.
+
+    A symbol is silent if the feed has gone on without it for over `min_silence`, and for over
+    `min_gaps` times its own mean gap, so that a thinly traded symbol is not mistaken for one.
+    """
+    ticks = usable_ticks(ticks)
+    last, silence = F.col("last_received_at"), F.col("silent_seconds")
+    mean_gap = F.try_divide(elapsed(F.min("received_at"), F.max("received_at")), F.count("*") - 1)
+    return (
+        ticks.groupBy("symbol")
+        .agg(F.max("received_at").alias("last_received_at"), mean_gap.alias("mean_gap_seconds"))
+        .withColumn("silent_seconds", elapsed(last, ticks.agg(F.max("received_at")).scalar()))
+        .where(silence > min_silence.total_seconds())
+        .where(silence > F.col("mean_gap_seconds") * min_gaps)
+    )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
 from tickscope.functions.times import slot_start
-from tickscope.operators.ticks import tick_series, usable_ticks
-from tickscope.series.folds import moments_of
+from tickscope.operators.ticks import TICK_ORDER, tick_series, usable_ticks
+from tickscope.series.folds import max_of, moments_of
 from tickscope.series.groups import Columns, split_by_size
 from tickscope.series.quantiles import medians
 from tickscope.series.trailing import SPAN, Aggregates, with_trailing
@@ -73,6 +73,20 @@ def score_prior_window(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     return scores.withColumnRenamed("window_count", "prior_count")
 
 
+def repair_prices(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Add `repaired_price`, in which a flagged price gives way to the last unflagged one before it.
+
+    This keeps bad prints out of charts and statistics without losing ticks. The repaired price is
+    null if the symbol has had no unflagged tick yet.
+    """
+    ticks = usable_ticks(ticks)
+    verdicts = rolling_scores(ticks, detector).select(*ticks.columns, "is_anomaly")
+    trusted = F.when(~F.col("is_anomaly"), F.struct(*TICK_ORDER, "price"))
+    series = tick_series(verdicts, sized_like=ticks).running("_trusted", max_of(trusted))
+    repaired = F.col("_trusted.price").alias("repaired_price")
+    return series.to_frame().select(*verdicts.columns, repaired)
+
+
 def score_robust(
     ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR, slot: timedelta | None = None
 ) -> DataFrame:

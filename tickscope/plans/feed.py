@@ -108,6 +108,19 @@ FROM runs GROUP BY symbol, run, price
 HAVING tick_count >= 10 AND end_time >= start_time + INTERVAL 60 SECONDS"""
 
 
+def silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that have stopped arriving, judged by their own usual pace."""
+    return quality.silent_symbols(load_table(spark, data_dir, "ticks"))
+
+
+SILENT_SYMBOLS_SQL = f"""
+WITH {sql.USED_TICKS}
+SELECT symbol, max(received_at) AS last_received_at,
+    epoch(last_received_at - min(received_at)) / nullif(count(*) - 1, 0) AS mean_gap_seconds,
+    epoch((SELECT max(received_at) FROM used) - last_received_at) AS silent_seconds
+FROM used GROUP BY symbol HAVING silent_seconds > 300 AND silent_seconds > 10 * mean_gap_seconds"""
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of delivery delays for every hour."""
     return sketches.approx_delay_percentiles(load_table(spark, data_dir, "ticks"))

@@ -60,6 +60,18 @@ SELECT tick_id, symbol, n AS prior_count, z AS z_score, {sql.IS_FLAGGED} AS is_a
 FROM (SELECT *, {sql.Z_SCORE} AS z FROM prior_windows)"""
 
 
+def repaired_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick with a price fit for charts: a flagged one gives way to the last unflagged one."""
+    return scoring.repair_prices(load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS))
+
+
+REPAIRED_PRICES_SQL = f"""
+WITH {sql.USED_TICKS}, {sql.rolling("used")}
+SELECT tick_id, symbol, price, event_time, {sql.IS_FLAGGED} AS is_anomaly,
+    last_value(if(is_anomaly, NULL, price) IGNORE NULLS) OVER {sql.BY_TICK} AS repaired_price
+FROM rolling"""
+
+
 def score_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick scored by the median and median absolute deviation of its five-minute slot."""
     scores = scoring.score_robust(load_table(spark, data_dir, "ticks"))

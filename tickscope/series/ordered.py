@@ -52,7 +52,8 @@ class Series:
         """Measure the series in `rows` and cut the long ones. Without keys, all rows are one.
 
         If `rows` is costly to compute, `sized_like` names a cheaper table to measure instead,
-        which has at least as many rows in every stretch of every series.
+        which has at least as many rows in every part of every series. `rows` is then stored if
+        any series is cut.
         """
         measured = (rows if sized_like is None else sized_like).select(*keys, *order)
         long_series = large_groups(measured, keys)
