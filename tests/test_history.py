@@ -34,7 +34,7 @@ def records(spark):
 
 
 def test_files_are_numbered_in_order_and_read_by_their_own_headers(spark, tmp_path):
-    (tmp_path / "b [2].csv").write_text('price,note,symbol\n3,"two\nlines",C\n4,,\n')
+    (tmp_path / "b [2].csv").write_text('price,Price,symbol\n3,"two\nlines",C\n4,,\n')
     (tmp_path / "a.csv").write_text('symbol,price\r\n" A,""",1\r\n\r\nB,x\r\n')
     assert_same_rows(
         read_prices(spark, str(tmp_path)),

@@ -14,7 +14,7 @@ from tickscope.functions.numbers import TOLERANCE, exceeds
 from tickscope.functions.times import slot_start
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.groups import Columns, columns_of, map_groups, split_by_size
-from tickscope.sources.scratch import lookup_table, materialize
+from tickscope.sources.scratch import materialize
 
 _KEYS = ["symbol", "slot_start"]
 _SCHEMA = (
@@ -74,7 +74,7 @@ def _clip_across_tasks(prices: DataFrame, detector: Detector) -> DataFrame:
 
     rows = prices.withColumns({"_low": F.lit(-np.inf), "_high": F.lit(np.inf), "rounds": F.lit(0)})
     while True:
-        groups = lookup_table(
+        groups = materialize(
             rows.groupBy(*_KEYS, "_low", "_high", "rounds")
             .agg(
                 F.count("*").alias("tick_count"),

@@ -16,7 +16,7 @@ from tickscope.operators.scored import DEFAULT_WINDOW, anomalies, with_age, with
 from tickscope.operators.ticks import TICK_ORDER, has_symbol, usable_ticks
 from tickscope.series.asof import lookup_as_of
 from tickscope.series.top import top_rows_by
-from tickscope.sources.scratch import lookup_table
+from tickscope.sources.scratch import lookup_table, materialize
 
 # The symbols shown to a viewer who has chosen none yet.
 DEFAULT_SYMBOLS = ("EA", "ETR", "HOLX", "IFF", "K")
@@ -147,7 +147,7 @@ def unseen_alerts(scored: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 def _trading_symbols(scored: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per `window_minutes` in use and symbol with rows in that window."""
-    minutes = lookup_table(
+    minutes = materialize(
         _within_longest_window(scored, windows)
         .groupBy("symbol", "age_minutes")
         .agg(

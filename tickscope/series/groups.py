@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickscope.sources.scratch import MAX_LOOKUP_ROWS, materialize
+from tickscope.sources.scratch import broadcast_or_store
 
 MAX_GROUP_ROWS_SETTING = "spark.tickscope.maxGroupRows"
 GROUP_ROWS = "_group_rows"
@@ -31,19 +31,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys and `GROUP_ROWS` of the groups too large for one task, or None if all fit.
-
-    The result is marked for broadcast only if it has been counted and found small.
-    """
-    spark = rows.sparkSession
+    """The keys and `GROUP_ROWS` of the groups too large for one task, or None if all fit."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    large = sizes.where(F.col(GROUP_ROWS) > max_group_rows(spark))
-    found = large.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if found.num_rows == 0:
-        return None
-    if found.num_rows > MAX_LOOKUP_ROWS:
-        return materialize(large)
-    return F.broadcast(spark.createDataFrame(found, large.schema))
+    return broadcast_or_store(sizes.where(F.col(GROUP_ROWS) > max_group_rows(rows.sparkSession)))
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

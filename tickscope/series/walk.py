@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickscope.series.groups import Columns, columns_of, starts_group
 from tickscope.series.ordered import SLICE, Series
-from tickscope.sources.scratch import lookup_table, materialize
+from tickscope.sources.scratch import materialize
 
 State = list[float]
 Step = Callable[[np.ndarray, State], tuple[Columns, State]]
@@ -78,7 +78,7 @@ def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: St
 
     walked = _in_walking_order(rows, None, keys, series.order).mapInArrow(emit_exits, schema)
     while True:
-        pieces = lookup_table(walked.withColumn("_handed_over", handed_over))
+        pieces = materialize(walked.withColumn("_handed_over", handed_over))
         stale = pieces.where(~is_settled).select(*keys, F.col("_handed_over").alias("_entry"))
         if stale.isEmpty():
             return pieces.select(*keys, "_entry")

@@ -1,11 +1,13 @@
 """Price histories as CSV files with a header. Only `symbol` and `price` are used."""
 
 import csv
+from collections import Counter
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickscope.operators.history import typed_prices
 from tickscope.series.folds import sum_of
@@ -75,12 +77,13 @@ def _read_layout(spark: SparkSession, layout: Row, paths: list[str]) -> DataFram
     names = next(csv.reader([layout.header]))
     if missing := [name for name in _CELLS if name not in names]:
         raise ValueError(f"{layout.files[0]} has no column {' or '.join(missing)}: found {names}")
-    records = (
-        spark.read.schema(", ".join(f"c{index} string" for index in range(len(names))))
-        .options(**CSV_DIALECT, multiLine=layout.spans_lines)
-        .csv(paths)
-    )
-    return _with_file_order(records, *(F.col(f"c{names.index(n)}").alias(n) for n in _CELLS))
+    # Spark refuses column names that repeat, even in another case.
+    uses = Counter(name.lower() for name in names)
+    columns = [name if uses[name.lower()] == 1 else f"_c{n}" for n, name in enumerate(names)]
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
+    records = reader.options(**CSV_DIALECT, multiLine=layout.spans_lines).csv(paths)
+    cells = (F.col(columns[names.index(name)]).alias(name) for name in _CELLS)
+    return _with_file_order(records, *cells)
 
 
 def _with_file_order(scan: DataFrame, *columns: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickscope.sources import folders
 
@@ -57,14 +58,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 def lookup_table(summary: DataFrame) -> DataFrame:
     """Compute a summary once, for joining it back to the rows that it describes.
 
-    Up to `MAX_LOOKUP_ROWS` rows are kept in the plan and broadcast. More are stored as by
-    `materialize`. Joining the aggregate directly would keep Spark from splitting a skewed key.
+    Joining an aggregate directly would keep Spark from splitting a skewed key.
     """
     with cached(summary):
-        head = summary.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-        if head.num_rows > MAX_LOOKUP_ROWS:
-            return materialize(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+        lookup = broadcast_or_store(summary)
+    return summary.limit(0) if lookup is None else lookup
+
+
+def broadcast_or_store(rows: DataFrame) -> DataFrame | None:
+    """The rows, computed and ready to be one side of a join; None if there are none.
+
+    Up to `MAX_LOOKUP_ROWS` rows are marked for broadcast. More are stored by `materialize`.
+    """
+    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if head.num_rows > MAX_LOOKUP_ROWS:
+        return materialize(rows)
+    if head.num_rows == 0:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 @contextmanager

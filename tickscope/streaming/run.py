@@ -16,12 +16,10 @@ from tickscope.sources.scratch import scratch_scope
 POLL_INTERVAL = timedelta(seconds=2)
 
 # On a mounted disk a plain rename is atomic, and Spark's default starts several processes for each.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -68,7 +66,9 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        defaults = _MOUNTED_DISK_SETTINGS if folders.is_mounted(spark, self.checkpoint) else {}
+        defaults = {}
+        if folders.is_mounted(spark, self.checkpoint):
+            defaults[_FILE_MANAGER_SETTING] = spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_RENAMES)
         # A query copies the session's settings when it starts.
         with session_settings(spark, {**defaults, **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint).start()
