@@ -6,7 +6,7 @@ from tests.builders import MESSAGES, TICKS, at, table, tick_rows
 from tests.compare import assert_same_rows
 from tickscope.jobs.backfill import backfill, store_decoded
 from tickscope.jobs.score_table import merge_ticks, read_scores, store_scores
-from tickscope.operators.scoring import rolling_scores
+from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
 
 
@@ -59,7 +59,7 @@ def test_a_merge_equals_scoring_everything_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(changes, [(3, "update"), (10, "insert"), (20, "insert")])
     assert merge_ticks(table(spark, TICKS, late), str(tmp_path)).isEmpty()
 
-    at_once = rolling_scores(table(spark, TICKS, stored + late).select(*TICK_COLUMNS))
+    at_once = raw_rolling_scores(table(spark, TICKS, stored + late).select(*TICK_COLUMNS))
     assert_same_rows(read_scores(spark, str(tmp_path)).select(*at_once.columns), at_once)
     assert files(tmp_path, 2) == untouched
 

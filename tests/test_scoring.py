@@ -9,7 +9,7 @@ from tests.builders import TICKS, table, tick_rows
 from tests.compare import assert_same_rows
 from tickscope.detector import STATISTICS, Detector
 from tickscope.operators.batches import score_batches, window_stats
-from tickscope.operators.scoring import rolling_scores, score_prior_window, score_rolling
+from tickscope.operators.scoring import raw_rolling_scores, score_prior_window, score_rolling
 from tickscope.plans import scoring
 
 # Per case: the ticks, and the live mean, deviation, score and flag of the last one.
@@ -82,7 +82,7 @@ def test_a_prior_window_can_flag_with_few_ticks(spark):
 def test_equal_prices_have_no_deviation_at_all(spark):
     rows = tick_rows("A", "0.1@280..299; 0.1@300..310") + tick_rows("B", "1.1e18@280..310", 100)
     ticks = table(spark, TICKS, rows)
-    for stats in (window_stats(ticks), rolling_scores(ticks)):
+    for stats in (window_stats(ticks), raw_rolling_scores(ticks)):
         assert stats.agg(F.max("std_dev")).first()[0] == 0
 
 

@@ -9,7 +9,7 @@ from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import HOUR, slot_start
 from tickscope.jobs.score_table import SCORE_SCHEMA
 from tickscope.operators.messages import decode_messages
-from tickscope.operators.scoring import rolling_scores
+from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.sources.scratch import cached, scratch_scope
 from tickscope.sources.tables import read_hours, write_hours
 
@@ -53,7 +53,7 @@ def backfill(
     with scratch_scope(spark), cached(decoded):
         write_hours(decoded.where(~_is_ok()), "appended_at", quarantine)
         ticks = decoded.where(_is_ok()).select(*_POSITION, "symbol", "price", "event_time")
-        scores = rolling_scores(ticks, detector).where(_in_range("event_time", start, end))
+        scores = raw_rolling_scores(ticks, detector).where(_in_range("event_time", start, end))
         write_hours(scores, "event_time", table)
     return read_hours(spark, table, f"partition_id bigint, log_offset bigint, {SCORE_SCHEMA}")
 

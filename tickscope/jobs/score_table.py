@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import shift, slot_number
-from tickscope.operators.scoring import rolling_scores
+from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, usable_ticks
 from tickscope.series.folds import sum_of
 from tickscope.sources.scratch import cached, lookup_table, materialize
@@ -19,7 +19,7 @@ SCORE_SCHEMA = (
 
 def store_scores(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETECTOR) -> None:
     """Score the usable ticks and store them, in place of the hours that they cover."""
-    write_hours(rolling_scores(ticks.select(*TICK_COLUMNS), detector), "event_time", table)
+    write_hours(raw_rolling_scores(ticks.select(*TICK_COLUMNS), detector), "event_time", table)
 
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_ticks(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETEC
     old_count = F.col("old_count")
     with cached(nearby.join(given, [*TICK_COLUMNS], "full")) as merged:
         changes = materialize(
-            rolling_scores(merged, detector, also={"given": (sum_of, F.col("is_given"))})
+            raw_rolling_scores(merged, detector, also={"given": (sum_of, F.col("is_given"))})
             .where((F.col("given") > 0) & ~F.col("window_count").eqNullSafe(old_count))
             .drop("is_given", "given")
         )

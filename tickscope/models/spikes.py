@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.models.features import FEATURES, MAX_UNITS, with_spike_features
 from tickscope.operators.evaluation import outcome_counts, with_labels, with_rates
-from tickscope.operators.scoring import rolling_scores
+from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.series.folds import sum_of
 from tickscope.series.ordered import Series
@@ -40,7 +40,7 @@ def classify_spikes(
     scored = with_spike_probability(examples, LogisticRegressionModel.load(f"{folder}/model"))
 
     later_ticks = ticks.where(F.col("event_time") >= train_until - detector.horizon)
-    rule = rolling_scores(later_ticks, detector)
+    rule = raw_rolling_scores(later_ticks, detector)
     held_out = scored.where(is_labelled & ~is_early).join(rule, "tick_id")
     _quality(held_out).write.parquet(f"{folder}/quality")
     in_training = (is_labelled & is_early).alias("in_training")

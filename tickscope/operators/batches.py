@@ -49,7 +49,7 @@ def with_batch_no(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("batch_no", F.lit(0).cast("long"))
 
 
-def batch_scores(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+def raw_batch_scores(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Usable ticks with their batch's baseline and their unrounded score and flag."""
     quiet, busy = split_by_size(usable_ticks(ticks), ["symbol"])
     rows = _replay(quiet, ["symbol"], detector.horizon, once_per_batch=False)
@@ -64,7 +64,7 @@ def score_batches(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Da
 
     Adds `average_price`, `std_dev` and `z_score`, rounded to cents, and `is_anomaly`.
     """
-    return round_statistics(batch_scores(ticks, detector))
+    return round_statistics(raw_batch_scores(ticks, detector))
 
 
 def window_stats(ticks: DataFrame, horizon: timedelta = DEFAULT_DETECTOR.horizon) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.numbers import TOLERANCE
 from tickscope.functions.times import MINUTE, slot_start
-from tickscope.operators.scoring import rolling_scores
+from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, positive_ticks, tick_series, usable_ticks
 from tickscope.series.groups import Columns, map_groups
 from tickscope.series.quantiles import medians
@@ -27,7 +27,7 @@ def cusum_drift_alerts(
     """
     ticks = usable_ticks(ticks).select(*TICK_COLUMNS)
     bound = F.lit(detector.threshold)
-    scores = rolling_scores(ticks, detector).select(
+    scores = raw_rolling_scores(ticks, detector).select(
         "tick_id", "symbol", "event_time", F.least(F.greatest("z_score", -bound), bound).alias("z")
     )
     step = partial(_accumulate_drift, slack=slack, limit=limit)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.numbers import exceeds
 from tickscope.functions.times import MICROSECOND, MINUTE, SECOND, micros, shift
-from tickscope.operators.batches import batch_scores
+from tickscope.operators.batches import raw_batch_scores
 from tickscope.operators.history import as_paced_ticks
-from tickscope.operators.scoring import baseline_columns, rolling_scores
+from tickscope.operators.scoring import baseline_columns, raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, TICK_ORDER, usable_ticks
 from tickscope.series.asof import lookup_as_of
 from tickscope.series.folds import moments_of, sum_of
@@ -55,7 +55,7 @@ def backtest_injected_spikes(spiked: DataFrame, detector: Detector = DEFAULT_DET
     """Per symbol, how the detector fares on the output of `inject_spikes` played as a feed."""
     outcomes = outcome_counts(F.col("is_injected"), F.col("is_anomaly"))
     with cached(as_paced_ticks(spiked)) as ticks:
-        by_symbol = rolling_scores(ticks, detector).groupBy("symbol")
+        by_symbol = raw_rolling_scores(ticks, detector).groupBy("symbol")
         return materialize(by_symbol.agg(F.count("*").alias("tick_count"), *outcomes))
 
 
@@ -120,7 +120,7 @@ def missed_spike_reasons(
     )
     spikes_in_window = {"_spikes": (sum_of, is_spike.cast("int"))}
     return (
-        rolling_scores(with_labels(ticks, labels.where(is_spike)), detector, also=spikes_in_window)
+        raw_rolling_scores(with_labels(ticks, labels.where(is_spike)), detector, also=spikes_in_window)
         .where(is_spike & ~F.col("is_anomaly"))
         .select("tick_id", "symbol", "window_count", "z_score", reason.alias("reason"))
     )
@@ -131,10 +131,10 @@ def batch_rolling_disagreement(
 ) -> DataFrame:
     """The ticks that only one of the live (`batch`) and the historical (`rolling`) view flags."""
     by_rolling = F.col("is_anomaly")
-    live = batch_scores(ticks.select(*TICK_COLUMNS, "batch_no"), detector)
+    live = raw_batch_scores(ticks.select(*TICK_COLUMNS, "batch_no"), detector)
     with cached(live.select(*TICK_COLUMNS, F.col("z_score").alias("batch_z"))) as live:
         return materialize(
-            rolling_scores(live, detector)
+            raw_rolling_scores(live, detector)
             .where(by_rolling != detector.flags(F.col("batch_z")))
             .select(
                 "tick_id",
@@ -156,7 +156,7 @@ def anomaly_aftermath(
     is 'unknown' without an earlier price, or without a later one in time.
     """
     ticks = usable_ticks(ticks).select(*TICK_COLUMNS)
-    flagged = rolling_scores(ticks, detector).where("is_anomaly").select(*TICK_COLUMNS)
+    flagged = raw_rolling_scores(ticks, detector).where("is_anomaly").select(*TICK_COLUMNS)
     moments = F.array(shift("event_time", -MICROSECOND), shift("event_time", wait))
     looked_up = lookup_as_of(
         materialize(flagged.hint("rebalance")).withColumn("_moment", F.explode(moments)),
@@ -196,7 +196,7 @@ def calibrated_thresholds(
     """
     is_training, size = F.col("is_training"), F.col("size")
     quantile = F.greatest("quantile", F.lit(float(min_threshold)))
-    scores = rolling_scores(ticks, detector).select(
+    scores = raw_rolling_scores(ticks, detector).select(
         "symbol",
         (F.col("event_time") < train_until).alias("is_training"),
         F.abs("z_score").alias("size"),

@@ -31,7 +31,7 @@ def baseline_columns(moments: Column) -> dict[str, Column]:
     }
 
 
-def rolling_scores(
+def raw_rolling_scores(
     ticks: DataFrame,
     detector: Detector = DEFAULT_DETECTOR,
     *,
@@ -60,7 +60,7 @@ def score_rolling(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Da
 
     Adds `average_price`, `std_dev` and `z_score`, rounded to cents, and `is_anomaly`.
     """
-    return round_statistics(rolling_scores(ticks, detector)).drop("window_count")
+    return round_statistics(raw_rolling_scores(ticks, detector)).drop("window_count")
 
 
 def score_prior_window(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
@@ -69,7 +69,7 @@ def score_prior_window(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     A spike inflates the deviation of a window that holds it, so in a thinly traded symbol it can
     hide itself. Here it cannot.
     """
-    scores = rolling_scores(ticks, detector, earlier_only=True)
+    scores = raw_rolling_scores(ticks, detector, earlier_only=True)
     return scores.withColumnRenamed("window_count", "prior_count")
 
 
@@ -80,7 +80,7 @@ def repair_prices(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> Da
     null if the symbol has had no unflagged tick yet.
     """
     ticks = usable_ticks(ticks)
-    verdicts = rolling_scores(ticks, detector).select(*ticks.columns, "is_anomaly")
+    verdicts = raw_rolling_scores(ticks, detector).select(*ticks.columns, "is_anomaly")
     trusted = F.when(~F.col("is_anomaly"), F.struct(*TICK_ORDER, "price"))
     series = tick_series(verdicts, sized_like=ticks).running("_trusted", max_of(trusted))
     repaired = F.col("_trusted.price").alias("repaired_price")
