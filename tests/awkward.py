@@ -177,7 +177,7 @@ def _files(rng: random.Random, scored: list[tuple]) -> list[tuple]:
                 rng.choices([text.getvalue(), "", "\n", None, CSV_HEADER], [88, 3, 3, 3, 3])[0],
             )
         )
-    return files
+    return [*files, ("_hidden%41.csv", at(1890), True, f"{CSV_HEADER}\nHOT,1,{iso(0)}")]
 
 
 def _watchlists(rng: random.Random) -> list[tuple]:

@@ -119,8 +119,9 @@ def missed_spike_reasons(
         .otherwise("too_small")
     )
     spikes_in_window = {"_spikes": (sum_of, is_spike.cast("int"))}
+    labelled = with_labels(ticks, labels.where(is_spike))
     return (
-        raw_rolling_scores(with_labels(ticks, labels.where(is_spike)), detector, also=spikes_in_window)
+        raw_rolling_scores(labelled, detector, also=spikes_in_window)
         .where(is_spike & ~F.col("is_anomaly"))
         .select("tick_id", "symbol", "window_count", "z_score", reason.alias("reason"))
     )
