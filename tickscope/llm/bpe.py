@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickscope.llm.arrays import binary_array, even_slices, flat_bytes, list_array, offsets_of
+from tickscope.llm.corpus import packed
 from tickscope.llm.word_table import index_words
 from tickscope.llm.words import spaced_words
 
@@ -59,7 +60,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     no UTF-8 become U+FFFD. All rows and other columns stay, except an earlier `decoded`.
     """
     others = encoded.drop("ids", "decoded")
-    row = F.struct(F.lit(True), *(others[index] for index in range(len(others.columns))))
+    row = packed(others.columns).withField("decoded", F.lit(""))
     tokens = encoded.select(
         row.alias("row"),
         F.array_size("ids").alias("length"),
@@ -136,5 +137,5 @@ def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
         pending.append(rest.tobytes())
         if texts:
-            columns = [*rows.drop_null().flatten()[1:], pa.array(texts, pa.string())]
-            yield pa.record_batch(columns, names=[*rows.type.names[1:], "decoded"])
+            columns = [*rows.drop_null().flatten()[:-1], pa.array(texts, pa.string())]
+            yield pa.record_batch(columns, names=rows.type.names)

@@ -38,6 +38,11 @@ def document_key() -> list[Column]:
     return [order.alias("doc_order"), F.xxhash64("text").alias("text_hash")]
 
 
+def packed(columns: Iterable[str]) -> Column:
+    """A struct of the columns with exactly these names, in which they clash with no other."""
+    return F.struct(*("`" + name.replace("`", "``") + "`" for name in columns))
+
+
 def is_held_out(folds: int, fold: int = 2) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

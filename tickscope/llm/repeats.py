@@ -39,6 +39,7 @@ from tickscope.llm.corpus import (
     DOCUMENT_KEY,
     MEGABYTE,
     document_key,
+    packed,
     shard_count,
     stored,
     text_blocks,
@@ -83,7 +84,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
     texts = docs.select(
         *document_key(),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-        F.struct(*(others[index] for index in range(len(others.columns)))).alias("row"),
+        packed(others.columns).alias("row"),
     )
     shards = shard_count(docs, _BYTES_PER_SHARD)
 
