@@ -6,7 +6,7 @@ Each applies one operator to a whole table. Bulky results are reported as digest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.llm import bpe, hamming, language, lm_scoring, neighbours, packing, secrets
+from tickscope.llm import bpe, hamming, language, lm_scoring, neighbours, packing, secrets, toxicity
 from tickscope.llm.corpus import DOCUMENT_KEY, document_key, is_held_out, stored
 from tickscope.llm.minhash import Similarity
 from tickscope.llm.near_duplicates import near_duplicate_groups
@@ -17,6 +17,7 @@ from tickscope.plans.inputs import load_table
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_TOXIC_FROM = 0.3
 _NEIGHBOURS = 5
 _IS_QUERY = "vec_id % 50 = 0"
 
@@ -99,6 +100,19 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(index, queries, _NEIGHBOURS, checks)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the labels of a quarter held out."""
+    docs, held_out = load_table(spark, data_dir, "documents"), is_held_out(folds=4)
+    labels = load_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= _TOXIC_FROM).cast("int").alias("predicted"),
+        "toxic_windows",
+    )
+
+
 def similar_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, exactly the five embeddings whose signs differ least from its own."""
     codes = hamming.sign_codes(usable_vectors(load_table(spark, data_dir, "embeddings")))
