@@ -104,3 +104,20 @@ def test_separate_publishers_send_every_usable_row_once(spark, tmp_path):
     payload = json.loads(messages.first().payload)
     assert [*payload] == ["symbol", "price", "timestamp"]
     assert started <= payload["timestamp"] <= time.time()
+
+
+def test_a_file_with_cells_that_span_lines_is_split_too(spark, tmp_path, tiny_tasks):
+    cells = {
+        "A": "A",
+        '5" disk': '5" disk',
+        '"two\r\nlines"': "two\r\nlines",
+        '"x"",\n' + "\nlong" * 900 + '\n"': 'x",\n' + "\nlong" * 900 + "\n",
+    }
+    written = [[*cells][n % 3 if n != 700 else 3] for n in range(1500)]
+    path = tmp_path / "prices.csv"
+    forms = ['"a\nb",{},{}\r\n', ",{},{}\n"]
+    records = (forms[n % 2].format(cell, n) for n, cell in enumerate(written))
+    path.write_bytes(("remark,symbol,price\r\n" + "".join(records)).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        expected = [(n, cells[cell], n) for n, cell in enumerate(written)]
+        assert_same_rows(read_prices(spark, str(path)), expected)

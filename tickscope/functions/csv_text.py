@@ -18,6 +18,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, unquoted and otherwise untouched."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickscope.operators.history import as_paced_ticks, inject_spikes, is_usable_record
 from tickscope.operators.messages import encode_ticks
 from tickscope.operators.shards import select_shard, shard_sizes, with_shards
+from tickscope.operators.ticks import has_symbol
 from tickscope.sources.price_csv import read_price_records
-from tickscope.sources.scratch import cached, scratch_scope
+from tickscope.sources.scratch import materialize, scratch_scope
 from tickscope.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -62,11 +63,18 @@ def publish_price_csv(
     overlap; otherwise all shards are. Ticks carry the time of sending or, with `paced_from`, the
     time at which a steady feed starting then would have sent them.
     """
-    with scratch_scope(spark), cached(read_price_records(spark, csv_path)) as records:
+    with scratch_scope(spark):
+        records = read_price_records(spark, csv_path)
+        symbols = materialize(
+            records.groupBy("symbol").agg(
+                F.count("*").alias("rows"), F.count_if(is_usable_record()).alias("usable")
+            )
+        )
         if shard_index is None:
-            sharded = with_shards(records, shard_total)
+            shards = with_shards(symbols, shard_total)
         else:
-            sharded = select_shard(records, shard_index, shard_total)
+            shards = select_shard(symbols, shard_index, shard_total)
+        sharded = records.join(shards.select("symbol", "shard"), "symbol")
 
         prices = inject_spikes(sharded, enabled=spikes).drop("is_injected")
         if paced_from is None:
@@ -76,13 +84,13 @@ def publish_price_csv(
             ticks = ticks.withColumn("appended_at", F.col("event_time"))
         publish_ticks(ticks, topic)
 
-        sizes = sharded.groupBy("shard").agg(
-            F.count_distinct("symbol"), F.count("*"), F.count_if(is_usable_record())
-        )
-        report = PublishReport(
-            shards=[ShardReport(*row) for row in sorted(sizes.collect())],
-            rows_without_symbol=records.where(F.coalesce("symbol", F.lit("")) == "").count(),
-        )
+        nameless = symbols.where(~has_symbol().eqNullSafe(True)).withColumn("shard", F.lit(None))
+        by_shard = shards.unionByName(nameless).groupBy("shard")
+        sizes = by_shard.agg(F.count("*"), F.sum("rows").alias("rows"), F.sum("usable")).collect()
+    report = PublishReport(
+        shards=[ShardReport(*row) for row in sorted(row for row in sizes if row.shard)],
+        rows_without_symbol=sum(row.rows for row in sizes if not row.shard),
+    )
     log.info("published %s, skipping %d rows: %s", csv_path, report.skipped_count, report.shards)
     return report
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickscope.functions.csv_text import ends_in_quotes
 from tickscope.operators.history import typed_prices
-from tickscope.series.folds import sum_of
+from tickscope.series.folds import max_of, sum_of
 from tickscope.series.ordered import Series
 from tickscope.sources import folders
 from tickscope.sources.scratch import lookup_table, materialize
@@ -54,11 +55,10 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
 def _find_layouts(spark: SparkSession, path: str) -> list[Row]:
     """The files grouped by header, and by whether a quoted cell spans lines.
 
-    Such a file has to be read from its start, while all others can be split among tasks. The
-    result holds only file names, which Spark has already listed in this process.
+    The result holds only file names, which Spark has already listed in this process.
     """
     line = F.col("value")
-    has_open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    has_open_quote = ends_in_quotes(line)
     return (
         _with_file_order(spark.read.text(path), line)
         .where(has_open_quote | ((F.col("_split") == 0) & (F.trim(line) != "")))
@@ -80,10 +80,61 @@ def _read_layout(spark: SparkSession, layout: Row, paths: list[str]) -> DataFram
     # Spark refuses column names that repeat, even in another case.
     uses = Counter(name.lower() for name in names)
     columns = [name if uses[name.lower()] == 1 else f"_c{n}" for n, name in enumerate(names)]
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
-    records = reader.options(**CSV_DIALECT, multiLine=layout.spans_lines).csv(paths)
-    cells = (F.col(columns[names.index(name)]).alias(name) for name in _CELLS)
-    return _with_file_order(records, *cells)
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    cells = [F.col(columns[names.index(name)]).alias(name) for name in _CELLS]
+    if not layout.spans_lines:
+        return _with_file_order(spark.read.schema(schema).options(**CSV_DIALECT).csv(paths), *cells)
+
+    # A line break inside a record must not end it, so records end with a character they lack.
+    options = {**CSV_DIALECT, "header": "false", "lineSep": "\uffff"}
+    records = _whole_records(spark, paths).withColumn(
+        "_cells", F.from_csv("value", schema.toDDL(), options)
+    )
+    in_order = records.repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "_row")
+    return in_order.select("_cells.*", *_SPLIT).select(
+        *cells, *_SPLIT, F.monotonically_increasing_id().alias("_row")
+    )
+
+
+def _whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The data records of files whose quoted cells span lines, each at the place where it starts.
+
+    Spark's CSV reader would give each such file to one task. Here the lines are read in splits.
+    A line flips whether a quote is open, or fixes it, or leaves it, and running aggregates add that
+    up. Only the few lines of records that go on are then grouped.
+    """
+    text, place = F.col("value"), F.struct("_split", "_row")
+    lines = materialize(_with_file_order(spark.read.text(paths, lineSep="\n"), text))
+    from_outside, from_inside = ends_in_quotes(text), ends_in_quotes(F.concat(F.lit('"'), text))
+    flips, flipped = (from_outside & ~from_inside).cast("int"), F.col("_flipped")
+    fixed = F.when(from_outside == from_inside, from_outside.cast("int"))
+    fix = F.when(fixed.isNotNull(), F.struct(place, (fixed - flipped).alias("base")))
+    goes_on = F.pmod(flipped + F.zeroifnull("_fix.base"), 2) == 1
+    marked = materialize(
+        Series.of(lines, ["_file"], ["_split", "_row"])
+        .running("_flipped", sum_of(flips))
+        .running("_fix", max_of(fix))
+        .to_frame()
+        .select(*lines.columns, goes_on.alias("_goes_on"))
+    )
+    parts = materialize(
+        Series.of(marked, ["_file"], ["_split", "_row"])
+        .previous("_continues", F.col("_goes_on"))
+        .running("_start", max_of(F.when(~F.col("_continues").eqNullSafe(True), place)))
+        .to_frame()
+    )
+    is_whole = ~F.col("_goes_on") & (F.col("_start") == place)
+    joined = F.array_join(F.array_sort(F.collect_list(F.struct(place, text)))["value"], "\n")
+    records = (
+        parts.where(~is_whole)
+        .groupBy("_file", "_start")
+        .agg(joined.alias("value"))
+        .union(parts.where(is_whole).select("_file", "_start", text))
+        .withColumn("value", F.regexp_replace(text, r"\r\z", ""))
+        .where(F.trim(text) != "")
+    )
+    headers = lookup_table(records.groupBy("_file").agg(F.min("_start").alias("_start")))
+    return records.join(headers, ["_file", "_start"], "left_anti").select("_file", "_start.*", text)
 
 
 def _with_file_order(scan: DataFrame, *columns: Column) -> DataFrame:
