@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickscope.sources.scratch import broadcast_or_store
+from tickscope.sources.scratch import broadcast_or_store, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tickscope.maxGroupRows"
 GROUP_ROWS = "_group_rows"
@@ -37,11 +37,15 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in one task, and those of the others (None if there are none)."""
+    """The rows of groups that fit in one task, and those of the others (None if there are none).
+
+    The plans for large groups read their rows several times, so those are stored.
+    """
     large = large_groups(rows, keys)
     if large is None:
         return rows, None
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    small = rows.join(large, list(keys), "left_anti")
+    return small, materialize(rows.join(large, list(keys), "left_semi"))
 
 
 def map_groups(
