@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import TICKS, at, table, tick_rows
 from tests.compare import assert_same_rows, run_sql
 from tickscope.models.clusters import PROFILE, symbol_clusters
-from tickscope.models.regimes import volatility_regimes
+from tickscope.models.regimes import regime_aware_alerts, volatility_regimes
 from tickscope.models.spikes import classify_spikes
 from tickscope.plans import learning, sql_parts
 from tickscope.plans.evaluation import TRAIN_UNTIL
@@ -100,8 +100,9 @@ def test_regimes_recover_a_planted_turbulent_spell(spark):
         "FROZEN": [0.0] * 30,
         "ONCE": [0.0],
     }
+    # The spell lies across the end of a week of the epoch, two days after `at(0)`.
     rows = [
-        (0, symbol, 50 * math.exp(level), at(60 * minute), at(0), 0)
+        (0, symbol, 50 * math.exp(level), at(60 * (2 * 1440 - 125 + minute)), at(0), 0)
         for symbol, scales in volatilities.items()
         for minute, level in enumerate(accumulate(rng.gauss(0, scale) for scale in scales))
     ]
@@ -110,7 +111,23 @@ def test_regimes_recover_a_planted_turbulent_spell(spark):
     assert minutes["turbulent_probability"].between(0, 1).all()
 
     spell = minutes[minutes["symbol"] == "SPELL"]
+    assert spell["log_return"].isna().sum() == 1
+    assert (spell["regime"].iloc[123:128] == "turbulent").all()
     planted = pd.Series(volatilities["SPELL"], spell.index)
     assert ((spell["regime"] == "turbulent") == (planted > 0.001)).mean() > 0.95
     assert (spell["regime_volatility"] / planted).between(0.7, 1.3).mean() > 0.95
     assert (minutes.drop(spell.index)["regime"] == "calm").mean() > 0.95
+
+
+def test_regime_alerts_scale_with_the_gap_and_fall_back_on_the_fixed_rule(spark):
+    ticks = table(spark, TICKS, tick_rows("A", "10@0..10 50@11 10.1@60 10.3@61 -1@300"))
+    alerts = regime_aware_alerts(ticks).orderBy("tick_id").collect()
+    assert [row.flagged_by for row in alerts[10:]] == ["neither", "both", *["neither"] * 3]
+    assert [row.base_price for row in alerts[11:]] == [None, 10, 10, pytest.approx(10.2)]
+    volatility = volatility_regimes(ticks).orderBy("minute_start").collect()[1].regime_volatility
+    assert alerts[13].regime_z == pytest.approx(0.03 / volatility)
+    assert (alerts[14].regime, alerts[14].regime_z) == (None, None)
+
+    sparse = regime_aware_alerts(table(spark, TICKS, tick_rows("A", "10@0 11@240")))
+    late = sparse.where("tick_id = 1").first()
+    assert late.regime_z == pytest.approx(0.1 / late.regime_volatility / 2)

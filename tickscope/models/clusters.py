@@ -44,10 +44,10 @@ def symbol_clusters(ticks: DataFrame, k: int = 4, min_ticks: int = 20) -> DataFr
         for name, (mean, spread) in zip(PROFILE, scales, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    # Now and then a start leaves a cluster empty; another seed cures that.
+    # Now and then a start leaves a cluster empty or does not settle; another seed cures that.
     for seed in range(_MAX_SEEDS):
         means = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, predictionCol="cluster")
-        clustered = means.fit(points).transform(points)
-        if clustered.select("cluster").distinct().count() == k:
-            break
-    return clustered.drop("features")
+        model = means.fit(points)
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means found no {k} stable clusters from {_MAX_SEEDS} starts; try fewer")

@@ -1,22 +1,29 @@
 """Calm and turbulent spells, from a two-state hidden Markov model of minute returns.
 
-Every symbol gets a model of its own for each week, so a fit never sees more than 10,080 points.
-Returns are normal around zero, with one variance per state, fitted by expectation maximisation.
+Every symbol gets one model for all its minutes, which the calendar bounds however busy it is.
+Returns are normal around zero, with one variance per state, fitted by expectation maximisation
+until no parameter moves any more.
 """
 
-from datetime import timedelta
-from functools import partial
+import logging
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.functions.times import MINUTE, micros, slot_start
-from tickscope.operators.ticks import positive_ticks
+from tickscope.detector import DEFAULT_DETECTOR, Detector
+from tickscope.functions.times import MINUTE, elapsed, micros, slot_start
+from tickscope.operators.scoring import raw_rolling_scores
+from tickscope.operators.ticks import TICK_COLUMNS, positive_ticks, usable_ticks
 from tickscope.series.groups import Columns, map_groups
 from tickscope.series.quantiles import medians
+from tickscope.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+_MINUTE_KEYS = ["symbol", "minute_start"]
 
 # Prior beliefs, as imagined observations: states last about 20 minutes, and their variances lie
 # well below and well above the symbol's typical one. They decide only where data is scarce.
@@ -29,30 +36,98 @@ _FIRST_STATE = np.array([[0.8], [0.2]])
 _MAX_RETURN = 5.0
 # Unless one state's variance is this many times the other's, the symbol was calm throughout.
 _MIN_CONTRAST = 2.0
+# A fit has converged once a round changes no parameter by more than this share.
+_CONVERGED = 1e-4
 
 
-def volatility_regimes(
-    ticks: DataFrame, period: timedelta = timedelta(days=7), iterations: int = 25
-) -> DataFrame:
+def volatility_regimes(ticks: DataFrame) -> DataFrame:
     """Label each symbol's minutes with ticks as 'calm' or 'turbulent'.
 
-    `log_return` is the change of the minute's median price since the previous such minute of the
-    period. `regime_volatility` is the deviation of one-minute returns in the minute's `regime`,
-    by which an alert threshold can be scaled.
+    `log_return` is the change of the minute's median price since the previous such minute.
+    `regime_volatility` is the deviation of one-minute returns in the minute's `regime`, by which
+    an alert threshold can be scaled.
+    """
+    return _regimes(_minute_prices(ticks))
+
+
+def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Judge every usable tick by the volatility of its regime, beside the fixed rule.
+
+    `regime_z` is the tick's move from `base_price`, the median of the symbol's latest earlier
+    minute, in the deviations to be expected over that gap. Where it is undefined, the fixed rule
+    stands in. Both rules' alerts per regime are logged.
     """
-    minutes = positive_ticks(ticks).withColumn("minute_start", slot_start("event_time", MINUTE))
-    prices = medians(minutes, ["symbol", "minute_start"], F.col("price"), "price")
+    ticks = usable_ticks(ticks).select(*TICK_COLUMNS, _minute())
+    prices = materialize(_minute_prices(ticks))
+    by_minute = Window.partitionBy("symbol").orderBy("minute_start")
+    priced = F.when(F.col("price").isNotNull(), F.struct("minute_start", "price"))
+    base = F.last(priced, True).over(by_minute.rowsBetween(Window.unboundedPreceding, -1))
+    unpriced = ticks.where(F.col("price") <= 0).select(*_MINUTE_KEYS).distinct()
+    minutes = materialize(
+        prices.join(_regimes(prices), _MINUTE_KEYS)
+        .join(unpriced, _MINUTE_KEYS, "full")
+        .select(
+            *_MINUTE_KEYS,
+            "regime",
+            "regime_volatility",
+            base["price"].alias("base_price"),
+            elapsed(base["minute_start"], "minute_start", MINUTE).alias("gap"),
+        )
+    )
+    move = F.col("price") / F.col("base_price") - 1
+    regime_z = F.try_divide(move, F.col("regime_volatility") * F.sqrt("gap"))
+    by_rule = F.col("is_anomaly")
+    by_regime = F.coalesce(detector.flags(regime_z), by_rule)
+    flagged_by = F.when(by_regime & by_rule, "both").when(by_regime, "regime")
+    alerts = materialize(
+        raw_rolling_scores(ticks, detector)
+        .join(minutes, _MINUTE_KEYS)
+        .select(
+            *TICK_COLUMNS,
+            "regime",
+            "regime_volatility",
+            "base_price",
+            regime_z.alias("regime_z"),
+            by_regime.alias("regime_alert"),
+            by_rule.alias("fixed_alert"),
+            flagged_by.when(by_rule, "fixed").otherwise("neither").alias("flagged_by"),
+        )
+    )
+    for counts in alerts_per_regime(alerts).collect():
+        log.info("regime %s: %d ticks, %d alerts by regime, %d by the fixed rule", *counts)
+    return alerts
+
+
+def alerts_per_regime(alerts: DataFrame) -> DataFrame:
+    """From `regime_aware_alerts`, the ticks and both rules' alerts in each regime."""
+    return alerts.groupBy("regime").agg(
+        F.count("*").alias("tick_count"),
+        F.count_if("regime_alert").alias("regime_alerts"),
+        F.count_if("fixed_alert").alias("fixed_alerts"),
+    )
+
+
+def _minute() -> Column:
+    return slot_start("event_time", MINUTE).alias("minute_start")
+
+
+def _minute_prices(ticks: DataFrame) -> DataFrame:
+    minutes = positive_ticks(ticks).select("symbol", "price", _minute())
+    return medians(minutes, _MINUTE_KEYS, F.col("price"), "price")
+
+
+def _regimes(prices: DataFrame) -> DataFrame:
     return map_groups(
-        prices.withColumn("period", slot_start("minute_start", period)),
-        ["symbol", "period"],
+        prices,
+        ["symbol"],
         ["minute_start"],
-        partial(_label_minutes, iterations=iterations),
+        _label_minutes,
         "symbol string, minute_start timestamp, log_return double, regime string, "
         "turbulent_probability double, regime_volatility double",
     )
 
 
-def _label_minutes(minutes: pa.Table, group: np.ndarray, iterations: int) -> Columns:
+def _label_minutes(minutes: pa.Table, group: np.ndarray) -> Columns:
     is_first = np.diff(group, prepend=-1) != 0
     log_return = np.diff(np.log(minutes["price"].to_numpy()), prepend=np.nan)
     gap = np.diff(minutes["minute_start"].cast(pa.int64()).to_numpy(), prepend=0) / micros(MINUTE)
@@ -60,7 +135,7 @@ def _label_minutes(minutes: pa.Table, group: np.ndarray, iterations: int) -> Col
     typical = pd.Series(size).where(size > 0).groupby(group).quantile(0.68).to_numpy()
     squares = np.nan_to_num(np.minimum(size / typical[group], _MAX_RETURN)) ** 2
 
-    states, variances = _fit(squares, group, is_first, iterations)
+    states, variances = _fit(squares, group, is_first)
     wilder = variances.argmax(axis=0)[group]
     has_contrast = (variances.max(axis=0) > _MIN_CONTRAST * variances.min(axis=0)) & (typical > 0)
     probability = np.choose(wilder, states) * has_contrast[group]
@@ -77,35 +152,51 @@ def _label_minutes(minutes: pa.Table, group: np.ndarray, iterations: int) -> Col
 
 
 def _fit(
-    squares: np.ndarray, group: np.ndarray, is_first: np.ndarray, iterations: int
+    squares: np.ndarray, group: np.ndarray, is_first: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each minute's state probabilities and each group's state variances, states on axis 0."""
-    starts = np.flatnonzero(is_first)
-    longest = np.bincount(group).max()
-    variances = np.repeat(_PRIOR_VARIANCES, len(starts), axis=-1)
-    counts = np.repeat(_PRIOR_TRANSITIONS, len(starts), axis=-1)
-    for _ in range(iterations):
-        variance = variances[:, group]
-        surprise = (squares / variance + np.log(variance)) / 2
-        likelihood = np.exp(surprise.min(axis=0) - surprise)
-        transitions = (counts / counts.sum(axis=1, keepdims=True))[..., group]
-        # A first minute's step is the same from either state, which keeps the groups apart.
-        steps = np.where(is_first, _FIRST_STATE, transitions * likelihood)
-
-        past = _running_products(steps, longest).sum(axis=0)
-        future = _running_products(steps.swapaxes(0, 1)[..., ::-1], longest).sum(axis=0)[:, ::-1]
-        moves = np.roll(past, 1, axis=1)[:, None] * steps * np.roll(future, -1, axis=1)
-        moves /= moves.sum(axis=(0, 1))
-        states = moves.sum(axis=0)
-
-        observed = states * ~is_first
-        counts = _PRIOR_TRANSITIONS + np.add.reduceat(moves * ~is_first, starts, axis=-1)
-        weight = _PRIOR_WEIGHT + np.add.reduceat(observed, starts, axis=-1)
-        total = _PRIOR_WEIGHT * _PRIOR_VARIANCES + np.add.reduceat(observed * squares, starts, -1)
-        variances = total / weight
+    """Each minute's state probabilities and each group's state variances, states on axis 0.
+
+    A group drops out when it has converged, so its fit does not depend on the others.
+    """
+    is_moving = np.ones(is_first.sum(), dtype=bool)
+    states = np.empty((2, len(squares)))
+    variances = np.repeat(_PRIOR_VARIANCES, len(is_moving), axis=-1)
+    counts = np.repeat(_PRIOR_TRANSITIONS, len(is_moving), axis=-1)
+    while is_moving.any():
+        rows, before = is_moving[group], (variances[:, is_moving], counts[..., is_moving])
+        states[:, rows], *after = _improve(squares[rows], is_first[rows], *before)
+        variances[:, is_moving], counts[..., is_moving] = after
+        ratios = np.vstack([after[0] / before[0], *(after[1] / before[1])])
+        is_moving[is_moving] = np.abs(ratios - 1).max(axis=0) > _CONVERGED
     return states, variances
 
 
+def _improve(
+    squares: np.ndarray, is_first: np.ndarray, variances: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round: the state probabilities, and the variances and transition counts they imply."""
+    starts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    longest = np.bincount(group).max()
+    variance = variances[:, group]
+    surprise = (squares / variance + np.log(variance)) / 2
+    likelihood = np.exp(surprise.min(axis=0) - surprise)
+    transitions = (counts / counts.sum(axis=1, keepdims=True))[..., group]
+    # A first minute's step is the same from either state, which keeps the groups apart.
+    steps = np.where(is_first, _FIRST_STATE, transitions * likelihood)
+
+    past = _running_products(steps, longest).sum(axis=0)
+    future = _running_products(steps.swapaxes(0, 1)[..., ::-1], longest).sum(axis=0)[:, ::-1]
+    moves = np.roll(past, 1, axis=1)[:, None] * steps * np.roll(future, -1, axis=1)
+    moves /= moves.sum(axis=(0, 1))
+    states = moves.sum(axis=0)
+
+    observed = states * ~is_first
+    counts = _PRIOR_TRANSITIONS + np.add.reduceat(moves * ~is_first, starts, axis=-1)
+    weight = _PRIOR_WEIGHT + np.add.reduceat(observed, starts, axis=-1)
+    total = _PRIOR_WEIGHT * _PRIOR_VARIANCES + np.add.reduceat(observed * squares, starts, -1)
+    return states, total / weight, counts
+
+
 def _running_products(matrices: np.ndarray, reach: int) -> np.ndarray:
     """For 2x2 matrices along the last axis, the scaled product of at least the last `reach`.
 

@@ -64,3 +64,8 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's minutes labelled calm or turbulent by a hidden Markov model."""
     return regimes.volatility_regimes(load_table(spark, data_dir, "ticks"))
+
+
+def regime_aware_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick judged by the volatility of its symbol's regime, and by the fixed rule."""
+    return regimes.regime_aware_alerts(load_table(spark, data_dir, "ticks"))
