@@ -30,12 +30,17 @@ def test_from_price_csv_to_reports_and_archive(spark, run, tmp_path):
     rescored = spark.read.parquet(f"{tmp_path}/scores")
     assert_same_rows(rescored.groupBy("is_anomaly").count(), [(True, 1), (False, 919)])
 
+    run("end-of-day @archive @history --output @days")
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 2
 
-def test_keyed_scoring_writes_one_flat_folder(spark, run, tmp_path):
+
+def test_scoring_writes_one_flat_folder_and_a_ledger(spark, run, tmp_path):
     run("publish @prices.csv @topic --no-spikes")
-    run("score-keyed @topic @scored @scoring --once --busy-symbols K")
+    run("score @topic @scored @scoring --once --ledger @ledger")
     scored = spark.read.csv(f"{tmp_path}/scored/*.csv", header=True)
     assert_same_rows(scored.groupBy("is_anomaly").count(), [("false", 920)])
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert_same_rows(ledger.groupBy().sum("committed_count"), [(920,)])
 
 
 def test_the_chain_alerts_on_the_injected_spike_and_refuses_a_used_folder(spark, run, tmp_path):

@@ -1,6 +1,7 @@
 """The wire format and topics. The corrupted payloads are made up for these tests."""
 
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ DECODED = {
     message(): ("A", 2.0, ONE, "ok"),
     b" \n" + message() + b"\n": ("A", 2.0, ONE, "ok"),
     message(symbol=b"7"): ("7", 2.0, ONE, "ok"),
+    message(symbol=b"1.50"): ("1.50", 2.0, ONE, "ok"),
+    message(symbol=b"7203.0"): ("7203.0", 2.0, ONE, "ok"),
+    message(symbol=b"1e999"): ("1e999", 2.0, ONE, "ok"),
+    b'{"a\\"1":{"symbol":1000},"price":-Infinity,"symbol":1e3}': ("1e3", None, None, "no_price"),
     message(symbol=b"-7.5"): ("-7.5", 2.0, ONE, "ok"),
     message(symbol=b'" \\u00c9"'): (" É", 2.0, ONE, "ok"),
     message(symbol=b'"true"'): ("true", 2.0, ONE, "ok"),
@@ -132,3 +137,39 @@ def test_topic_locations():
     assert open_topic("hdfs:///feeds/ticks") == FolderTopic("hdfs:///feeds/ticks")
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
+
+
+def recorder(loaded=None):
+    """A stand-in for a reader or writer, which notes its format and options in `settings`."""
+    stand_in = Mock(settings={})
+
+    def note(**settings):
+        stand_in.settings.update(settings)
+        return stand_in
+
+    stand_in.format = lambda name: note(format=name)
+    stand_in.option = lambda name, value: note(**{name: value})
+    stand_in.options, stand_in.load.return_value = note, loaded
+    return stand_in
+
+
+def test_a_kafka_topic_drives_the_connector(spark, ticks, monkeypatch):
+    topic, writer, sent = KafkaTopic("one:9092", "ticks"), recorder(), []
+    monkeypatch.setattr(type(ticks), "write", property(lambda rows: sent.append(rows) or writer))
+    topic.publish(encode_ticks(ticks))
+    address = {"format": "kafka", "kafka.bootstrap.servers": "one:9092"}
+    assert writer.settings == {**address, "topic": "ticks"}
+    writer.save.assert_called_once_with()
+
+    from_broker = {"partition": F.lit(0), "offset": F.lit(1), "timestamp": F.lit(at(0))}
+    subscription = {**address, "subscribe": "ticks", "failOnDataLoss": "false"}
+    bounded = {"maxOffsetsPerTrigger": str(1_000_000 * spark.sparkContext.defaultParallelism)}
+    for read, start, more in [
+        (topic.read_stream, "earliest", bounded),
+        (lambda session: topic.read_new(session, "checkpoint"), "latest", bounded),
+        (lambda session: topic.read(session, "tick_id long"), "earliest", {"includeHeaders": True}),
+    ]:
+        reader = recorder(sent[0].withColumns(from_broker))
+        messages = read(Mock(read=reader, readStream=reader, sparkContext=spark.sparkContext))
+        assert reader.settings == {**subscription, "startingOffsets": start, **more}
+        assert_same_rows(decode_ticks(messages).select(*ticks.columns[1:]), ticks.drop("tick_id"))

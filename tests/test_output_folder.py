@@ -10,8 +10,8 @@ from tickscope.detector import SCORED_COLUMNS
 from tickscope.jobs.compaction import compact_output
 from tickscope.jobs.dashboard import refresh_dashboard
 from tickscope.operators.scoring import score_rolling
-from tickscope.sources.output_folder import load_recent_output, read_scored
-from tickscope.streaming.keyed_scorer import write_scored
+from tickscope.sources.manifest import Manifest
+from tickscope.sources.output_folder import append_scored, load_recent_output, read_scored
 from tickscope.streaming.run import Run
 
 
@@ -69,7 +69,9 @@ def test_only_the_dashboard_reads_uncommitted_files(spark, folder, tmp_path):
     scored = score_rolling(table(spark, TICKS, tick_rows("A", "1@0")))
     scored.write.parquet(f"{tmp_path}/input")
     stream = spark.readStream.schema(scored.schema).parquet(f"{tmp_path}/input")
-    write_scored(stream, Run(f"{tmp_path}/checkpoint", None), str(folder)).awaitTermination()
+    rows = stream.select(*SCORED_COLUMNS).toDF(*CSV_HEADER.split(","))
+    options = {"path": str(folder), "header": "true"}
+    Run(f"{tmp_path}/checkpoint", None).write(rows, "csv", options).awaitTermination()
     (folder / "left-over.csv").write_text(lines("B"))
 
     assert symbols(load_recent_output(spark, str(folder))) == ["A", "B"]
@@ -106,3 +108,37 @@ def test_a_refresh_replaces_every_report(spark, folder, tmp_path):
     }
     for name, shown in expected.items():
         assert symbols(spark.read.parquet(f"{tmp_path}/reports/{name}")) == shown
+
+
+def test_hidden_names_and_reordered_headers_are_read(spark, folder, tmp_path):
+    put(folder, "_b.csv", lines("B"))
+    put(folder, ".c%41.csv", f"timestamp,price,symbol\n{iso(0)},1,C")
+    assert symbols(read_scored(spark, str(folder))) == ["B", "C"]
+    assert symbols(load_recent_output(spark, str(folder), at(0))) == ["B", "C"]
+    assert symbols(compact_output(spark, str(folder), f"{tmp_path}/table")) == ["B", "C"]
+
+
+def test_compaction_opens_only_new_files_and_commits_are_never_rewritten(spark, folder, tmp_path):
+    def commit(symbol, position):
+        scored = score_rolling(table(spark, TICKS, tick_rows(symbol, "1@0")))
+        append_scored(scored, str(folder), position)
+        return symbols(compact_output(spark, str(folder), f"{tmp_path}/table"))
+
+    assert commit("A", 0) == commit("AGAIN", 0) == ["A"]
+    next(folder.glob("*.csv")).write_text(lines("CHANGED"))
+    assert commit("B", 2) == ["A", "B"]
+    with pytest.raises(FileExistsError):
+        commit("FOREIGN", 0)
+
+
+def test_a_refresh_reads_only_the_tail_of_the_manifest(spark, folder):
+    manifest = Manifest.of(spark, str(folder))
+    for number in range(37):
+        instant = int(at(600 * (number - 36)).timestamp()) * 10**6
+        entry = {"file_name": f"{number}.csv", "modified_at": instant, "is_committed": True}
+        manifest.write_file(entry["file_name"], lines(f"S{number}").encode())
+        manifest.write_record(number, number, instant, [entry])
+        assert manifest.record_count() == number + 1
+    for old_record in sorted(folder.glob("_commits/*.json"))[:18]:
+        old_record.write_text("unreadable")
+    assert symbols(load_recent_output(spark, str(folder), at(0))) == ["S34", "S35", "S36"]

@@ -1,13 +1,19 @@
 """Stored score tables: backfills and merges touch only what they must, and can be repeated."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import MESSAGES, TICKS, at, table, tick_rows
 from tests.compare import assert_same_rows
 from tickscope.jobs.backfill import backfill, store_decoded
+from tickscope.jobs.end_of_day import messages_to_history
 from tickscope.jobs.score_table import merge_ticks, read_scores, store_scores
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
+from tickscope.sources.price_csv import read_prices
+from tickscope.sources.topics import FolderTopic
+from tickscope.streaming.monitoring import read_archive, start_archive
+from tickscope.streaming.run import Run
 
 
 def files(folder, hour):
@@ -69,3 +75,31 @@ def test_a_merge_does_not_open_distant_hours(spark, tmp_path):
     # Corrupted on purpose: reading this file would fail the merge.
     files(tmp_path, 2)[0].write_text("not a Parquet file")
     assert merge_ticks(table(spark, TICKS, tick_rows("A", "8@-1", 5)), str(tmp_path)).count() == 2
+
+
+def test_a_backfill_opens_only_the_stray_messages_of_distant_hours(spark, tmp_path):
+    arrivals = F.lit([at(10), at(-3900), at(7199), at(36_000), at(36_000)])
+    sent = messages(spark, (10, -300), (30, 3599), (20, 0), (99, 36_000))
+    topic, archive = FolderTopic(f"{tmp_path}/topic"), tmp_path / "archive"
+    topic.publish(sent.withColumn("appended_at", arrivals[F.col("log_offset")]))
+    run = Run(f"{tmp_path}/checkpoint", None)
+    start_archive(topic.read_stream(spark), run, str(archive)).awaitTermination()
+    next(archive.glob("*/hour=10/stray=0/*.parquet")).write_text("damaged by the test")
+
+    tables = f"{tmp_path}/scores", f"{tmp_path}/rejects"
+    result = backfill(read_archive(spark, str(archive)), *tables, start=at(0), end=at(3600))
+    assert_same_rows(result.select("price", "average_price"), [(20, 15), (30, 30)])
+
+
+def test_the_end_of_day_job_accounts_for_every_message_however_often_it_runs(spark, tmp_path):
+    quotes = [*((10, second) for second in range(-10, 0)), (50, 0), (50, 0), (0, 1), (12, 400)]
+    for _ in range(2):
+        days = messages_to_history(messages(spark, *quotes, (11, 400)), str(tmp_path))
+    expected = [(at(-1).date(), 0, 0, 10, 10, 10, 10, 10), (at(0).date(), 1, 2, 2, 11, 12, 11, 12)]
+    assert_same_rows(days.drop("symbol"), expected)
+    assert spark.read.parquet(f"{tmp_path}/messages/table=kept").count() == 12
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/messages/table=set_aside").select("log_offset", "status"),
+        [(0, "not_json"), (11, "bad"), (12, "duplicate"), (13, "bad")],
+    )
+    assert_same_rows(read_prices(spark, f"{tmp_path}/closes"), [(0, "A", 10), (1, "A", 12)])

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import MESSAGES, SCORED_ROWS, TICKS, at, iso, table, tick_rows
+from tests.builders import MESSAGES, SCORED_ROWS, TICKS, WATCHLISTS, at, iso, table, tick_rows
 from tests.compare import assert_same_rows, run_sql
 from tickscope.operators.batches import score_batches
 from tickscope.operators.scored import clean_scored
@@ -30,11 +30,13 @@ class Feed:
 
     def deliver(self, rows):
         table(self.spark, self.schema, rows).write.mode("append").parquet(self.inbox)
-        self.restart()
+        return self.restart()
 
     def restart(self):
         stream = self.spark.readStream.schema(self.schema).parquet(self.inbox)
-        self.start_job(stream, self.run).awaitTermination()
+        job = self.start_job(stream, self.run)
+        job.awaitTermination()
+        return job
 
     def state_rows(self):
         return self.spark.read.format("statestore").load(self.run.checkpoint).count()
@@ -57,7 +59,7 @@ def test_both_folders_agree_after_a_crash_between_them(spark, tmp_path):
     everything, flagged = f"{tmp_path}/everything", f"{tmp_path}/flagged"
     sink = scorer.routed(crash_once_after(scorer.csv_sink(everything), 1), scorer.csv_sink(flagged))
     feed = Feed(
-        spark, tmp_path, lambda ticks, run: scorer.start_scorer(ticks.drop("batch_no"), run, sink)
+        spark, tmp_path, lambda ticks, run: scorer.LiveScorer(ticks.drop("batch_no"), run, sink)
     )
     rows = tick_rows(' "A", ', "100@0..9; 500@10 90@-4000")
     feed.deliver(rows[:10])
@@ -68,26 +70,26 @@ def test_both_folders_agree_after_a_crash_between_them(spark, tmp_path):
     written = read_scored(spark, everything)
     assert_same_rows(written, score_batches(table(spark, TICKS, rows)).select(*written.columns))
     assert_same_rows(read_scored(spark, flagged).select("price"), [(500.0,)])
-    header = next((tmp_path / "everything").glob("*/*.csv")).read_text().splitlines()[0]
+    header = next((tmp_path / "everything").glob("*.csv")).read_text().splitlines()[0]
     assert header == "symbol,price,timestamp,average_price,std_dev,z_score,is_anomaly"
 
 
 def test_a_lateness_limit_counts_stale_ticks_and_forgets_idle_symbols(spark, tmp_path):
     output, dropped = BatchLog(f"{tmp_path}/output"), BatchLog(f"{tmp_path}/dropped")
-    job = partial(scorer.start_scorer, sink=output.write, lateness=scorer.LatenessLimit(dropped))
+    job = partial(scorer.LiveScorer, sink=output.write, lateness=scorer.LatenessLimit(dropped))
     feed = Feed(spark, tmp_path, job)
     feed.deliver(tick_rows("IDLE", "1@99") + tick_rows("B", "2@100") + tick_rows("A", "9@1000"))
-    feed.deliver(tick_rows("B", "3@399 4@400"))
+    feed.deliver(tick_rows("B", "; 3@399 4@400"))
+    feed.deliver(tick_rows("B", ";; 6@400"))
 
     scored = output.read(spark).select("price", "average_price")
-    assert_same_rows(scored, [(1, 1), (2, 2), (9, 9), (4, 3)])
+    assert_same_rows(scored, [(1, 1), (2, 2), (9, 9), (4, 3), (6, 4)])
     assert_same_rows(dropped.read(spark), [("B", 1)])
-    history = Snapshots(f"{feed.run.checkpoint}/history").read(spark)
-    assert_same_rows(history.select("symbol", "price"), [("A", 9), ("B", 2), ("B", 4)])
+    assert_same_rows(scorer.read_baselines(spark, feed.run).select("symbol"), [("A",), ("B",)])
 
 
-@pytest.mark.parametrize("name", ["score_stream", "route_anomalies_stream"])
-def test_both_scorers_are_exact_when_a_symbol_is_spread_out(spark, awkward_dir, tiny_tasks, name):
+@pytest.mark.parametrize("name", ["score_stream", "stream_drop_late", "scorer_commit_ledger"])
+def test_the_scorer_is_exact_when_a_symbol_is_spread_out(spark, awkward_dir, tiny_tasks, name):
     expected = run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
     assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
 
@@ -175,7 +177,8 @@ def test_busiest_symbols_are_found_among_many_in_bounded_space(spark, tmp_path):
 def test_a_running_tap_skips_what_was_there_before(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     topic.publish(table(spark, MESSAGES, [(0, 0, at(0), b"old")]))
-    messages, run = topic.read_stream(spark, "latest"), Run(f"{tmp_path}/checkpoint")
+    run = Run(f"{tmp_path}/checkpoint")
+    messages = topic.read_new(spark, run.checkpoint)
     tap = monitoring.start_tap(messages, run, "memory", queryName="tapped")
     try:
         topic.publish(table(spark, MESSAGES, [(0, 1, at(0), b"new")]))
@@ -202,3 +205,40 @@ def test_only_a_jobs_own_old_snapshots_are_removed(spark, tmp_path):
     assert restarted.read(spark).count() == 11
     assert (tmp_path / "batch_id=0").exists()
     assert not (tmp_path / "batch_id=1").exists()
+
+
+def test_a_restarted_tap_shows_what_came_while_it_was_down(spark, tmp_path):
+    topic, run = FolderTopic(f"{tmp_path}/topic"), Run(f"{tmp_path}/checkpoint", None)
+    for offset, payload in enumerate([b"before", b"between", b"later"]):
+        topic.publish(table(spark, MESSAGES, [(0, offset, at(0), payload)]))
+        messages = topic.read_new(spark, run.checkpoint)
+        monitoring.start_tap(messages, run, "parquet", path=f"{tmp_path}/text").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/text"), [(0, 1, "between"), (0, 2, "later")])
+
+
+def test_a_partition_two_hours_behind_is_counted_in_full(spark, tmp_path):
+    health = BatchLog(f"{tmp_path}/health")
+    feed = Feed(spark, tmp_path, partial(monitoring.start_feed_health, table=health), MESSAGES)
+    early = b'{"symbol":"A","price":1,"timestamp":%d}' % at(61).timestamp()
+    feed.deliver([(1, 0, at(0), None), (0, 0, at(7200), None)])
+    feed.deliver([(0, 1, at(7259), None)])
+    feed.deliver([(1, 1, at(59.5), early), (1, 2, at(60), early)])
+    assert_same_rows(
+        monitoring.read_feed_health(spark, health),
+        [(0, at(7200), 2, 2, None), (1, at(0), 2, 1, -1.5), (1, at(60), 1, 0, -1)],
+    )
+
+
+def test_a_notice_is_stored_once_and_rewritten_only_for_an_earlier_time(spark, tmp_path):
+    viewers, notices = table(spark, WATCHLISTS, [(1, ["A", "A"], 3, at(10))]), tmp_path / "notices"
+
+    def start(rows, run):
+        return dashboard.start_watchlist_alerts(clean_scored(rows), run, viewers, str(notices))
+
+    def stored_after(*seconds):
+        feed.deliver([("A", 1.0, iso(second), None, None, None, "TRUE") for second in seconds])
+        return sorted(notices.rglob("*.parquet"))
+
+    feed = Feed(spark, tmp_path, start, SCORED_ROWS)
+    assert stored_after(30) == stored_after(10, 40) != stored_after(11)
+    assert_same_rows(spark.read.parquet(str(notices)).select("first_time"), [(at(11),)])

@@ -15,16 +15,17 @@ from tickscope.jobs.backfill import backfill
 from tickscope.jobs.chain import history_to_alerts
 from tickscope.jobs.compaction import compact_output
 from tickscope.jobs.dashboard import refresh_dashboard
+from tickscope.jobs.end_of_day import messages_to_history
 from tickscope.jobs.publish import publish_price_csv
 from tickscope.operators.scored import DEFAULT_WINDOW
 from tickscope.plans.catalog import all_queries
 from tickscope.session import build_session
 from tickscope.sources.scratch import scratch_folder
 from tickscope.sources.topics import open_topic
-from tickscope.streaming.keyed_scorer import score_stream, write_scored
+from tickscope.streaming.ledger import Ledger
 from tickscope.streaming.monitoring import read_archive, start_archive, start_tap
 from tickscope.streaming.run import POLL_INTERVAL, Run
-from tickscope.streaming.scorer import LatenessLimit, polled_ticks, start_message_scorer
+from tickscope.streaming.scorer import LatenessLimit, start_message_scorer
 from tickscope.streaming.tables import BatchLog
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -60,20 +61,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
         anomaly_folder=args.anomaly_folder,
         detector=_detector(args),
         lateness=LatenessLimit(BatchLog(args.drop_late)) if args.drop_late else None,
+        ledger=Ledger(BatchLog(args.ledger)) if args.ledger else None,
     ).awaitTermination()
 
 
-def _score_keyed(spark: SparkSession, args: Namespace) -> None:
-    """Like score, with a lower latency and one flat folder, but busy symbols must be named."""
-    ticks = polled_ticks(open_topic(args.topic).read_stream(spark))
-    scored = score_stream(ticks, _detector(args), args.busy_symbols)
-    write_scored(scored, Run(args.checkpoint, args.trigger), args.folder).awaitTermination()
-
-
 def _tap(spark: SparkSession, args: Namespace) -> None:
     """Print every new payload of a topic, unparsed."""
     run = Run(scratch_folder(spark, "tap"), args.trigger)
-    start_tap(open_topic(args.topic).read_stream(spark, "latest"), run).awaitTermination()
+    start_tap(open_topic(args.topic).read_new(spark, run.checkpoint), run).awaitTermination()
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +83,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(messages, args.table, args.quarantine, args.start, args.end, _detector(args))
 
 
+def _end_of_day(spark: SparkSession, args: Namespace) -> None:
+    """Turn archived messages into clean ticks and a price CSV of daily closes."""
+    days = messages_to_history(read_archive(spark, args.archive), args.folder, _detector(args))
+    _deliver(days, args.output)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Add the scorer's committed CSV files to one typed table."""
     compact_output(spark, args.folder, args.table)
@@ -153,9 +154,7 @@ def build_parser() -> ArgumentParser:
     score = add(_score, "topic folder checkpoint", trigger, detector)
     score.add_argument("--anomaly-folder", help="also append flagged ticks here")
     score.add_argument("--drop-late", metavar="TABLE", help="drop stale ticks and count them here")
-
-    keyed = add(_score_keyed, "topic folder checkpoint", trigger, detector)
-    keyed.add_argument("--busy-symbols", nargs="+", default=[], metavar="SYMBOL")
+    score.add_argument("--ledger", metavar="TABLE", help="account for every batch here")
 
     add(_tap, "topic", trigger)
     add(_archive, "topic archive checkpoint", trigger)
@@ -164,6 +163,7 @@ def build_parser() -> ArgumentParser:
     rebuild.add_argument("--start", type=_instant, help="first hour to rebuild")
     rebuild.add_argument("--end", type=_instant, help="first hour not to rebuild")
 
+    add(_end_of_day, "archive folder", detector, output)
     add(_compact, "folder table")
 
     dashboard = add(_dashboard, "folder reports")

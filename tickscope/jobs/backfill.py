@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector
-from tickscope.functions.times import HOUR, slot_start
+from tickscope.functions.times import HOUR, MICROSECOND, slot_start
 from tickscope.jobs.score_table import SCORE_SCHEMA
-from tickscope.operators.messages import decode_messages
+from tickscope.operators.messages import USUAL_DELAY, decode_messages
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.sources.scratch import cached, scratch_scope
 from tickscope.sources.tables import read_hours, write_hours
@@ -40,7 +40,8 @@ def backfill(
 
     The bounds are whole hours and default to everything. Only those hours are replaced, with the
     rows that a full run would give them, since windows reach back before `start`. Unusable
-    messages that arrived in the range go to `quarantine`.
+    messages that arrived in the range go to `quarantine`. Of an archive, only the hours around the
+    range and the stray messages of the other hours are read.
     """
     for bound in (start, end):
         if bound is not None and bound.timestamp() % HOUR.total_seconds():
@@ -48,7 +49,11 @@ def backfill(
     spark = messages.sparkSession
     is_needed = _is_ok() & _in_range("event_time", start and start - detector.horizon, end)
     is_rejected = ~_is_ok() & _in_range("appended_at", start, end)
-    # A tick can arrive at any time, so the archive cannot be pruned by hour of arrival.
+    if "stray" in messages.columns:
+        hour = F.timestamp_seconds((F.unix_date("date").cast("long") * 24 + F.col("hour")) * 3600)
+        first = start and start - detector.horizon - USUAL_DELAY - HOUR + MICROSECOND
+        is_near = _in_range(hour, first, end and end + USUAL_DELAY)
+        messages = messages.where(is_near | (F.col("stray") == 1))
     decoded = _decode(messages).where(is_needed | is_rejected)
     with scratch_scope(spark), cached(decoded):
         write_hours(decoded.where(~_is_ok()), "appended_at", quarantine)
@@ -77,6 +82,7 @@ def _is_ok() -> Column:
     return F.col("status") == "ok"
 
 
-def _in_range(name: str, start: datetime | None, end: datetime | None) -> Column:
-    from_start = F.lit(True) if start is None else F.col(name) >= start
-    return from_start if end is None else from_start & (F.col(name) < end)
+def _in_range(time: Column | str, start: datetime | None, end: datetime | None) -> Column:
+    time = F.col(time) if isinstance(time, str) else time
+    from_start = F.lit(True) if start is None else time >= start
+    return from_start if end is None else from_start & (time < end)

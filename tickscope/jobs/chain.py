@@ -1,8 +1,11 @@
 """The whole chain in one call: publish a price history, score it as a stream, derive the alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector
+from tickscope.functions.times import slot_number
 from tickscope.jobs.publish import publish_price_csv
 from tickscope.operators.alerts import dedup_anomalies
 from tickscope.operators.history import FEED_START
@@ -10,7 +13,8 @@ from tickscope.operators.scored import reportable
 from tickscope.sources import folders
 from tickscope.sources.output_folder import read_scored
 from tickscope.sources.topics import FolderTopic
-from tickscope.streaming.run import Run
+from tickscope.streaming.replay import replay
+from tickscope.streaming.run import POLL_INTERVAL
 from tickscope.streaming.scorer import start_message_scorer
 
 
@@ -32,9 +36,9 @@ def history_to_alerts(
         raise FileExistsError(f"{work_folder} holds an earlier run, whose ticks would count twice")
     publish_price_csv(spark, csv_path, topic, spikes=spikes, paced_from=FEED_START)
 
-    run = Run(f"{work_folder}/checkpoint", trigger=None)
-    messages = topic.read_stream(spark)
-    start_message_scorer(messages, run, scored, detector=detector).awaitTermination()
+    # The files were all written at once, so the messages are put in order by their own times.
+    score = partial(start_message_scorer, folder=scored, detector=detector)
+    replay(topic.read(spark), slot_number("appended_at", POLL_INTERVAL), score)
 
     alerts = dedup_anomalies(reportable(read_scored(spark, scored)))
     return alerts.select("symbol", "minute_start", "event_time", "price")

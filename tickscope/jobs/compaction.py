@@ -1,9 +1,11 @@
 """Compacting the scorer's many small CSV files, so that reports can cover all history."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscope.operators.output_files import parse_output_files
-from tickscope.sources.output_folder import read_files
+from tickscope.sources.manifest import Manifest
+from tickscope.sources.output_folder import list_files, read_lines
 from tickscope.sources.scratch import scratch_scope
 from tickscope.sources.tables import HOUR_COLUMNS, read_hours, upsert_hours
 
@@ -11,10 +13,18 @@ from tickscope.sources.tables import HOUR_COLUMNS, read_hours, upsert_hours
 def compact_output(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Add the committed CSV files of `folder` to a typed table split by hour, and return the table.
 
-    A file's rows replace those that it gave before, so a rerun adds none twice. Rows of files that
-    have since left the folder stay. The folder itself is not changed.
+    The table remembers how many of the folder's commit records it holds, so a run opens only new
+    files and rewrites only their hours. A folder without records is read whole each time.
+
+    A file's rows replace those that it gave before, so a rerun adds none twice, even after a crash.
+    Rows of files that have since left the folder stay. The folder itself is not changed.
     """
-    rows = parse_output_files(read_files(spark, folder, committed_only=True))
+    source = Manifest.of(spark, folder)
+    progress = Manifest.of(spark, f"{table}/_compacted/{sha256(source.root.encode()).hexdigest()}")
+    new_records = range(progress.position() + 1, source.record_count())
+    rows = read_lines(list_files(spark, folder, new_records).where("is_committed"), folder)
     with scratch_scope(spark):
-        upsert_hours(rows, "event_time", "file_name", table)
+        upsert_hours(rows, "event_time", ["file_name"], table)
+    if new_records:
+        progress.append(new_records[-1])
     return read_hours(spark, table, rows.schema.toNullable().toDDL()).drop(*HOUR_COLUMNS)

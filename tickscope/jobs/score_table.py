@@ -54,7 +54,7 @@ def merge_ticks(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETEC
             .where((F.col("given") > 0) & ~F.col("window_count").eqNullSafe(old_count))
             .drop("is_given", "given")
         )
-    upsert_hours(changes.drop("old_z", "old_count"), "event_time", "tick_id", table)
+    upsert_hours(changes.drop("old_z", "old_count"), "event_time", ["tick_id"], table)
     return changes.select(
         "tick_id",
         "symbol",

@@ -5,6 +5,7 @@ older than the newest of them. Every tick of the batch is scored against that on
 tick too old to be in it. The streaming scorer applies these same functions to each micro-batch.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
@@ -42,20 +43,21 @@ EARLIER_BATCH = -(2**62)
 _BASELINE = "newest_time timestamp, window_count bigint, average_price double, std_dev double"
 
 
-def with_batch_no(ticks: DataFrame) -> DataFrame:
-    """The ticks as they are if they have a `batch_no`, and otherwise as a single batch."""
-    if "batch_no" in ticks.columns:
-        return ticks
-    return ticks.withColumn("batch_no", F.lit(0).cast("long"))
+def with_baselines(ticks: DataFrame, horizon: timedelta, at_most: float = math.inf) -> DataFrame:
+    """Usable ticks with their batch's baseline. Knowing of `at_most` so many may save a count."""
+    quiet, busy = usable_ticks(ticks), None
+    if at_most > max_group_rows(ticks.sparkSession):
+        quiet, busy = split_by_size(quiet, ["symbol"])
+    rows = _replay(quiet, ["symbol"], horizon, once_per_batch=False)
+    if busy is not None:
+        baselines = materialize(_replay_in_stretches(busy, horizon))
+        rows = rows.unionByName(busy.join(baselines, BATCH_KEYS))
+    return rows
 
 
 def raw_batch_scores(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Usable ticks with their batch's baseline and their unrounded score and flag."""
-    quiet, busy = split_by_size(usable_ticks(ticks), ["symbol"])
-    rows = _replay(quiet, ["symbol"], detector.horizon, once_per_batch=False)
-    if busy is not None:
-        baselines = materialize(_replay_in_stretches(busy, detector.horizon))
-        rows = rows.unionByName(busy.join(baselines, BATCH_KEYS))
+    rows = with_baselines(ticks, detector.horizon)
     return detector.score(rows.drop("newest_time", "window_count"))
 
 

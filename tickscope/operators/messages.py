@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.barrier import computed_once
 from tickscope.functions.numbers import finite_or_null, round_half_away
+from tickscope.functions.times import HOUR, micros
 from tickscope.operators.ticks import usable_ticks
 from tickscope.series.ordered import Series
 from tickscope.sources.scratch import lookup_table
@@ -19,6 +20,9 @@ from tickscope.sources.scratch import lookup_table
 PLAUSIBLE_TIMES = (0.0, 9e9)
 ALL_TIMES = (-3e11, 3e11)
 
+# Nearly all messages arrive within this long of their tick's time.
+USUAL_DELAY = HOUR
+
 # Nearly all messages have the publishers' own layout and no escapes. Splitting those is several
 # times cheaper than parsing them, so only the others go to the JSON parser.
 _NUMBER = r"-?(0|[1-9]\d*+)(\.\d++)?"
@@ -34,6 +38,8 @@ _ENVELOPE = (
     "checksum bigint, error string"
 )
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+# From the end of the last match: everything up to the next number outside a string, and the number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
 
 # How many offsets are checked for completeness together.
 _BLOCK = 1024
@@ -87,6 +93,12 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.col("status") == "ok").drop("key", "payload", "status")
 
 
+def is_stray() -> Column:
+    """Whether a decoded message arrived more than `USUAL_DELAY` before or after its tick's time."""
+    gap = F.abs(F.unix_micros("appended_at") - F.unix_micros("event_time"))
+    return (gap > micros(USUAL_DELAY)).eqNullSafe(True)
+
+
 def payload_text(messages: DataFrame) -> DataFrame:
     """Each message's position and its unparsed text, with U+FFFD for invalid bytes."""
     text = F.make_valid_utf8(F.col("payload").cast("string"))
@@ -151,8 +163,13 @@ def _parsed_fields(envelope: Column, text: Column) -> Column:
         & (F.size(envelope["body"]) == 1)
         & body.isNotNull()
     )
-    is_text_or_number = F.to_json(body["symbol"]).rlike(r'^(?!""$)["\d-]')
-    symbol = F.when(is_text_or_number, body["symbol"].cast("string"))
+    written = F.to_json(body["symbol"])
+    # A parsed number has lost its spelling, which tells 1.50 from 1.5, so it is read again as text.
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    spelling = F.from_json(quoted, "symbol string")["symbol"]
+    is_number = F.schema_of_variant(body["symbol"]).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    is_text = written.startswith('"') & (written != '""')
+    symbol = F.when(is_number, spelling).when(is_text, body["symbol"].cast("string"))
     fields = _fields(symbol, F.to_json(body["price"]), F.to_json(body["timestamp"]))
     return F.when(is_one_object, fields)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.jobs import backfill, publish
+from tickscope.jobs import backfill, end_of_day, publish
 from tickscope.operators import messages, quality, sketches
 from tickscope.operators.ticks import TICK_COLUMNS
 from tickscope.plans import sql_parts as sql
-from tickscope.plans.inputs import load_table, spread_for_parsing
+from tickscope.plans.inputs import load_table
 from tickscope.sources.scratch import scratch_folder
 from tickscope.sources.topics import FolderTopic
 
@@ -16,7 +16,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks published as wire messages, each with what its payload decodes to."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     ticks = load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS)
-    publish.publish_ticks(spread_for_parsing(ticks), topic)
+    publish.publish_ticks(ticks, topic)
     published = topic.read(spark, headers="tick_id bigint")
     decoded = messages.decode_messages(published, messages.ALL_TIMES)
     return decoded.select(*TICK_COLUMNS, F.col("payload").cast("string"))
@@ -24,7 +24,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed tick, or with the reason why it went to quarantine."""
-    raw = spread_for_parsing(load_table(spark, data_dir, "tick_messages"))
+    raw = load_table(spark, data_dir, "tick_messages")
     stored = backfill.store_decoded(raw, scratch_folder(spark, "decoded"))
     return stored.select("partition_id", "log_offset", "symbol", "price", "event_time", "status")
 
@@ -34,7 +34,7 @@ DECODE_MESSAGES_SQL = f"WITH {sql.DECODED_MESSAGES} SELECT * EXCLUDE (appended_a
 
 def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary per symbol and hour of the score table rebuilt from the raw messages."""
-    raw = spread_for_parsing(load_table(spark, data_dir, "tick_messages"))
+    raw = load_table(spark, data_dir, "tick_messages")
     folder = scratch_folder(spark, "backfill")
     return backfill.hourly_summary(backfill.backfill(raw, f"{folder}/scores", f"{folder}/rejects"))
 
@@ -46,6 +46,28 @@ SELECT symbol, {sql.slot("event_time", 3600)} AS hour_start, count(*) AS tick_co
 FROM rolling GROUP BY ALL"""
 
 
+def messages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars of the clean ticks among the raw messages, with what was set aside."""
+    raw = load_table(spark, data_dir, "tick_messages")
+    return end_of_day.messages_to_history(raw, scratch_folder(spark, "history"))
+
+
+MESSAGES_TO_HISTORY_SQL = f"""
+WITH {sql.DECODED_MESSAGES},
+singles AS (
+    SELECT symbol, price, event_time, count(*) AS copies
+    FROM decoded WHERE status = 'ok' GROUP BY ALL),
+{sql.rolling("(FROM singles WHERE price > 0)")}
+SELECT symbol, event_time::DATE AS trade_date, sum(copies - 1)::BIGINT AS duplicate_count,
+    count(*) FILTER (NOT kept) AS bad_count, count(*) FILTER (kept) AS kept_count,
+    first(price ORDER BY event_time, price) FILTER (kept) AS open_price,
+    max(price) FILTER (kept) AS high_price, min(price) FILTER (kept) AS low_price,
+    last(price ORDER BY event_time, price) FILTER (kept) AS close_price
+FROM (SELECT symbol, price, event_time, copies, NOT {sql.IS_FLAGGED} AS kept FROM rolling
+      UNION ALL SELECT *, false FROM singles WHERE price <= 0)
+GROUP BY ALL"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of messages that were lost from the topic."""
     return messages.offset_gaps(load_table(spark, data_dir, "tick_messages"))

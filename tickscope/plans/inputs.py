@@ -1,14 +1,9 @@
 """The tables of a data folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators.scored import clean_scored, reportable
 
-_ROWS_PER_TASK = 100_000
-_ROWS_PER_ROW_GROUP = 1_000_000
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be a file or a folder."""
@@ -18,11 +13,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `scored_rows` that have a symbol and a readable time, typed."""
     return reportable(clean_scored(load_table(spark, data_dir, "scored_rows")))
-
-
-def spread_for_parsing(scan: DataFrame) -> DataFrame:
-    """Repartition a table that is too small for its row groups alone to keep the cores busy."""
-    rows, cores = scan.count(), scan.sparkSession.sparkContext.defaultParallelism
-    if _ROWS_PER_TASK < rows < cores * _ROWS_PER_ROW_GROUP:
-        return scan.repartition(min(cores, math.ceil(rows / _ROWS_PER_TASK)))
-    return scan

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.detector import SCORED_COLUMNS
 from tickscope.functions.times import slot_number
@@ -20,7 +19,8 @@ from tickscope.plans.inputs import load_table
 from tickscope.sources.output_folder import read_scored
 from tickscope.sources.scratch import scratch_folder
 from tickscope.sources.topics import FolderTopic
-from tickscope.streaming import dashboard, keyed_scorer, monitoring, scorer, windows
+from tickscope.streaming import dashboard, monitoring, scorer, windows
+from tickscope.streaming.ledger import Ledger
 from tickscope.streaming.replay import StartJob, replay, replay_instalments
 from tickscope.streaming.run import POLL_INTERVAL, Run
 from tickscope.streaming.tables import BatchLog, Snapshots
@@ -64,16 +64,38 @@ polled AS (SELECT *, {sql.slot("appended_at", 2)} AS batch_no FROM decoded WHERE
 SELECT {sql.ROUNDED_SCORES} FROM batched"""
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks scored in keyed state, and appended to one flat CSV folder with a commit log."""
-    busy = keyed_scorer.find_busy_symbols(load_table(spark, data_dir, "ticks"))
-    folder = scratch_folder(spark, "scored")
+def scorer_commit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's account of each batch: messages, committed and flagged ticks, and state."""
+    folder, ledger = scratch_folder(spark, "scored"), scratch_folder(spark, "ledger")
+    accounts = Ledger(BatchLog(ledger))
+    job = partial(scorer.start_message_scorer, folder=folder, ledger=accounts)
+    _replay_messages(spark, data_dir, job)
+    return accounts.read(spark)
 
-    def start(ticks: DataFrame, run: Run) -> StreamingQuery:
-        scored = keyed_scorer.score_stream(ticks, busy_symbols=busy)
-        return keyed_scorer.write_scored(scored, run, folder)
 
-    _replay_batches(spark, data_dir, start)
+SCORER_COMMIT_LEDGER_SQL = f"""
+WITH {sql.DECODED_MESSAGES},
+slotted AS (SELECT *, {sql.slot("appended_at", 2)} AS batch_no FROM decoded),
+polled AS (FROM slotted WHERE status = 'ok'),
+{sql.batched("polled")},
+flags AS (SELECT batch_no, count(*) AS flagged FROM batched WHERE {sql.IS_FLAGGED} GROUP BY ALL),
+growth AS (
+    SELECT batch_no, count(*) AS symbols, sum(change) AS change
+    FROM (SELECT *, n - lag(n, 1, 0) OVER (PARTITION BY symbol ORDER BY batch_no) AS change
+          FROM baselines)
+    GROUP BY batch_no)
+SELECT batch_no AS batch_start, message_count, committed_count,
+    coalesce(symbols, 0) AS symbols_touched, coalesce(flagged, 0) AS anomaly_count,
+    coalesce(sum(change) OVER (ORDER BY batch_no), 0)::BIGINT AS retained_count
+FROM (SELECT batch_no, count(*) AS message_count, count(*) FILTER (status = 'ok') AS committed_count
+      FROM slotted GROUP BY batch_no)
+LEFT JOIN flags USING (batch_no) LEFT JOIN growth USING (batch_no)"""
+
+
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticks scored as a stream, and appended to a CSV folder."""
+    folder = scratch_folder(spark, "scored")
+    _replay_batches(spark, data_dir, partial(scorer.LiveScorer, sink=scorer.csv_sink(folder)))
     return read_scored(spark, folder)
 
 
@@ -94,7 +116,7 @@ def resume_after_outage(
         ticks.withColumn("batch_no", slot_number(polled_at, POLL_INTERVAL)),
         (received_at >= stopped_at).cast("int"),
         2,
-        lambda stream, run: scorer.start_scorer(stream.drop("received_at"), run, output.write),
+        partial(scorer.LiveScorer, sink=output.write),
     )
     return output.read(spark).select("tick_id", *SCORED_COLUMNS)
 
@@ -114,7 +136,7 @@ def route_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder of flagged ticks that the scorer fills beside its full output."""
     everything, flagged = (BatchLog(scratch_folder(spark, name)) for name in ("scored", "flagged"))
     sink = scorer.routed(everything.write, flagged.write)
-    _replay_batches(spark, data_dir, partial(scorer.start_scorer, sink=sink))
+    _replay_batches(spark, data_dir, partial(scorer.LiveScorer, sink=sink))
     return flagged.read(spark).select("tick_id", *SCORED_COLUMNS)
 
 
@@ -126,7 +148,7 @@ SELECT tick_id, {sql.ROUNDED_SCORES} FROM batched WHERE {sql.IS_FLAGGED}"""
 def stream_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's output with the ten-minute lateness limit enforced."""
     output, dropped = (BatchLog(scratch_folder(spark, name)) for name in ("scored", "dropped"))
-    job = partial(scorer.start_scorer, sink=output.write, lateness=scorer.LatenessLimit(dropped))
+    job = partial(scorer.LiveScorer, sink=output.write, lateness=scorer.LatenessLimit(dropped))
     _replay_batches(spark, data_dir, job)
     return output.read(spark).select("tick_id", *SCORED_COLUMNS)
 
@@ -143,9 +165,7 @@ SELECT tick_id, {sql.ROUNDED_SCORES} FROM batched"""
 
 def stream_retained_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's live five-minute baseline at the end of the stream."""
-    history = Snapshots(scratch_folder(spark, "history"))
-    _replay_batches(spark, data_dir, partial(scorer.start_baselines, history=history))
-    return scorer.read_baselines(spark, history)
+    return scorer.read_baselines(spark, _replay_batches(spark, data_dir, scorer.start_baselines))
 
 
 STREAM_RETAINED_HISTORY_SQL = f"""
@@ -234,7 +254,7 @@ def tap_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed text of every message, as seen by a tap that started before they arrived."""
     folder = scratch_folder(spark, "tap")
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/checkpoint", trigger=None)
-    new_messages = topic.read_stream(spark, "latest")
+    new_messages = topic.read_new(spark, run.checkpoint)
     topic.publish(load_table(spark, data_dir, "tick_messages"))
     monitoring.start_tap(new_messages, run, "parquet", path=f"{folder}/text").awaitTermination()
     return spark.read.parquet(f"{folder}/text")
@@ -259,7 +279,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, rejected messages and delay per partition and minute."""
     table = BatchLog(scratch_folder(spark, "health"))
     _replay_messages(spark, data_dir, partial(monitoring.start_feed_health, table=table))
-    return table.read_latest(spark, monitoring.HEALTH_KEYS)
+    return monitoring.read_feed_health(spark, table)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -284,8 +304,8 @@ STREAM_HEADLINE_KPIS_SQL = f"WITH {sql.SCORED_ROWS} {sql.HEADLINE}"
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices sent to viewers about new anomalies in their symbols."""
     watchlists = load_table(spark, data_dir, "watchlists")
-    notices = BatchLog(scratch_folder(spark, "notices"))
-    job = partial(dashboard.start_watchlist_alerts, watchlists=watchlists, notices=notices)
+    notices = scratch_folder(spark, "notices")
+    job = partial(dashboard.start_watchlist_alerts, watchlists=watchlists, table=notices)
     _replay_scored(spark, data_dir, job)
     return dashboard.read_watchlist_alerts(spark, notices)
 

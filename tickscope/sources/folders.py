@@ -1,12 +1,8 @@
 """The few file system calls that DataFrames lack, on any store that Spark can reach."""
 
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from typing import Any
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -46,18 +42,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def empty_files(spark: SparkSession, folder: str, uris: Iterable[str]) -> Iterator[tuple[str, int]]:
-    """Name and modification time in epoch milliseconds of those files that have no bytes."""
-    file_system, _ = resolve(spark, folder)
-    to_location = spark._jvm.org.apache.hadoop.fs.Path
-    for uri in uris:
-        # A file may vanish after it was listed.
-        with suppress(Py4JJavaError):
-            status = file_system.getFileStatus(to_location(unquote(uri)))
-            if status.getLen() == 0:
-                yield status.getPath().getName(), status.getModificationTime()
-
-
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches only `path`. Spark's readers take every path for a pattern."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

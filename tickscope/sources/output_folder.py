@@ -1,88 +1,109 @@
-"""The folder of CSV files that the scorer writes and the dashboard reads."""
+"""The flat folder of CSV files that the scorer writes and the dashboard reads.
 
+The scorer commits its files in a `Manifest`. A folder that has none is listed instead, and its
+files count as committed unless the log of a Spark file sink says otherwise.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.detector import SCORED_COLUMNS
+from tickscope.functions.times import micros
 from tickscope.operators.output_files import (
     CSV_HEADER,
     MAX_FILE_AGE,
     MAX_RECENT_FILES,
+    is_csv,
     parse_output_files,
     recent_files,
 )
-from tickscope.operators.scored import clean_scored, with_minutes_elapsed
+from tickscope.operators.scored import with_minutes_elapsed
 from tickscope.sources import folders
+from tickscope.sources.manifest import Manifest
 from tickscope.sources.price_csv import CSV_DIALECT
 from tickscope.sources.scratch import materialize
-from tickscope.sources.tables import empty_table
 
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     **CSV_DIALECT,
     # Spark's default format would drop the microseconds.
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     # Keeps every file small enough to be checked and parsed as a whole.
-    "maxRecordsPerFile": "100000",
+    "maxRecordsPerFile": "20000",
 }
+_ENTRY_COLUMNS = "file_name string, modified_at bigint, is_committed boolean"
+_ENTRY = pa.schema({"file_name": "string", "modified_at": "int64", "is_committed": "bool"})
+_RECORDS_PER_TASK = 200
+_TEXT_PER_BATCH = 8 << 20
 
-_LINE_SCHEMA = (
-    "symbol string, price double, time_text string, average_price double, std_dev double, "
-    "z_score double, is_anomaly string"
-)
-_FILE_SCHEMA = "path string, file_name string, modified_at timestamp, file_text string"
-
-
-def as_csv_rows(scored: DataFrame) -> DataFrame:
-    """Scored ticks under the column names of the output files."""
-    return scored.select(*SCORED_COLUMNS).toDF(*CSV_HEADER)
 
+def append_scored(scored: DataFrame, folder: str, position: int) -> None:
+    """Add scored ticks to the folder and commit them as `position`, unless that has been done.
 
-def read_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """All committed rows of a folder whose files have the scorer's own header, typed.
-
-    Unreadable files are skipped, and a missing folder gives an empty table. For files whose
-    headers may differ, use `parse_output_files` on `read_files`.
+    Positions must rise from call to call, except that the last may be repeated after a crash.
     """
-    if not folders.exists(spark, folder):
-        return clean_scored(empty_table(spark, _LINE_SCHEMA))
-    reader = spark.read.schema(_LINE_SCHEMA).options(
-        **CSV_DIALECT, multiLine=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    return clean_scored(reader.csv(folder, pathGlobFilter="*.csv", recursiveFileLookup=True))
+    manifest = Manifest.of(scored.sparkSession, folder)
+    committed = manifest.position()
+    if committed > position:
+        raise FileExistsError(f"{folder} was written under another checkpoint; use a new folder")
+    if committed == position:
+        return
+    if not manifest.record_count():
+        # Without any record, the files of a failed first attempt would count as committed.
+        manifest.append(committed)
+    staging = f"_staging/{uuid4().hex}"
+    rows = scored.select(*SCORED_COLUMNS).toDF(*CSV_HEADER)
+    rows.write.options(**_CSV_OPTIONS).csv(f"{folder}/{staging}")
+    header_size = len(",".join(CSV_HEADER)) + 1
+    parts = [p for p in manifest.listing(staging) if p.extension == "csv" and p.size > header_size]
+    for part in parts:
+        manifest.store.move(part.path, f"{manifest.root}/{part.base_name}")
+    manifest.append(position, [part.base_name for part in parts])
+    manifest.store.delete_dir(f"{manifest.root}/{staging}")
+
+
+def list_files(spark: SparkSession, folder: str, records: range | None = None) -> DataFrame:
+    """Each file's `file_name`, `modified_at` and `is_committed`; by default of all `records`."""
+    manifest = Manifest.of(spark, folder)
+    if count := manifest.record_count():
+        entries = _recorded_files(spark, manifest, range(count) if records is None else records)
+    else:
+        entries = _listed_files(spark, manifest, folder)
+    return entries.withColumn("modified_at", F.timestamp_micros("modified_at"))
+
+
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The typed lines of the CSV files among `files`, as `parse_output_files` gives them."""
+    manifest = Manifest.of(files.sparkSession, folder)
+
+    def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, size, start = [], 0, 0
+            for end, name in enumerate(batch["file_name"].to_pylist(), 1):
+                texts.append(manifest.read_text(name))
+                size += len(texts[-1] or "")
+                if size >= _TEXT_PER_BATCH or end == len(batch):
+                    yield batch[start:end].append_column("file_text", pa.array(texts, pa.string()))
+                    texts, size, start = [], 0, end
+
+    # Names are few bytes and much work, so the number of tasks is set rather than adapted.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = files.where(is_csv()).select("file_name").repartition(tasks)
+    return parse_output_files(names.mapInArrow(open_files, "file_name string, file_text string"))
 
 
-def read_files(
-    spark: SparkSession,
-    folder: str,
-    *,
-    committed_only: bool,
-    modified_after: datetime | None = None,
-) -> DataFrame:
-    """One row per visible, non-empty file below `folder`; its text is null unless it is UTF-8.
+def read_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """All committed rows of the folder, typed, with columns matched by each file's header.
 
-    A file is opened only if its text is used. With `committed_only`, a folder that has a streaming
-    writer's commit log yields just the files in that log.
+    Broken files are skipped, and a missing folder gives an empty table.
     """
-    if not folders.exists(spark, folder):
-        return empty_table(spark, _FILE_SCHEMA)
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True, timeZone="UTC"
-    )
-    if modified_after is not None:
-        reader = reader.option("modifiedAfter", f"{modified_after.astimezone(UTC):%FT%T}")
-    if not committed_only:
-        # Spark looks for a commit log in a plain folder, but not in one matched by a pattern.
-        parent, slash, name = folder.rstrip("/").rpartition("/")
-        folder = f"{folders.literal_pattern(parent)}{slash}{{{folders.literal_pattern(name)}}}"
-    return reader.load(folder).select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    return read_lines(list_files(spark, folder).where("is_committed"), folder).drop("file_name")
 
 
 def load_recent_output(
@@ -94,25 +115,36 @@ def load_recent_output(
 ) -> DataFrame:
     """The typed lines of the folder's newest CSV files, committed or not, with `minutes_elapsed`.
 
-    `as_of` is the present by default. Broken files are skipped but use up their place among the
-    `max_files`. The result is a snapshot: it does not change as the scorer goes on writing.
+    `as_of` is the present by default; records older than `max_age` are not read. Broken files are
+    skipped but use up their place among the `max_files`. The result is a snapshot: it does not
+    change as the scorer goes on writing.
     """
     as_of = as_of or datetime.now(UTC)
-
-    def newest(files: DataFrame) -> DataFrame:
-        return recent_files(files.drop("file_text"), as_of, max_age, max_files)
-
-    listing = read_files(spark, folder, committed_only=False, modified_after=as_of - max_age)
-    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
-    oldest = newest(listing).agg(F.min(F.unix_seconds("modified_at"))).first()[0]
-    since = as_of if oldest is None else datetime.fromtimestamp(oldest - 1, UTC)
-    files = read_files(spark, folder, committed_only=False, modified_after=since)
-
-    # Scans leave out files without bytes, so those are looked up among the few that can qualify.
-    empty = spark.createDataFrame(
-        list(folders.empty_files(spark, folder, files.inputFiles())),
-        "file_name string, modified_at bigint",
-    ).withColumn("modified_at", F.timestamp_millis("modified_at"))
-    chosen = newest(files.unionByName(empty, allowMissingColumns=True))
-    lines = parse_output_files(files.join(F.broadcast(chosen), "path", "left_semi"))
+    oldest = micros(as_of.astimezone(UTC) - max_age - datetime.fromtimestamp(0, UTC))
+    files = list_files(spark, folder, Manifest.of(spark, folder).records_since(oldest))
+    lines = read_lines(recent_files(files, as_of, max_age, max_files), folder)
     return with_minutes_elapsed(materialize(lines.drop("file_name").hint("rebalance")))
+
+
+def _recorded_files(spark: SparkSession, manifest: Manifest, records: range) -> DataFrame:
+    def read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield pa.RecordBatch.from_pylist(manifest.entries(number), _ENTRY)
+
+    tasks = max(1, math.ceil(len(records) / _RECORDS_PER_TASK))
+    numbers = spark.range(records.start, records.stop, numPartitions=tasks)
+    return numbers.mapInArrow(read_records, _ENTRY_COLUMNS)
+
+
+def _listed_files(spark: SparkSession, manifest: Manifest, folder: str) -> DataFrame:
+    files = manifest.listing()
+    committed = {file.base_name for file in files}
+    if folders.exists(spark, f"{folder}/_spark_metadata"):
+        committed = {uri.rpartition("/")[2] for uri in spark.read.text(folder).inputFiles()}
+    columns = [
+        [file.base_name for file in files],
+        [file.mtime_ns // 1000 for file in files],
+        [file.base_name in committed for file in files],
+    ]
+    return spark.createDataFrame(pa.table(columns, schema=_ENTRY))

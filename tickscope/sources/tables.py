@@ -1,5 +1,7 @@
 """Parquet tables stored by date and hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,8 +50,8 @@ def only_hours(stored: DataFrame, wanted: DataFrame, first: Column, last: Column
     return stored.where(is_wanted).drop(*HOUR_COLUMNS)
 
 
-def upsert_hours(rows: DataFrame, time_column: str, key: str, path: str) -> None:
-    """Add rows to an hourly table, in place of the stored rows with their `key` in their hours.
+def upsert_hours(rows: DataFrame, time_column: str, keys: Sequence[str], path: str) -> None:
+    """Add rows to an hourly table, in place of the stored rows with their `keys` in their hours.
 
     Only those hours are read and rewritten. Repeating the call changes nothing.
     """
@@ -59,5 +61,5 @@ def upsert_hours(rows: DataFrame, time_column: str, key: str, path: str) -> None
         return
     with cached(rows):
         stored = only_hours(read_hours(spark, path, rows.schema.toDDL()), rows, time, time)
-        kept = stored.join(rows.select(key).distinct(), key, "left_anti")
+        kept = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
         write_hours(rows.unionByName(kept), time_column, path)

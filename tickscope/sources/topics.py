@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickscope.sources import folders
+from tickscope.sources.manifest import Manifest
 
 MESSAGE_SCHEMA = (
     "partition_id bigint, log_offset bigint, appended_at timestamp, key binary, payload binary"
@@ -21,6 +22,9 @@ MESSAGE_SCHEMA = (
 _MESSAGE_COLUMNS = [field.split()[0] for field in MESSAGE_SCHEMA.split(",")]
 # Readers cannot split a small file, so this bounds how many messages one of their tasks decodes.
 _MESSAGES_PER_FILE = 100_000
+# A backlog comes in micro-batches of at most this much for each core of the cluster.
+_MESSAGES_PER_CORE = 1_000_000
+_BYTES_PER_CORE = 32 << 20
 
 Start = Literal["earliest", "latest"]
 
@@ -46,10 +50,13 @@ class KafkaTopic:
             **dict(self.options),
         }
 
-    def read_stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        """Follow the topic from its oldest message, or from the next one to come."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options(start))
-        return from_kafka_records(reader.load())
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the topic from its oldest message."""
+        return self._follow(spark, "earliest")
+
+    def read_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """Follow the topic from the next message. The connector notes that in `checkpoint`."""
+        return self._follow(spark, "latest")
 
     def read(self, spark: SparkSession, headers: str = "") -> DataFrame:
         """All messages that the broker holds now."""
@@ -61,6 +68,11 @@ class KafkaTopic:
         writer = to_kafka_records(messages).write.format("kafka").option("topic", self.name)
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
+    def _follow(self, spark: SparkSession, start: Start) -> DataFrame:
+        limit = _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(limit), **self.reader_options(start)}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -68,16 +80,20 @@ class FolderTopic:
 
     path: str
 
-    def read_stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        """Follow the folder from its oldest message, or from the next file to come."""
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """Follow the folder from its oldest file."""
         folders.create(spark, self.path)
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        stream = reader.parquet(self.path)
-        if start == "earliest":
-            return stream
+        limit = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", limit)
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def read_new(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """Follow the files that came after the first call with this `checkpoint`."""
+        stream, start = self.read_stream(spark), Manifest.of(spark, f"{checkpoint}/start")
         written_at = F.unix_micros("_metadata.file_modification_time")
-        newest = self.read(spark).agg(F.max(written_at)).first()[0]
-        return stream if newest is None else stream.where(written_at > newest)
+        if not start.record_count():
+            start.append(self.read(spark).agg(F.zeroifnull(F.max(written_at))).first()[0])
+        return stream.where(written_at > start.position())
 
     def read(self, spark: SparkSession, headers: str = "") -> DataFrame:
         """All messages in the folder now."""

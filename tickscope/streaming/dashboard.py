@@ -9,11 +9,15 @@ from tickscope.operators.reports import alert_minute
 from tickscope.operators.scored import DEFAULT_WINDOW, anomalies, newest_time, reportable
 from tickscope.operators.ticks import TICK_ORDER, usable_ticks
 from tickscope.operators.watchlists import unseen_alerts
-from tickscope.sources.scratch import cached
+from tickscope.sources.scratch import cached, materialize
+from tickscope.sources.tables import HOUR_COLUMNS, only_hours, read_hours, upsert_hours
 from tickscope.streaming.run import Run
-from tickscope.streaming.tables import BatchLog, Snapshots
+from tickscope.streaming.tables import Snapshots
 from tickscope.streaming.windows import first_occurrences
 
+_NOTICE_KEYS = ["watchlist_id", "symbol", "minute_start"]
+_NOTICE = "watchlist_id bigint, symbol string, minute_start timestamp, first_time timestamp"
+
 
 def start_latest_prices(ticks: DataFrame, run: Run, table: Snapshots) -> StreamingQuery:
     """Upsert each symbol's newest tick, tick count and price range. A late tick replaces none."""
@@ -92,18 +96,26 @@ def _figures(tallies: DataFrame) -> DataFrame:
 
 
 def start_watchlist_alerts(
-    scored: DataFrame, run: Run, watchlists: DataFrame, notices: BatchLog
+    scored: DataFrame, run: Run, watchlists: DataFrame, table: str
 ) -> StreamingQuery:
-    """Write a notice for each viewer, watched symbol and minute flagged since their last view."""
+    """Keep one notice for each viewer, watched symbol and minute flagged since their last view.
+
+    A notice is written when it is new, and again only if a late row makes its `first_time` earlier.
+    """
+    minute = F.col("minute_start")
 
-    def notify(batch: DataFrame, batch_id: int) -> None:
+    def notify(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            notices.write(unseen_alerts(batch, watchlists), batch_id)
+            due = materialize(unseen_alerts(batch, watchlists))
+        sent = only_hours(read_hours(due.sparkSession, table, _NOTICE), due, minute, minute)
+        compared = due.join(sent.withColumnRenamed("first_time", "sent_time"), _NOTICE_KEYS, "left")
+        is_known = (F.col("sent_time") <= F.col("first_time")).eqNullSafe(True)
+        news = materialize(compared.where(~is_known).drop("sent_time"))
+        upsert_hours(news, "minute_start", _NOTICE_KEYS, table)
 
     return run.for_each_batch(anomalies(reportable(scored)), notify)
 
 
-def read_watchlist_alerts(spark: SparkSession, notices: BatchLog) -> DataFrame:
-    """One notice per watchlist, symbol and minute. A late row can move its `first_time` earlier."""
-    by_notice = notices.read(spark).groupBy("watchlist_id", "symbol", "minute_start")
-    return by_notice.agg(F.min("first_time").alias("first_time"))
+def read_watchlist_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The notices of `start_watchlist_alerts`."""
+    return read_hours(spark, table, _NOTICE).drop(*HOUR_COLUMNS)

@@ -1,28 +1,17 @@
 """Jobs that watch and preserve the feed itself."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickscope.functions.times import (
-    HOUR,
-    MINUTE,
-    date_and_hour,
-    elapsed,
-    interval_text,
-    slot_start,
-)
-from tickscope.operators.messages import decode_messages, payload_text
+from tickscope.functions.times import HOUR, MINUTE, date_and_hour, elapsed, slot_start
+from tickscope.operators.messages import decode_messages, is_stray, payload_text
 from tickscope.operators.sketches import busiest_symbol_counters
 from tickscope.sources.tables import HOUR_COLUMNS, read_hours
 from tickscope.sources.topics import MESSAGE_SCHEMA
 from tickscope.streaming.run import Run
 from tickscope.streaming.tables import BatchLog, Snapshots
 
-HEALTH_KEYS = ("partition_id", "minute_start")
-
 # Counters per hour in the summary of busy symbols: estimates are off by under 0.25% of the ticks.
 BUSY_COUNTERS = 400
 
@@ -32,20 +21,25 @@ def start_tap(
 ) -> StreamingQuery:
     """Show messages as unparsed text in any streaming `sink`, to see what producers really send.
 
-    Read the topic from "latest" to see only what arrives from now on.
+    Read the topic with `read_new` to see only what arrives from now on.
     """
     return run.write(payload_text(messages), sink, {"truncate": "false", **sink_options})
 
 
 def start_archive(messages: DataFrame, run: Run, path: str) -> StreamingQuery:
-    """Copy every message byte for byte to a table split by the date and hour of its arrival."""
-    dated = messages.withColumns(date_and_hour("appended_at"))
-    return run.write(dated, "parquet", {"path": path}, partition_by=HOUR_COLUMNS)
+    """Copy every message byte for byte to a table split by the date and hour of its arrival.
+
+    Each hour's few ticks that are `is_stray` lie apart, so that a backfill can skip the others.
+    """
+    decoded = decode_messages(messages)
+    marked = decoded.select(*messages.columns, is_stray().cast("int").alias("stray"))
+    dated = marked.withColumns(date_and_hour("appended_at"))
+    return run.write(dated, "parquet", {"path": path}, partition_by=[*HOUR_COLUMNS, "stray"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived messages, with the `date` and `hour` by which they can be pruned."""
-    return read_hours(spark, path, MESSAGE_SCHEMA)
+    """The archived messages, with the `date`, `hour` and `stray` by which they can be pruned."""
+    return read_hours(spark, path, f"{MESSAGE_SCHEMA}, stray int")
 
 
 def archive_summary(messages: DataFrame) -> DataFrame:
@@ -60,28 +54,37 @@ def archive_summary(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_feed_health(
-    messages: DataFrame, run: Run, table: BatchLog, max_lag: timedelta = HOUR
-) -> StreamingQuery:
-    """Write throughput, rejects and delay per partition and minute, to be read by `HEALTH_KEYS`.
+def start_feed_health(messages: DataFrame, run: Run, table: BatchLog) -> StreamingQuery:
+    """Write each micro-batch's throughput, rejects and delay per partition and minute.
 
-    `max_lag` is how far the reading of one partition may fall behind that of another.
+    The figures add up, so the job keeps no state and a partition may be read however late.
     """
     is_usable = F.col("status") == "ok"
     delay = F.when(is_usable, elapsed("event_time", "appended_at"))
-    minute = F.window("appended_at", interval_text(MINUTE))
-    health = (
-        decode_messages(messages)
-        .withWatermark("appended_at", interval_text(max_lag))
-        .groupBy("partition_id", minute.alias("minute_start"))
-        .agg(
+    minute = slot_start("appended_at", MINUTE).alias("minute_start")
+
+    def tally(batch: DataFrame, batch_id: int) -> None:
+        health = batch.groupBy("partition_id", minute).agg(
             F.count("*").alias("message_count"),
             F.count_if(~is_usable).alias("rejected_count"),
             F.max(delay).alias("max_delay_seconds"),
         )
-        .withColumn("minute_start", F.col("minute_start.start"))
+        table.write(health, batch_id)
+
+    return run.for_each_batch(decode_messages(messages), tally)
+
+
+def read_feed_health(spark: SparkSession, table: BatchLog) -> DataFrame:
+    """The figures of `start_feed_health` so far, one row per partition and minute."""
+    return (
+        table.read(spark)
+        .groupBy("partition_id", "minute_start")
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.sum("rejected_count").alias("rejected_count"),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
     )
-    return run.for_each_batch(health, table.write, "update")
 
 
 def start_busiest_symbols(ticks: DataFrame, run: Run, summary: Snapshots) -> StreamingQuery:

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Callable, Mapping
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickscope.sources import folders
 from tickscope.sources.scratch import scratch_folder, scratch_scope
@@ -29,7 +29,15 @@ _REPLAY_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-StartJob = Callable[[DataFrame, Run], StreamingQuery]
+
+class Job(Protocol):
+    """A started streaming query, or something that runs one."""
+
+    def awaitTermination(self) -> object:
+        """Wait until all its work is done."""
+
+
+StartJob = Callable[[DataFrame, Run], Job]
 
 
 def replay(table: DataFrame, arrival: Column, start_job: StartJob) -> Run:

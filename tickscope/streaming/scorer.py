@@ -1,31 +1,39 @@
 """The live scorer: every tick is scored against its symbol's last five minutes as it arrives.
 
-Each symbol's window is kept between micro-batches as a table inside the checkpoint, and a
-micro-batch is scored by the same table operators as a stored history. Whichever symbol turns busy
-is thus spread over the cluster. `keyed_scorer` trades that for a lower cost per micro-batch.
+The state store hands over the windows of just the symbols in a micro-batch, and the same table
+operators as for a stored history score them. So the work follows the batch, however many symbols
+lie idle, and whichever symbol turns busy is spread over the cluster.
 """
 
+import time
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickscope.detector import DEFAULT_DETECTOR, Detector
+from tickscope.detector import DEFAULT_DETECTOR, Detector, round_statistics
 from tickscope.functions.times import shift, slot_number
-from tickscope.operators.batches import EARLIER_BATCH, retained_ticks, score_batches, with_batch_no
-from tickscope.operators.messages import decode_ticks
-from tickscope.operators.scored import anomalies, newest_time
-from tickscope.operators.ticks import MAX_LATENESS, usable_ticks
+from tickscope.operators.batches import BATCH_KEYS, EARLIER_BATCH, with_baselines
+from tickscope.operators.messages import decode_messages
+from tickscope.operators.scored import anomalies
+from tickscope.operators.ticks import MAX_LATENESS, TICK_COLUMNS
 from tickscope.series.folds import max_of
 from tickscope.series.ordered import Series
 from tickscope.session import run_together
-from tickscope.sources.output_folder import CSV_OPTIONS, as_csv_rows
-from tickscope.sources.scratch import cached, lookup_table
+from tickscope.sources.output_folder import append_scored
+from tickscope.sources.scratch import cached, lookup_table, scratch_scope
+from tickscope.streaming.ledger import Ledger
 from tickscope.streaming.run import POLL_INTERVAL, BatchHandler, Run
-from tickscope.streaming.tables import BatchLog, Snapshots, batch_folder
+from tickscope.streaming.tables import BatchLog, Snapshots
+from tickscope.streaming.window_state import TALLY, WindowState, is_tally
+
+# An open batch is closed once this many triggers have brought nothing.
+_IDLE_TRIGGERS = 2
+_BASELINE = ("average_price", "std_dev")
 
 
 @dataclass(frozen=True)
@@ -38,89 +46,157 @@ class LatenessLimit:
     dropped: BatchLog
     delay: timedelta = MAX_LATENESS
 
-    def admit(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """Return the ticks that are in time, and count the others.
+    def admit(self, known: DataFrame, batch_id: int) -> DataFrame:
+        """Leave out the stale ticks, and count the new ones among them.
 
-        The newest tick of earlier micro-batches is always a retained one, so it sets the clock.
+        The state does not learn of this verdict. It retains the tallies that led to it for as long
+        as a stale tick could enter a window, so the verdict is reached again.
         """
-        latest = ticks.groupBy("batch_no").agg(F.max("event_time").alias("_latest"))
+        latest = known.groupBy("batch_no").agg(F.max("event_time").alias("_latest"))
         clocks = (
             Series.of(latest, [], ["batch_no"])
             .running("_clock", max_of(F.col("_latest")), strict=True)
             .to_frame()
         )
-        timed = ticks.join(lookup_table(clocks.drop("_latest")), "batch_no")
-        is_stale = F.coalesce(F.col("event_time") < shift("_clock", -self.delay), F.lit(False))
-        stale = timed.where(is_stale).groupBy("symbol").agg(F.count("*").alias("dropped_count"))
-        self.dropped.write(stale, batch_id)
-        return timed.where(~is_stale).select(*ticks.columns)
-
-    def within_reach(self, ticks: DataFrame, horizon: timedelta) -> DataFrame:
-        """The ticks that can still be in the window of a tick admitted later."""
-        oldest = shift(newest_time(ticks), -(self.delay + horizon))
-        return ticks.where(F.col("event_time") >= oldest)
+        timed = known.join(lookup_table(clocks.drop("_latest")), "batch_no")
+        is_stale = (F.col("event_time") < shift("_clock", -self.delay)).eqNullSafe(True)
+        stale = timed.where(is_stale & F.col("is_new") & ~is_tally()).groupBy("symbol")
+        self.dropped.write(stale.agg(F.count("*").alias("dropped_count")), batch_id)
+        return timed.where(~is_stale | is_tally()).drop("_clock")
 
 
 def csv_sink(folder: str) -> BatchHandler:
-    """Appends scored ticks to a folder of CSV files, with one subfolder per micro-batch."""
-
-    def write(scored: DataFrame, batch_id: int) -> None:
-        target = batch_folder(scored.sparkSession, folder, batch_id)
-        as_csv_rows(scored).write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
-
-    return write
+    """Appends scored ticks to one flat folder of CSV files, and commits each delivery once."""
+    return lambda scored, delivery: append_scored(scored, folder, delivery)
 
 
 def routed(everything: BatchHandler, flagged: BatchHandler) -> BatchHandler:
     """Sends all scored ticks to one sink and the flagged ones to another as well."""
 
-    def write(scored: DataFrame, batch_id: int) -> None:
+    def write(scored: DataFrame, delivery: int) -> None:
         with cached(scored):
-            everything(scored, batch_id)
-            flagged(anomalies(scored), batch_id)
+            everything(scored, delivery)
+            flagged(anomalies(scored), delivery)
 
     return write
 
 
-def polled_ticks(messages: DataFrame, poll: timedelta = POLL_INTERVAL) -> DataFrame:
-    """Usable messages as ticks, batched by when the broker took them.
+class LiveScorer:
+    """Scores a stream of ticks as `score_batches` does, and hands the scored ticks to `sink`.
 
-    A backlog is thus scored as it would have been live, not against its own last five minutes.
-    """
-    batch_no = slot_number("appended_at", poll).alias("batch_no")
-    return decode_ticks(messages).select("log_offset", "symbol", "price", "event_time", batch_no)
+    A `batch_no` column divides the stream into arrival batches; without one, each micro-batch is
+    a batch. With `hold_open_batch`, the newest batch may go on in the next micro-batch, so its
+    ticks wait until a later batch begins, the stream falls idle or a bounded run ends.
 
+    By default, ticks are scored however late they are and idle symbols never expire. Under a
+    `lateness` limit, a symbol is forgotten once no accepted tick can need its window.
 
-def start_scorer(
-    ticks: DataFrame,
-    run: Run,
-    sink: BatchHandler,
-    detector: Detector = DEFAULT_DETECTOR,
-    lateness: LatenessLimit | None = None,
-) -> StreamingQuery:
-    """Score a stream of ticks as `score_batches` does, and hand the scored ticks to `sink`.
-
-    A `batch_no` column divides a micro-batch into several arrival batches; without one it is a
-    single batch. By default, ticks are scored however late they are and idle symbols never expire.
-    Under a `lateness` limit, a symbol is forgotten once no accepted tick can need its window.
+    The sink gets rising delivery numbers, and the last one again after a crash.
     """
-    history = Snapshots(f"{run.checkpoint}/history")
-
-    def deliver(known: DataFrame, batch_id: int) -> None:
-        sink(score_batches(known, detector).where(F.col("batch_no") > EARLIER_BATCH), batch_id)
-
-    def remember(known: DataFrame, batch_id: int) -> None:
-        if lateness is not None:
-            known = lateness.within_reach(known, detector.horizon)
-        history.write(_windows(known, detector.horizon), batch_id)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(history.with_earlier(batch, batch_id)) as received:
-            known = received if lateness is None else lateness.admit(received, batch_id)
-            steps = [partial(step, known, batch_id) for step in (deliver, remember)]
-            run_together(batch.sparkSession, steps)
-
-    return run.for_each_batch(with_batch_no(usable_ticks(ticks)), score)
+    def __init__(
+        self,
+        ticks: DataFrame,
+        run: Run,
+        sink: BatchHandler,
+        detector: Detector = DEFAULT_DETECTOR,
+        lateness: LatenessLimit | None = None,
+        ledger: Ledger | None = None,
+        hold_open_batch: bool = False,
+    ) -> None:
+        self._spark, self._trigger, self._sink = ticks.sparkSession, run.trigger, sink
+        self._detector, self._lateness, self._ledger = detector, lateness, ledger
+        forget_after = lateness and lateness.delay + detector.horizon
+        self._state = WindowState(self._spark, run.checkpoint, detector.horizon, forget_after)
+        # Micro-batch n makes delivery 2n, and closing its open batch makes delivery 2n + 1.
+        self._held = Snapshots(f"{run.checkpoint}/held") if hold_open_batch else None
+        self._lock, self._active_at = Lock(), time.monotonic()
+        self._delivered = self._held.newest(self._spark) if self._held else None
+        if self._delivered is not None and self._delivered % 2:
+            self._deliver_held()
+
+        if "batch_no" not in ticks.columns:
+            ticks = ticks.withColumn("batch_no", F.unix_millis(F.current_timestamp()))
+        self.query = run.for_each_batch(self._state.advance(ticks), self._handle)
+
+    def awaitTermination(self) -> None:
+        """Wait for the query to end, closing the open batch whenever no more input comes."""
+        if self._trigger is None:
+            self.query.awaitTermination()
+            self.close_batch()
+            return
+        pause = self._trigger.total_seconds()
+        while not self.query.awaitTermination(max(round(pause), 1)):
+            self.close_batch(if_idle_for=_IDLE_TRIGGERS * max(pause, POLL_INTERVAL.seconds))
+
+    def close_batch(self, if_idle_for: float = 0.0) -> None:
+        """Deliver the ticks that wait, unless a micro-batch ended less than so many seconds ago."""
+        with self._lock:
+            is_idle = time.monotonic() - self._active_at >= if_idle_for
+            if is_idle and self._delivered is not None and self._delivered % 2 == 0:
+                # The empty version goes first, so that a restart knows to finish the delivery.
+                held = self._held.version(self._spark, self._delivered)
+                self._delivered += 1
+                self._held.write(held.limit(0), self._delivered)
+                self._deliver_held()
+
+    def _handle(self, known: DataFrame, batch_id: int) -> None:
+        with self._lock, cached(known):
+            size, may_need_lanes, first_batch, last_batch = known.agg(
+                F.count("*"),
+                F.bool_or("may_need_lanes"),
+                *(end(F.when(F.col("is_new"), F.col("batch_no"))) for end in (F.min, F.max)),
+            ).first()
+            if may_need_lanes:
+                self._state.note_lanes(known)
+            admitted = self._lateness.admit(known, batch_id) if self._lateness else known
+            rows = self._with_baselines(admitted, size)
+            if self._held is None:
+                self._deliver(rows, batch_id)
+            else:
+                with cached(rows):
+                    self._deliver_closed(rows, first_batch, last_batch, 2 * batch_id)
+            self._active_at = time.monotonic()
+
+    def _with_baselines(self, known: DataFrame, size: int) -> DataFrame:
+        """The new ticks with their baselines and, for a ledger, tallies of what each batch did."""
+        batch_no = F.when(F.col("is_new"), F.col("batch_no")).otherwise(EARLIER_BATCH)
+        ticks = known.select(*TICK_COLUMNS, batch_no.alias("batch_no"))
+        rows = with_baselines(ticks, self._detector.horizon, at_most=size)
+        if self._ledger is not None:
+            counts = ticks.where(is_tally()).select(*BATCH_KEYS, F.col("tick_id").alias("messages"))
+            for tallies in (_window_changes(rows), counts):
+                rows = rows.unionByName(tallies, allowMissingColumns=True)
+        return rows.where(F.col("batch_no") > EARLIER_BATCH).drop("newest_time", "window_count")
+
+    def _deliver_closed(
+        self, rows: DataFrame, first_batch: int | None, last_batch: int | None, delivery: int
+    ) -> None:
+        """Deliver the held and the new rows but for those of the newest batch, which are held."""
+        spark, held_batch = rows.sparkSession, None
+        if delivery and not self._held.has(spark, delivery - 1):
+            held = self._held.version(spark, delivery - 2, rows.schema)
+            held_batch = (held.select("batch_no").first() or [None])[0]
+            if None not in (held_batch, first_batch) and first_batch <= held_batch:
+                held = _with_newer_baselines(held, rows.where(F.col("batch_no") == held_batch))
+            rows = rows.unionByName(held)
+        is_open = F.col("batch_no") == F.greatest(F.lit(last_batch), F.lit(held_batch))
+        steps = [
+            partial(self._deliver, rows.where(~is_open), delivery),
+            partial(self._held.write, rows.where(is_open), delivery),
+        ]
+        run_together(spark, steps)
+        self._delivered = delivery
+
+    def _deliver_held(self) -> None:
+        with scratch_scope(self._spark):
+            self._deliver(self._held.version(self._spark, self._delivered - 1), self._delivered)
+
+    def _deliver(self, rows: DataFrame, delivery: int) -> None:
+        scored = round_statistics(self._detector.score(rows))
+        self._sink(scored.where(~is_tally()).drop("messages", "window_change"), delivery)
+        if self._ledger is not None:
+            self._ledger.record(scored, delivery)
 
 
 def start_message_scorer(
@@ -131,32 +207,38 @@ def start_message_scorer(
     anomaly_folder: str | None = None,
     detector: Detector = DEFAULT_DETECTOR,
     lateness: LatenessLimit | None = None,
-) -> StreamingQuery:
+    ledger: Ledger | None = None,
+) -> LiveScorer:
     """The main job: decode a topic's messages, score them and append all ticks to a CSV folder.
 
-    Unusable messages are skipped. Flagged ticks also go to `anomaly_folder`, if there is one.
+    A batch is the two-second slot in which the broker took the messages, so a backlog is scored as
+    it would have been live. Unusable messages are skipped. Flagged ticks also go to
+    `anomaly_folder`, if there is one.
     """
     sink = csv_sink(folder)
     if anomaly_folder is not None:
         sink = routed(sink, csv_sink(anomaly_folder))
-    return start_scorer(polled_ticks(messages), run, sink, detector, lateness)
+    batch_no = slot_number("appended_at", POLL_INTERVAL).alias("batch_no")
+    polled = decode_messages(messages).select("symbol", "price", "event_time", batch_no)
+    return LiveScorer(polled, run, sink, detector, lateness, ledger, hold_open_batch=True)
 
 
 def start_baselines(
-    ticks: DataFrame, run: Run, history: Snapshots, horizon: timedelta = DEFAULT_DETECTOR.horizon
+    ticks: DataFrame, run: Run, horizon: timedelta = DEFAULT_DETECTOR.horizon
 ) -> StreamingQuery:
-    """Keep just each symbol's current window in `history`, without scoring anything."""
+    """Keep just each symbol's current window in the checkpoint, without scoring anything."""
+    state = WindowState(ticks.sparkSession, run.checkpoint, horizon)
+    known = state.advance(ticks.withColumn("batch_no", F.lit(0)))
+    return run.for_each_batch(known, lambda batch, _: state.note_lanes(batch))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        history.write(_windows(history.with_earlier(batch, batch_id), horizon), batch_id)
 
-    return run.for_each_batch(usable_ticks(ticks), update)
-
-
-def read_baselines(spark: SparkSession, history: Snapshots) -> DataFrame:
-    """Size, time span, mean and population deviation of every symbol's current window."""
+def read_baselines(
+    spark: SparkSession, run: Run, horizon: timedelta = DEFAULT_DETECTOR.horizon
+) -> DataFrame:
+    """Size, time span, mean and population deviation of every symbol's window in a checkpoint."""
     return (
-        history.read(spark)
+        WindowState(spark, run.checkpoint, horizon)
+        .read()
         .groupBy("symbol")
         .agg(
             F.count("*").alias("tick_count"),
@@ -168,6 +250,19 @@ def read_baselines(spark: SparkSession, history: Snapshots) -> DataFrame:
     )
 
 
-def _windows(ticks: DataFrame, horizon: timedelta) -> DataFrame:
-    retained = retained_ticks(ticks, horizon)
-    return retained.withColumn("batch_no", F.lit(EARLIER_BATCH)).hint("rebalance")
+def _window_changes(rows: DataFrame) -> DataFrame:
+    """A tally for each batch, with the number of ticks by which it made all windows grow."""
+    size = F.col("window_count")
+    # A symbol has one row per batch here, however busy it is.
+    before = F.lag(size, default=0).over(Window.partitionBy("symbol").orderBy("batch_no"))
+    changes = rows.select(*BATCH_KEYS, size).distinct().withColumn("change", size - before)
+    by_batch = changes.groupBy(F.lit(TALLY).alias("symbol"), "batch_no")
+    return by_batch.agg(F.sum("change").alias("window_change"))
+
+
+def _with_newer_baselines(held: DataFrame, newer: DataFrame) -> DataFrame:
+    """Held ticks take the baseline of their symbol's newer ticks in the same batch, if any."""
+    baseline = F.first(F.struct(*_BASELINE)).alias("_newer")
+    joined = held.join(lookup_table(newer.groupBy("symbol").agg(baseline)), "symbol", "left")
+    updated = {name: F.coalesce(f"_newer.{name}", name) for name in _BASELINE}
+    return joined.withColumns(updated).drop("_newer")

@@ -5,14 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickscope.sources import folders
 
 BATCH_ID = "batch_id"
 
-# A snapshot outlives this many successors, which gives a reader time to finish with it.
-_SNAPSHOTS_KEPT = 10
-
 
 def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str:
     """The subfolder that a batch writes, replacing what an interrupted attempt left there.
@@ -20,17 +18,22 @@ def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str:
     Only the last batch is ever replayed. A later one in the table means that another checkpoint
     wrote it, and going on would overwrite that job's rows.
     """
-    if folders.exists(spark, f"{table}/{BATCH_ID}={batch_id + 1}"):
+    if any(folders.exists(spark, f"{table}/{BATCH_ID}={batch_id + step}") for step in (1, 2)):
         raise FileExistsError(f"{table} was written under another checkpoint; use a new folder")
     return f"{table}/{BATCH_ID}={batch_id}"
 
 
+def complete_batches(spark: SparkSession, table: str) -> list[int]:
+    """The ids of the batches that were written completely."""
+    markers = folders.matching(spark, table, f"{BATCH_ID}=*/_SUCCESS")
+    return [int(marker.split("/")[-2].removeprefix(f"{BATCH_ID}=")) for marker in markers]
+
+
 def last_batch_id(spark: SparkSession, table: str) -> int:
     """The id of the last batch that was written completely."""
-    markers = folders.matching(spark, table, f"{BATCH_ID}=*/_SUCCESS")
-    if not markers:
+    if not (batch_ids := complete_batches(spark, table)):
         raise FileNotFoundError(f"no batch has been written to {table} yet")
-    return max(int(marker.split("/")[-2].removeprefix(f"{BATCH_ID}=")) for marker in markers)
+    return max(batch_ids)
 
 
 class BatchLog:
@@ -59,15 +62,18 @@ class BatchLog:
 
 
 class Snapshots:
-    """A Parquet table that each batch replaces by a version derived from the one before."""
+    """A small Parquet table that each batch replaces by a version derived from the one before.
 
-    def __init__(self, path: str) -> None:
-        self.path = path
+    The `kept` newest versions stay, which gives a reader time to finish with its own.
+    """
+
+    def __init__(self, path: str, kept: int = 3) -> None:
+        self.path, self._kept = path, kept
         self._written: deque[str] = deque()
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The table as the previous batch left it; None for the first batch."""
-        return self._version(spark, batch_id - 1) if batch_id > 0 else None
+        return self.version(spark, batch_id - 1) if batch_id > 0 else None
 
     def with_earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """`rows` together with the table as the previous batch left it."""
@@ -80,13 +86,25 @@ class Snapshots:
         version = batch_folder(spark, self.path, batch_id)
         rows.write.mode("overwrite").parquet(version)
         self._written.append(version)
-        if len(self._written) > _SNAPSHOTS_KEPT:
+        if len(self._written) > self._kept:
             file_system, location = folders.resolve(spark, self._written.popleft())
             file_system.delete(location, True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest complete version."""
-        return self._version(spark, last_batch_id(spark, self.path))
-
-    def _version(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{BATCH_ID}={batch_id}")
+        return self.version(spark, last_batch_id(spark, self.path))
+
+    def newest(self, spark: SparkSession) -> int | None:
+        """The batch that wrote the newest complete version, if any did."""
+        return max(complete_batches(spark, self.path), default=None)
+
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether that batch's version is there and complete."""
+        return folders.exists(spark, f"{self.path}/{BATCH_ID}={batch_id}/_SUCCESS")
+
+    def version(
+        self, spark: SparkSession, batch_id: int, schema: StructType | None = None
+    ) -> DataFrame:
+        """The table as that batch left it. Giving its `schema` saves a job."""
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/{BATCH_ID}={batch_id}")

@@ -130,5 +130,7 @@ def read_sessions(spark: SparkSession, run: Run, closed: BatchLog) -> DataFrame:
     """All sessions as of the last batch: the ended ones, and those still open in the state."""
     batch_id = last_batch_id(spark, closed.path)
     state = spark.read.format("statestore").option("batchId", batch_id).load(run.checkpoint)
-    still_open = state.select("key.symbol", "value.min", "value.max", "value.count")
+    # The stored value ends with one buffer for each aggregate, in their order.
+    buffers = (F.col("value")[name] for name in state.schema["value"].dataType.names[-3:])
+    still_open = state.select("key.symbol", *buffers)
     return closed.read(spark, through_batch=batch_id).union(still_open)
