@@ -1,9 +1,9 @@
 """Symbols whose prices move together.
 
-Two symbols are correlated over just the slots they share, so no index or hash can rule a pair out
-without risking a miss. Instead of joining symbols to each other, they are packed into blocks of
-bounded size, and each pair of blocks is screened by a few matrix products in one task. Only pairs
-that pass ever become rows.
+Two symbols are correlated over just the slots they share, so no hash can rule a pair out without
+risking a miss. Instead of joining symbols to each other, they are packed into blocks of bounded
+size by when they traded. Blocks that share too few slots never meet; each other pair of blocks is
+screened by a few matrix products in one task. Only pairs that pass ever become rows.
 """
 
 import math
@@ -19,6 +19,7 @@ from tickscope.functions.numbers import TOLERANCE
 from tickscope.functions.times import slot_number
 from tickscope.operators.ticks import positive_ticks
 from tickscope.series.components import connected_components, lowest_connected
+from tickscope.series.ordered import Series
 from tickscope.series.quantiles import medians
 from tickscope.sources.scratch import lookup_table, materialize
 
@@ -41,6 +42,12 @@ class LinkRule:
 DEFAULT_LINK_RULE = LinkRule()
 
 
+def slot_prices(ticks: DataFrame, slot: timedelta) -> DataFrame:
+    """Each symbol's median positive `price` per `slot` number, which sheds spikes; stored."""
+    slots = positive_ticks(ticks).withColumn("slot", slot_number("event_time", slot))
+    return materialize(medians(slots, ["symbol", "slot"], F.col("price"), "price"))
+
+
 def slot_returns(prices: DataFrame) -> DataFrame:
     """From one `price` per symbol and `slot` number, the `log_return` since the slot just before.
 
@@ -53,8 +60,8 @@ def slot_returns(prices: DataFrame) -> DataFrame:
 
 
 def correlated_pairs(ticks: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
-    """All linked pairs, with `symbol_a` first. A slot's price is its median, to shed spikes."""
-    return _links(_slot_prices(ticks, rule), rule, spanning_only=False).select(
+    """All linked pairs, with `symbol_a` first."""
+    return _links(slot_prices(ticks, rule.slot), rule, spanning_only=False).select(
         F.least("left", "right").alias("symbol_a"),
         F.greatest("left", "right").alias("symbol_b"),
         "shared_slots",
@@ -64,7 +71,7 @@ def correlated_pairs(ticks: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> Da
 
 def comoving_groups(ticks: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
     """Every symbol with the lowest symbol and the size of the group that chains of links form."""
-    prices = _slot_prices(ticks, rule)
+    prices = slot_prices(ticks, rule.slot)
     roots = connected_components(_links(prices, rule, spanning_only=True))
     members = materialize(
         prices.select("symbol")
@@ -76,9 +83,43 @@ def comoving_groups(ticks: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> Dat
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
 
 
-def _slot_prices(ticks: DataFrame, rule: LinkRule) -> DataFrame:
-    slots = positive_ticks(ticks).withColumn("slot", slot_number("event_time", rule.slot))
-    return materialize(medians(slots, ["symbol", "slot"], F.col("price"), "price"))
+def in_blocks(series: DataFrame) -> DataFrame:
+    """Add a `block` to each symbol's `slots`, such that symbols of one period lie together.
+
+    There are enough blocks to bound every matrix and to give each core a pair of blocks.
+    """
+    symbols, slots = (
+        series.select(F.posexplode("slots"))
+        .agg(F.count_if(F.col("pos") == 0), F.approx_count_distinct("col"))
+        .first()
+    )
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    limits = (_MAX_BLOCK_SYMBOLS, _MAX_CELLS / max(slots, 1), symbols / math.sqrt(2 * cores))
+    spans = series.withColumns({"first": F.array_min("slots"), "last": F.array_max("slots")})
+    ranked = Series.of(spans, [], ["first", "last", "symbol"]).numbered("rank").to_frame()
+    block = F.floor(F.col("rank") / max(math.ceil(min(limits)), 1))
+    return materialize(ranked.select(*series.columns, block.alias("block")))
+
+
+def overlapping_blocks(series: DataFrame, min_shared_slots: int) -> DataFrame:
+    """The pairs of blocks, `low` up to `high`, that have returns in enough common slots."""
+    # A block's slots are bits in words of 64, and blocks meet only on the words that both use.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("slot", 64).cast("int"))
+    words = (
+        series.select("block", F.explode("slots").alias("slot"))
+        .groupBy("block", F.shiftright("slot", 6))
+        .agg(F.bit_or(bit))
+    )
+    shared = F.sum(F.bit_count(F.col("low_bits").bitwiseAND(F.col("high_bits"))))
+    return (
+        words.toDF("low", "word", "low_bits")
+        .join(words.toDF("high", "word", "high_bits"), "word")
+        .where(F.col("low") <= F.col("high"))
+        .groupBy("low", "high")
+        .agg(shared.alias("shared"))
+        .where(F.col("shared") >= min_shared_slots)
+        .drop("shared")
+    )
 
 
 def _links(prices: DataFrame, rule: LinkRule, spanning_only: bool) -> DataFrame:
@@ -91,12 +132,10 @@ def _links(prices: DataFrame, rule: LinkRule, spanning_only: bool) -> DataFrame:
         .where(F.size("slots") >= rule.min_shared_slots)
         .where(F.array_min("returns") < F.array_max("returns"))
     )
-    blocks = _block_count(series)
-    tiles = (
-        series.withColumn("block", F.pmod(F.hash("symbol"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
+    series = in_blocks(series)
+    meetings = materialize(overlapping_blocks(series, rule.min_shared_slots))
+    invitations = meetings.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    tiles = series.join(invitations, "block")
 
     def link_tile(tile: pd.DataFrame) -> pd.DataFrame:
         return _link_tile(tile, rule, spanning_only)
@@ -105,23 +144,11 @@ def _links(prices: DataFrame, rule: LinkRule, spanning_only: bool) -> DataFrame:
     if not spanning_only:
         schema += ", shared_slots bigint, correlation double"
     # Tiles are small in bytes and large in work, so their partitions must not be coalesced.
-    tasks = min(blocks * (blocks + 1) // 2, 4 * prices.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(meetings.count() + 1, 4 * prices.sparkSession.sparkContext.defaultParallelism)
     by_tile = tiles.repartition(tasks, "low", "high").groupBy("low", "high")
     return by_tile.applyInPandas(link_tile, schema)
 
 
-def _block_count(series: DataFrame) -> int:
-    """Enough blocks to bound every matrix and to give each core a pair of blocks."""
-    symbols, slots = (
-        series.select(F.posexplode("slots"))
-        .agg(F.count_if(F.col("pos") == 0), F.approx_count_distinct("col"))
-        .first()
-    )
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    needs = (symbols / _MAX_BLOCK_SYMBOLS, symbols * slots / _MAX_CELLS, math.sqrt(2 * cores))
-    return math.ceil(max(needs))
-
-
 def _link_tile(tile: pd.DataFrame, rule: LinkRule, spanning_only: bool) -> pd.DataFrame:
     symbols = tile["symbol"].to_numpy()
     column, slots = pd.factorize(np.concatenate(tile["slots"].to_list()))

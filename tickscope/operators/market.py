@@ -2,14 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 from math import gcd
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.functions.numbers import TOLERANCE
 from tickscope.functions.times import (
     HOUR,
     MICROSECOND,
@@ -29,9 +26,7 @@ from tickscope.operators.ticks import (
     tick_series,
     usable_ticks,
 )
-from tickscope.series.groups import Columns
 from tickscope.series.top import top_rows_by
-from tickscope.series.walk import State, walk
 
 
 def bar_columns() -> list[Column]:
@@ -164,25 +159,3 @@ def realized_volatility(ticks: DataFrame) -> DataFrame:
             F.max(F.abs(move)).alias("max_abs_return"),
         )
     )
-
-
-def trend_downsample(ticks: DataFrame, min_move: float = 0.002) -> DataFrame:
-    """Thin each series to its ends and the ticks that moved over `min_move` from the last kept."""
-    columns = ["tick_id", "symbol", "event_time", "price"]
-    ticks = usable_ticks(ticks).select(*columns)
-    step = partial(_keep_moves, min_move=min_move)
-    moves = walk(tick_series(ticks), "price", step, "is_kept boolean").where("is_kept")
-    last = ticks.groupBy("symbol").agg(F.max(F.struct(*TICK_ORDER, "price")).alias("tick"))
-    return moves.select(*columns).unionByName(last.select("symbol", "tick.*")).distinct()
-
-
-def _keep_moves(prices: np.ndarray, state: State, min_move: float) -> tuple[Columns, State]:
-    is_kept = np.zeros(len(prices), dtype=bool)
-    is_kept[0] = not state
-    (kept,) = state or [float(prices[0])]
-    band = min_move * abs(kept) + TOLERANCE
-    for index, price in enumerate(prices.tolist()):
-        if abs(price - kept) > band:
-            is_kept[index] = True
-            kept, band = price, min_move * abs(price) + TOLERANCE
-    return {"is_kept": is_kept}, [kept]

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscope.functions.times import MICROSECOND, MINUTE, shift, slot_start
+from tickscope.functions.times import MICROSECOND, MINUTE, elapsed, shift, slot_start
 from tickscope.operators.reports import timed_price
 from tickscope.operators.scored import DEFAULT_WINDOW, anomalies, with_age, with_minutes_elapsed
 from tickscope.operators.ticks import TICK_ORDER, has_symbol, usable_ticks
@@ -77,21 +77,37 @@ def watchlist_changes(chosen: DataFrame) -> DataFrame:
     return changes.withColumn("direction", F.when(F.col("pct_change") >= 0, "up").otherwise("down"))
 
 
+def chartable_rows(
+    scored: DataFrame, watchlists: DataFrame, default_minutes: int = DEFAULT_WINDOW
+) -> DataFrame:
+    """The rows within any list's window, with `minutes_elapsed`, stored after just two scans."""
+    earliest, newest = scored.agg(
+        *(F.unix_micros(end("event_time")) for end in (F.min, F.max))
+    ).first()
+    earliest, newest = (F.timestamp_micros(F.lit(end).cast("long")) for end in (earliest, newest))
+    longest = watchlists.agg(F.max(F.coalesce("window_minutes", F.lit(default_minutes)))).scalar()
+    recent = scored.where(elapsed("event_time", newest, MINUTE) <= longest)
+    minutes_elapsed = elapsed(earliest, "event_time", MINUTE)
+    return materialize(recent.withColumn("minutes_elapsed", minutes_elapsed))
+
+
 def price_trends(
     scored: DataFrame, chosen: DataFrame, max_series: int = MAX_SERIES, min_points: int = 2
 ) -> DataFrame:
     """The recent points of each list's first `max_series` chosen symbols, every series only once.
 
     `list_count` says how many lists chart a series. One with fewer than `min_points` is left out,
-    and no other symbol takes its place.
+    and no other symbol takes its place. Rows that have `minutes_elapsed` keep it.
     """
+    if "minutes_elapsed" not in scored.columns:
+        scored = with_minutes_elapsed(scored)
     series = lookup_table(
         chosen.where((F.col("position") < max_series) & (F.col("row_count") >= min_points))
         .groupBy(*_SERIES_KEYS)
         .agg(F.count("*").alias("list_count"))
     )
     return (
-        _within_longest_window(with_minutes_elapsed(scored), series)
+        _within_longest_window(scored, series)
         .join(series, "symbol")
         .where(F.col("age_minutes") <= F.col("window_minutes"))
         .select(*_SERIES_KEYS, "event_time", "minutes_elapsed", "price", "list_count")

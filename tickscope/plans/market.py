@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscope.operators import correlation, market, sketches
+from tickscope.operators import correlation, market, risk, sketches, thinning
 from tickscope.operators.scored import WINDOW_CHOICES
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.inputs import load_table
@@ -90,7 +90,7 @@ FROM moves WHERE move IS NOT NULL GROUP BY ALL"""
 
 def trend_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's series thinned for charts, keeping each move of over 0.2%."""
-    return market.trend_downsample(load_table(spark, data_dir, "ticks"))
+    return thinning.trend_downsample(load_table(spark, data_dir, "ticks"))
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,32 @@ reached AS (
 SELECT symbol, min(other) AS group_symbol, count(*) AS group_size FROM reached GROUP BY symbol"""
 
 
+def market_adjusted_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each symbol follows the market, and the minutes in which it moved on its own."""
+    return risk.market_adjusted_moves(load_table(spark, data_dir, "ticks"))
+
+
+MARKET_ADJUSTED_MOVES_SQL = f"""
+WITH {sql.POSITIVE_TICKS},
+levels AS (
+    SELECT symbol, {sql.slot("event_time", 60)} AS slot, median(price) AS price
+    FROM positive GROUP BY ALL),
+moves AS (
+    SELECT b.symbol, b.slot, ln(b.price / a.price) AS move, if(abs(move) > 1e-9, move, 0) AS y
+    FROM levels a JOIN levels b ON a.symbol = b.symbol AND b.slot = a.slot + INTERVAL 1 MINUTE
+    WHERE abs(move) <= 0.1 + 1e-9),
+markets AS (
+    SELECT slot, if(abs(median(y)) > 1e-9, median(y), 0) AS x
+    FROM moves GROUP BY slot HAVING count(*) >= 5),
+fitted AS (
+    SELECT *, regr_slope(y, x) OVER w AS beta, y - regr_intercept(y, x) OVER w - beta * x AS rest
+    FROM moves JOIN markets USING (slot) WINDOW w AS (PARTITION BY symbol)
+    QUALIFY count(*) OVER w >= 20 AND stddev_pop(x) OVER w > 1e-6 + 1e-9)
+SELECT symbol, slot AS minute_start, y AS log_return, x AS market_return, beta,
+    if(sd > 1e-6 + 1e-9, rest / sd, 0) AS residual_z, abs(residual_z) > 3 + 1e-9 AS is_own_move
+FROM (SELECT *, stddev_pop(rest) OVER (PARTITION BY symbol) AS sd FROM fitted)"""
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate hourly price bands per symbol."""
     return sketches.approx_price_quantiles(load_table(spark, data_dir, "ticks"))

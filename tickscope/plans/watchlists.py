@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscope.operators import alerts, watchlists
+from tickscope.operators import alerts, risk, watchlists
 from tickscope.operators.scored import anomalies
 from tickscope.operators.ticks import filter_symbols
 from tickscope.plans import sql_parts as sql
@@ -60,7 +60,9 @@ FROM chosen JOIN ends USING (window_minutes, symbol)"""
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series that the viewers need, each series once."""
-    return watchlists.price_trends(load_scored(spark, data_dir), _chosen_symbols(spark, data_dir))
+    viewers = load_table(spark, data_dir, "watchlists")
+    recent = watchlists.chartable_rows(load_scored(spark, data_dir), viewers)
+    return watchlists.price_trends(recent, watchlists.choose_symbols(recent, viewers))
 
 
 PRICE_TRENDS_SQL = f"""
@@ -106,6 +108,35 @@ seen AS (
 SELECT watchlist_id, symbol, tick.tick_id, tick.price, tick.event_time FROM seen"""
 
 
+def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily value at risk and expected shortfall of every watchlist, from the price history."""
+    return risk.watchlist_risk(
+        load_table(spark, data_dir, "price_history"), load_table(spark, data_dir, "watchlists")
+    )
+
+
+WATCHLIST_RISK_SQL = rf"""
+WITH closes AS (
+    SELECT symbol, day, arg_max(number, line_no) AS close
+    FROM (SELECT *, try_cast(trade_date AS DATE) AS day, {sql.decimal("price")} AS number
+          FROM price_history WHERE regexp_full_match(trade_date, '\d\d\d\d-\d\d-\d\d'))
+    WHERE symbol <> '' AND day IS NOT NULL AND number > 0 GROUP BY ALL),
+held AS (
+    FROM (SELECT watchlist_id, unnest(list_distinct(wanted)) AS symbol FROM watchlists)
+    JOIN (SELECT *, 1 - close / lag(close) OVER (PARTITION BY symbol ORDER BY day) AS loss
+          FROM closes QUALIFY loss IS NOT NULL) USING (symbol)),
+worst AS (
+    SELECT watchlist_id, avg(loss) AS lost, count(*) OVER (PARTITION BY watchlist_id) AS days
+    FROM held GROUP BY watchlist_id, day
+    QUALIFY row_number() OVER (PARTITION BY watchlist_id ORDER BY lost DESC) <= ceil(days / 20))
+SELECT watchlist_id, coalesce(max(symbols), 0) AS symbol_count, coalesce(max(days), 0) AS day_count,
+    min(lost) AS value_at_risk, avg(lost) AS expected_shortfall
+FROM watchlists LEFT JOIN worst USING (watchlist_id)
+LEFT JOIN (SELECT watchlist_id, count(DISTINCT symbol) AS symbols FROM held GROUP BY ALL)
+    USING (watchlist_id)
+GROUP BY watchlist_id"""
+
+
 def alerts_as_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert banner that was due at each viewer's last page view."""
     return alerts.alerts_as_viewed(

@@ -3,11 +3,13 @@
 A short series is walked once. The slices of a long one are first walked in parallel from a guessed
 state; each then takes over the state that its predecessor ended in, and is walked again if that
 differs from the guess, until nothing changes. The outcome is that of a single walk from the start.
-Recurrences over prices soon forget their starting state, so two or three passes usually suffice.
+That suits recurrences which soon forget their starting state, and takes two or three passes. One
+that may never forget brings a `Shortcut`, with which a single pass finds all starting states.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,16 @@ Step = Callable[[np.ndarray, State], tuple[Columns, State]]
 _UNCUT = -1
 
 
-def walk(series: Series, value_column: str, step: Step, outputs: str) -> DataFrame:
+class Shortcut(NamedTuple):
+    """`summarize` reduces a slice's values to a few, by which `cross` maps entry to exit state."""
+
+    summarize: Callable[[np.ndarray], np.ndarray]
+    cross: Callable[[np.ndarray, State], State]
+
+
+def walk(
+    series: Series, value_column: str, step: Step, outputs: str, shortcut: Shortcut | None = None
+) -> DataFrame:
     """Add the columns that `step` computes along each series, whose order must have no ties.
 
     `step` takes consecutive values and the state before them (empty at the start of a series). It
@@ -39,7 +50,10 @@ def walk(series: Series, value_column: str, step: Step, outputs: str) -> DataFra
         piece = F.coalesce(F.shiftright(SLICE, 1), F.lit(_UNCUT))
         rows = series.rows.select(*columns, piece.alias("_piece"))
         cut_rows = rows.where(F.col("_piece") != _UNCUT).select(*keys, *series.order, value_column)
-        entries = _settle_entries(materialize(cut_rows), series, value_column, step)
+        if shortcut is None:
+            entries = _settle_entries(materialize(cut_rows), series, value_column, step)
+        else:
+            entries = _chain_entries(cut_rows, series, value_column, shortcut)
     else:
         rows, entries = series.to_frame().withColumn("_piece", F.lit(_UNCUT)), None
 
@@ -54,6 +68,28 @@ def walk(series: Series, value_column: str, step: Step, outputs: str) -> DataFra
     return _in_walking_order(rows, entries, keys, series.order).mapInArrow(emit_rows, schema)
 
 
+def _chain_entries(
+    rows: DataFrame, series: Series, value_column: str, shortcut: Shortcut
+) -> DataFrame:
+    """The state `_entry` at the start of every piece, handed along the pieces' summaries."""
+    keys, order = [*series.keys, "_piece"], [(name, "ascending") for name in series.order]
+    key_columns, numbers = rows.select(*keys).schema.toNullable().toDDL(), pa.list_(pa.float64())
+
+    def summarize(piece: pa.Table) -> pa.Table:
+        summary = shortcut.summarize(piece.sort_by(order)[value_column].to_numpy())
+        return piece.select(keys)[:1].append_column("_summary", pa.array([summary], numbers))
+
+    def chain(pieces: pa.Table) -> pa.Table:
+        pieces, states = pieces.sort_by("_piece"), [[]]
+        for summary in pieces["_summary"][:-1]:
+            states.append(shortcut.cross(summary.values.to_numpy(), states[-1]))
+        return pieces.select(keys).append_column("_entry", pa.array(states, numbers))
+
+    pieces = rows.groupBy(*keys).applyInArrow(summarize, f"{key_columns}, _summary array<double>")
+    by_series = pieces.groupBy(*series.keys)
+    return materialize(by_series.applyInArrow(chain, f"{key_columns}, _entry array<double>"))
+
+
 def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: Step) -> DataFrame:
     """The true state `_entry` at the start of every piece of the long series."""
     keys = [*series.keys, "_piece"]
