@@ -20,6 +20,8 @@ from tickscope.llm.words import spaced_words
 ID_BYTES = 4
 
 _BYTES_PER_CALL = 2_000
+# A row costs far more than a lookup, so decoding joins this many ids side by side.
+_IDS_PER_ROW = 12
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -61,16 +63,21 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     others = encoded.drop("ids", "decoded")
     row = packed(others.columns).withField("decoded", F.lit(""))
-    tokens = encoded.select(
-        row.alias("row"),
-        F.array_size("ids").alias("length"),
-        F.posexplode_outer("ids").alias("position", "id"),
+    ids = F.coalesce("ids", F.array())
+    starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_IDS_PER_ROW))
+    groups = F.transform(starts, lambda start: F.slice(ids, start, _IDS_PER_ROW))
+    rows = encoded.select(
+        row.alias("row"), F.size(starts).alias("groups"), F.posexplode(groups).alias("group", "ids")
     )
-    # The vocabulary bounds the broadcast. Such a join leaves each text's tokens together and in
-    # order, so they are concatenated without a shuffle. The last one carries the text's row.
-    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path))
-    is_last = F.col("position").isNull() | (F.col("position") == F.col("length") - 1)
-    joined = tokens.join(pieces, "id", "left").select(F.when(is_last, F.col("row")), "piece")
+    # The vocabulary bounds the broadcast. Such joins leave each text's rows together and in order,
+    # so they are concatenated without a shuffle. The last one carries the text's other columns.
+    pieces, places = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), []
+    for place in range(_IDS_PER_ROW):
+        named = pieces.toDF(f"id_{place}", f"piece_{place}")
+        rows = rows.join(named, F.get("ids", place) == F.col(f"id_{place}"), "left")
+        places.append(F.coalesce(f"piece_{place}", F.lit(b"")))
+    is_last = F.col("group") == F.col("groups") - 1
+    joined = rows.select(F.when(is_last, F.col("row")), F.concat(*places).alias("bytes"))
     schema = StructType(list(others.schema)).add("decoded", "string")
     return joined.mapInArrow(_concatenate, schema)
 
