@@ -14,7 +14,7 @@ from tickscope.functions.barrier import computed_once
 from tickscope.llm.arrays import even_slices, flat_bytes
 from tickscope.series.top import top_rows_by
 from tickscope.session import session_settings
-from tickscope.sources.scratch import materialize
+from tickscope.sources.scratch import materialize, scratch_folder
 
 MEGABYTE = 1 << 20
 DOCUMENT_KEY = ["doc_order", "text_hash"]
@@ -54,6 +54,17 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_in_buckets(rows: DataFrame, buckets: int, key: str) -> DataFrame:
+    """Write `rows` to the shared folder such that a join on `key` need not shuffle them."""
+    spark, name = rows.sparkSession, f"tickscope_{uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(buckets, key)
+    writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
+    table = spark.table(name)
+    # The DataFrame keeps the files and their layout, so the catalog can forget them.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def shard_count(docs: DataFrame, bytes_per_shard: int) -> int:
     """How many shards it takes for each to stand for at most so many bytes of text."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -34,11 +34,12 @@ from tickscope.llm.bundles import (
     compress,
     decompress,
 )
-from tickscope.llm.corpus import MEGABYTE, shard_count, stored, text_blocks, whole_text
+from tickscope.llm.corpus import MEGABYTE, shard_count, stored_in_buckets, text_blocks, whole_text
 from tickscope.llm.words import Words
 
 _BLOCK_BYTES = 24 * MEGABYTE
 _BYTES_PER_SHARD = 32 * MEGABYTE
+_MAX_BUCKETS = 100_000
 _WORDS_PER_BATCH = 250_000
 _NUMBER = np.dtype("<u4")
 _LAYOUT_COLUMNS = "entries binary, positions binary"
@@ -50,6 +51,7 @@ class WordTable:
 
     mentions: DataFrame
     layouts: DataFrame
+    buckets: int
 
     def totals(self) -> tuple[int, int]:
         """How many words the counted texts have, and how many distinct ones."""
@@ -91,7 +93,8 @@ class WordTable:
                         yield pa.record_batch([*rows.flatten(), *describe(values)], arrow_schema)
 
         answers = self.mentions.groupBy("shard").applyInArrow(answer, BUNDLE_COLUMNS)
-        answers = answers.groupBy(F.col("shard").alias("block")).agg(
+        answers = answers.withColumnRenamed("shard", "block").repartition(self.buckets, "block")
+        answers = answers.groupBy("block").agg(
             F.collect_list(F.struct("records", "sizes", "strings")).alias("answers")
         )
         return self.layouts.join(answers.hint("merge"), "block", "left").mapInArrow(place, schema)
@@ -121,11 +124,13 @@ def index_words(
                 numbered = padded.set_column(0, "block", pa.repeat(number, len(part)))
                 yield from numbered.cast(arrow_schema).to_batches()
 
-    table = stored(rows.mapInArrow(index, schema))
+    buckets = min(2 * shards, _MAX_BUCKETS)
+    table = stored_in_buckets(rows.mapInArrow(index, schema), buckets, "block")
     is_layout = F.col("shard").isNull()
     return WordTable(
         table.where(~is_layout).select("block", "shard", "records", "sizes", "strings"),
         table.where(is_layout).select("block", "entries", "positions", "rows"),
+        buckets,
     )
 
 
