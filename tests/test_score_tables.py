@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import MESSAGES, TICKS, at, table, tick_rows
 from tests.compare import assert_same_rows
 from tickscope.jobs.backfill import backfill, store_decoded
-from tickscope.jobs.end_of_day import messages_to_history
+from tickscope.jobs.end_of_day import latest_edition, messages_to_history
 from tickscope.jobs.score_table import merge_ticks, read_scores, store_scores
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
@@ -97,9 +97,10 @@ def test_the_end_of_day_job_accounts_for_every_message_however_often_it_runs(spa
         days = messages_to_history(messages(spark, *quotes, (11, 400)), str(tmp_path))
     expected = [(at(-1).date(), 0, 0, 10, 10, 10, 10, 10), (at(0).date(), 1, 2, 2, 11, 12, 11, 12)]
     assert_same_rows(days.drop("symbol"), expected)
-    assert spark.read.parquet(f"{tmp_path}/messages/table=kept").count() == 12
+    assert spark.read.parquet(f"{tmp_path}/*/messages/table=kept").count() == 12
+    edition = latest_edition(spark, str(tmp_path))
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/messages/table=set_aside").select("log_offset", "status"),
+        spark.read.parquet(f"{edition}/messages/table=set_aside").select("log_offset", "status"),
         [(0, "not_json"), (11, "bad"), (12, "duplicate"), (13, "bad")],
     )
-    assert_same_rows(read_prices(spark, f"{tmp_path}/closes"), [(0, "A", 10), (1, "A", 12)])
+    assert_same_rows(read_prices(spark, f"{edition}/closes"), [(0, "A", 10), (1, "A", 12)])

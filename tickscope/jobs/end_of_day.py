@@ -1,12 +1,15 @@
 """The end-of-day job: from raw messages to a clean daily price history that can be published."""
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import date_and_hour
 from tickscope.operators.messages import decode_messages
 from tickscope.operators.scoring import raw_rolling_scores
+from tickscope.sources.manifest import Manifest
 from tickscope.sources.price_csv import CSV_DIALECT
 from tickscope.sources.scratch import materialize, scratch_scope
 
@@ -20,26 +23,44 @@ def messages_to_history(
 ) -> DataFrame:
     """Sort every message into kept or set aside, and return each symbol's counts and bar per day.
 
-    `<folder>/messages/table=kept` gets the clean ticks. `table=set_aside` gets the rest, with the
+    The results form an edition, a new subfolder that `latest_edition` finds once it is complete.
+    Its `messages/table=kept` has the clean ticks. `messages/table=set_aside` has the rest, with the
     reason as `status`: why it is unusable, 'duplicate' for all but the first of equal ticks, or
-    'bad' for a price that is not positive or that `detector` flags. `<folder>/closes` gets the
-    closing prices as a price CSV. A rerun replaces all three.
+    'bad' for a price that is not positive or that `detector` flags. `closes` is a price CSV.
+
+    A rerun on the same messages writes nothing.
     """
+    spark, manifest = messages.sparkSession, Manifest.of(messages.sparkSession, folder)
+    digest = F.bit_xor(F.xxhash64(*_POSITION, F.lit(repr(detector))))
+    read, fingerprint = messages.agg(F.count("*"), F.zeroifnull(digest)).first()
+    if manifest.position() != fingerprint:
+        edition = f"edition-{uuid4().hex}"
+        _write_edition(messages, read, f"{folder}/{edition}", detector)
+        manifest.append(fingerprint, [edition])
+    return spark.read.parquet(f"{latest_edition(spark, folder)}/days")
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str:
+    """The subfolder with the results of the last complete run."""
+    manifest = Manifest.of(spark, folder)
+    (entry,) = manifest.entries(manifest.record_count() - 1)
+    return f"{folder}/{entry['file_name']}"
+
+
+def _write_edition(messages: DataFrame, read: int, edition: str, detector: Detector) -> None:
     spark, status = messages.sparkSession, F.col("status")
     with scratch_scope(spark):
         destination = F.when(status == "kept", "kept").otherwise("set_aside")
         judged = _with_outcomes(messages, detector).withColumn("table", destination)
-        writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("table").parquet(f"{folder}/messages")
-    written = spark.read.schema(judged.schema).parquet(f"{folder}/messages")
-    if (stored := written.count()) != (read := messages.count()):
+        judged.write.partitionBy("table").parquet(f"{edition}/messages")
+    written = spark.read.schema(judged.schema).parquet(f"{edition}/messages")
+    if (stored := written.count()) != read:
         raise RuntimeError(f"read {read} messages, but kept or set aside {stored}")
 
-    days = materialize(_daily_summary(written.where(status.isin(*_OUTCOMES))))
+    _daily_summary(written.where(status.isin(*_OUTCOMES))).write.parquet(f"{edition}/days")
+    days = spark.read.parquet(f"{edition}/days")
     closes = days.select("trade_date", "symbol", F.col("close_price").alias("price")).dropna()
-    writer = closes.orderBy("trade_date", "symbol").write.mode("overwrite")
-    writer.options(**CSV_DIALECT).csv(f"{folder}/closes")
-    return days
+    closes.orderBy("trade_date", "symbol").write.options(**CSV_DIALECT).csv(f"{edition}/closes")
 
 
 def _with_outcomes(messages: DataFrame, detector: Detector) -> DataFrame:
