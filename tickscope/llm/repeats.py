@@ -49,7 +49,7 @@ from tickscope.llm.suffix_sort import GRAM, equal_windows
 _PLACE = [("doc_order", "<i8"), ("text_hash", "<i8"), ("start", "<i4")]
 _MENTION = np.dtype([*_PLACE, ("anchor", "<u4"), ("count", "<i4")])
 _RUN = np.dtype([*_PLACE, ("anchor", "<u4"), ("windows", "<i4")])
-_PER_DOCUMENT = "doc_order long, text_hash long, found array<long>"
+_FINDING = "doc_order long, text_hash long, found long"
 _RESULT = (
     "text string, kept_bytes binary, n_bytes long, "
     "removed_spans array<struct<start: long, end: long>>"
@@ -93,27 +93,24 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
     )
     candidates = stored(
         mentions.groupBy("shard").applyInArrow(
-            lambda shard: _shared_runs(shard, crowd), f"{_PER_DOCUMENT}, crowded array<long>"
+            lambda shard: _shared_runs(shard, crowd), f"{_FINDING}, crowded long"
         )
     )
     # There are at most `_CROWD_SLOTS` slots, whatever the size of the corpus.
-    crowded = candidates.select(F.explode("crowded")).distinct().toArrow()[0].to_numpy()
+    crowded = candidates.select("crowded").dropna().distinct().toArrow()[0].to_numpy()
 
     # Both joins take the texts in the same shape, so Spark shuffles them once.
     runs = texts.join(_gathered(candidates), DOCUMENT_KEY).mapInArrow(
         partial(_send_runs, length=length, shards=shards, crowded=crowded), BUNDLE_COLUMNS
     )
-    spans = runs.groupBy("shard").applyInArrow(
-        lambda shard: _repeated_spans(shard, length), _PER_DOCUMENT
-    )
+    spans = runs.groupBy("shard").applyInArrow(lambda rows: _repeated_spans(rows, length), _FINDING)
     marked = texts.join(_gathered(spans), DOCUMENT_KEY, "left")
     return marked.mapInArrow(_cut_spans, StructType([*others.schema, *added]))
 
 
 def _gathered(findings: DataFrame) -> DataFrame:
     """One row per document with what all shards found in it, which its length bounds."""
-    found = F.flatten(F.collect_list("found")).alias("found")
-    return findings.groupBy(*DOCUMENT_KEY).agg(found).hint("merge")
+    return findings.groupBy(*DOCUMENT_KEY).agg(F.collect_list("found").alias("found")).hint("merge")
 
 
 def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,15 +199,13 @@ def _by_document(places: np.ndarray) -> np.ndarray:
 
 
 def _shared_runs(shard: pa.Table, crowd: int) -> pa.Table:
-    """The starts of the runs whose anchor is not unique; in the first row, the crowded slots."""
+    """The starts of the runs whose anchor is not unique, and its slot if it is crowded."""
     mentions = np.concatenate(bundled_records(shard, _MENTION))
-    anchors, numbers = np.unique(mentions["anchor"], return_inverse=True)
-    totals = np.bincount(numbers, mentions["count"])
-    shared = mentions[(mentions["count"] != 1) | (totals[numbers] > 1)]
-    found = _per_document(shared, shared["start"].astype(np.int64))
-    slots = (anchors[totals > crowd] % _CROWD_SLOTS).astype(np.int64)
-    offsets = np.minimum(np.arange(len(found) + 1), 1) * len(slots)
-    return found.append_column("crowded", list_array(slots, offsets))
+    numbers = np.unique(mentions["anchor"], return_inverse=True)[1]
+    totals = np.bincount(numbers, mentions["count"])[numbers]
+    is_shared = (mentions["count"] != 1) | (totals > 1)
+    slots = pa.array(mentions["anchor"] % _CROWD_SLOTS, pa.int64(), mask=totals <= crowd)
+    return _findings(mentions, mentions["start"]).append_column("crowded", slots).filter(is_shared)
 
 
 def _send_runs(
@@ -292,7 +287,7 @@ def _repeated_spans(shard: pa.Table, length: int) -> pa.Table:
 
     repeats = np.concatenate(repeats)
     starts = repeats["start"].astype(np.int64)
-    return _per_document(repeats, starts << 32 | starts + repeats["windows"] + length - 1)
+    return _findings(repeats, starts << 32 | starts + repeats["windows"] + length - 1)
 
 
 def _repeated_windows(runs: np.ndarray, strings: pa.Array, length: int) -> np.ndarray:
@@ -311,11 +306,8 @@ def _repeated_windows(runs: np.ndarray, strings: pa.Array, length: int) -> np.nd
     return repeats
 
 
-def _per_document(places: np.ndarray, values: np.ndarray) -> pa.Table:
-    order = np.lexsort([places[name] for name in DOCUMENT_KEY])
-    keys = [places[name][order] for name in DOCUMENT_KEY]
-    offsets = run_offsets(*keys)
-    columns = [*(key[offsets[:-1]] for key in keys), list_array(values[order], offsets)]
+def _findings(places: np.ndarray, values: np.ndarray) -> pa.Table:
+    columns = [*(places[name] for name in DOCUMENT_KEY), values.astype(np.int64)]
     return pa.table(columns, names=[*DOCUMENT_KEY, "found"])
 
 
