@@ -21,7 +21,10 @@ DOCUMENT_KEY = ["doc_order", "text_hash"]
 MAX_LABELS = 1_000
 
 _LAST_ID = 2**63 - 1
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE),
+}
 
 
 def whole_text() -> Column:
@@ -49,8 +52,8 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, and free the shuffle files that it took at once."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write `rows` to the shared folder, in small Arrow batches, and free their shuffle files."""
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         return materialize(rows)
 
 
@@ -77,6 +80,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     for batch in batches:
         for part in even_slices(flat_bytes(batch["text"])[1], block_bytes):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -96,6 +100,7 @@ def annotate(
     def described(texts: pa.Array) -> pa.Array:
         parts = even_slices(flat_bytes(texts)[1], block_bytes)
         blocks = [pa.record_batch(list(describe(texts[part])), arrow_schema) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(blocks).to_struct_array()
 
     result = f"result_{uuid4().hex}"

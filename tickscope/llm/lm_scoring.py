@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tickscope.llm.arrays import binary_array, flat_bytes, item_sums, mix
 from tickscope.llm.bundles import (
@@ -33,7 +32,7 @@ from tickscope.llm.corpus import MEGABYTE, annotate, shard_count, stored, text_b
 from tickscope.llm.word_table import index_words
 from tickscope.llm.words import lower_words
 
-_BLOCK_BYTES = 6 * MEGABYTE
+_BLOCK_BYTES = 5 * MEGABYTE
 _BYTES_PER_SHARD = 32 * MEGABYTE
 _TABLE_STRIPES = 64
 _GRAM_COUNT = np.dtype([("gram", "<u8"), ("count", "<u4")])
