@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tickscope.llm.arrays import eight_bytes, flat_bytes, list_array, mix, ranges
 from tickscope.llm.words import lower_words
 
-ORDERS = (1, 2, 3, 5)
+ORDERS = (2, 3, 4, 5)
 GRAMS_PER_STEP = 2048
 
 _CONTEXT_BYTES = max(ORDERS)
@@ -27,7 +27,7 @@ _MAX_COUNT = 255
 _CONFIDENCE_LEVELS = 9
 _MAP_BUCKETS = 24
 _MAX_LOG_ODDS = 12.0
-_TRAINING_BATCH, _TRAINING_RATE = 512, 0.1
+_TRAINING_BATCH, _TRAINING_RATE = 512, 0.2
 _TEXTS_IN_STEP, _BYTES_PER_UPDATE, _READING_RATE = 32, 256, 0.5
 
 # For each byte value and bit, highest first: the bit, and the bits before it behind a leading 1.
@@ -75,7 +75,9 @@ class Predictors:
     def __init__(self, states: np.ndarray) -> None:
         self.states = states
         zeros, ones = np.divmod(np.arange(1 << 16), 256)
-        self.log_odds = np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32)
+        # The longer a context has been followed by just one of the bits, the less doubt is left.
+        doubt = 2 / (4 + zeros + ones)
+        self.log_odds = np.log((ones + doubt) / (zeros + doubt)).astype(np.float32)
         self.confidence = np.minimum(np.frexp(zeros + ones)[1], _CONFIDENCE_LEVELS - 1)
 
     def read(self, grams: np.ndarray, counted: bool) -> tuple[np.ndarray, np.ndarray]:
