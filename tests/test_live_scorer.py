@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -82,15 +83,19 @@ def test_the_open_slot_is_closed_when_the_topic_falls_idle(spark, tmp_path):
     topic, folder = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/out"
     topic.publish(table(spark, MESSAGES, [message("A", 1, 0), message("A", 2, 2)]))
     run = Run(f"{tmp_path}/checkpoint", timedelta(milliseconds=100), FEW_PARTITIONS)
-    live = scorer.start_message_scorer(topic.read_stream(spark), run, folder)
-    try:
-        live.query.processAllAvailable()
-        live.close_batch(if_idle_for=60)
-        assert read_scored(spark, folder).count() == 1
-        time.sleep(0.1)
-        live.close_batch(if_idle_for=0.1)
-    finally:
-        live.query.stop()
+    # A lateness limit adds a micro-batch without input, which must leave the slot open.
+    limit = scorer.LatenessLimit(BatchLog(f"{tmp_path}/dropped"))
+    live = scorer.start_message_scorer(topic.read_stream(spark), run, folder, lateness=limit)
+    with ThreadPoolExecutor(1) as pool:
+        try:
+            live.query.processAllAvailable()
+            assert read_scored(spark, folder).count() == 1
+            waiting, deadline = pool.submit(live.awaitTermination), time.monotonic() + 60
+            while read_scored(spark, folder).count() < 2 and time.monotonic() < deadline:
+                time.sleep(0.5)
+        finally:
+            live.query.stop()
+    waiting.result()
     assert read_scored(spark, folder).count() == 2
 
 

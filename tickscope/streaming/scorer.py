@@ -8,7 +8,6 @@ lie idle, and whichever symbol turns busy is spread over the cluster.
 import time
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +22,6 @@ from tickscope.operators.scored import anomalies
 from tickscope.operators.ticks import MAX_LATENESS, TICK_COLUMNS
 from tickscope.series.folds import max_of
 from tickscope.series.ordered import Series
-from tickscope.session import run_together
 from tickscope.sources.output_folder import append_scored
 from tickscope.sources.scratch import cached, lookup_table, scratch_scope
 from tickscope.streaming.ledger import Ledger
@@ -127,7 +125,9 @@ class LiveScorer:
             return
         pause = self._trigger.total_seconds()
         while not self.query.awaitTermination(max(round(pause), 1)):
-            self.close_batch(if_idle_for=_IDLE_TRIGGERS * max(pause, POLL_INTERVAL.seconds))
+            # Before the first trigger has ended, a micro-batch may still be due for replay.
+            if self.query.lastProgress is not None:
+                self.close_batch(if_idle_for=_IDLE_TRIGGERS * max(pause, POLL_INTERVAL.seconds))
 
     def close_batch(self, if_idle_for: float = 0.0) -> None:
         """Deliver the ticks that wait, unless a micro-batch ended less than so many seconds ago."""
@@ -181,11 +181,9 @@ class LiveScorer:
                 held = _with_newer_baselines(held, rows.where(F.col("batch_no") == held_batch))
             rows = rows.unionByName(held)
         is_open = F.col("batch_no") == F.greatest(F.lit(last_batch), F.lit(held_batch))
-        steps = [
-            partial(self._deliver, rows.where(~is_open), delivery),
-            partial(self._held.write, rows.where(is_open), delivery),
-        ]
-        run_together(spark, steps)
+        # The held rows go first, so that a restart never repeats a delivery older than the last.
+        self._held.write(rows.where(is_open), delivery)
+        self._deliver(rows.where(~is_open), delivery)
         self._delivered = delivery
 
     def _deliver_held(self) -> None:
