@@ -20,6 +20,8 @@ MEGABYTE = 1 << 20
 DOCUMENT_KEY = ["doc_order", "text_hash"]
 MAX_LABELS = 1_000
 
+_PARTS_PER_BLOCK = 8
+_BYTES_PER_ROW = 32
 _LAST_ID = 2**63 - 1
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,7 +63,8 @@ def stored_in_buckets(rows: DataFrame, buckets: int, key: str) -> DataFrame:
     """Write `rows` to the shared folder such that a join on `key` need not shuffle them."""
     spark, name = rows.sparkSession, f"tickscope_{uuid4().hex}"
     writer = rows.write.format("parquet").bucketBy(buckets, key)
-    writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
+    with session_settings(spark, _FRUGAL_SETTINGS):
+        writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
     table = spark.table(name)
     # The DataFrame keeps the files and their layout, so the catalog can forget them.
     spark.sql(f"DROP TABLE {name}")
@@ -76,11 +79,21 @@ def shard_count(docs: DataFrame, bytes_per_shard: int) -> int:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of about so many bytes of `text`. No text is cut."""
+    """Regroup batches into blocks of up to about so many bytes of `text`. No text is cut."""
+    held, size = [], 0
     for batch in batches:
-        for part in even_slices(flat_bytes(batch["text"])[1], block_bytes):
-            yield batch[part]
-            pa.default_memory_pool().release_unused()
+        offsets = flat_bytes(batch["text"])[1]
+        for part in even_slices(offsets, block_bytes // _PARTS_PER_BLOCK):
+            part_size = offsets[part.stop] - offsets[part.start]
+            if held and size + part_size > block_bytes:
+                block, held, size = pa.concat_batches(held), [], 0
+                yield block
+                pa.default_memory_pool().release_unused()
+            held.append(batch[part])
+            size += part_size + _BYTES_PER_ROW * len(held[-1])
+    if held:
+        yield pa.concat_batches(held)
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -37,10 +37,10 @@ from tickscope.llm.bundles import (
 from tickscope.llm.corpus import MEGABYTE, shard_count, stored_in_buckets, text_blocks, whole_text
 from tickscope.llm.words import Words
 
-_BLOCK_BYTES = 24 * MEGABYTE
-_BYTES_PER_SHARD = 32 * MEGABYTE
+_BLOCK_BYTES = 13 * MEGABYTE
+_BYTES_PER_SHARD = 24 * MEGABYTE
 _MAX_BUCKETS = 100_000
-_WORDS_PER_BATCH = 250_000
+_WORDS_PER_BATCH = 100_000
 _NUMBER = np.dtype("<u4")
 _LAYOUT_COLUMNS = "entries binary, positions binary"
 
