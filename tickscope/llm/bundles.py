@@ -9,13 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from tickscope.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets
 
-BUNDLE_COLUMNS = "shard long, records binary, sizes binary, strings binary"
+BUNDLE_COLUMNS = "shard int, records binary, sizes binary, strings binary"
 
 _SIZE = np.dtype("<u4")
 _LEVEL = 3
+_MAX_TASKS = 100_000
 
 
 def compress(records: np.ndarray) -> bytes:
@@ -43,7 +45,7 @@ def bundle(shards: np.ndarray, records: np.ndarray, strings: pa.Array | None) ->
         texts = [zstandard.compress(data[offsets[a] : offsets[b]], _LEVEL) for a, b in parts]
     return pa.record_batch(
         {
-            "shard": shards[borders[:-1]].astype(np.int64),
+            "shard": shards[borders[:-1]].astype(np.int32),
             "records": pa.array([compress(records[a:b]) for a, b in parts], pa.binary()),
             "sizes": pa.array(sizes, pa.binary()),
             "strings": pa.array(texts, pa.binary()),
@@ -51,6 +53,11 @@ def bundle(shards: np.ndarray, records: np.ndarray, strings: pa.Array | None) ->
     )
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group by `shard`, dealt evenly. Hashing would give some tasks several and others none."""
+    return rows.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard")
+
+
 def bundled_records(bundles: pa.Table, dtype: np.dtype) -> list[np.ndarray]:
     """The records of each bundle."""
     return [decompress(blob.as_py(), dtype) for blob in bundles["records"]]

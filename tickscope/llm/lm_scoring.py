@@ -13,6 +13,7 @@ from tickscope.llm.bundles import (
     BUNDLE_COLUMNS,
     bundle,
     bundled_records,
+    by_shard,
     compress,
     decompress,
 )
@@ -56,7 +57,8 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 23) -> MixingModel:
 
     Null texts count as empty and repeated rows count again. No rows give a model of 8 bits a byte.
     """
-    grams = _count_grams(docs)
+    shards = shard_count(docs, _BYTES_PER_SHARD)
+    grams = _count_grams(docs, shards)
     states = _fill_table(grams, 1 << table_bits)
 
     def train(shard: pa.Table) -> pa.Table:
@@ -65,7 +67,7 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 23) -> MixingModel:
         vector = train_mixer(Predictors(states), values[shuffled], counts[shuffled]).to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
-    mixers = grams.groupBy("shard").applyInArrow(train, "parameter long, value double")
+    mixers = by_shard(grams, shards).applyInArrow(train, "parameter long, value double")
     average = mixers.groupBy("parameter").avg("value").toArrow().sort_by("parameter")[1]
     mixer = Mixer.from_vector(average.to_numpy()) if len(average) else Mixer.untrained()
     return MixingModel(states, mixer)
@@ -114,9 +116,8 @@ def unigram_scores(docs: DataFrame, learn_from: Column, carried: list[Column]) -
     return table.join_back(count_bytes, score, columns)
 
 
-def _count_grams(docs: DataFrame) -> DataFrame:
+def _count_grams(docs: DataFrame, shards: int) -> DataFrame:
     """Each distinct `gram` of the corpus, its `count` and its `shard`."""
-    shards = shard_count(docs, _BYTES_PER_SHARD)
 
     def count_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -133,7 +134,7 @@ def _count_grams(docs: DataFrame) -> DataFrame:
         return pa.table({"shard": number, "gram": sums["gram"], "count": sums["count_sum"]})
 
     blocks = docs.select(whole_text().alias("text")).mapInArrow(count_in_blocks, BUNDLE_COLUMNS)
-    return stored(blocks.groupBy("shard").applyInArrow(add_up, "shard long, gram long, count long"))
+    return stored(by_shard(blocks, shards).applyInArrow(add_up, "shard int, gram long, count long"))
 
 
 def _fill_table(grams: DataFrame, slots: int) -> np.ndarray:

@@ -34,7 +34,7 @@ from tickscope.llm.arrays import (
     ranges,
     run_offsets,
 )
-from tickscope.llm.bundles import BUNDLE_COLUMNS, bundle, bundled_records, bundled_strings
+from tickscope.llm.bundles import BUNDLE_COLUMNS, bundle, bundled_records, bundled_strings, by_shard
 from tickscope.llm.corpus import (
     DOCUMENT_KEY,
     MEGABYTE,
@@ -92,7 +92,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
         partial(_mention_anchors, length=length, shards=shards), BUNDLE_COLUMNS
     )
     candidates = stored(
-        mentions.groupBy("shard").applyInArrow(
+        by_shard(mentions, shards).applyInArrow(
             lambda shard: _shared_runs(shard, crowd), f"{_FINDING}, crowded long"
         )
     )
@@ -103,7 +103,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
     runs = texts.join(_gathered(candidates), DOCUMENT_KEY).mapInArrow(
         partial(_send_runs, length=length, shards=shards, crowded=crowded), BUNDLE_COLUMNS
     )
-    spans = runs.groupBy("shard").applyInArrow(lambda rows: _repeated_spans(rows, length), _FINDING)
+    spans = by_shard(runs, shards).applyInArrow(
+        lambda shard: _repeated_spans(shard, length), _FINDING
+    )
     marked = texts.join(_gathered(spans), DOCUMENT_KEY, "left")
     return marked.mapInArrow(_cut_spans, StructType([*others.schema, *added]))
 

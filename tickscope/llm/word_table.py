@@ -25,12 +25,14 @@ from tickscope.llm.arrays import (
     hash_strings,
     list_array,
     offsets_of,
+    owners,
 )
 from tickscope.llm.bundles import (
     BUNDLE_COLUMNS,
     bundle,
     bundled_records,
     bundled_strings,
+    by_shard,
     compress,
     decompress,
 )
@@ -51,6 +53,7 @@ class WordTable:
 
     mentions: DataFrame
     layouts: DataFrame
+    shards: int
     buckets: int
 
     def totals(self) -> tuple[int, int]:
@@ -60,8 +63,8 @@ class WordTable:
             _, counts, _ = _distinct_words(mentions)
             return pa.table({"words": [counts.sum()], "kinds": [np.count_nonzero(counts)]})
 
-        shards = self.mentions.groupBy("shard").applyInArrow(of_shard, "words long, kinds long")
-        words, kinds = shards.agg(F.sum("words"), F.sum("kinds")).first()
+        sums = by_shard(self.mentions, self.shards).applyInArrow(of_shard, "words long, kinds long")
+        words, kinds = sums.agg(F.sum("words"), F.sum("kinds")).first()
         return words or 0, kinds or 0
 
     def join_back(
@@ -81,10 +84,11 @@ class WordTable:
         arrow_schema = to_arrow_schema(schema)
 
         def answer(mentions: pa.Table) -> pa.Table:
-            words, counts, blocks = _distinct_words(mentions)
+            words, counts, rows = _distinct_words(mentions)
             values = value_of(words.dictionary, counts).take(words.indices)
-            sender = np.full(len(blocks), mentions["shard"][0].as_py(), _NUMBER)
-            return pa.table(bundle(blocks, sender, values))
+            sender = np.full(len(rows), mentions["shard"][0].as_py(), _NUMBER)
+            answers = pa.table(bundle(rows, sender, values))
+            return answers.append_column("block", mentions["block"].take(answers["shard"]))
 
         def place(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in blocks:
@@ -92,8 +96,9 @@ class WordTable:
                     for rows, values in _values_by_text(block):
                         yield pa.record_batch([*rows.flatten(), *describe(values)], arrow_schema)
 
-        answers = self.mentions.groupBy("shard").applyInArrow(answer, BUNDLE_COLUMNS)
-        answers = answers.withColumnRenamed("shard", "block").repartition(self.buckets, "block")
+        shards = by_shard(self.mentions, self.shards)
+        answers = shards.applyInArrow(answer, f"{BUNDLE_COLUMNS}, block long")
+        answers = answers.repartition(self.buckets, "block")
         answers = answers.groupBy("block").agg(
             F.collect_list(F.struct("records", "sizes", "strings")).alias("answers")
         )
@@ -130,6 +135,7 @@ def index_words(
     return WordTable(
         table.where(~is_layout).select("block", "shard", "records", "sizes", "strings"),
         table.where(is_layout).select("block", "entries", "positions", "rows"),
+        shards,
         buckets,
     )
 
@@ -159,11 +165,11 @@ def _index_block(
 
 
 def _distinct_words(mentions: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """A shard's mentions as a dictionary, each distinct word's count and each mention's block."""
+    """A shard's mentions as a dictionary, each distinct word's count and each mention's row."""
     counts = bundled_records(mentions, _NUMBER)
     words = bundled_strings(mentions).dictionary_encode()
     totals = np.bincount(words.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-    return words, totals, np.repeat(mentions["block"].to_numpy(), [len(part) for part in counts])
+    return words, totals, owners(offsets_of([len(part) for part in counts]))
 
 
 def _values_by_text(block: pa.StructScalar) -> Iterator[tuple[pa.StructArray, pa.Array]]:
