@@ -54,5 +54,5 @@ def test_training_samples_are_bounded_and_ignore_copies_and_partitions(spark):
         for docs in (documents(spark, rows), documents(spark, rows + rows[:9] * 30).coalesce(1))
     ]
     assert samples[0] == samples[1]
-    assert [label for label, _ in samples[0]] == ["common"] * 10 + ["rare"] * 3
+    assert [label for label, _ in samples[0]] == ["common"] * 17 + ["rare"] * 3
     assert {len(text) for _, text in samples[0]} == {50}

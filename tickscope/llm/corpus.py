@@ -12,13 +12,11 @@ from pyspark.sql.types import StructType
 
 from tickscope.functions.barrier import computed_once
 from tickscope.llm.arrays import even_slices, flat_bytes
-from tickscope.series.top import top_rows_by
 from tickscope.session import session_settings
 from tickscope.sources.scratch import materialize, scratch_folder
 
 MEGABYTE = 1 << 20
 DOCUMENT_KEY = ["doc_order", "text_hash"]
-MAX_LABELS = 1_000
 
 _PARTS_PER_BLOCK = 8
 _BYTES_PER_ROW = 32
@@ -121,8 +119,17 @@ def annotate(
     return rows.drop(*schema.names).select("*", f"{result}.*").drop(result)
 
 
+def lowest_draws(draws: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` of the rows with a `label` and a hash `draw`, about as many per label."""
+    sizes = stored(draws.groupBy("label").agg(F.count("*").alias("rivals")))
+    # A draw's share of all hashes, times the draws of its label, is its expected rank among them.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("rivals")
+    ranked = draws.join(sizes, "label").orderBy(expected_rank, "draw", "label")
+    return ranked.limit(max_rows).drop("rivals")
+
+
 def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> DataFrame:
-    """At most `max_rows` distinct rows of `label` and `text`, shared evenly among the labels.
+    """At most `max_rows` distinct rows of `label` and `text`, about as many for each label.
 
     Rows are drawn by the hash of their text, so neither partitioning nor copies sway the sample.
     A text of more than `max_chars` characters gives an excerpt from a place drawn likewise. Rows
@@ -130,12 +137,7 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> DataF
     """
     rows = labelled.where(F.col("label").isNotNull() & (F.col("text") != ""))
     rows = rows.select("label", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
-    draws = stored(rows.select("label", "draw").distinct())
-    labels = draws.select("label").distinct().count()
-    if labels > min(MAX_LABELS, max_rows):
-        raise ValueError(f"{labels} labels are too many to learn from {max_rows} rows")
-
-    drawn = top_rows_by(draws, ["label"], [F.col("draw")], max_rows // max(labels, 1))
+    drawn = lowest_draws(stored(rows.select("label", "draw").distinct()), max_rows)
     places = F.greatest(F.length("text") - max_chars + 1, F.lit(1))
     excerpt = F.substring("text", (F.pmod("draw", places) + 1).cast("int"), max_chars)
     sample = rows.join(F.broadcast(drawn), ["label", "draw"], "left_semi")

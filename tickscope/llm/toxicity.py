@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.llm.arrays import changes, hash_strings, item_sums, offsets_of, owners, ranges
-from tickscope.llm.corpus import annotate, collect_sample, stored
+from tickscope.llm.corpus import annotate, collect_sample, lowest_draws, stored
 from tickscope.llm.minhash import shingle_sets
 from tickscope.llm.words import Words, letter_words
-from tickscope.series.top import top_rows_by
 
 WINDOW_WORDS = 16
 
@@ -64,7 +63,7 @@ def train_toxicity_model(
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = stored(labels.agg(F.max(F.col("toxic").cast("boolean")).alias("label")))
     prior = np.clip(labels.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0, 1e-6, 1 - 1e-6)
-    drawn = top_rows_by(labels, ["label"], [F.xxhash64("doc_id")], max_documents // 2)
+    drawn = lowest_draws(labels.withColumn("draw", F.xxhash64("doc_id")), max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     is_toxic, texts = collect_sample(labelled, max_documents, max_chars)
 
