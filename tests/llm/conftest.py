@@ -1,10 +1,27 @@
 """Small corpora for the tests of the text operators."""
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.llm.texts import ODD_ROWS, documents
+from tickscope.llm.bundles import FAN_OUT_SETTING
 from tickscope.plans.inputs import load_table
+from tickscope.session import session_settings
+
+
+@pytest.fixture(params=["usual sizes", "tiny blocks and shards"])
+def any_size(request, spark, monkeypatch) -> Iterator[None]:
+    """Runs a test twice, the second time with the plans that only a very large corpus gets."""
+    if request.param == "usual sizes":
+        yield
+        return
+    for module in ("word_table", "repeats", "lm_scoring"):
+        monkeypatch.setattr(f"tickscope.llm.{module}._BLOCK_BYTES", 30_000)
+        monkeypatch.setattr(f"tickscope.llm.{module}._BYTES_PER_SHARD", 45_000)
+    with session_settings(spark, {FAN_OUT_SETTING: "3"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -61,7 +61,7 @@ def test_a_tokenizer_that_cannot_work_word_by_word_is_refused(no_docs, tmp_path)
         bpe.encode(no_docs, str(tmp_path / "other.json"))
 
 
-def test_the_query_digests_ids_and_text(spark, larger_dir, recorded_docs):
+def test_the_query_digests_ids_and_text(spark, larger_dir, recorded_docs, any_size):
     library = Tokenizer.from_file(bpe.tokenizer_file(queries.BYTE_TOKENIZER))
     expected = []
     for doc_id, text in tuples(recorded_docs, "doc_id", "text"):

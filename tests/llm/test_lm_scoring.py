@@ -61,7 +61,7 @@ def test_odd_rows_stay_and_an_empty_corpus_teaches_nothing(odd_docs, no_docs):
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS + [(n, prose(n, 50)) for n in range(10, 40)], []])
-def test_the_query_counts_tokens_as_plain_python_does(spark, rows, tmp_path):
+def test_the_query_counts_tokens_as_plain_python_does(spark, rows, tmp_path, any_size):
     def held_out(doc_id):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 

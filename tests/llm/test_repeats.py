@@ -77,7 +77,7 @@ def test_a_character_that_is_cut_through_leaves_the_text(spark):
     assert tuples(result.where("doc_id = 2"), "kept_bytes", "text") == [(b"\xa8!", "!")]
 
 
-def test_the_query_matches_brute_force(spark, recorded_dir):
+def test_the_query_matches_brute_force(spark, recorded_dir, any_size):
     rows = tuples(load_table(spark, recorded_dir, "documents"), "doc_id", "text")
     expected = []
     for doc_id, kept, spans in brute_force(rows, 100):

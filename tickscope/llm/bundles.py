@@ -1,25 +1,101 @@
 """Many small records in one row.
 
 A word or an anchor is smaller than the overhead of a shuffled row. So the records that a block of
-texts has for one shard are grouped into one compressed row before Spark shuffles them.
+texts has for one shard are grouped into one compressed row before Spark shuffles them. A very large
+corpus has so many shards that each would get a single record; there the records are first grouped
+by a coarser key, and are shuffled and regrouped until the key is the shard.
 """
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from tickscope.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets
+from tickscope.llm.arrays import binary_array, flat_bytes, mix, offsets_of, run_offsets
 
-BUNDLE_COLUMNS = "shard int, records binary, sizes binary, strings binary"
+FAN_OUT_SETTING = "spark.tickscope.llm.bundlesPerBlock"
+BUNDLE_COLUMNS = "shard long, shards binary, records binary, sizes binary, strings binary"
 
-_SIZE = np.dtype("<u4")
+_DEFAULT_FAN_OUT = 4_096
+_SIZE, _SHARD = np.dtype("<u4"), np.dtype("<u8")
 _LEVEL = 3
 _MAX_TASKS = 100_000
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """How records reach about `count` shards, with at most about `fan_out` bundles per block."""
+
+    count: int
+    fan_out: int
+    step: int = 1
+
+    @classmethod
+    def of(cls, docs: DataFrame, bytes_per_shard: int) -> Self:
+        """Enough shards for each to stand for at most so many bytes of `text`."""
+        spark, total = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        count = max(spark.sparkContext.defaultParallelism, -(-total // bytes_per_shard))
+        return cls(count, int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT))))
+
+    def bundle(
+        self, shards: np.ndarray, records: np.ndarray, strings: pa.Array | None = None
+    ) -> pa.RecordBatch:
+        """Records and their strings, each bound for one of `shards`, as `BUNDLE_COLUMNS`."""
+        shards = shards.astype(_SHARD)
+        keys = shards if self._is_last else mix(shards) % self.fan_out**self.step
+        order = np.argsort(keys, kind="stable")
+        borders = run_offsets(keys[order])
+        parts = list(pairwise(borders))
+
+        def each(values: np.ndarray) -> pa.Array:
+            return pa.array([compress(values[start:end]) for start, end in parts], pa.binary())
+
+        sizes = texts = absent = pa.nulls(len(parts), pa.binary())
+        if strings is not None:
+            data, offsets = flat_bytes(strings.take(order))
+            blobs = [zstandard.compress(data[offsets[a] : offsets[b]], _LEVEL) for a, b in parts]
+            sizes, texts = each(np.diff(offsets).astype(_SIZE)), pa.array(blobs, pa.binary())
+        return pa.record_batch(
+            {
+                "shard": keys[order[borders[:-1]]].astype(np.int64),
+                "shards": absent if self._is_last else each(shards[order]),
+                "records": each(records[order]),
+                "sizes": sizes,
+                "strings": texts,
+            }
+        )
+
+    def refined(self, bundles: DataFrame, dtype: np.dtype) -> DataFrame:
+        """The bundles, regrouped if need be until each is for one `shard`."""
+        if self._is_last:
+            return bundles
+        finer = replace(self, step=self.step + 1)
+
+        def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                strings = None if batch["strings"].null_count else bundled_strings(batch)
+                shards = bundled_records(batch, _SHARD, "shards")
+                yield finer.bundle(shards, bundled_records(batch, dtype), strings)
+
+        together = bundles.hint("rebalance", "shard").sortWithinPartitions("shard")
+        return finer.refined(together.mapInArrow(regroup, BUNDLE_COLUMNS), dtype)
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """Group by `shard`, dealt evenly. Hashing would give some tasks several and others none."""
+        numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(min(self.count, _MAX_TASKS), "shard").groupBy("shard")
+
+    @property
+    def _is_last(self) -> bool:
+        return self.fan_out**self.step >= self.count
+
+
 def compress(records: np.ndarray) -> bytes:
     """Compress fixed-size records. Like bytes of all records are put together first."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T
@@ -32,39 +108,14 @@ def decompress(blob: bytes, dtype: np.dtype) -> np.ndarray:
     return np.stack(list(planes), axis=1).reshape(-1).view(dtype)
 
 
-def bundle(shards: np.ndarray, records: np.ndarray, strings: pa.Array | None) -> pa.RecordBatch:
-    """One row of `BUNDLE_COLUMNS` per shard, with its records and their strings in their order."""
-    order = np.argsort(shards, kind="stable")
-    shards, records = shards[order], records[order]
-    borders = run_offsets(shards)
-    parts = list(pairwise(borders))
-    sizes = texts = [None] * len(parts)
-    if strings is not None:
-        data, offsets = flat_bytes(strings.take(order))
-        sizes = [compress(np.diff(offsets[a : b + 1]).astype(_SIZE)) for a, b in parts]
-        texts = [zstandard.compress(data[offsets[a] : offsets[b]], _LEVEL) for a, b in parts]
-    return pa.record_batch(
-        {
-            "shard": shards[borders[:-1]].astype(np.int32),
-            "records": pa.array([compress(records[a:b]) for a, b in parts], pa.binary()),
-            "sizes": pa.array(sizes, pa.binary()),
-            "strings": pa.array(texts, pa.binary()),
-        }
-    )
-
-
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group by `shard`, dealt evenly. Hashing would give some tasks several and others none."""
-    return rows.repartitionById(min(shards, _MAX_TASKS), "shard").groupBy("shard")
-
-
-def bundled_records(bundles: pa.Table, dtype: np.dtype) -> list[np.ndarray]:
-    """The records of each bundle."""
-    return [decompress(blob.as_py(), dtype) for blob in bundles["records"]]
+def bundled_records(
+    bundles: pa.Table | pa.RecordBatch, dtype: np.dtype, column: str = "records"
+) -> np.ndarray:
+    """The records of all bundles."""
+    return np.concatenate([decompress(blob.as_py(), dtype) for blob in bundles[column]])
 
 
-def bundled_strings(bundles: pa.Table) -> pa.Array:
+def bundled_strings(bundles: pa.Table | pa.RecordBatch) -> pa.Array:
     """The strings of all bundles, in the order of their records."""
-    sizes = [decompress(blob.as_py(), _SIZE) for blob in bundles["sizes"]]
     data = b"".join(zstandard.decompress(blob.as_py()) for blob in bundles["strings"])
-    return binary_array(data, offsets_of(np.concatenate([np.zeros(0, _SIZE), *sizes])))
+    return binary_array(data, offsets_of(bundled_records(bundles, _SIZE, "sizes")))

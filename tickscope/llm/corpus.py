@@ -1,6 +1,5 @@
 """What the text operators share: reading texts, telling documents apart, and training samples."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
@@ -69,13 +68,6 @@ def stored_in_buckets(rows: DataFrame, buckets: int, key: str) -> DataFrame:
     return table
 
 
-def shard_count(docs: DataFrame, bytes_per_shard: int) -> int:
-    """How many shards it takes for each to stand for at most so many bytes of text."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(total / bytes_per_shard))
-
-
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches into blocks of up to about so many bytes of `text`. No text is cut."""
     held, size = [], 0

@@ -9,14 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tickscope.llm.arrays import binary_array, flat_bytes, item_sums, mix
-from tickscope.llm.bundles import (
-    BUNDLE_COLUMNS,
-    bundle,
-    bundled_records,
-    by_shard,
-    compress,
-    decompress,
-)
+from tickscope.llm.bundles import BUNDLE_COLUMNS, Sharding, bundled_records, compress, decompress
 from tickscope.llm.context_mixing import (
     GRAMS_PER_STEP,
     Mixer,
@@ -29,7 +22,7 @@ from tickscope.llm.context_mixing import (
     states_of,
     train_mixer,
 )
-from tickscope.llm.corpus import MEGABYTE, annotate, shard_count, stored, text_blocks, whole_text
+from tickscope.llm.corpus import MEGABYTE, annotate, stored, text_blocks, whole_text
 from tickscope.llm.word_table import index_words
 from tickscope.llm.words import lower_words
 
@@ -57,7 +50,7 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 23) -> MixingModel:
 
     Null texts count as empty and repeated rows count again. No rows give a model of 8 bits a byte.
     """
-    shards = shard_count(docs, _BYTES_PER_SHARD)
+    shards = Sharding.of(docs, _BYTES_PER_SHARD)
     grams = _count_grams(docs, shards)
     states = _fill_table(grams, 1 << table_bits)
 
@@ -67,7 +60,7 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 23) -> MixingModel:
         vector = train_mixer(Predictors(states), values[shuffled], counts[shuffled]).to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
-    mixers = by_shard(grams, shards).applyInArrow(train, "parameter long, value double")
+    mixers = shards.grouped(grams).applyInArrow(train, "parameter long, value double")
     average = mixers.groupBy("parameter").avg("value").toArrow().sort_by("parameter")[1]
     mixer = Mixer.from_vector(average.to_numpy()) if len(average) else Mixer.untrained()
     return MixingModel(states, mixer)
@@ -116,7 +109,7 @@ def unigram_scores(docs: DataFrame, learn_from: Column, carried: list[Column]) -
     return table.join_back(count_bytes, score, columns)
 
 
-def _count_grams(docs: DataFrame, shards: int) -> DataFrame:
+def _count_grams(docs: DataFrame, shards: Sharding) -> DataFrame:
     """Each distinct `gram` of the corpus, its `count` and its `shard`."""
 
     def count_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,17 +117,18 @@ def _count_grams(docs: DataFrame, shards: int) -> DataFrame:
             grams, counts = np.unique(grams_of(block["text"])[0], return_counts=True)
             records = np.empty(len(grams), _GRAM_COUNT)
             records["gram"], records["count"] = grams, counts
-            yield bundle(mix(grams) % shards, records, None)
+            yield shards.bundle(mix(grams) % shards.count, records)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        records = np.concatenate(bundled_records(shard, _GRAM_COUNT))
+        records = bundled_records(shard, _GRAM_COUNT)
         columns = {name: records[name].astype(np.int64) for name in _GRAM_COUNT.names}
         sums = pa.table(columns).group_by("gram", use_threads=False).aggregate([("count", "sum")])
         number = pa.repeat(shard["shard"][0], len(sums))
         return pa.table({"shard": number, "gram": sums["gram"], "count": sums["count_sum"]})
 
     blocks = docs.select(whole_text().alias("text")).mapInArrow(count_in_blocks, BUNDLE_COLUMNS)
-    return stored(by_shard(blocks, shards).applyInArrow(add_up, "shard int, gram long, count long"))
+    by_shard = shards.grouped(shards.refined(blocks, _GRAM_COUNT))
+    return stored(by_shard.applyInArrow(add_up, "shard int, gram long, count long"))
 
 
 def _fill_table(grams: DataFrame, slots: int) -> np.ndarray:

@@ -34,16 +34,8 @@ from tickscope.llm.arrays import (
     ranges,
     run_offsets,
 )
-from tickscope.llm.bundles import BUNDLE_COLUMNS, bundle, bundled_records, bundled_strings, by_shard
-from tickscope.llm.corpus import (
-    DOCUMENT_KEY,
-    MEGABYTE,
-    document_key,
-    packed,
-    shard_count,
-    stored,
-    text_blocks,
-)
+from tickscope.llm.bundles import BUNDLE_COLUMNS, Sharding, bundled_records, bundled_strings
+from tickscope.llm.corpus import DOCUMENT_KEY, MEGABYTE, document_key, packed, stored, text_blocks
 from tickscope.llm.suffix_sort import GRAM, equal_windows
 
 _PLACE = [("doc_order", "<i8"), ("text_hash", "<i8"), ("start", "<i4")]
@@ -86,13 +78,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
         packed(others.columns).alias("row"),
     )
-    shards = shard_count(docs, _BYTES_PER_SHARD)
+    shards = Sharding.of(docs, _BYTES_PER_SHARD)
 
     mentions = texts.drop("row").mapInArrow(
         partial(_mention_anchors, length=length, shards=shards), BUNDLE_COLUMNS
     )
     candidates = stored(
-        by_shard(mentions, shards).applyInArrow(
+        shards.grouped(shards.refined(mentions, _MENTION)).applyInArrow(
             lambda shard: _shared_runs(shard, crowd), f"{_FINDING}, crowded long"
         )
     )
@@ -103,7 +95,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
     runs = texts.join(_gathered(candidates), DOCUMENT_KEY).mapInArrow(
         partial(_send_runs, length=length, shards=shards, crowded=crowded), BUNDLE_COLUMNS
     )
-    spans = by_shard(runs, shards).applyInArrow(
+    spans = shards.grouped(shards.refined(runs, _RUN)).applyInArrow(
         lambda shard: _repeated_spans(shard, length), _FINDING
     )
     marked = texts.join(_gathered(spans), DOCUMENT_KEY, "left")
@@ -180,7 +172,7 @@ def _distinct_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _mention_anchors(
-    batches: Iterable[pa.RecordBatch], length: int, shards: int
+    batches: Iterable[pa.RecordBatch], length: int, shards: Sharding
 ) -> Iterator[pa.RecordBatch]:
     """Send each anchor of a block to its shard once, with its count. Further runs go anywhere."""
     for block in _distinct_documents(batches):
@@ -192,7 +184,7 @@ def _mention_anchors(
         mentions["count"] = 0
         mentions["count"][firsts] = counts
         routes = np.where(mentions["count"] > 0, routes, _by_document(mentions))
-        yield bundle(routes % shards, mentions, None)
+        yield shards.bundle(routes % shards.count, mentions)
 
 
 def _by_document(places: np.ndarray) -> np.ndarray:
@@ -202,7 +194,7 @@ def _by_document(places: np.ndarray) -> np.ndarray:
 
 def _shared_runs(shard: pa.Table, crowd: int) -> pa.Table:
     """The starts of the runs whose anchor is not unique, and its slot if it is crowded."""
-    mentions = np.concatenate(bundled_records(shard, _MENTION))
+    mentions = bundled_records(shard, _MENTION)
     numbers = np.unique(mentions["anchor"], return_inverse=True)[1]
     totals = np.bincount(numbers, mentions["count"])[numbers]
     is_shared = (mentions["count"] != 1) | (totals > 1)
@@ -211,7 +203,7 @@ def _shared_runs(shard: pa.Table, crowd: int) -> pa.Table:
 
 
 def _send_runs(
-    batches: Iterable[pa.RecordBatch], length: int, shards: int, crowded: np.ndarray
+    batches: Iterable[pa.RecordBatch], length: int, shards: Sharding, crowded: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Send the shared runs to their shards. One that is known to be a repeat goes without bytes."""
 
@@ -220,7 +212,7 @@ def _send_runs(
     ) -> pa.RecordBatch:
         routes = np.where(is_repeat, _by_document(runs), routes)
         strings = strings.take(pa.array(np.arange(len(runs)), mask=is_repeat))
-        return bundle(routes % shards, runs, strings)
+        return shards.bundle(routes % shards.count, runs, strings)
 
     for block in _distinct_documents(batches):
         runs, rows, routes = _find_runs(block, length)
@@ -273,7 +265,7 @@ def _not_earliest(places: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def _repeated_spans(shard: pa.Table, length: int) -> pa.Table:
     """The repeats among a shard's runs, as spans with the start in the upper half of a number."""
-    runs, strings = np.concatenate(bundled_records(shard, _RUN)), bundled_strings(shard)
+    runs, strings = bundled_records(shard, _RUN), bundled_strings(shard)
     sizes = np.diff(flat_bytes(strings)[1])
     is_repeat = (sizes == 0) | _later_copies(runs, strings)
     repeats = [runs[is_repeat]]

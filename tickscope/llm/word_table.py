@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -25,18 +25,16 @@ from tickscope.llm.arrays import (
     hash_strings,
     list_array,
     offsets_of,
-    owners,
 )
 from tickscope.llm.bundles import (
     BUNDLE_COLUMNS,
-    bundle,
+    Sharding,
     bundled_records,
     bundled_strings,
-    by_shard,
     compress,
     decompress,
 )
-from tickscope.llm.corpus import MEGABYTE, shard_count, stored_in_buckets, text_blocks, whole_text
+from tickscope.llm.corpus import MEGABYTE, stored_in_buckets, text_blocks, whole_text
 from tickscope.llm.words import Words
 
 _BLOCK_BYTES = 13 * MEGABYTE
@@ -44,16 +42,17 @@ _BYTES_PER_SHARD = 24 * MEGABYTE
 _MAX_BUCKETS = 100_000
 _WORDS_PER_BATCH = 100_000
 _NUMBER = np.dtype("<u4")
-_LAYOUT_COLUMNS = "entries binary, positions binary"
+_MENTION = np.dtype([("block", "<i8"), ("entry", _NUMBER), ("count", _NUMBER)])
+_LAYOUT = ("block", "entries", "positions", "rows")
 
 
 @dataclass(frozen=True)
 class WordTable:
     """The stored vocabularies and layouts of a corpus. Make one with `index_words`."""
 
-    mentions: DataFrame
+    mentions: GroupedData
     layouts: DataFrame
-    shards: int
+    shards: Sharding
     buckets: int
 
     def totals(self) -> tuple[int, int]:
@@ -63,7 +62,7 @@ class WordTable:
             _, counts, _ = _distinct_words(mentions)
             return pa.table({"words": [counts.sum()], "kinds": [np.count_nonzero(counts)]})
 
-        sums = by_shard(self.mentions, self.shards).applyInArrow(of_shard, "words long, kinds long")
+        sums = self.mentions.applyInArrow(of_shard, "words long, kinds long")
         words, kinds = sums.agg(F.sum("words"), F.sum("kinds")).first()
         return words or 0, kinds or 0
 
@@ -81,14 +80,12 @@ class WordTable:
         """
         carried = self.layouts.schema["rows"].dataType.elementType
         schema = StructType([*carried, *StructType.fromDDL(columns)])
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, shards = to_arrow_schema(schema), self.shards
 
         def answer(mentions: pa.Table) -> pa.Table:
-            words, counts, rows = _distinct_words(mentions)
+            words, counts, records = _distinct_words(mentions)
             values = value_of(words.dictionary, counts).take(words.indices)
-            sender = np.full(len(rows), mentions["shard"][0].as_py(), _NUMBER)
-            answers = pa.table(bundle(rows, sender, values))
-            return answers.append_column("block", mentions["block"].take(answers["shard"]))
+            return pa.table(shards.bundle(records["block"], records, values))
 
         def place(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in blocks:
@@ -96,9 +93,8 @@ class WordTable:
                     for rows, values in _values_by_text(block):
                         yield pa.record_batch([*rows.flatten(), *describe(values)], arrow_schema)
 
-        shards = by_shard(self.mentions, self.shards)
-        answers = shards.applyInArrow(answer, f"{BUNDLE_COLUMNS}, block long")
-        answers = answers.repartition(self.buckets, "block")
+        answers = shards.refined(self.mentions.applyInArrow(answer, BUNDLE_COLUMNS), _MENTION)
+        answers = answers.withColumnRenamed("shard", "block").repartition(self.buckets, "block")
         answers = answers.groupBy("block").agg(
             F.collect_list(F.struct("records", "sizes", "strings")).alias("answers")
         )
@@ -109,47 +105,44 @@ def index_words(
     docs: DataFrame, split: Callable[[pa.Array], Words], carried: list[Column], counted: Column
 ) -> WordTable:
     """Split the texts into words. Those of the rows where `counted` is true are also counted."""
-    shards = shard_count(docs, _BYTES_PER_SHARD)
+    shards = Sharding.of(docs, _BYTES_PER_SHARD)
     rows = docs.select(
         F.struct(*carried).alias("row"),
         whole_text().alias("text"),
         counted.eqNullSafe(True).alias("counted"),
     )
-    schema = StructType.fromDDL(f"block long, {BUNDLE_COLUMNS}, {_LAYOUT_COLUMNS}")
+    schema = StructType.fromDDL(f"block long, {BUNDLE_COLUMNS}, entries binary, positions binary")
     schema = schema.add("rows", ArrayType(rows.schema["row"].dataType)).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES), first_block):
-            for part in _index_block(block, split(block["text"]), shards):
+            for part in _index_block(number, block, split(block["text"]), shards):
                 padded = pa.concat_tables(
                     [arrow_schema.empty_table(), pa.table(part)], promote_options="default"
                 )
                 numbered = padded.set_column(0, "block", pa.repeat(number, len(part)))
                 yield from numbered.cast(arrow_schema).to_batches()
 
-    buckets = min(2 * shards, _MAX_BUCKETS)
+    buckets = min(2 * shards.count, _MAX_BUCKETS)
     table = stored_in_buckets(rows.mapInArrow(index, schema), buckets, "block")
     is_layout = F.col("shard").isNull()
-    return WordTable(
-        table.where(~is_layout).select("block", "shard", "records", "sizes", "strings"),
-        table.where(is_layout).select("block", "entries", "positions", "rows"),
-        shards,
-        buckets,
-    )
+    mentions = shards.refined(table.where(~is_layout).drop(*_LAYOUT), _MENTION)
+    layouts = table.where(is_layout).select(*_LAYOUT)
+    return WordTable(shards.grouped(mentions), layouts, shards, buckets)
 
 
 def _index_block(
-    block: pa.RecordBatch, words: Words, shards: int
+    number: int, block: pa.RecordBatch, words: Words, shards: Sharding
 ) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """A block's vocabulary, bundled by shard, and its layout."""
     size, lengths = len(words.distinct), np.diff(words.offsets)
     counted = np.repeat(block["counted"].to_numpy(zero_copy_only=False), lengths)
-    counts = np.bincount(words.codes[counted], minlength=size).astype(_NUMBER)
+    counts = np.bincount(words.codes[counted], minlength=size)
 
     # Sorted words compress well, and so do positions that give the common words low numbers.
-    shard = hash_strings(words.distinct) % shards
+    shard = hash_strings(words.distinct) % shards.count
     sent = pc.sort_indices(words.distinct).to_numpy()
     sent = sent[np.argsort(shard[sent], kind="stable")]
     entries = np.argsort(-np.bincount(words.codes, minlength=size)[sent], kind="stable")
@@ -161,15 +154,16 @@ def _index_block(
         "positions": [compress(np.concatenate([lengths.astype(_NUMBER), rank[words.codes]]))],
         "rows": list_array(block["row"], np.array([0, len(block)])),
     }
-    return bundle(shard[sent], counts[sent], words.distinct.take(sent)), pa.record_batch(layout)
+    mentions = np.empty(size, _MENTION)
+    mentions["block"], mentions["entry"], mentions["count"] = number, np.arange(size), counts[sent]
+    return shards.bundle(shard[sent], mentions, words.distinct.take(sent)), pa.record_batch(layout)
 
 
 def _distinct_words(mentions: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """A shard's mentions as a dictionary, each distinct word's count and each mention's row."""
-    counts = bundled_records(mentions, _NUMBER)
+    """A shard's mentioned words as a dictionary, each distinct one's count, and the records."""
+    records = bundled_records(mentions, _MENTION)
     words = bundled_strings(mentions).dictionary_encode()
-    totals = np.bincount(words.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-    return words, totals, owners(offsets_of([len(part) for part in counts]))
+    return words, np.bincount(words.indices.to_numpy(), records["count"]).astype(np.int64), records
 
 
 def _values_by_text(block: pa.StructScalar) -> Iterator[tuple[pa.StructArray, pa.Array]]:
@@ -177,9 +171,9 @@ def _values_by_text(block: pa.StructScalar) -> Iterator[tuple[pa.StructArray, pa
     rows, values = block["rows"].values, pa.array([], pa.large_binary())
     if block["answers"].is_valid:
         answers = pa.Table.from_struct_array(block["answers"].values)
-        senders = [records[0] for records in bundled_records(answers, _NUMBER)]
+        as_sent = np.argsort(bundled_records(answers, _MENTION)["entry"])
         entries = np.cumsum(decompress(block["entries"].as_py(), _NUMBER), dtype=_NUMBER)
-        values = bundled_strings(answers.take(np.argsort(senders))).take(entries)
+        values = bundled_strings(answers).take(as_sent[entries])
 
     lengths, ranks = np.split(decompress(block["positions"].as_py(), _NUMBER), [len(rows)])
     offsets = offsets_of(lengths)
