@@ -71,6 +71,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_a_row_repeated_across_blocks_does_not_remove_itself(spark, any_size):
+    rows = [(1, prose(1, 2_000))] * 9 + [(2, prose(1, 1_000))]
+    assert outcome(remove_repeats(documents(spark, rows), crowd=4)) == brute_force(rows, 100)
+
+
 def test_a_character_that_is_cut_through_leaves_the_text(spark):
     passage = prose(2, 40, "ka lo mi tu")
     result = remove_repeats(documents(spark, [(1, f"{passage}é"), (2, f"{passage}è!")]))

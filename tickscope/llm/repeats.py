@@ -257,9 +257,12 @@ def _later_copies(runs: np.ndarray, strings: pa.Array) -> np.ndarray:
 
 
 def _not_earliest(places: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    order = np.lexsort((places["start"], places["text_hash"], places["doc_order"], classes))
+    """Whether each place has an earlier one in its class. A repeated row gives a place twice."""
+    keys = (places["start"], places["text_hash"], places["doc_order"], classes)
+    order = np.lexsort(keys)
+    ties = run_offsets(*(key[order] for key in keys))
     is_later = np.empty(len(places), bool)
-    is_later[order] = ~changes(classes[order])
+    is_later[order] = np.repeat(~changes(classes[order[ties[:-1]]]), np.diff(ties))
     return is_later
 
 
