@@ -14,11 +14,12 @@ from tickscope.llm.near_duplicates import drop_near_duplicates
 from tickscope.llm.queries import WORD_TOKENIZER
 from tickscope.llm.repeats import remove_repeats
 
-LEAST_LANGUAGE_SHARE = 0.5
+# Below one half, so that a text written evenly in two languages stays.
+LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that half of their words are in.
+    """Drop the documents that have no letter, or no language that enough of their words are in.
 
     Languages are learned from the documents' own `lang`. If no row names one, only the first rule
     applies.
