@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -65,10 +65,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     row = packed(others.columns).withField("decoded", F.lit(""))
     ids = F.coalesce("ids", F.array())
     starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_IDS_PER_ROW))
-    groups = F.transform(starts, lambda start: F.slice(ids, start, _IDS_PER_ROW))
-    rows = encoded.select(
-        row.alias("row"), F.size(starts).alias("groups"), F.posexplode(groups).alias("group", "ids")
-    )
+
+    def group_from(start: Column) -> Column:
+        is_last = start + _IDS_PER_ROW > F.size(ids)
+        return F.struct(F.when(is_last, row), F.slice(ids, start, _IDS_PER_ROW))
+
+    rows = encoded.select(F.inline(F.transform(starts, group_from)).alias("row", "ids"))
     # The vocabulary bounds the broadcast. Such joins leave each text's rows together and in order,
     # so they are concatenated without a shuffle. The last one carries the text's other columns.
     pieces, places = F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), []
@@ -76,8 +78,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         named = pieces.toDF(f"id_{place}", f"piece_{place}")
         rows = rows.join(named, F.get("ids", place) == F.col(f"id_{place}"), "left")
         places.append(F.coalesce(f"piece_{place}", F.lit(b"")))
-    is_last = F.col("group") == F.col("groups") - 1
-    joined = rows.select(F.when(is_last, F.col("row")), F.concat(*places).alias("bytes"))
+    joined = rows.select("row", F.concat(*places).alias("bytes"))
     schema = StructType(list(others.schema)).add("decoded", "string")
     return joined.mapInArrow(_concatenate, schema)
 
