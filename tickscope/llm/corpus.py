@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +22,8 @@ _BYTES_PER_ROW = 32
 _LAST_ID = 2**63 - 1
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE),
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -50,8 +50,15 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches, unless the session has its own limit: a task holds several copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(8 * MEGABYTE))
+
+
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, in small Arrow batches, and free their shuffle files."""
+    """Write `rows` to the shared folder, and free the shuffle files that it took at once."""
+    use_small_batches(rows.sparkSession)
     with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         return materialize(rows)
 
@@ -60,6 +67,7 @@ def stored_in_buckets(rows: DataFrame, buckets: int, key: str) -> DataFrame:
     """Write `rows` to the shared folder such that a join on `key` need not shuffle them."""
     spark, name = rows.sparkSession, f"tickscope_{uuid4().hex}"
     writer = rows.write.format("parquet").bucketBy(buckets, key)
+    use_small_batches(spark)
     with session_settings(spark, _FRUGAL_SETTINGS):
         writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
     table = spark.table(name)
@@ -68,6 +76,11 @@ def stored_in_buckets(rows: DataFrame, buckets: int, key: str) -> DataFrame:
     return table
 
 
+def release_memory() -> None:
+    """Give freed memory back. Python workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches into blocks of up to about so many bytes of `text`. No text is cut."""
     held, size = [], 0
@@ -78,12 +91,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             if held and size + part_size > block_bytes:
                 block, held, size = pa.concat_batches(held), [], 0
                 yield block
-                pa.default_memory_pool().release_unused()
+                release_memory()
             held.append(batch[part])
             size += part_size + _BYTES_PER_ROW * len(held[-1])
     if held:
         yield pa.concat_batches(held)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def annotate(
@@ -96,6 +109,7 @@ def annotate(
 
     They replace columns of the same names. Only the texts travel to Python.
     """
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -103,7 +117,7 @@ def annotate(
     def described(texts: pa.Array) -> pa.Array:
         parts = even_slices(flat_bytes(texts)[1], block_bytes)
         blocks = [pa.record_batch(list(describe(texts[part])), arrow_schema) for part in parts]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_batches(blocks).to_struct_array()
 
     result = f"result_{uuid4().hex}"

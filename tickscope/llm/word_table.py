@@ -34,10 +34,16 @@ from tickscope.llm.bundles import (
     compress,
     decompress,
 )
-from tickscope.llm.corpus import MEGABYTE, stored_in_buckets, text_blocks, whole_text
+from tickscope.llm.corpus import (
+    MEGABYTE,
+    release_memory,
+    stored_in_buckets,
+    text_blocks,
+    whole_text,
+)
 from tickscope.llm.words import Words
 
-_BLOCK_BYTES = 13 * MEGABYTE
+_BLOCK_BYTES = 10 * MEGABYTE
 _BYTES_PER_SHARD = 24 * MEGABYTE
 _MAX_BUCKETS = 100_000
 _WORDS_PER_BATCH = 100_000
@@ -85,6 +91,7 @@ class WordTable:
         def answer(mentions: pa.Table) -> pa.Table:
             words, counts, records = _distinct_words(mentions)
             values = value_of(words.dictionary, counts).take(words.indices)
+            release_memory()
             return pa.table(shards.bundle(records["block"], records, values))
 
         def place(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +99,7 @@ class WordTable:
                 for block in batch.to_struct_array():
                     for rows, values in _values_by_text(block):
                         yield pa.record_batch([*rows.flatten(), *describe(values)], arrow_schema)
+                    release_memory()
 
         answers = shards.refined(self.mentions.applyInArrow(answer, BUNDLE_COLUMNS), _MENTION)
         answers = answers.withColumnRenamed("shard", "block").repartition(self.buckets, "block")
