@@ -23,7 +23,7 @@ from tickscope.operators.ticks import MAX_LATENESS, TICK_COLUMNS
 from tickscope.series.folds import max_of
 from tickscope.series.ordered import Series
 from tickscope.sources.output_folder import append_scored
-from tickscope.sources.scratch import cached, lookup_table, scratch_scope
+from tickscope.sources.scratch import cached, lookup_table
 from tickscope.streaming.ledger import Ledger
 from tickscope.streaming.run import POLL_INTERVAL, BatchHandler, Run
 from tickscope.streaming.tables import BatchLog, Snapshots
@@ -111,7 +111,7 @@ class LiveScorer:
         self._lock, self._active_at = Lock(), time.monotonic()
         self._delivered = self._held.newest(self._spark) if self._held else None
         if self._delivered is not None and self._delivered % 2:
-            self._deliver_held()
+            self._deliver(self._held.version(self._spark, self._delivered - 1), self._delivered)
 
         if "batch_no" not in ticks.columns:
             ticks = ticks.withColumn("batch_no", F.unix_millis(F.current_timestamp()))
@@ -126,7 +126,7 @@ class LiveScorer:
         pause = self._trigger.total_seconds()
         while not self.query.awaitTermination(max(round(pause), 1)):
             # Before the first trigger has ended, a micro-batch may still be due for replay.
-            if self.query.lastProgress is not None:
+            if self.query.lastProgress is not None and not self.query.status["isDataAvailable"]:
                 self.close_batch(if_idle_for=_IDLE_TRIGGERS * max(pause, POLL_INTERVAL.seconds))
 
     def close_batch(self, if_idle_for: float = 0.0) -> None:
@@ -138,7 +138,7 @@ class LiveScorer:
                 held = self._held.version(self._spark, self._delivered)
                 self._delivered += 1
                 self._held.write(held.limit(0), self._delivered)
-                self._deliver_held()
+                self._deliver(held, self._delivered)
 
     def _handle(self, known: DataFrame, batch_id: int) -> None:
         with self._lock, cached(known):
@@ -186,10 +186,6 @@ class LiveScorer:
         self._deliver(rows.where(~is_open), delivery)
         self._delivered = delivery
 
-    def _deliver_held(self) -> None:
-        with scratch_scope(self._spark):
-            self._deliver(self._held.version(self._spark, self._delivered - 1), self._delivered)
-
     def _deliver(self, rows: DataFrame, delivery: int) -> None:
         scored = round_statistics(self._detector.score(rows))
         self._sink(scored.where(~is_tally()).drop("messages", "window_change"), delivery)
