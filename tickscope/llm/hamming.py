@@ -67,6 +67,7 @@ def nearest_codes(
     matches = search_in_tiles(
         queries.withColumn("cell", every_shard),
         codes.withColumn("cell", F.pmod(F.xxhash64("vec_id"), F.lit(shards))),
+        shards,
         max(1, math.ceil(queries.count() / block_queries)),
         lambda block, shard: _search_shard(block, shard, k),
         "query_id long, vec_id long, distance long",

@@ -99,11 +99,12 @@ def nearest_neighbours(
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`; ties go to the
     smaller id. A query gets fewer than `k` rows only if the index has no more, and none if its
-    length differs from the index's. A task compares about `block_queries` with `cell_rows`.
+    length differs from the index's. A task compares up to `block_queries` with `cell_rows`.
     """
     tree, sizes, checks = index.tree, index.sizes, max(checks, k + 1)
     # Leaves lie side by side on a line that is cut into cells, so a crowded one spans several.
-    starts = offsets_of(sizes)
+    starts, cores = offsets_of(sizes), index.rows.sparkSession.sparkContext.defaultParallelism
+    cell_rows = min(cell_rows, int(starts[-1]) // cores + 1)
     first_cells = starts[:-1] // cell_rows
     cell_counts = np.where(sizes > 0, (starts[1:] - 1) // cell_rows - first_cells + 1, 0)
 
@@ -127,6 +128,7 @@ def nearest_neighbours(
     matches = search_in_tiles(
         queries.mapInArrow(probe, _PROBES),
         index.rows.withColumn("cell", cell_of("leaf", F.xxhash64("vec_id"))),
+        int(starts[-1]) // cell_rows + 1,
         max(1, math.ceil(queries.count() / block_queries)),
         lambda probes, rows: _best_matches(probes, rows, k),
         _MATCHES,

@@ -5,11 +5,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickscope.llm.corpus import stored
 
+_TILE = ("cell", "block")
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The stored `vec_id` and `embedding`, in double precision, of the rows that can be searched.
@@ -36,6 +40,7 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def search_in_tiles(
     probes: DataFrame,
     rows: DataFrame,
+    cells: int,
     query_blocks: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     columns: str,
@@ -45,16 +50,17 @@ def search_in_tiles(
     Neither side of a tile grows with the data, as long as cells are bounded and `query_blocks`
     follows the number of queries. Probes have a `query_id` and a `cell`.
     """
-    block = F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))
+    own_block = F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1)))
-    nothing = rows.sparkSession.createDataFrame([], columns).limit(0).toArrow()
+    nothing = to_arrow_schema(StructType.fromDDL(columns)).empty_table()
 
     def search_tile(queries: pa.Table, cell: pa.Table) -> pa.Table:
         return search(queries, cell) if len(queries) and len(cell) else nothing
 
-    return (
-        probes.withColumn("block", block)
-        .groupBy("cell", "block")
-        .cogroup(rows.withColumn("block", every_block).groupBy("cell", "block"))
-        .applyInArrow(search_tile, columns)
-    )
+    def by_tile(side: DataFrame, block: Column) -> GroupedData:
+        # Tiles are small in bytes and large in work, so their partitions must not be coalesced.
+        tiled = side.withColumn("block", block).repartition(2 * cells * query_blocks, *_TILE)
+        return tiled.groupBy(*_TILE)
+
+    tiles = by_tile(probes, own_block).cogroup(by_tile(rows, every_block))
+    return tiles.applyInArrow(search_tile, columns)
