@@ -5,10 +5,13 @@ equal windows have equal anchors, and neighbouring windows with one anchor form
 
 1. Anchors are counted. A run whose anchor is unique in the corpus cannot hold a repeat.
 2. The bytes of the other runs are sharded by anchor, which brings equal windows together. Copies
-   of a whole run are settled before the shuffle. The windows of a crowded anchor are sharded one
-   by one, by their own hash, so that a line in a third of all documents burdens no single task.
+   of a whole run within a block are settled before the shuffle.
 3. Each shard sorts its suffixes and reports all but the earliest of equal windows.
 
+A line in a third of all documents would crowd its anchor's shard. So the runs of a crowded anchor
+are sharded by all their bytes, which settles their copies, and the windows of the distinct ones are
+then sharded once more, each by its own hash.
+
 Hashes only choose where bytes are compared; a collision costs time but never changes the result.
 """
 
@@ -17,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,7 +56,7 @@ _BYTES_PER_SHARD = 12 * MEGABYTE
 _BYTES_PER_SORT = MEGABYTE // 4
 _WINDOWS_PER_STEP = 1 << 15
 _SINGLE_WINDOWS_PER_BATCH = 200_000
-_CROWD_SLOTS = 1 << 22
+_CROWD_SLOTS = 1 << 27
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> DataFrame:
@@ -88,13 +92,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
             lambda shard: _shared_runs(shard, crowd), f"{_FINDING}, crowded long"
         )
     )
-    # There are at most `_CROWD_SLOTS` slots, whatever the size of the corpus.
-    crowded = candidates.select("crowded").dropna().distinct().toArrow()[0].to_numpy()
+    crowded = _crowded_slots(candidates)
 
     # Both joins take the texts in the same shape, so Spark shuffles them once.
     runs = texts.join(_gathered(candidates), DOCUMENT_KEY).mapInArrow(
         partial(_send_runs, length=length, shards=shards, crowded=crowded), BUNDLE_COLUMNS
     )
+    if len(crowded):
+
+        def scatter(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _scatter_crowds(pa.Table.from_batches(bundles), length, shards, crowded)
+
+        runs = shards.grouped(shards.refined(runs, _RUN)).applyInArrow(scatter, BUNDLE_COLUMNS)
     spans = shards.grouped(shards.refined(runs, _RUN)).applyInArrow(
         lambda shard: _repeated_spans(shard, length), _FINDING
     )
@@ -102,6 +111,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 20_000) -> D
     return marked.mapInArrow(_cut_spans, StructType([*others.schema, *added]))
 
 
+def _crowded_slots(candidates: DataFrame) -> pa.Table:
+    """The used words of a bitmap of crowded anchors, which has `_CROWD_SLOTS` bits at any size."""
+    slots = candidates.dropna(subset="crowded")
+    words = slots.groupBy(F.shiftright("crowded", 6).alias("word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(crowded % 64)))").alias("bits")).toArrow()
+
+
+def _is_crowded(runs: np.ndarray, crowded: pa.Table) -> np.ndarray:
+    words, bits = np.divmod(runs["anchor"].astype(np.int64) % _CROWD_SLOTS, 64)
+    found = crowded["bits"].take(pc.index_in(words, crowded["word"].combine_chunks()))
+    return (found.fill_null(0).to_numpy() >> bits & 1).astype(bool)
+
+
 def _gathered(findings: DataFrame) -> DataFrame:
     """One row per document with what all shards found in it, which its length bounds."""
     return findings.groupBy(*DOCUMENT_KEY).agg(F.collect_list("found").alias("found")).hint("merge")
@@ -203,17 +225,9 @@ def _shared_runs(shard: pa.Table, crowd: int) -> pa.Table:
 
 
 def _send_runs(
-    batches: Iterable[pa.RecordBatch], length: int, shards: Sharding, crowded: np.ndarray
+    batches: Iterable[pa.RecordBatch], length: int, shards: Sharding, crowded: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    """Send the shared runs to their shards. One that is known to be a repeat goes without bytes."""
-
-    def send(
-        runs: np.ndarray, strings: pa.Array, routes: np.ndarray, is_repeat: np.ndarray
-    ) -> pa.RecordBatch:
-        routes = np.where(is_repeat, _by_document(runs), routes)
-        strings = strings.take(pa.array(np.arange(len(runs)), mask=is_repeat))
-        return shards.bundle(routes % shards.count, runs, strings)
-
+    """Send the runs whose starts were `found` to their shards."""
     for block in _distinct_documents(batches):
         runs, rows, routes = _find_runs(block, length)
         found = block["found"]
@@ -222,25 +236,47 @@ def _send_runs(
         chosen[np.searchsorted(rows << 32 | runs["start"], shared)] = True
         runs, rows, routes = runs[chosen], rows[chosen], routes[chosen]
 
-        texts = block["text"].to_pylist()
-        strings = _run_bytes(texts, rows, runs, length)
-        is_repeat = _later_copies(runs, strings)
-        whole = is_repeat | ~np.isin(runs["anchor"] % _CROWD_SLOTS, crowded, kind="table")
-        yield send(runs[whole], strings.filter(whole), routes[whole], is_repeat[whole])
-
-        runs, rows = runs[~whole], rows[~whole]
-        for part in even_slices(offsets_of(runs["windows"]), _SINGLE_WINDOWS_PER_BATCH):
-            counts = runs["windows"][part]
-            windows = _single_windows(np.repeat(runs[part], counts), ranges(0, counts))
-            strings = _run_bytes(texts, np.repeat(rows[part], counts), windows, length)
-            windows["anchor"] = hashes = hash_strings(strings)
-            yield send(windows, strings, hashes >> 32, _later_copies(windows, strings))
+        strings = _excerpts(block["text"], rows, runs["start"], runs["windows"] + length - 1)
+        is_crowded = _is_crowded(runs, crowded)
+        routes[is_crowded] = hash_strings(strings.filter(is_crowded))
+        yield _send(runs, strings, routes, shards)
 
 
-def _run_bytes(texts: list[bytes], rows: np.ndarray, runs: np.ndarray, length: int) -> pa.Array:
-    ends = runs["start"] + runs["windows"] + length - 1
-    places = zip(rows.tolist(), runs["start"].tolist(), ends.tolist())
-    return pa.array((texts[row][start:end] for row, start, end in places), pa.large_binary())
+def _scatter_crowds(
+    shard: pa.Table, length: int, shards: Sharding, crowded: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Pass on a shard's repeats, and the single windows of the distinct runs of crowded anchors."""
+    runs, strings = bundled_records(shard, _RUN), bundled_strings(shard)
+    is_open = _is_crowded(runs, crowded) & ~_are_copies(runs, strings)
+    repeats = _repeats(runs, strings, length, set_aside=is_open)
+    yield _send(repeats, pa.repeat(b"", len(repeats)), _by_document(repeats), shards)
+
+    runs, strings = runs[is_open], strings.filter(is_open)
+    for part in even_slices(offsets_of(runs["windows"]), _SINGLE_WINDOWS_PER_BATCH):
+        counts = runs["windows"][part]
+        rows, steps = owners(offsets_of(counts)), ranges(0, counts)
+        windows = _single_windows(runs[part][rows], steps)
+        excerpts = _excerpts(strings[part], rows, steps, length)
+        windows["anchor"] = hashes = hash_strings(excerpts)
+        yield _send(windows, excerpts, hashes >> 32, shards)
+
+
+def _send(
+    runs: np.ndarray, strings: pa.Array, routes: np.ndarray, shards: Sharding
+) -> pa.RecordBatch:
+    """Bundle runs by their routes. A known repeat goes anywhere, without bytes."""
+    is_repeat = _are_copies(runs, strings)
+    routes = np.where(is_repeat, _by_document(runs), routes)
+    strings = strings.take(pa.array(np.arange(len(runs)), mask=is_repeat))
+    return shards.bundle(routes % shards.count, runs, strings)
+
+
+def _excerpts(
+    texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int
+) -> pa.Array:
+    whole, ends = texts.to_pylist(), starts + sizes
+    places = zip(rows.tolist(), starts.tolist(), ends.tolist())
+    return pa.array((whole[row][start:end] for row, start, end in places), pa.large_binary())
 
 
 def _single_windows(runs: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -251,9 +287,10 @@ def _single_windows(runs: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _later_copies(runs: np.ndarray, strings: pa.Array) -> np.ndarray:
-    """Whether an earlier run has the same bytes."""
-    return _not_earliest(runs, strings.dictionary_encode().indices.to_numpy())
+def _are_copies(runs: np.ndarray, strings: pa.Array) -> np.ndarray:
+    """Whether each run came without bytes, or an earlier one has the same."""
+    is_known = np.diff(flat_bytes(strings)[1]) == 0
+    return is_known | _not_earliest(runs, strings.dictionary_encode().indices.to_numpy())
 
 
 def _not_earliest(places: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -268,12 +305,17 @@ def _not_earliest(places: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def _repeated_spans(shard: pa.Table, length: int) -> pa.Table:
     """The repeats among a shard's runs, as spans with the start in the upper half of a number."""
-    runs, strings = bundled_records(shard, _RUN), bundled_strings(shard)
-    sizes = np.diff(flat_bytes(strings)[1])
-    is_repeat = (sizes == 0) | _later_copies(runs, strings)
-    repeats = [runs[is_repeat]]
+    repeats = _repeats(bundled_records(shard, _RUN), bundled_strings(shard), length)
+    starts = repeats["start"].astype(np.int64)
+    return _findings(repeats, starts << 32 | starts + repeats["windows"] + length - 1)
+
 
-    rest = np.flatnonzero(~is_repeat)
+def _repeats(
+    runs: np.ndarray, strings: pa.Array, length: int, set_aside: np.ndarray | bool = False
+) -> np.ndarray:
+    """The runs and parts of runs that repeat earlier ones."""
+    sizes, is_copy = np.diff(flat_bytes(strings)[1]), _are_copies(runs, strings)
+    repeats, rest = [runs[is_copy]], np.flatnonzero(~(is_copy | set_aside))
     rest = rest[np.argsort(runs["anchor"][rest])]
     rivals = np.diff(run_offsets(runs["anchor"][rest]))
     rest = rest[np.repeat(rivals > 1, rivals)]
@@ -281,10 +323,7 @@ def _repeated_spans(shard: pa.Table, length: int) -> pa.Table:
     for part in even_slices(offsets_of(sizes[rest])[anchors], _BYTES_PER_SORT):
         some = rest[anchors[part.start] : anchors[part.stop]]
         repeats.append(_repeated_windows(runs[some], strings.take(some), length))
-
-    repeats = np.concatenate(repeats)
-    starts = repeats["start"].astype(np.int64)
-    return _findings(repeats, starts << 32 | starts + repeats["windows"] + length - 1)
+    return np.concatenate(repeats)
 
 
 def _repeated_windows(runs: np.ndarray, strings: pa.Array, length: int) -> np.ndarray:
