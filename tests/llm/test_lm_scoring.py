@@ -9,14 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents, in_order, prose, tuples, words_of
-from tickscope.llm import lm_scoring, queries
+from tickscope.llm import context_mixing, lm_scoring, queries
 from tickscope.llm.context_mixing import Mixer, Predictors, bits_of, code_lengths, grams_of
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 300) + " one two" * 20) for seed in range(100)]
-    return lm_scoring.train_mixing_model(documents(spark, rows), table_bits=18)
+    return lm_scoring.train_mixing_model(documents(spark, rows), max_table_bits=18)
 
 
 def bits(model, *texts, mixer=None):
@@ -53,8 +53,29 @@ def test_word_order_matters_and_neighbours_do_not(model):
     assert bits(model, "one two " * 10) == pytest.approx(ordered, rel=1e-6)
 
 
+def test_the_stripes_add_up_to_the_table_that_one_pass_over_all_bits_gives(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_STRIPE_SLOTS", 1 << 12)
+    texts = [prose(seed % 15, 200) for seed in range(20)]
+    trained = lm_scoring.train_mixing_model(documents(spark, list(enumerate(texts))), 15)
+
+    grams, counts = grams_of(pa.array(texts))[0], np.zeros((1 << 15, 2), np.int64)
+    slots = context_mixing.slots_of(context_mixing.homes_of(grams, len(counts)), grams)
+    np.add.at(counts, (slots, bits_of(grams)), 1)
+    assert np.array_equal(trained.states, context_mixing.states_of(counts))
+
+
+def test_the_table_grows_with_the_corpus_and_unseen_texts_gain_by_it(recorded_docs):
+    seen = recorded_docs.where("doc_id % 10 != 0")
+    unseen = [row.text or "" for row in recorded_docs.where("doc_id % 10 = 0").collect()]
+    small = lm_scoring.train_mixing_model(seen.where("doc_id % 50 = 1"))
+    large = lm_scoring.train_mixing_model(seen)
+    cramped = lm_scoring.train_mixing_model(seen, len(small.states).bit_length() - 1)
+    assert len(cramped.states) == len(small.states) < len(large.states)
+    assert bits(large, *unseen).sum() < bits(cramped, *unseen).sum() < bits(small, *unseen).sum()
+
+
 def test_odd_rows_stay_and_an_empty_corpus_teaches_nothing(odd_docs, no_docs):
-    blank = lm_scoring.train_mixing_model(no_docs, table_bits=16)
+    blank = lm_scoring.train_mixing_model(no_docs, max_table_bits=16)
     scored = lm_scoring.score_texts(odd_docs, blank)
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8] * len(ODD_ROWS))
     assert lm_scoring.score_texts(no_docs, blank).count() == 0

@@ -86,7 +86,7 @@ class Predictors:
         The gate is the bit's place and how well the longest context is known. For grams that were
         `counted` one occurrence is taken off, lest the predictors have seen the answer.
         """
-        states = self.states.take(slots_of(grams, len(self.states)))
+        states = self.states.take(slots_of(homes_of(grams, len(self.states)), grams))
         if counted:
             unit = np.where(bits_of(grams), 1, 256).astype(np.uint16)
             states = np.where(states // unit % 256 > 0, states - unit, states)
@@ -114,11 +114,15 @@ def bits_of(grams: np.ndarray) -> np.ndarray:
     return _BITS.take(_last_byte(grams), axis=0)
 
 
-def slots_of(grams: np.ndarray, slots: int) -> np.ndarray:
-    """The table slot by order, gram and bit. The slots of one context lie close together."""
+def homes_of(grams: np.ndarray, slots: int) -> np.ndarray:
+    """By order and gram, the place in the table that the context hashes to."""
     contexts = np.stack([grams >> 8 & (1 << 8 * order) - 1 | order << 56 for order in ORDERS])
-    homes = (mix(contexts) & slots - 1).astype(np.intp)
-    return homes[:, :, None] ^ _PREFIXES.take(_last_byte(grams), axis=0)
+    return (mix(contexts) & slots - 1).astype(np.intp)
+
+
+def slots_of(homes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The slot of each bit of each gram's last byte. All lie in the same 256 slots as the home."""
+    return homes[..., None] ^ _PREFIXES.take(_last_byte(grams), axis=0)
 
 
 def states_of(counts: np.ndarray) -> np.ndarray:

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tickscope.llm.arrays import binary_array, flat_bytes, item_sums, mix
-from tickscope.llm.bundles import BUNDLE_COLUMNS, Sharding, bundled_records, compress, decompress
+from tickscope.llm.arrays import binary_array, flat_bytes, item_sums, mix, run_offsets
+from tickscope.llm.bundles import BUNDLE_COLUMNS, Sharding, bundled_records
 from tickscope.llm.context_mixing import (
     GRAMS_PER_STEP,
     Mixer,
@@ -17,6 +18,7 @@ from tickscope.llm.context_mixing import (
     bits_of,
     code_lengths,
     grams_of,
+    homes_of,
     in_steps,
     slots_of,
     states_of,
@@ -28,8 +30,13 @@ from tickscope.llm.words import lower_words
 
 _BLOCK_BYTES = 5 * MEGABYTE
 _BYTES_PER_SHARD = 32 * MEGABYTE
-_TABLE_STRIPES = 64
+# A gram brings about six slots into use, so this leaves five in six free.
+_SLOTS_PER_GRAM = 32
+_LEAST_TABLE_BITS, _STRIPE_SLOTS = 12, 1 << 19
+_BATCHES_PER_BUNDLE = 16
 _GRAM_COUNT = np.dtype([("gram", "<u8"), ("count", "<u4")])
+# An event is a context's home times 256, plus the byte that followed it.
+_EVENT_COUNT = np.dtype([("event", "<i8"), ("count", "<i8")])
 _COUNT = np.dtype("<i8")
 
 
@@ -41,18 +48,20 @@ class MixingModel:
     mixer: Mixer
 
 
-def train_mixing_model(docs: DataFrame, table_bits: int = 23) -> MixingModel:
+def train_mixing_model(docs: DataFrame, max_table_bits: int = 25) -> MixingModel:
     """Learn a context-mixing model from every byte of every text.
 
-    The corpus is reduced to its distinct grams and their counts. They fill a table of
-    `2 ** table_bits` two-byte slots, which is all that reaches the submitting process. Then each
+    The corpus is reduced to its distinct grams and their counts, and all of them go into a table
+    of two-byte slots. The table grows with the number of grams. It is broadcast, so it is bounded
+    by `2 ** max_table_bits` slots, beyond which more and more contexts share theirs. Then each
     shard of the grams trains a mixer online, and the mixers are averaged.
 
     Null texts count as empty and repeated rows count again. No rows give a model of 8 bits a byte.
     """
     shards = Sharding.of(docs, _BYTES_PER_SHARD)
     grams = _count_grams(docs, shards)
-    states = _fill_table(grams, 1 << table_bits)
+    table_bits = min((_SLOTS_PER_GRAM * grams.count()).bit_length(), max_table_bits)
+    states = _fill_table(grams, 1 << max(table_bits, _LEAST_TABLE_BITS))
 
     def train(shard: pa.Table) -> pa.Table:
         values, counts = shard["gram"].to_numpy().view(np.uint64), shard["count"].to_numpy()
@@ -132,28 +141,35 @@ def _count_grams(docs: DataFrame, shards: Sharding) -> DataFrame:
 
 
 def _fill_table(grams: DataFrame, slots: int) -> np.ndarray:
-    """Count the bits of all grams by slot. Tasks fill tables of their own, added up by stripe."""
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * slots, _COUNT)
-        for batch in batches:
-            values, counts = batch["gram"].to_numpy().view(np.uint64), batch["count"].to_numpy()
-            for part in in_steps(len(batch), GRAMS_PER_STEP):
-                cells = 2 * slots_of(values[part], slots) + bits_of(values[part])
-                weights = np.broadcast_to(counts[part, None], cells.shape)
-                np.add.at(table, cells.ravel(), weights.ravel())
-        for stripe, cells in enumerate(np.split(table, _TABLE_STRIPES)):
-            if cells.any():
-                yield pa.record_batch({"stripe": [stripe], "cells": [compress(cells)]})
+    """Count the bits of all grams by slot. A task holds the counters of one stripe at a time."""
+    width = min(slots, _STRIPE_SLOTS)
+    stripes = Sharding(count=slots // width, fan_out=slots // width)
+
+    def address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BUNDLE)):
+            values, counts = block["gram"].to_numpy(), block["count"].to_numpy()
+            events = (homes_of(values.view(np.uint64), slots) << 8 | values & 255).ravel()
+            order = np.argsort(events)
+            runs = run_offsets(events[order])
+            records = np.empty(len(runs) - 1, _EVENT_COUNT)
+            records["event"] = events[order[runs[:-1]]]
+            records["count"] = item_sums(counts[order % len(counts)], runs, np.int64)
+            yield stripes.bundle((records["event"] >> 8) // width, records)
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes = (blob.as_py() for batch in batches for blob in batch["cells"])
-        counts = sum(decompress(stripe, _COUNT) for stripe in stripes).reshape(-1, 2)
-        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [states_of(counts).tobytes()]})
-
-    columns = "stripe long, cells binary"
-    stripes = grams.mapInArrow(fill, columns).groupBy("stripe").applyInArrow(add_up, columns)
-    states = np.zeros((_TABLE_STRIPES, slots // _TABLE_STRIPES), np.uint16)
-    for stripe, cells in stripes.collect():
+        counters = np.zeros(2 * width, _COUNT)
+        for batch in batches:
+            records = bundled_records(batch, _EVENT_COUNT)
+            for part in in_steps(len(records), GRAMS_PER_STEP):
+                events, counts = records["event"][part], records["count"][part]
+                cells = 2 * slots_of((events >> 8) % width, events) + bits_of(events)
+                np.add.at(counters, cells.ravel(), counts.repeat(8))
+        cells = states_of(counters.reshape(-1, 2)).tobytes()
+        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [cells]})
+
+    bundles = grams.select("gram", "count").mapInArrow(address, BUNDLE_COLUMNS)
+    filled = stripes.grouped(bundles).applyInArrow(add_up, "stripe long, cells binary")
+    states = np.zeros((stripes.count, width), np.uint16)
+    for stripe, cells in filled.collect():
         states[stripe] = np.frombuffer(cells, np.uint16)
     return states.ravel()
