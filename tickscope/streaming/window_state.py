@@ -34,7 +34,7 @@ TALLY = ""
 
 # The state operator is slow per row, so it gets and keeps its ticks packed into bytes.
 _TICK = np.dtype([("batch_no", "<i8"), ("instant", "<i8"), ("price", "<f8"), ("tick_id", "<i8")])
-_TICK_ARRAYS = "batch_no array<long>, instant array<long>, price array<double>, tick_id array<long>"
+_TICK_ARRAY = "array<struct<batch_no: long, instant: long, price: double, tick_id: long>>"
 _NO_TIME = -(2**55)
 _CHUNK_ROWS = 100_000
 
@@ -93,13 +93,16 @@ class WindowState:
             packed = packed.withWatermark("clock", interval_text(self._forget_after))
         woken = packed.groupBy("symbol", "lane").applyInPandasWithState(
             partial(_advance_lane, horizon_micros=micros(self._horizon), expires=expires),
-            f"symbol string, lane long, lanes long, is_new array<boolean>, {_TICK_ARRAYS}",
+            "symbol string, lane long, lanes long, retained long, ticks binary",
             "ticks binary",
             "append",
             GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout,
         )
-        is_crowded = (F.col("lane") >= F.col("lanes")) | (F.size("is_new") > self._lane_rows)
-        return _unpacked(woken.withColumn("may_need_lanes", is_crowded & has_symbol()), "is_new")
+        is_full = F.octet_length("ticks") > self._lane_rows * _TICK.itemsize
+        is_crowded = (F.col("lane") >= F.col("lanes")) | is_full
+        ticks = _unpacked(woken.withColumn("may_need_lanes", is_crowded & has_symbol()))
+        is_new = F.col("place") >= F.col("retained")
+        return ticks.withColumn("is_new", is_new).drop("place", "retained")
 
     def note_lanes(self, known: DataFrame) -> None:
         """Record the lanes that a micro-batch opened, and grant more where windows need them."""
@@ -113,17 +116,9 @@ class WindowState:
 
     def read(self) -> DataFrame:
         """The ticks in every symbol's window after the last micro-batch."""
-
-        def unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for lanes in batches:
-                ticks = [np.frombuffer(blob, _TICK) for blob in lanes.pop("ticks")]
-                arrays = {name: [lane[name].copy() for lane in ticks] for name in _TICK.names}
-                yield lanes.assign(**arrays)
-
         state = self._spark.read.format("statestore").load(self._checkpoint)
         lanes = state.select("key.symbol", "value.groupState.ticks").where(has_symbol())
-        ticks = _unpacked(lanes.mapInPandas(unpack, f"symbol string, {_TICK_ARRAYS}"))
-        return retained_ticks(ticks, self._horizon)
+        return retained_ticks(_unpacked(lanes).drop("place"), self._horizon)
 
 
 def is_tally() -> Column:
@@ -131,11 +126,20 @@ def is_tally() -> Column:
     return F.col("symbol") == TALLY
 
 
-def _unpacked(lanes: DataFrame, *further: str) -> DataFrame:
-    arrays = [*_TICK.names, *further]
-    ticks = lanes.select(*lanes.drop(*arrays).columns, F.inline(F.arrays_zip(*arrays)))
-    time = F.timestamp_micros(F.nullif("instant", F.lit(_NO_TIME)))
-    return ticks.withColumn("event_time", time).drop("instant")
+def _unpacked(lanes: DataFrame) -> DataFrame:
+    """One row for each of a lane's packed `ticks`, with its `place` among them."""
+
+    @F.arrow_udf(_TICK_ARRAY)
+    def unpack(packed: pa.Array) -> pa.Array:
+        blobs = packed.to_pylist()
+        ticks = np.frombuffer(b"".join(blobs), _TICK)
+        offsets = np.cumsum([0, *map(len, blobs)]) // _TICK.itemsize
+        fields = pa.StructArray.from_arrays([ticks[name] for name in _TICK.names], _TICK.names)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), fields)
+
+    ticks = lanes.select("*", F.posexplode(unpack("ticks")).alias("place", "tick"))
+    time = F.timestamp_micros(F.nullif("tick.instant", F.lit(_NO_TIME)))
+    return ticks.select("*", "tick.*", time.alias("event_time")).drop("ticks", "tick", "instant")
 
 
 def _pack_lanes(
@@ -206,6 +210,5 @@ def _advance_lane(
             state.setTimeoutTimestamp(max(int(newest) // 1000, state.getCurrentWatermarkMs(), 1))
     else:
         state.remove()
-    is_new = np.arange(len(ticks)) >= len(retained)
-    row = [*key, frames[0]["lanes"].iat[0], is_new, *(ticks[name].copy() for name in _TICK.names)]
-    yield pd.DataFrame([row], columns=["symbol", "lane", "lanes", "is_new", *_TICK.names])
+    row = [*key, frames[0]["lanes"].iat[0], len(retained), ticks.tobytes()]
+    yield pd.DataFrame([row], columns=["symbol", "lane", "lanes", "retained", "ticks"])
