@@ -62,15 +62,17 @@ def train_mixing_model(docs: DataFrame, max_table_bits: int = 25) -> MixingModel
     grams = _count_grams(docs, shards)
     table_bits = min((_SLOTS_PER_GRAM * grams.count()).bit_length(), max_table_bits)
     states = _fill_table(grams, 1 << max(table_bits, _LEAST_TABLE_BITS))
+    shared = docs.sparkSession.sparkContext.broadcast(states)
 
     def train(shard: pa.Table) -> pa.Table:
         values, counts = shard["gram"].to_numpy().view(np.uint64), shard["count"].to_numpy()
-        shuffled = np.argsort(mix(values))
-        vector = train_mixer(Predictors(states), values[shuffled], counts[shuffled]).to_vector()
+        order = np.argsort(mix(values))
+        vector = train_mixer(Predictors(shared.value), values[order], counts[order]).to_vector()
         return pa.table({"parameter": np.arange(len(vector)), "value": vector})
 
     mixers = shards.grouped(grams).applyInArrow(train, "parameter long, value double")
     average = mixers.groupBy("parameter").avg("value").toArrow().sort_by("parameter")[1]
+    shared.destroy()
     mixer = Mixer.from_vector(average.to_numpy()) if len(average) else Mixer.untrained()
     return MixingModel(states, mixer)
 
@@ -82,9 +84,10 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     What the model learns while reading a text is forgotten before the next, so equal texts score
     alike. All rows and other columns stay, whatever the ids; those two are replaced.
     """
+    shared, mixer = docs.sparkSession.sparkContext.broadcast(model.states), model.mixer
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        bits, lengths = code_lengths(texts, Predictors(model.states), model.mixer)
+        bits, lengths = code_lengths(texts, Predictors(shared.value), mixer)
         return [-math.log10(2) * bits, bits / lengths]
 
     return annotate(docs, score, "log10_probability double, bits_per_byte double", _BLOCK_BYTES)
