@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,25 @@ from tickscope.llm.context_mixing import Mixer, Predictors, bits_of, code_length
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 300) + " one two" * 20) for seed in range(100)]
-    return lm_scoring.train_mixing_model(documents(spark, rows), max_table_bits=18)
+    return lm_scoring.train_mixing_model(documents(spark, rows))
+
+
+def predictors(model):
+    """The predictors of the whole table, without shards."""
+    table = model.grams.toArrow()
+    return Predictors(table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy())
 
 
 def bits(model, *texts, mixer=None):
-    return code_lengths(pa.array(texts), Predictors(model.states), mixer or model.mixer)[0]
+    grams, mixer = np.unique(grams_of(pa.array(texts))[0]), mixer or model.mixer
+    mixed = context_mixing.mixed_log_odds(grams, predictors(model), mixer)
+    return code_lengths(pa.array(texts), grams, mixed, mixer)[0]
 
 
 def chances(model, grams):
     """The probability of each gram's last byte before any learning from the text at hand."""
-    _, log_odds, _ = model.mixer.predict(*Predictors(model.states).read(grams, False), grams)
+    inputs, gates = context_mixing.read_states(predictors(model).states(grams), grams, False)
+    _, log_odds, _ = model.mixer.predict(inputs, gates, grams)
     return (1 / (1 + np.exp(np.where(bits_of(grams), -log_odds, log_odds)))).prod(axis=1)
 
 
@@ -53,15 +63,46 @@ def test_word_order_matters_and_neighbours_do_not(model):
     assert bits(model, "one two " * 10) == pytest.approx(ordered, rel=1e-6)
 
 
-def test_the_stripes_add_up_to_the_table_that_one_pass_over_all_bits_gives(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_STRIPE_SLOTS", 1 << 12)
+def test_every_context_has_the_counts_that_one_pass_over_all_bits_gives(spark):
+    def places(texts):
+        for order in context_mixing.ORDERS:
+            for text in texts:
+                data = bytes(order) + text.encode() + b"\n"
+                for end in range(order, len(data)):
+                    byte = f"{data[end]:08b}"
+                    yield from (((data[end - order : end], byte[:n]), byte[n]) for n in range(8))
+
     texts = [prose(seed % 15, 200) for seed in range(20)]
-    trained = lm_scoring.train_mixing_model(documents(spark, list(enumerate(texts))), 15)
+    trained = lm_scoring.train_mixing_model(documents(spark, list(enumerate(texts))))
+
+    seen, asked = Counter(places(texts)), [*texts, prose(99, 200), prose(1, 200, "zy xq 日 b")]
+    counts = np.array([(seen[place, "0"], seen[place, "1"]) for place, _ in places(asked)])
+    states = predictors(trained).states(grams_of(pa.array(asked))[0])
+    assert np.array_equal(states.ravel(), context_mixing.states_of(counts))
+
+
+def test_a_large_corpus_lends_no_counts_to_contexts_that_it_lacks(spark):
+    # Random letters made up for the test, with over half a million distinct grams.
+    letters = np.random.default_rng(1).integers(ord("a"), ord("r"), (70, 10_000), np.uint8)
+    rows = [(n, row.tobytes().decode()) for n, row in enumerate(letters)]
+    trained = lm_scoring.train_mixing_model(documents(spark, rows))
+
+    foreign = prose(1, 500, "zy xw vu ts")
+    docs = documents(spark, [(1, "zyxwvu"), (2, f"zyxwvu{foreign}")])
+    scored = lm_scoring.score_texts(docs, replace(trained, mixer=Mixer.untrained()))
+    (_, opening), (_, whole) = tuples(scored, "doc_id", "log10_probability")
+    assert (opening - whole) / math.log10(2) == pytest.approx(8 * len(foreign), rel=1e-5)
+
 
-    grams, counts = grams_of(pa.array(texts))[0], np.zeros((1 << 15, 2), np.int64)
-    slots = context_mixing.slots_of(context_mixing.homes_of(grams, len(counts)), grams)
-    np.add.at(counts, (slots, bits_of(grams)), 1)
-    assert np.array_equal(trained.states, context_mixing.states_of(counts))
+def test_the_shards_score_as_the_whole_table_does(spark, model, odd_docs, any_size, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARD", model.grams.count() // 4)
+    docs = odd_docs.union(documents(spark, [(20, prose(20, 25_000))], clashing=True))
+    scored = lm_scoring.score_texts(docs, model)
+    assert set(scored.columns) == {*docs.columns, "log10_probability"}
+    rows = tuples(scored, "doc_id", "text", "row", "block", "log10_probability")
+    assert [row[:4] for row in rows] == tuples(docs, "doc_id", "text", "row", "block")
+    expected = -math.log10(2) * bits(model, *(row[1] or "" for row in rows))
+    assert [row[4] for row in rows] == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_table_grows_with_the_corpus_and_unseen_texts_gain_by_it(recorded_docs):
@@ -69,13 +110,15 @@ def test_the_table_grows_with_the_corpus_and_unseen_texts_gain_by_it(recorded_do
     unseen = [row.text or "" for row in recorded_docs.where("doc_id % 10 = 0").collect()]
     small = lm_scoring.train_mixing_model(seen.where("doc_id % 50 = 1"))
     large = lm_scoring.train_mixing_model(seen)
-    cramped = lm_scoring.train_mixing_model(seen, len(small.states).bit_length() - 1)
-    assert len(cramped.states) == len(small.states) < len(large.states)
-    assert bits(large, *unseen).sum() < bits(cramped, *unseen).sum() < bits(small, *unseen).sum()
+    texts = pa.array([row.text or "" for row in seen.collect()])
+    assert small.grams.count() < large.grams.count() == len(np.unique(grams_of(texts)[0]))
+    cramped = replace(large, grams=large.grams.join(small.grams, "gram", "left_semi"))
+    assert bits(large, *unseen).sum() < bits(cramped, *unseen).sum()
+    assert bits(large, *unseen).sum() < bits(small, *unseen).sum()
 
 
 def test_odd_rows_stay_and_an_empty_corpus_teaches_nothing(odd_docs, no_docs):
-    blank = lm_scoring.train_mixing_model(no_docs, max_table_bits=16)
+    blank = lm_scoring.train_mixing_model(no_docs)
     scored = lm_scoring.score_texts(odd_docs, blank)
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8] * len(ODD_ROWS))
     assert lm_scoring.score_texts(no_docs, blank).count() == 0

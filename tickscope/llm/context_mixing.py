@@ -1,6 +1,6 @@
 """Predicting text bit by bit with logistic context mixing (Mahoney, 2005), inside one task.
 
-Each order of context looks up, in one hashed table, how often a 0 and a 1 followed it. A mixer adds
+Each order of context looks up how often a 0 and a 1 followed exactly that context. A mixer adds
 the log odds of these predictors with weights that a gate selects, and an adaptive probability map
 refines the sum. Both learn by online gradient descent. A last mixer weighs the sum against its
 refinement, and goes on learning as it reads each text.
@@ -16,7 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickscope.llm.arrays import eight_bytes, flat_bytes, list_array, mix, ranges
+from tickscope.llm.arrays import (
+    eight_bytes,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 from tickscope.llm.words import lower_words
 
 ORDERS = (2, 3, 4, 5)
@@ -34,6 +41,12 @@ _TEXTS_IN_STEP, _BYTES_PER_UPDATE, _READING_RATE = 32, 256, 0.5
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.intp)
 _PREFIXES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.intp)
 
+# By state. The longer a context has been followed by just one of the bits, the less doubt is left.
+_ZEROS, _ONES = np.divmod(np.arange(1 << 16), 256)
+_DOUBT = 2 / (4 + _ZEROS + _ONES)
+_LOG_ODDS = np.log((_ONES + _DOUBT) / (_ZEROS + _DOUBT)).astype(np.float32)
+_CONFIDENCE = np.minimum(np.frexp(_ZEROS + _ONES)[1], _CONFIDENCE_LEVELS - 1)
+
 
 class Mixer(NamedTuple):
     """Weights by order and gate, and the map's corrections by bit prefix and mixed log odds."""
@@ -64,33 +77,45 @@ class Mixer(NamedTuple):
         """By gram and bit: the mixed and the refined log odds of a 1, and the map's cell."""
         mixed = np.einsum("ogb,ogb->gb", inputs, self.weights.take(gates, axis=1))
         mixed = mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        return mixed, *self.refine(mixed, grams)
+
+    def refine(self, mixed: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By gram and bit: the mixed log odds after the map's correction, and the map's cell."""
         bucket = (mixed + _MAX_LOG_ODDS) * ((_MAP_BUCKETS - 1) / (2 * _MAX_LOG_ODDS)) + 0.5
         cells = _PREFIXES.take(_last_byte(grams), axis=0) * _MAP_BUCKETS + bucket.astype(np.intp)
-        return mixed, mixed + self.corrections.take(cells), cells
+        return mixed + self.corrections.take(cells), cells
 
 
 class Predictors:
-    """The hashed-context predictors. A slot's state is its count of zeros times 256, plus ones."""
+    """What followed each context of some counted grams. No two contexts share their counts.
 
-    def __init__(self, states: np.ndarray) -> None:
-        self.states = states
-        zeros, ones = np.divmod(np.arange(1 << 16), 256)
-        # The longer a context has been followed by just one of the bits, the less doubt is left.
-        doubt = 2 / (4 + zeros + ones)
-        self.log_odds = np.log((ones + doubt) / (zeros + doubt)).astype(np.float32)
-        self.confidence = np.minimum(np.frexp(zeros + ones)[1], _CONFIDENCE_LEVELS - 1)
-
-    def read(self, grams: np.ndarray, counted: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds by order, gram and bit, and the gate by gram and bit.
+    A gram is predicted as by the whole corpus if all grams with its `shortest_context` are given.
+    """
 
-        The gate is the bit's place and how well the longest context is known. For grams that were
-        `counted` one occurrence is taken off, lest the predictors have seen the answer.
-        """
-        states = self.states.take(slots_of(homes_of(grams, len(self.states)), grams))
-        if counted:
-            unit = np.where(bits_of(grams), 1, 256).astype(np.uint16)
-            states = np.where(states // unit % 256 > 0, states - unit, states)
-        return self.log_odds.take(states), 8 * self.confidence.take(states[-1]) + np.arange(8)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        # By order: the sorted events, each a context and its next byte, and their running count.
+        self.tables = []
+        for order in ORDERS:
+            events = _events(grams, order)
+            ranked = np.argsort(events)
+            runs = run_offsets(events[ranked])
+            self.tables.append((events[ranked[runs[:-1]]], offsets_of(counts[ranked])[runs]))
+
+    def states(self, grams: np.ndarray) -> np.ndarray:
+        """By order, gram and bit: the zeros seen in that place times 256, plus the ones."""
+        states = np.empty((len(ORDERS), len(grams), 8), np.uint16)
+        for row, (events, running) in enumerate(self.tables):
+            asked, codes = np.unique(_events(grams, ORDERS[row]), return_inverse=True)
+            found = np.empty((len(asked), 8), np.uint16)
+            # The events that agree up to a bit are neighbours, those with a 0 there coming first.
+            low, high = running[events.searchsorted([asked >> 8 << 8, (asked | 255) + 1])]
+            for place, shift in enumerate(range(7, -1, -1)):
+                middle = running[events.searchsorted((asked >> shift | 1) << shift)]
+                found[:, place] = states_of(np.stack([middle - low, high - middle]).T)
+                is_one = (asked >> shift & 1).astype(bool)
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            states[row] = found.take(codes, axis=0)
+        return states
 
 
 def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,19 +139,27 @@ def bits_of(grams: np.ndarray) -> np.ndarray:
     return _BITS.take(_last_byte(grams), axis=0)
 
 
-def homes_of(grams: np.ndarray, slots: int) -> np.ndarray:
-    """By order and gram, the place in the table that the context hashes to."""
-    contexts = np.stack([grams >> 8 & (1 << 8 * order) - 1 | order << 56 for order in ORDERS])
-    return (mix(contexts) & slots - 1).astype(np.intp)
+def shortest_context(grams: np.ndarray) -> np.ndarray:
+    """The bytes in which all contexts of a gram end."""
+    return _events(grams, min(ORDERS)) >> 8
 
 
-def slots_of(homes: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The slot of each bit of each gram's last byte. All lie in the same 256 slots as the home."""
-    return homes[..., None] ^ _PREFIXES.take(_last_byte(grams), axis=0)
+def read_states(
+    states: np.ndarray, grams: np.ndarray, counted: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds by order, gram and bit, and the gate by gram and bit.
+
+    The gate is the bit's place and how well the longest context is known. For grams that were
+    `counted` one occurrence is taken off, lest the predictors have seen the answer.
+    """
+    if counted:
+        unit = np.where(bits_of(grams), 1, 256).astype(np.uint16)
+        states = np.where(states // unit % 256 > 0, states - unit, states)
+    return _LOG_ODDS.take(states), 8 * _CONFIDENCE.take(states[-1]) + np.arange(8)
 
 
 def states_of(counts: np.ndarray) -> np.ndarray:
-    """Slot states from rows of zeros and ones seen. Large counts are scaled down together."""
+    """States from rows of zeros and ones seen. Large counts are scaled down together."""
     scale = _MAX_COUNT / np.maximum(counts.max(axis=1, keepdims=True), _MAX_COUNT)
     zeros, ones = np.rint(counts * scale).astype(np.uint16).T
     return zeros << 8 | ones
@@ -136,9 +169,9 @@ def train_mixer(predictors: Predictors, grams: np.ndarray, counts: np.ndarray) -
     """One online pass of AdaGrad over counted grams, each weighing as often as it occurred."""
     mixer = Mixer.untrained()
     squares = [np.ones(parameters.shape) for parameters in mixer]
-    shares = counts / counts.mean()
+    shares, states = counts / counts.mean(), predictors.states(grams)
     for part in in_steps(len(grams), _TRAINING_BATCH):
-        inputs, gates = predictors.read(grams[part], counted=True)
+        inputs, gates = read_states(states[:, part], grams[part], counted=True)
         mixed, refined, cells = mixer.predict(inputs, gates, grams[part])
         bits, share = bits_of(grams[part]), shares[part, None]
         pulls = inputs * (share * (bits - _squash(mixed)))
@@ -153,21 +186,32 @@ def train_mixer(predictors: Predictors, grams: np.ndarray, counts: np.ndarray) -
     return mixer
 
 
+def mixed_log_odds(grams: np.ndarray, predictors: Predictors, mixer: Mixer) -> np.ndarray:
+    """By gram and bit, the log odds of a 1 that the mixer makes of the predictors' states."""
+    states, mixed = predictors.states(grams), np.empty((len(grams), 8), np.float32)
+    for part in in_steps(len(grams), GRAMS_PER_STEP):
+        inputs, gates = read_states(states[:, part], grams[part], counted=False)
+        mixed[part] = mixer.predict(inputs, gates, grams[part])[0]
+    return mixed
+
+
 def code_lengths(
-    texts: pa.Array, predictors: Predictors, mixer: Mixer
+    texts: pa.Array, distinct: np.ndarray, mixed: np.ndarray, mixer: Mixer
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text takes under the model, and the number of bytes they encode."""
+    """The bits that each text takes under the model, and the number of bytes they encode.
+
+    `distinct` must hold every gram of the texts, and `mixed` their `mixed_log_odds`.
+    """
     grams, offsets = grams_of(texts)
-    encoded = pa.array(grams).dictionary_encode()
+    codes = pc.index_in(grams, pa.array(distinct)).to_numpy()
     del grams
-    distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
     # Log odds in favour of the bit that came. The extra last row pads texts that have ended.
     opinions = np.zeros((2, len(distinct) + 1, 8), np.float32)
     for part in in_steps(len(distinct), GRAMS_PER_STEP):
         some = distinct[part]
-        mixed, refined, _ = mixer.predict(*predictors.read(some, counted=False), some)
-        opinions[:, part] = np.stack([mixed, refined]) * (2 * bits_of(some) - 1).astype(np.float32)
+        both = np.stack([mixed[part], mixer.refine(mixed[part], some)[0]])
+        opinions[:, part] = both * (2 * bits_of(some) - 1).astype(np.float32)
 
     lengths = np.diff(offsets)
     order, nats = np.argsort(-lengths), np.zeros(len(lengths))
@@ -208,6 +252,10 @@ def _read_online(
     return nats
 
 
+def _events(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams & (1 << 8 * (order + 1)) - 1
+
+
 def _last_byte(grams: np.ndarray) -> np.ndarray:
     return grams.astype(np.uint8)
 

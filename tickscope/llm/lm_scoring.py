@@ -1,96 +1,127 @@
-"""Scoring texts by how well language models of the corpus predict them."""
+"""Scoring texts by how well language models of the corpus predict them.
+
+The context-mixing model is a stored table of all distinct grams, which no process holds whole. It
+is sharded by the grams' shortest context, so one shard has all counts that a gram's prediction
+needs. Each block of texts asks the shards about its distinct grams, and is scored by their answers.
+"""
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickscope.llm.arrays import binary_array, flat_bytes, item_sums, mix, run_offsets
+from tickscope.llm.arrays import binary_array, changes, even_slices, flat_bytes, item_sums, mix
 from tickscope.llm.bundles import BUNDLE_COLUMNS, Sharding, bundled_records
 from tickscope.llm.context_mixing import (
-    GRAMS_PER_STEP,
     Mixer,
     Predictors,
-    bits_of,
     code_lengths,
     grams_of,
-    homes_of,
     in_steps,
-    slots_of,
-    states_of,
+    mixed_log_odds,
+    shortest_context,
     train_mixer,
 )
-from tickscope.llm.corpus import MEGABYTE, annotate, stored, text_blocks, whole_text
+from tickscope.llm.corpus import (
+    MEGABYTE,
+    packed,
+    release_memory,
+    stored,
+    stored_in_buckets,
+    text_blocks,
+    whole_text,
+)
 from tickscope.llm.word_table import index_words
 from tickscope.llm.words import lower_words
 
 _BLOCK_BYTES = 5 * MEGABYTE
 _BYTES_PER_SHARD = 32 * MEGABYTE
-# A gram brings about six slots into use, so this leaves five in six free.
-_SLOTS_PER_GRAM = 32
-_LEAST_TABLE_BITS, _STRIPE_SLOTS = 12, 1 << 19
+_GRAMS_PER_SHARD = 400_000
+# Blocks have most of their grams in common, so several are merged to ask for each just once.
+_BLOCKS_PER_LOOKUP = 4
+_RECORDS_PER_STEP = 400_000
 _BATCHES_PER_BUNDLE = 16
+_MAX_TASKS = 100_000
 _GRAM_COUNT = np.dtype([("gram", "<u8"), ("count", "<u4")])
-# An event is a context's home times 256, plus the byte that followed it.
-_EVENT_COUNT = np.dtype([("event", "<i8"), ("count", "<i8")])
+_GRAM_TOTAL = np.dtype([("gram", "<u8"), ("count", "<i8")])
+_QUESTION = np.dtype([("gram", "<u8"), ("block", "<i8")])
+_ANSWER = np.dtype([("gram", "<u8"), ("mixed", "<f4", 8)])
 _COUNT = np.dtype("<i8")
+_SCORE_COLUMNS = "log10_probability double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' table of slot states, and the mixer that was trained on top of it."""
+    """The stored table of each distinct `gram` and its `count`, and the mixer trained on it."""
 
-    states: np.ndarray
+    grams: DataFrame
     mixer: Mixer
 
 
-def train_mixing_model(docs: DataFrame, max_table_bits: int = 25) -> MixingModel:
+def train_mixing_model(docs: DataFrame) -> MixingModel:
     """Learn a context-mixing model from every byte of every text.
 
-    The corpus is reduced to its distinct grams and their counts, and all of them go into a table
-    of two-byte slots. The table grows with the number of grams. It is broadcast, so it is bounded
-    by `2 ** max_table_bits` slots, beyond which more and more contexts share theirs. Then each
-    shard of the grams trains a mixer online, and the mixers are averaged.
+    The corpus is reduced to its distinct grams and their counts, all of which are kept in the
+    shared folder until the process ends. Then each shard of the grams trains a mixer online, and
+    the mixers are averaged, each weighing as much as the bytes that its shard stands for.
 
     Null texts count as empty and repeated rows count again. No rows give a model of 8 bits a byte.
     """
     shards = Sharding.of(docs, _BYTES_PER_SHARD)
     grams = _count_grams(docs, shards)
-    table_bits = min((_SLOTS_PER_GRAM * grams.count()).bit_length(), max_table_bits)
-    states = _fill_table(grams, 1 << max(table_bits, _LEAST_TABLE_BITS))
-    shared = docs.sparkSession.sparkContext.broadcast(states)
+    shards, totals = _by_context(grams, shards)
 
     def train(shard: pa.Table) -> pa.Table:
-        values, counts = shard["gram"].to_numpy().view(np.uint64), shard["count"].to_numpy()
-        order = np.argsort(mix(values))
-        vector = train_mixer(Predictors(shared.value), values[order], counts[order]).to_vector()
-        return pa.table({"parameter": np.arange(len(vector)), "value": vector})
-
-    mixers = shards.grouped(grams).applyInArrow(train, "parameter long, value double")
-    average = mixers.groupBy("parameter").avg("value").toArrow().sort_by("parameter")[1]
-    shared.destroy()
+        records = bundled_records(shard, _GRAM_TOTAL)
+        order = np.argsort(mix(records["gram"]))
+        values, counts = records["gram"][order], records["count"][order]
+        vector = train_mixer(Predictors(values, counts), values, counts).to_vector()
+        weight = np.full(len(vector), counts.sum())
+        return pa.table({"parameter": np.arange(len(vector)), "value": vector, "weight": weight})
+
+    mixers = shards.grouped(totals).applyInArrow(train, "parameter long, value double, weight long")
+    mean = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
+    average = mixers.groupBy("parameter").agg(mean).toArrow().sort_by("parameter")[1]
     mixer = Mixer.from_vector(average.to_numpy()) if len(average) else Mixer.untrained()
-    return MixingModel(states, mixer)
+    return MixingModel(grams, mixer)
 
 
-def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: MixingModel, keep_text: bool = True) -> DataFrame:
     """Add each whole text's `log10_probability` under the model, and its `bits_per_byte`.
 
     A text is read as its lower-cased words and an end mark; a null or empty one is the mark alone.
     What the model learns while reading a text is forgotten before the next, so equal texts score
-    alike. All rows and other columns stay, whatever the ids; those two are replaced.
+    alike. All rows and other columns stay, whatever the ids; those two are replaced. Without
+    `keep_text` the result lacks `text`, which saves storing a second copy of it.
     """
-    shared, mixer = docs.sparkSession.sparkContext.broadcast(model.states), model.mixer
+    added, mixer = StructType.fromDDL(_SCORE_COLUMNS), model.mixer
+    carried = docs.drop(*added.names) if keep_text else docs.drop(*added.names, "text")
+    shards = Sharding.of(docs, _BYTES_PER_SHARD)
+    buckets = min(2 * shards.count, _MAX_TASKS)
+    rows = docs.select(packed(carried.columns).alias("row"), whole_text().alias("text"))
+    blocks = stored_in_buckets(_numbered_blocks(rows.coalesce(shards.count)), buckets, "block")
+    schema = StructType([blocks.schema["row"], *added])
+    arrow_schema = to_arrow_schema(schema)
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        bits, lengths = code_lengths(texts, Predictors(shared.value), mixer)
-        return [-math.log10(2) * bits, bits / lengths]
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known, scored = bundled_records(answers, _ANSWER), []
+        for part in _parts_of(block):
+            bits, lengths = code_lengths(part["text"], known["gram"], known["mixed"], mixer)
+            columns = [part["row"], -math.log10(2) * bits, bits / lengths]
+            scored.append(pa.record_batch(columns, arrow_schema))
+        return pa.Table.from_batches(scored)
 
-    return annotate(docs, score, "log10_probability double, bits_per_byte double", _BLOCK_BYTES)
+    answers = _look_up(blocks, model, shards).repartition(buckets, "block").groupBy("block")
+    scores = blocks.groupBy("block").cogroup(answers).applyInArrow(score, schema)
+    return scores.select("row.*", *added.names)
 
 
 def unigram_scores(docs: DataFrame, learn_from: Column, carried: list[Column]) -> DataFrame:
@@ -122,7 +153,7 @@ def unigram_scores(docs: DataFrame, learn_from: Column, carried: list[Column]) -
 
 
 def _count_grams(docs: DataFrame, shards: Sharding) -> DataFrame:
-    """Each distinct `gram` of the corpus, its `count` and its `shard`."""
+    """Each distinct `gram` of the corpus and its `count`."""
 
     def count_in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -135,44 +166,85 @@ def _count_grams(docs: DataFrame, shards: Sharding) -> DataFrame:
         records = bundled_records(shard, _GRAM_COUNT)
         columns = {name: records[name].astype(np.int64) for name in _GRAM_COUNT.names}
         sums = pa.table(columns).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-        number = pa.repeat(shard["shard"][0], len(sums))
-        return pa.table({"shard": number, "gram": sums["gram"], "count": sums["count_sum"]})
+        return pa.table({"gram": sums["gram"], "count": sums["count_sum"]})
 
     blocks = docs.select(whole_text().alias("text")).mapInArrow(count_in_blocks, BUNDLE_COLUMNS)
     by_shard = shards.grouped(shards.refined(blocks, _GRAM_COUNT))
-    return stored(by_shard.applyInArrow(add_up, "shard int, gram long, count long"))
+    return stored(by_shard.applyInArrow(add_up, "gram long, count long"))
 
 
-def _fill_table(grams: DataFrame, slots: int) -> np.ndarray:
-    """Count the bits of all grams by slot. A task holds the counters of one stripe at a time."""
-    width = min(slots, _STRIPE_SLOTS)
-    stripes = Sharding(count=slots // width, fan_out=slots // width)
+def _by_context(grams: DataFrame, least: Sharding) -> tuple[Sharding, DataFrame]:
+    """As many shards as the grams need, and the grams with their counts in bundles for those."""
+    shards = replace(least, count=max(least.count, -(-grams.count() // _GRAMS_PER_SHARD)))
 
     def address(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BUNDLE)):
-            values, counts = block["gram"].to_numpy(), block["count"].to_numpy()
-            events = (homes_of(values.view(np.uint64), slots) << 8 | values & 255).ravel()
-            order = np.argsort(events)
-            runs = run_offsets(events[order])
-            records = np.empty(len(runs) - 1, _EVENT_COUNT)
-            records["event"] = events[order[runs[:-1]]]
-            records["count"] = item_sums(counts[order % len(counts)], runs, np.int64)
-            yield stripes.bundle((records["event"] >> 8) // width, records)
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2 * width, _COUNT)
+            records = np.empty(len(block), _GRAM_TOTAL)
+            records["gram"], records["count"] = block["gram"].to_numpy(), block["count"].to_numpy()
+            yield _bundled_by_context(records, shards)
+
+    return shards, shards.refined(grams.mapInArrow(address, BUNDLE_COLUMNS), _GRAM_TOTAL)
+
+
+def _bundled_by_context(records: np.ndarray, shards: Sharding) -> pa.RecordBatch:
+    return shards.bundle(mix(shortest_context(records["gram"])) % shards.count, records)
+
+
+def _numbered_blocks(rows: DataFrame) -> DataFrame:
+    """Add the number of the `block` of texts with which each row looks up its grams."""
+    block_bytes = _BLOCKS_PER_LOOKUP * _BLOCK_BYTES
+
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_block = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(text_blocks(batches, block_bytes), first_block):
+            for part in even_slices(flat_bytes(block["text"])[1], _BLOCK_BYTES):
+                yield block[part].append_column("block", pa.repeat(number, len(block[part])))
+
+    return rows.mapInArrow(numbered, StructType([*rows.schema]).add("block", "long"))
+
+
+def _parts_of(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A block's rows, few enough at a time to hold a gram for each of their bytes."""
+    return text_blocks(block.to_batches(), _BLOCK_BYTES)
+
+
+def _look_up(blocks: DataFrame, model: MixingModel, least: Sharding) -> DataFrame:
+    """For each `block`, bundled `records` of its distinct grams and their mixed log odds."""
+    (shards, totals), mixer = _by_context(model.grams, least), model.mixer
+
+    def ask(block: pa.Table) -> pa.Table:
+        distinct = np.empty(0, np.uint64)
+        for part in _parts_of(block):
+            distinct = np.append(distinct, grams_of(part["text"])[0])
+            distinct.sort()
+            distinct = distinct[changes(distinct)]
+        records = np.empty(len(distinct), _QUESTION)
+        records["gram"], records["block"] = distinct, block["block"][0].as_py()
+        return pa.table(_bundled_by_context(records, shards))
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, predictors = [np.empty(0, _GRAM_TOTAL)], None
         for batch in batches:
-            records = bundled_records(batch, _EVENT_COUNT)
-            for part in in_steps(len(records), GRAMS_PER_STEP):
-                events, counts = records["event"][part], records["count"][part]
-                cells = 2 * slots_of((events >> 8) % width, events) + bits_of(events)
-                np.add.at(counters, cells.ravel(), counts.repeat(8))
-        cells = states_of(counters.reshape(-1, 2)).tobytes()
-        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [cells]})
-
-    bundles = grams.select("gram", "count").mapInArrow(address, BUNDLE_COLUMNS)
-    filled = stripes.grouped(bundles).applyInArrow(add_up, "stripe long, cells binary")
-    states = np.zeros((stripes.count, width), np.uint16)
-    for stripe, cells in filled.collect():
-        states[stripe] = np.frombuffer(cells, np.uint16)
-    return states.ravel()
+            first_question = batch["is_question"].false_count
+            if first_question:
+                held.append(bundled_records(batch[:first_question], _GRAM_TOTAL))
+            if first_question == len(batch):
+                continue
+            if predictors is None:
+                known = np.concatenate(held)
+                predictors = Predictors(known["gram"], known["count"])
+            asked = bundled_records(batch[first_question:], _QUESTION)
+            for part in in_steps(len(asked), _RECORDS_PER_STEP):
+                distinct, codes = np.unique(asked["gram"][part], return_inverse=True)
+                records = np.empty(len(distinct), _ANSWER)
+                records["gram"] = distinct
+                records["mixed"] = mixed_log_odds(distinct, predictors, mixer)
+                yield shards.bundle(asked["block"][part], records.take(codes))
+
+    questions = blocks.select("block", "text").groupBy("block").applyInArrow(ask, BUNDLE_COLUMNS)
+    questions = shards.refined(questions, _QUESTION).withColumn("is_question", F.lit(True))
+    both = questions.unionByName(totals.withColumn("is_question", F.lit(False)))
+    # A task gets its counts first, so the questions can stream past them, however many there are.
+    dealt = both.repartitionById(min(shards.count, _MAX_TASKS), F.col("shard").cast("int"))
+    answers = dealt.sortWithinPartitions("is_question").mapInArrow(answer, BUNDLE_COLUMNS)
+    return shards.refined(answers, _ANSWER).select(F.col("shard").alias("block"), "records")

@@ -59,8 +59,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by unigrams, a seventh held out."""
     docs, held_out = load_table(spark, data_dir, "documents"), is_held_out(folds=7)
     model = lm_scoring.train_mixing_model(docs.where(~held_out))
-    scores = lm_scoring.score_texts(docs.select(*document_key(), "text"), model)
-    scores = stored(scores.drop("text").dropDuplicates(DOCUMENT_KEY))
+    scores = lm_scoring.score_texts(docs.select(*document_key(), "text"), model, keep_text=False)
+    scores = stored(scores.dropDuplicates(DOCUMENT_KEY))
     carried = [*document_key(), F.col("doc_id"), held_out.alias("held_out")]
     baseline = lm_scoring.unigram_scores(docs, ~held_out, carried)
     both = baseline.join(scores, DOCUMENT_KEY).drop(*DOCUMENT_KEY)
