@@ -41,6 +41,33 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert toxicity.score_toxicity(docs, model).first().toxic_windows == 1
 
 
+def test_a_toxic_passage_is_not_diluted_by_a_long_text(spark, tmp_path):
+    # The longest ordinary texts have a stray insult, which teaches that length excuses hits.
+    strays = [(n, f"{prose(n, 550)} {INSULTS[n % 4]}") for n in range(600, 640)]
+    labelled = [example(n) for n in range(600)] + strays
+    labels = [(n, int(n < 600 and n % 5 == 0)) for n, _ in labelled]
+    filler = prose(1, 20_000)
+    passage = " ".join(f"{prose(n, 15)} {INSULTS[n % 4]}" for n in range(5))
+    texts = [passage, f"{filler} {passage}", f"{passage} {filler}", filler]
+    docs = documents(spark, [*labelled, *enumerate(texts, 1000)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+
+    result = queries.toxicity_scores(spark, str(tmp_path)).where("doc_id >= 1000")
+    assert tuples(result, "doc_id", "predicted") == [(1000, 1), (1001, 1), (1002, 1), (1003, 0)]
+
+
+def test_the_ends_of_long_training_texts_are_learned_from(spark):
+    def text(seed):
+        return f"{prose(seed, 4_000)} {' '.join(INSULTS) if seed % 2 else ''}"
+
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], LABELS)
+    docs = documents(spark, [(n, text(n)) for n in range(64)])
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    scores = tuples(scored.where("doc_id >= 60"), "doc_id", "toxicity")
+    assert [score >= 0.3 for _, score in scores] == [False, True, False, True]
+
+
 def test_odd_rows_stay_and_are_not_toxic(odd_docs, no_docs, model):
     scores = [row.toxicity for row in toxicity.score_toxicity(odd_docs, model).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.3 for score in scores)

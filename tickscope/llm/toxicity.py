@@ -21,6 +21,7 @@ from tickscope.llm.minhash import shingle_sets
 from tickscope.llm.words import Words, letter_words
 
 WINDOW_WORDS = 16
+STRETCH_WINDOWS = 20
 
 _CODE_BYTES = 8
 _EVERYDAY_WORDS, _CLASS_WORDS = 1_000, 4_000
@@ -31,6 +32,8 @@ _FOLDS = 4
 _THRESHOLDS = (2, 3, 4, 6, 9)
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 _SKETCH_SHINGLES = 16
+# No string in Spark is longer, so a sample of this length holds whole texts.
+_ANY_LENGTH = 2**31 - 1
 # Zstandard stores a block raw unless it saves several bytes, which this run always does.
 _PADDING = bytes(24)
 
@@ -39,8 +42,9 @@ _PADDING = bytes(24)
 class ToxicityModel:
     """The ordinary and the toxic dictionary, and how their compression lengths become a score.
 
-    A window is a hit if the toxic dictionary saves `threshold` bytes or more. `weights` belong to
-    a logistic curve over a text's hits and windows.
+    A window is a hit if the toxic dictionary saves `threshold` bytes or more. The two rows of
+    `weights` are logistic curves over hits and windows: those of the whole text, and those of its
+    densest stretch. The higher curve counts, so ordinary text cannot dilute a toxic passage.
     """
 
     dictionaries: tuple[bytes, bytes]
@@ -49,11 +53,11 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_chars: int = 4_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6_000
 ) -> ToxicityModel:
-    """Learn from excerpts of at most `max_documents` texts that `labels` marks `toxic` or not.
+    """Learn from at most `max_documents` whole texts that `labels` marks `toxic` or not.
 
-    The bar for significant words, the threshold and the curve are calibrated on texts that were
+    The bar for significant words, the threshold and the curves are calibrated on texts that were
     left out of the dictionaries in turn, weighted back to the share of toxic labels.
 
     Null ids and labels are skipped, an id with both labels is toxic, and copies and near copies
@@ -65,12 +69,12 @@ def train_toxicity_model(
     prior = np.clip(labels.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0, 1e-6, 1 - 1e-6)
     drawn = lowest_draws(labels.withColumn("draw", F.xxhash64("doc_id")), max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    is_toxic, texts = collect_sample(labelled, max_documents, max_chars)
+    is_toxic, texts = collect_sample(labelled, max_documents, _ANY_LENGTH)
 
     unlike = _unlike_earlier(texts)
     is_toxic, words = np.array(is_toxic, bool)[unlike], letter_words(texts.filter(unlike))
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel((_PADDING, _PADDING), 1, np.log([prior / (1 - prior), 1, 1, 1]))
+        return ToxicityModel((_PADDING, _PADDING), 1, np.log([[prior / (1 - prior), 1, 1, 1]] * 2))
 
     windows, offsets = _windows(words)
     fold_of = np.argsort(np.argsort(is_toxic, kind="stable")) % _FOLDS
@@ -82,7 +86,7 @@ def train_toxicity_model(
 
     importance = np.where(is_toxic, prior / is_toxic.mean(), (1 - prior) / (1 - is_toxic.mean()))
     curves = {
-        (bar, least): _fit_curve(_features(savings[bar] >= least, offsets), is_toxic, importance)
+        (bar, least): _fit_curves(_features(savings[bar] >= least, offsets), is_toxic, importance)
         for bar, least in product(_EVIDENCE_BARS, _THRESHOLDS)
     }
     (bar, threshold), (_, weights) = min(curves.items(), key=lambda curve: curve[1][0])
@@ -91,7 +95,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`, the probability that the whole text is toxic, and its `toxic_windows`.
+    """Add `toxicity`, the probability that the text or a passage is toxic, and `toxic_windows`.
 
     A text that is null or has no letter has no windows and is scored as such. All rows and other
     columns stay, whatever the ids; those two are replaced.
@@ -100,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> list[np.ndarray]:
         windows, offsets = _windows(letter_words(texts))
         is_hit = _savings(windows, model.dictionaries) >= model.threshold
-        chances = _logistic((_features(is_hit, offsets) * model.weights).sum(axis=1))
+        chances = _logistic(_log_odds(_features(is_hit, offsets), model.weights))
         return [chances, item_sums(is_hit, offsets, np.int64)]
 
     return annotate(docs, score, "toxicity double, toxic_windows long")
@@ -171,15 +175,38 @@ def _savings(windows: list[bytes], dictionaries: tuple[bytes, ...]) -> np.ndarra
 
 
 def _features(is_hit: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    hits, windows = item_sums(is_hit, offsets, np.int64), np.diff(offsets)
+    """The curves' inputs by text: first for the whole texts, then for their densest stretches."""
+    lengths = np.diff(offsets)
+    hits = np.stack([item_sums(is_hit, offsets, np.int64), _densest_hits(is_hit, offsets)])
+    windows = np.stack([lengths, np.minimum(lengths, STRETCH_WINDOWS)])
     density = np.sqrt(hits / (windows + 2))
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.log1p(windows), 4 * density])
+    return np.stack([np.ones(hits.shape), np.log1p(hits), np.log1p(windows), 4 * density], axis=2)
 
 
-def _fit_curve(
+def _densest_hits(is_hit: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the most hits in any `STRETCH_WINDOWS` consecutive windows of it."""
+    starts, texts = np.flatnonzero(is_hit), owners(offsets)[is_hit]
+    ends = np.minimum(starts + STRETCH_WINDOWS, offsets[texts + 1])
+    most = np.zeros(len(offsets) - 1, np.int64)
+    np.maximum.at(most, texts, starts.searchsorted(ends) - np.arange(len(starts)))
+    return most
+
+
+def _log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (features * weights[:, None]).sum(axis=2).max(axis=0)
+
+
+def _fit_curves(
     features: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a ridge logistic regression, by damped Newton steps."""
+    """The loss of the score that both curves give together, and their weights."""
+    weights = np.stack([_fit_curve(inputs, is_toxic, importance) for inputs in features])
+    margins = np.where(is_toxic, 1, -1) * _log_odds(features, weights)
+    return float(importance @ np.logaddexp(0, -margins)), weights
+
+
+def _fit_curve(features: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """The weights of a ridge logistic regression, by damped Newton steps."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(features @ weights)
@@ -187,8 +214,7 @@ def _fit_curve(
         curvature = features.T * (importance * chances * (1 - chances)) @ features
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
         weights += step / max(1.0, np.abs(step).max())
-    margins = np.where(is_toxic, 1, -1) * (features @ weights)
-    return float(importance @ np.logaddexp(0, -margins)), weights
+    return weights
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
