@@ -4,7 +4,10 @@ Most symbols are quiet and are cheapest to handle whole, while a few can hold a
 Operators count their groups first and give the large ones a plan that spreads them out.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickscope.sources.scratch import broadcast_or_store, materialize
+from tickscope.sources.scratch import MAX_LOOKUP_ROWS, broadcast_or_store, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tickscope.maxGroupRows"
+ROWS_PER_TASK_SETTING = "spark.tickscope.rowsPerTask"
 GROUP_ROWS = "_group_rows"
 
 _DEFAULT_MAX_GROUP_ROWS = 250_000
+_DEFAULT_ROWS_PER_TASK = 500_000
 _CHUNK_ROWS = 50_000
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray]
@@ -30,6 +35,56 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to sort so many rows in memory."""
+    return math.ceil(
+        row_count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    )
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by `keys` into enough partitions for the `row_count` rows that are sorted there.
+
+    Spark sizes partitions by their compressed bytes and never makes more than it was configured
+    to, so left to itself it lets a task's sort grow with the table.
+    """
+    tasks = tasks_for(rows.sparkSession, row_count)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+@dataclass(frozen=True)
+class Census:
+    """What `large_groups` finds, and how many rows the small and the large groups have in all."""
+
+    large: DataFrame | None
+    small_rows: int
+    large_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Count the groups in one scan."""
+        spark = rows.sparkSession
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+        is_large = F.col(GROUP_ROWS) > max_group_rows(spark)
+        # All small groups share one row.
+        summary = sizes.groupBy(
+            is_large.alias("_is_large"), *(F.when(is_large, F.col(key)).alias(key) for key in keys)
+        ).agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS))
+        head = summary.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+        stored = materialize(summary) if head.num_rows > MAX_LOOKUP_ROWS else None
+        if stored is not None:
+            head = stored.groupBy("_is_large").agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS)).toArrow()
+        large_rows = sum(head.filter(head["_is_large"])[GROUP_ROWS].to_pylist())
+        small_rows = sum(head[GROUP_ROWS].to_pylist()) - large_rows
+        if not large_rows:
+            return cls(None, small_rows, 0)
+        if stored is None:
+            stored = F.broadcast(spark.createDataFrame(head, summary.schema))
+        return cls(stored.where("_is_large").drop("_is_large"), small_rows, large_rows)
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys and `GROUP_ROWS` of the groups too large for one task, or None if all fit."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))

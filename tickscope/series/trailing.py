@@ -3,25 +3,37 @@
 Spark evaluates a sliding frame afresh for every row. Instead, time is divided into blocks as long
 as the span. A row's span is then the end of the previous block plus the start of its own, which
 are two running aggregates. Rows are shuffled once, in stretches of several blocks.
+
+A crowded stretch is dealt into lanes by short cells of time, such that cells one span apart share a
+lane. A row's span is then the end of one cell of its lane, the start of its own, and the whole
+cells between them, which come from a small table. These rows too are shuffled only once.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.barrier import computed_once
 from tickscope.functions.times import micros, shift, slot_number
-from tickscope.series.folds import FoldFactory
-from tickscope.series.groups import split_by_size
+from tickscope.series.folds import Fold, FoldFactory
+from tickscope.series.groups import GROUP_ROWS, Census, large_groups, max_group_rows, spread
 from tickscope.series.ordered import Series
+from tickscope.sources.scratch import materialize
 
 STRETCH = "_stretch"
 SPAN = "_span_micros"
 
 # Neighbouring stretches overlap by one span, so one row in this many is shuffled twice.
 _SPANS_PER_STRETCH = 12
+# Rows come unevenly, so a lane is planned for only this share of what a task may be given.
+_LANE_FILL = 0.25
+# Lanes grow with the data so that there are never many more cells than this to broadcast.
+_MAX_CELLS = 500_000
 
 Aggregates = Mapping[str, tuple[FoldFactory, Column]]
 
@@ -51,36 +63,128 @@ def with_trailing(
     `aggregates` maps new column names to a fold and the value to fold. With `strict`, rows at the
     very same time are left out.
     """
-    by_stretch = (*keys, STRETCH)
-    by_block, order = (*by_stretch, SPAN, "_block"), ("_instant",)
-    small, large = split_by_size(with_stretches(rows, time_column, max(spans)), by_stretch)
+    by_stretch, lengths = [*keys, STRETCH], sorted({micros(span) for span in spans})
+    instant = F.unix_micros(time_column)
+    small = stretched = with_stretches(rows, time_column, max(spans))
+    census, parts = Census.of(stretched, by_stretch), []
+    if census.large is not None:
+        small = stretched.join(census.large, by_stretch, "left_anti")
+        laned = _in_lanes(stretched, census, by_stretch, instant, lengths)
+        bursts = large_groups(laned, [*by_stretch, "_lane"])
+        if bursts is not None:
+            # Cells cannot divide a burst, so its stretch is cut wherever its rows lie.
+            blocks = _in_blocks(laned.join(bursts, by_stretch, "left_semi"), instant, lengths)
+            series = Series.of(blocks, [*by_stretch, SPAN, "_block"], ["_instant"])
+            parts.append(_fold_blocks(series, aggregates, strict))
+            laned = laned.join(bursts, by_stretch, "left_anti")
+        if bursts is None or not laned.isEmpty():
+            size = census.large_rows * len(lengths)
+            parts.append(_fold_lanes(laned, size, by_stretch, instant, lengths, aggregates, strict))
+
+    small = spread(small, by_stretch, census.small_rows * len(lengths))
+    blocks = _in_blocks(small, instant, lengths)
+    parts.append(_fold_blocks(_uncut(blocks, by_stretch), aggregates, strict))
+    is_own_stretch = F.col(STRETCH) == stretch_of(time_column, max(spans))
+    columns = [*rows.columns, SPAN, *aggregates]
+    return reduce(DataFrame.union, (part.where(is_own_stretch).select(*columns) for part in parts))
 
-    blocks = _in_blocks(small.repartition(*by_stretch), time_column, spans)
-    result = _fold_blocks(Series(blocks, by_block, order, has_cuts=False), aggregates, strict)
-    if large is not None:
-        # A crowded stretch is shuffled block by block, and a crowded block is cut further.
-        series = Series.of(_in_blocks(large, time_column, spans), by_block, order)
-        result = result.unionByName(_fold_blocks(series, aggregates, strict))
 
-    is_own_stretch = F.col(STRETCH) == stretch_of(time_column, max(spans))
-    return result.where(is_own_stretch).select(*rows.columns, SPAN, *aggregates)
+def _in_lanes(
+    rows: DataFrame, census: Census, keys: Sequence[str], instant: Column, lengths: Sequence[int]
+) -> DataFrame:
+    """The stored rows of the crowded stretches, each with its `_lane` among the `_lanes`.
+
+    Every span is a whole number of periods, and every period has one cell for each lane.
+    """
+    period = math.gcd(*lengths)
+    cells_per_lane = len(lengths) * _SPANS_PER_STRETCH * max(lengths) / period
+    lane_rows = max(
+        _LANE_FILL * max_group_rows(rows.sparkSession),
+        census.large_rows * cells_per_lane / _MAX_CELLS,
+    )
+    lanes = F.least(F.ceil(F.col(GROUP_ROWS) / lane_rows), F.lit(period)).alias("_lanes")
+    crowded = materialize(rows.join(census.large, list(keys)).select(*rows.columns, lanes))
+    lane = _floor_div(F.pmod(instant, period) * F.col("_lanes"), period)
+    return crowded.withColumn("_lane", lane)
 
 
-def _in_blocks(rows: DataFrame, time_column: str, spans: Sequence[timedelta]) -> DataFrame:
-    """Every row twice per span: in its own block, and one span later as that block's history."""
+def _fold_lanes(
+    rows: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    instant: Column,
+    lengths: Sequence[int],
+    aggregates: Aggregates,
+    strict: bool,
+) -> DataFrame:
+    """Fold both ends of each row's span within its lane, and add the whole cells between them."""
+    period, by_lane = math.gcd(*lengths), [*keys, "_lane"]
+    start = (instant - F.pmod(instant, period)).alias("_start")
+    cells = rows.groupBy(*by_lane, "_lanes", start).agg(
+        *(
+            fold_of(value).of_rows(None).alias(f"_cell_{name}")
+            for name, (fold_of, value) in aggregates.items()
+        )
+    )
+    of_cells = {
+        f"_between_{name}": (partial(_fold_of_parts, fold_of(value)), F.col(f"_cell_{name}"))
+        for name, (fold_of, value) in aggregates.items()
+    }
+    number = _floor_div(F.col("_start"), period) * F.col("_lanes") + F.col("_lane")
+    reach = _floor_div(F.col(SPAN), period) * F.col("_lanes") - 1
+    runs = _uncut(_in_blocks(cells, number, lengths, reach, reach), keys)
+    between = materialize(
+        _fold_blocks(runs, of_cells, strict=True).select(
+            *by_lane, SPAN, F.col("_start").alias("_block"), *of_cells
+        )
+    )
+
+    blocks = _in_blocks(spread(rows, by_lane, size), instant, lengths, block=F.lit(period))
+    ends = _fold_blocks(_uncut(blocks, by_lane), aggregates, strict)
+    result = ends.join(F.broadcast(between), [*by_lane, SPAN, "_block"], "left")
+    for name, (fold_of, value) in aggregates.items():
+        total = fold_of(value).combine(F.col(name), F.col(f"_between_{name}"))
+        result = result.withColumn(name, computed_once(total))
+    return result
+
+
+def _fold_of_parts(fold: Fold, part: Column) -> Fold:
+    """`fold` for rows that each hold one of its results as `part`."""
+    return replace(fold, of_rows=partial(fold.of_parts, part))
+
+
+def _floor_div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+
+
+def _in_blocks(
+    rows: DataFrame,
+    instant: Column,
+    lengths: Sequence[int],
+    reach: Column | None = None,
+    block: Column | str = SPAN,
+) -> DataFrame:
+    """Every row twice per span: in its own block, and `reach` later as that block's history.
+
+    The reach and the length of a `block` are the span by default.
+    """
     roles = [
-        F.struct(F.lit(micros(span)).cast("long").alias(SPAN), F.lit(later).alias("_is_history"))
-        for span in sorted(set(spans))
+        F.struct(F.lit(length).cast("long").alias(SPAN), F.lit(later).alias("_is_history"))
+        for length in lengths
         for later in (False, True)
     ]
-    delay = F.when(F.col("_is_history"), F.col(SPAN)).otherwise(0)
+    delay = F.when(F.col("_is_history"), F.col(SPAN) if reach is None else reach).otherwise(0)
     return (
         rows.select("*", F.inline(F.array(*roles)))
-        .withColumn("_instant", F.unix_micros(time_column) + delay)
-        .withColumn("_block", F.col("_instant") - F.pmod("_instant", SPAN))
+        .withColumn("_instant", instant + delay)
+        .withColumn("_block", F.col("_instant") - F.pmod("_instant", block))
     )
 
 
+def _uncut(blocks: DataFrame, keys: Sequence[str]) -> Series:
+    return Series(blocks, (*keys, SPAN, "_block"), ("_instant",), has_cuts=False)
+
+
 def _fold_blocks(series: Series, aggregates: Aggregates, strict: bool) -> DataFrame:
     is_history = F.col("_is_history")
     for name, (fold_of, value) in aggregates.items():
