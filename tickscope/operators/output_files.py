@@ -51,21 +51,18 @@ def parse_output_files(files: DataFrame) -> DataFrame:
     Columns are matched by each file's header, and those it lacks are null. A line with more
     fields than the header shows that the file is damaged, so the whole file is skipped.
     """
+    places = [_place(name).alias(name) for name in CSV_HEADER]
     lines = (
         _with_lines(files.where(is_csv()))
         .where(~_has_wide_line())
-        .select("file_name", "_header", F.explode("_lines").alias("_line"))
+        .select("file_name", "_lines", *places)
+        .select("file_name", *CSV_HEADER, F.explode("_lines").alias("_line"))
     )
-    line = F.col("_line")
-    return clean_scored(
-        lines.select(
-            "file_name",
-            _field(line, "symbol").alias("symbol"),
-            _field(line, "timestamp").alias("time_text"),
-            _field(line, "is_anomaly").alias("is_anomaly"),
-            *(parse_number(_field(line, name)).alias(name) for name in ("price", *STATISTICS)),
-        )
+    texts = lines.select(
+        "file_name", *(_field_at(F.col("_line"), F.col(name)).alias(name) for name in CSV_HEADER)
     )
+    numbers = {name: parse_number(F.col(name)) for name in ("price", *STATISTICS)}
+    return clean_scored(texts.withColumns(numbers).withColumnRenamed("timestamp", "time_text"))
 
 
 def audit_output_files(files: DataFrame) -> DataFrame:
@@ -118,6 +115,13 @@ def _has_wide_line() -> Column:
 
 def _field(line: Column, name: str) -> Column:
     """The field of `line` under the header `name`; null if absent or empty."""
-    index = F.array_position("_header", name).cast("int") - 1
-    value = F.get(line, index)
+    return _field_at(line, _place(name))
+
+
+def _place(name: str) -> Column:
+    return F.array_position("_header", name).cast("int") - 1
+
+
+def _field_at(line: Column, place: Column) -> Column:
+    value = F.get(line, place)
     return F.when(value != "", value)
