@@ -8,6 +8,7 @@ from tickscope.functions.times import MINUTE, micros
 from tickscope.operators.correlation import slot_prices, slot_returns
 from tickscope.operators.ticks import has_symbol
 from tickscope.operators.watchlists import watched_symbols
+from tickscope.series.groups import spread, tasks_for
 from tickscope.series.quantiles import medians
 from tickscope.sources.scratch import lookup_table, materialize
 
@@ -15,6 +16,8 @@ from tickscope.sources.scratch import lookup_table, materialize
 _MAX_RETURN = 0.1
 # A series whose deviation is not above this counts as flat.
 _FLAT = 1e-6
+# In an array, about so many losses take the bytes of one row.
+_LOSSES_PER_ROW = 10
 
 
 def market_adjusted_moves(
@@ -84,33 +87,56 @@ def watchlist_risk(history: DataFrame, watchlists: DataFrame, one_day_in: int =
     """Value at risk and expected shortfall of each watchlist, held in equal parts.
 
     They are the least and the mean of the worst `one_day_in` of its daily losses, and null for a
-    list whose symbols have none. Prices are reduced to one per day before they meet the lists.
+    list whose symbols have none. Lists are dealt into buckets, and a symbol's losses travel as one
+    row to each bucket that holds it. The rows per list, symbol and day are never shuffled.
     """
-    losses = materialize(daily_losses(history))
+    # The calendar bounds a symbol's days, and a list's.
+    series = materialize(
+        daily_losses(history)
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("trade_date", "loss")).alias("days"))
+        .select("symbol", "days.trade_date", "days.loss", F.size("days").alias("day_count"))
+    )
     held = watched_symbols(watchlists).drop("viewed_at")
-    sizes = held.join(losses.select("symbol").distinct(), "symbol").groupBy("watchlist_id").count()
-    # The calendar bounds a list's days.
+    sizes = materialize(
+        held.join(series.select("symbol", "day_count"), "symbol")
+        .groupBy("watchlist_id")
+        .agg(F.count("*").alias("symbol_count"), F.sum("day_count").alias("loss_count"))
+    )
+    loss_count = sizes.agg(F.sum("loss_count")).first()[0] or 1
+    bucket = F.pmod(F.xxhash64("watchlist_id"), tasks_for(history.sparkSession, loss_count))
+    holders = held.groupBy(bucket.alias("bucket"), "symbol").agg(
+        F.collect_list("watchlist_id").alias("holders")
+    )
+    # The join multiplies its bytes, so it too needs tasks in proportion to its output.
+    holders = spread(holders, ["symbol"], loss_count // _LOSSES_PER_ROW)
     days = (
-        held.join(losses, "symbol")
-        .groupBy("watchlist_id", "trade_date")
+        spread(holders.join(series.drop("day_count"), "symbol"), ["bucket"], loss_count)
+        .select("bucket", "holders", F.inline(F.arrays_zip("trade_date", "loss")))
+        .select("bucket", "trade_date", "loss", F.explode("holders").alias("watchlist_id"))
+        .groupBy("bucket", "watchlist_id", "trade_date")
         .agg(F.avg("loss").alias("loss"))
-        .groupBy("watchlist_id")
+        .groupBy("bucket", "watchlist_id")
         .agg(F.sort_array(F.collect_list("loss"), asc=False).alias("losses"))
     )
-    day_count = F.zeroifnull(F.array_size("losses")).cast("long")
+    day_count = F.array_size("losses").cast("long")
     tail_days = F.ceil(day_count / one_day_in).cast("int")
     tail = F.slice("losses", 1, tail_days)
+    tail_sum = F.reduce(tail, F.lit(0.0), lambda a, b: a + b)
+    risks = days.select(
+        "watchlist_id",
+        day_count.alias("day_count"),
+        F.array_min(tail).alias("value_at_risk"),
+        F.try_divide(tail_sum, tail_days).alias("expected_shortfall"),
+    )
     return (
         watchlists.join(sizes, "watchlist_id", "left")
-        .join(days, "watchlist_id", "left")
+        .join(risks, "watchlist_id", "left")
         .select(
             "watchlist_id",
-            F.zeroifnull("count").alias("symbol_count"),
-            day_count.alias("day_count"),
-            F.array_min(tail).alias("value_at_risk"),
-            F.try_divide(F.reduce(tail, F.lit(0.0), lambda a, b: a + b), tail_days).alias(
-                "expected_shortfall"
-            ),
+            *(F.zeroifnull(name).alias(name) for name in ("symbol_count", "day_count")),
+            "value_at_risk",
+            "expected_shortfall",
         )
     )
 
