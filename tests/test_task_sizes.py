@@ -12,6 +12,7 @@ from tickscope.session import session_settings
 # Per query: the table that it sorts, and in how many stages.
 SORTS = {
     "missed_spike_reasons": ("ticks", 1),
+    "anomaly_aftermath": ("ticks", 2),
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.barrier import computed_once
 from tickscope.series.folds import Fold, sum_of
-from tickscope.series.groups import GROUP_ROWS, large_groups, max_group_rows
+from tickscope.series.groups import GROUP_ROWS, Census, max_group_rows, spread, tasks_for
 from tickscope.sources.scratch import materialize
 
 # Even slices lie between two cuts. An odd slice holds the rows that equal a cut: they are all
@@ -39,6 +39,8 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    # How many rows await their first shuffle, if they were counted.
+    unsorted_rows: int = 0
 
     @classmethod
     def of(
@@ -56,13 +58,14 @@ class Series:
         any series is cut.
         """
         measured = (rows if sized_like is None else sized_like).select(*keys, *order)
-        long_series = large_groups(measured, keys)
+        census = Census.of(measured, keys)
+        long_series, row_count = census.large, census.small_rows + census.large_rows
         if long_series is not None:
-            cuts, cut_count = _choose_cuts(measured, long_series, keys, order)
+            cuts, cut_count = _choose_cuts(measured, census, keys, order)
             # Every carry reads the rows once more.
             rows = rows if sized_like is None else materialize(rows)
             rows = _assign_slices(rows, cuts, cut_count, keys, order)
-        return cls(rows, tuple(keys), tuple(order), has_cuts=long_series is not None)
+        return cls(rows, tuple(keys), tuple(order), long_series is not None, row_count)
 
     def running(
         self, name: str, fold: Fold, *, backward: bool = False, strict: bool = False
@@ -74,9 +77,9 @@ class Series:
         """
         last = -1 if strict else Window.currentRow
         frame = self._within_slice(backward).rangeBetween(Window.unboundedPreceding, last)
-        rows = self.rows.withColumn(name, fold.of_rows(frame))
+        rows = self._in_tasks().withColumn(name, fold.of_rows(frame))
         if not self.has_cuts:
-            return replace(self, rows=rows)
+            return replace(self, rows=rows, unsorted_rows=0)
 
         earlier = self._across_slices(backward).rowsBetween(Window.unboundedPreceding, -1)
         carry = self._per_slice(fold.of_rows(None)).withColumn(
@@ -113,18 +116,25 @@ class Series:
 
     def _neighbour(self, name: str, value: Column, backward: bool) -> Self:
         look, edge = (F.lead, F.min_by) if backward else (F.lag, F.max_by)
-        rows = self.rows.withColumn(name, look(value).over(self._within_slice()))
+        rows = self._in_tasks().withColumn(name, look(value).over(self._within_slice()))
         if not self.has_cuts:
-            return replace(self, rows=rows)
+            return replace(self, rows=rows, unsorted_rows=0)
 
         carry = self._per_slice(edge(value, F.struct(*self.order))).withColumn(
             "_carried", look("_part").over(self._across_slices())
         )
         return self._with_carry(rows, carry, name, F.coalesce(name, "_carried"))
 
+    def _slice_keys(self) -> tuple[str, ...]:
+        return (*self.keys, _IS_CUT, SLICE, _SALT) if self.has_cuts else self.keys
+
+    def _in_tasks(self) -> DataFrame:
+        if not self._slice_keys() or tasks_for(self.rows.sparkSession, self.unsorted_rows) <= 1:
+            return self.rows
+        return spread(self.rows, self._slice_keys(), self.unsorted_rows)
+
     def _within_slice(self, backward: bool = False) -> WindowSpec:
-        partition = (*self.keys, _IS_CUT, SLICE, _SALT) if self.has_cuts else self.keys
-        return Window.partitionBy(*partition).orderBy(*_sorted(self.order, backward))
+        return Window.partitionBy(*self._slice_keys()).orderBy(*_sorted(self.order, backward))
 
     def _across_slices(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_sorted([SLICE], backward))
@@ -134,7 +144,8 @@ class Series:
 
     def _with_carry(self, rows: DataFrame, carry: DataFrame, name: str, result: Column) -> Self:
         joined = rows.join(F.broadcast(carry), [*self.keys, SLICE], "left")
-        return replace(self, rows=joined.withColumn(name, result).select(*rows.columns))
+        carried = joined.withColumn(name, result).select(*rows.columns)
+        return replace(self, rows=carried, unsorted_rows=0)
 
 
 def _sorted(names: Sequence[str], backward: bool) -> list[Column]:
@@ -142,10 +153,10 @@ def _sorted(names: Sequence[str], backward: bool) -> list[Column]:
 
 
 def _choose_cuts(
-    rows: DataFrame, long_series: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, census: Census, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """Each long series' ascending array of `_cuts`, from a sample, and about how many there are."""
-    total = long_series.agg(F.sum(GROUP_ROWS)).first()[0]
+    long_series, total = census.large, census.large_rows
     slice_rows = max(max_group_rows(rows.sparkSession) / 2, total / _MAX_CUTS)
     sample = rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
     if keys:
