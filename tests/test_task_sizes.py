@@ -13,6 +13,7 @@ from tickscope.session import session_settings
 SORTS = {
     "missed_spike_reasons": ("ticks", 1),
     "anomaly_aftermath": ("ticks", 2),
+    "batch_rolling_disagreement": ("ticks", 2),
 }
 
 

@@ -24,12 +24,14 @@ from tickscope.operators.ticks import usable_ticks
 from tickscope.series.folds import max_of
 from tickscope.series.groups import (
     GROUP_ROWS,
+    Census,
     Columns,
     columns_of,
     large_groups,
     map_groups,
     max_group_rows,
     split_by_size,
+    split_off,
 )
 from tickscope.series.ordered import Series
 from tickscope.series.trailing import STRETCH, stretch_of, with_stretches
@@ -45,10 +47,11 @@ _BASELINE = "newest_time timestamp, window_count bigint, average_price double, s
 
 def with_baselines(ticks: DataFrame, horizon: timedelta, at_most: float = math.inf) -> DataFrame:
     """Usable ticks with their batch's baseline. Knowing of `at_most` so many may save a count."""
-    quiet, busy = usable_ticks(ticks), None
+    quiet, busy, quiet_rows = usable_ticks(ticks), None, 0
     if at_most > max_group_rows(ticks.sparkSession):
-        quiet, busy = split_by_size(quiet, ["symbol"])
-    rows = _replay(quiet, ["symbol"], horizon, once_per_batch=False)
+        census = Census.of(quiet, ["symbol"])
+        (quiet, busy), quiet_rows = split_off(quiet, ["symbol"], census.large), census.small_rows
+    rows = _replay(quiet, ["symbol"], horizon, once_per_batch=False, size=quiet_rows)
     if busy is not None:
         baselines = materialize(_replay_in_stretches(busy, horizon))
         rows = rows.unionByName(busy.join(baselines, BATCH_KEYS))
@@ -134,7 +137,7 @@ def _replay_in_stretches(ticks: DataFrame, horizon: timedelta) -> DataFrame:
 
 
 def _replay(
-    rows: DataFrame, keys: Sequence[str], horizon: timedelta, once_per_batch: bool
+    rows: DataFrame, keys: Sequence[str], horizon: timedelta, once_per_batch: bool, size: int = 0
 ) -> DataFrame:
     """Add to each row, or only to each batch's first, the baseline of its group after its batch."""
     return map_groups(
@@ -143,6 +146,7 @@ def _replay(
         ["batch_no", "price"],
         partial(_add_baselines, horizon_micros=micros(horizon), once_per_batch=once_per_batch),
         f"{rows.schema.toNullable().toDDL()}, {_BASELINE}",
+        size,
     )
 
 

@@ -96,7 +96,13 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
     The plans for large groups read their rows several times, so those are stored.
     """
-    large = large_groups(rows, keys)
+    return split_off(rows, keys, large_groups(rows, keys))
+
+
+def split_off(
+    rows: DataFrame, keys: Sequence[str], large: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """As `split_by_size`, where the `large` groups are known."""
     if large is None:
         return rows, None
     small = rows.join(large, list(keys), "left_anti")
@@ -109,11 +115,13 @@ def map_groups(
     order: Sequence[str],
     function: Callable[[pa.Table, np.ndarray], Columns],
     schema: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """Apply a NumPy function to groups of bounded size, many whole groups per call.
 
     `function` gets rows sorted by `keys` and `order`, and each row's group number, counted from 0.
     Unlike `applyInPandas` this costs nothing per group, which matters when most groups are tiny.
+    A known `row_count` sets the number of tasks.
     """
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
@@ -123,7 +131,8 @@ def map_groups(
             group = np.cumsum(starts_group(chunk, keys)) - 1
             yield from pa.table(dict(function(chunk, group)), arrow_schema).to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, output)
+    ordered = spread(rows, keys, row_count).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(apply, output)
 
 
 def starts_group(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
