@@ -14,6 +14,7 @@ SORTS = {
     "missed_spike_reasons": ("ticks", 1),
     "anomaly_aftermath": ("ticks", 2),
     "batch_rolling_disagreement": ("ticks", 2),
+    "cusum_drift_alerts": ("ticks", 2),
 }
 
 

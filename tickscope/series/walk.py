@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickscope.series.groups import Columns, columns_of, starts_group
+from tickscope.series.groups import Columns, columns_of, spread, starts_group
 from tickscope.series.ordered import SLICE, Series
 from tickscope.sources.scratch import materialize
 
@@ -65,7 +65,8 @@ def walk(
             added = {name: np.concatenate([part[name] for part in results]) for name in results[0]}
             yield from pa.table({**columns_of(batch), **added}, arrow_schema).to_batches()
 
-    return _in_walking_order(rows, entries, keys, series.order).mapInArrow(emit_rows, schema)
+    ordered = _in_walking_order(rows, entries, keys, series.order, series.unsorted_rows)
+    return ordered.mapInArrow(emit_rows, schema)
 
 
 def _chain_entries(
@@ -112,7 +113,8 @@ def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: St
     handed_over = F.coalesce(F.last(changed_exit, ignorenulls=True).over(earlier), _no_state())
     is_settled = F.col("_handed_over") == F.col("_entry")
 
-    walked = _in_walking_order(rows, None, keys, series.order).mapInArrow(emit_exits, schema)
+    size = rows.count()
+    walked = _in_walking_order(rows, None, keys, series.order, size).mapInArrow(emit_exits, schema)
     while True:
         pieces = materialize(walked.withColumn("_handed_over", handed_over))
         stale = pieces.where(~is_settled).select(*keys, F.col("_handed_over").alias("_entry"))
@@ -120,21 +122,21 @@ def _settle_entries(rows: DataFrame, series: Series, value_column: str, step: St
             return pieces.select(*keys, "_entry")
         stale_rows = rows.join(F.broadcast(stale), keys, "left_semi")
         walked = (
-            _in_walking_order(stale_rows, stale, keys, series.order)
+            _in_walking_order(stale_rows, stale, keys, series.order, size)
             .mapInArrow(emit_exits, schema)
             .unionByName(pieces.where(is_settled).drop("_handed_over"))
         )
 
 
 def _in_walking_order(
-    rows: DataFrame, entries: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, entries: DataFrame | None, keys: Sequence[str], order: Sequence[str], size: int
 ) -> DataFrame:
     entry = _no_state()
     if entries is not None:
         # One row per slice, and `Series` bounds the number of slices.
         rows = rows.join(F.broadcast(entries), list(keys), "left")
         entry = F.coalesce("_entry", entry)
-    return rows.withColumn("_entry", entry).repartition(*keys).sortWithinPartitions(*keys, *order)
+    return spread(rows.withColumn("_entry", entry), keys, size).sortWithinPartitions(*keys, *order)
 
 
 def _no_state() -> Column:
