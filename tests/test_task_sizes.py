@@ -15,6 +15,7 @@ SORTS = {
     "anomaly_aftermath": ("ticks", 2),
     "batch_rolling_disagreement": ("ticks", 2),
     "cusum_drift_alerts": ("ticks", 2),
+    "repaired_prices": ("ticks", 2),
 }
 
 
