@@ -16,6 +16,7 @@ SORTS = {
     "batch_rolling_disagreement": ("ticks", 2),
     "cusum_drift_alerts": ("ticks", 2),
     "repaired_prices": ("ticks", 2),
+    "score_prior_window": ("ticks", 1),
 }
 
 
