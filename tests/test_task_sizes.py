@@ -17,6 +17,7 @@ SORTS = {
     "cusum_drift_alerts": ("ticks", 2),
     "repaired_prices": ("ticks", 2),
     "score_prior_window": ("ticks", 1),
+    "score_rolling": ("ticks", 1),
 }
 
 
