@@ -8,6 +8,7 @@ over more lanes on the spot, and a symbol whose window has outgrown its lanes ge
 batch. A small table in the checkpoint lists the symbols that have several, so that all are woken.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
@@ -37,6 +38,8 @@ _TICK = np.dtype([("batch_no", "<i8"), ("instant", "<i8"), ("price", "<f8"), ("t
 _TICK_ARRAY = "array<struct<batch_no: long, instant: long, price: double, tick_id: long>>"
 _NO_TIME = -(2**55)
 _CHUNK_ROWS = 100_000
+# Spark batches the operator's output by its number of rows, so each holds only so many ticks.
+_PARCEL_TICKS = 16
 
 
 class WindowState:
@@ -93,16 +96,16 @@ class WindowState:
             packed = packed.withWatermark("clock", interval_text(self._forget_after))
         woken = packed.groupBy("symbol", "lane").applyInPandasWithState(
             partial(_advance_lane, horizon_micros=micros(self._horizon), expires=expires),
-            "symbol string, lane long, lanes long, retained long, ticks binary",
+            "symbol string, lane long, lanes long, retained long, first long, ticks binary",
             "ticks binary",
             "append",
             GroupStateTimeout.EventTimeTimeout if expires else GroupStateTimeout.NoTimeout,
         )
-        is_full = F.octet_length("ticks") > self._lane_rows * _TICK.itemsize
+        is_full = F.col("first") + F.octet_length("ticks") / _TICK.itemsize > self._lane_rows
         is_crowded = (F.col("lane") >= F.col("lanes")) | is_full
         ticks = _unpacked(woken.withColumn("may_need_lanes", is_crowded & has_symbol()))
-        is_new = F.col("place") >= F.col("retained")
-        return ticks.withColumn("is_new", is_new).drop("place", "retained")
+        is_new = F.col("first") + F.col("place") >= F.col("retained")
+        return ticks.withColumn("is_new", is_new).drop("first", "place", "retained")
 
     def note_lanes(self, known: DataFrame) -> None:
         """Record the lanes that a micro-batch opened, and grant more where windows need them."""
@@ -149,8 +152,11 @@ def _pack_lanes(
 
     A lane's ticks end with the symbol's newest, which only tells the lane what to evict.
     """
+    # The tasks that run beside this one are taken to see as much of each symbol.
+    share, seen = max(lane_rows // tasks, 1), Counter()
     for turn, chunk in enumerate(_chunks(batches), TaskContext.get().partitionId()):
         ticks = np.rec.fromarrays([chunk[name] for name in _TICK.names], _TICK)
+        ticks = ticks.view(_TICK, np.ndarray)
         sums = chunk.groupby("batch_no")["instant"].agg(["max", "size"])
         tallies = np.rec.fromarrays([sums.index, sums["max"], sums["size"], sums["size"]], _TICK)
         newest = int(sums["max"].max())
@@ -159,18 +165,31 @@ def _pack_lanes(
         known_lanes = chunk["lanes"].to_numpy()
         for symbol, places in chunk.groupby("symbol").indices.items():
             own, known = ticks.take(places), int(known_lanes[places[0]])
-            # The tasks that run beside this one are taken to see as much of the symbol.
-            lanes = max(known, -(-len(own) * tasks // lane_rows))
-            ending = _newest(own)
+            parts, ending = _dealt(own, seen[symbol], known, share, turn), _newest(own)
             rows += [
-                (symbol, lane, known, None, own[(lane + turn) % lanes :: lanes].tobytes() + ending)
-                for lane in range(lanes)
+                (symbol, lane, known, None, part.tobytes() + ending)
+                for lane, part in enumerate(parts)
             ]
+            seen[symbol] += len(own)
         types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
         yield pa.record_batch(columns, names=["symbol", "lane", "lanes", "clock", "ticks"])
 
 
+def _dealt(ticks: np.ndarray, earlier: int, known: int, share: int, turn: int) -> list[np.ndarray]:
+    """By lane, a symbol's ticks that follow `earlier` ones of this task; a lane gets one `share`.
+
+    The `known` lanes fill evenly, and further ones in turn. Twice as many lanes are addressed as
+    are filled, so that those which only busier tasks opened also learn what to evict.
+    """
+    fitting = ticks[: max(known * share - earlier, 0)]
+    further = range(known * share, 2 * (earlier + len(ticks)), share)
+    return [
+        *(fitting[(lane + turn) % known :: known] for lane in range(known)),
+        *(ticks[max(start - earlier, 0) : max(start + share - earlier, 0)] for start in further),
+    ]
+
+
 def _newest(ticks: np.ndarray) -> bytes:
     return ticks[ticks["instant"].argmax()].tobytes()
 
@@ -193,22 +212,38 @@ def _advance_lane(
     horizon_micros: int,
     expires: bool,
 ) -> Iterator[pd.DataFrame]:
-    """Add a lane's new ticks to its window, and return the old and the new."""
+    """Add a lane's new ticks to its window, and return the old and the new in small parcels.
+
+    Only the window and one chunk are held at a time, however many ticks the batch brings.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    frames = list(chunks)
-    arrived = [np.frombuffer(blob, _TICK) for frame in frames for blob in frame["ticks"]]
     retained = np.frombuffer(state.get[0] if state.exists else b"", _TICK)
-    ticks = np.concatenate([retained, *(part[:-1] for part in arrived)])
-    newest = ticks["instant"].max(initial=max(part["instant"][-1] for part in arrived))
+    unsent, kept, sent, newest = retained, retained[:0], 0, _NO_TIME
+    for chunk in chunks:
+        arrived = [np.frombuffer(blob, _TICK) for blob in chunk["ticks"]]
+        if not arrived:
+            continue
+        ticks = np.concatenate([unsent, *(part[:-1] for part in arrived)])
+        newest = max(newest, *(part["instant"][-1] for part in arrived))
+        newest = ticks["instant"].max(initial=newest)
+        oldest = max(newest - horizon_micros, _NO_TIME + 1)
+        kept = np.concatenate([part[part["instant"] >= oldest] for part in (kept, ticks)])
+
+        lane = (*key, chunk["lanes"].iat[0], len(retained))
+        parcels = [
+            (*lane, sent + start, ticks[start : start + _PARCEL_TICKS].tobytes())
+            for start in range(0, len(ticks), _PARCEL_TICKS)
+        ]
+        yield pd.DataFrame(
+            parcels, columns=["symbol", "lane", "lanes", "retained", "first", "ticks"]
+        )
+        unsent, sent = retained[:0], sent + len(ticks)
 
-    kept = ticks[ticks["instant"] >= max(newest - horizon_micros, _NO_TIME + 1)]
     if len(kept):
         state.update((kept.tobytes(),))
         if expires:
             state.setTimeoutTimestamp(max(int(newest) // 1000, state.getCurrentWatermarkMs(), 1))
     else:
         state.remove()
-    row = [*key, frames[0]["lanes"].iat[0], len(retained), ticks.tobytes()]
-    yield pd.DataFrame([row], columns=["symbol", "lane", "lanes", "retained", "ticks"])
