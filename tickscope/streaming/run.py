@@ -21,6 +21,10 @@ _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+# A Python worker holds several copies of an Arrow batch, and rows of packed ticks can be large.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -66,7 +70,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        defaults = {}
+        defaults = {_BATCH_BYTES_SETTING: spark.conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))}
         if folders.is_mounted(spark, self.checkpoint):
             defaults[_FILE_MANAGER_SETTING] = spark.conf.get(_FILE_MANAGER_SETTING, _PLAIN_RENAMES)
         # A query copies the session's settings when it starts.
