@@ -10,6 +10,8 @@ from tickscope.jobs.end_of_day import latest_edition, messages_to_history
 from tickscope.jobs.score_table import merge_ticks, read_scores, store_scores
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS
+from tickscope.series.groups import ROWS_PER_TASK_SETTING
+from tickscope.session import session_settings
 from tickscope.sources.price_csv import read_prices
 from tickscope.sources.topics import FolderTopic
 from tickscope.streaming.monitoring import read_archive, start_archive
@@ -70,6 +72,22 @@ def test_a_merge_equals_scoring_everything_and_can_be_repeated(spark, tmp_path):
     assert files(tmp_path, 2) == untouched
 
 
+def test_busy_hours_are_written_by_the_tasks_that_hold_their_rows(spark, tmp_path):
+    stored, late = tick_rows("A", "9@-300..-1 10@0..699"), tick_rows("A", "50@-100", 1_000)
+    stored += [row for n in range(8) for row in tick_rows(f"S{n}", "5@0..9", 2_000 + 10 * n)]
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        store_scores(table(spark, TICKS, stored), str(tmp_path))
+        # A shuffle by hour would have gathered these few bytes in one file.
+        assert len(files(tmp_path, 0)) > 1
+        assert merge_ticks(table(spark, TICKS, late), str(tmp_path)).count() == 302
+        merged = files(tmp_path, 0)
+        assert len(merged) > 1
+        assert merge_ticks(table(spark, TICKS, late), str(tmp_path)).isEmpty()
+    assert files(tmp_path, 0) == merged
+    at_once = raw_rolling_scores(table(spark, TICKS, stored + late).select(*TICK_COLUMNS))
+    assert_same_rows(read_scores(spark, str(tmp_path)).select(*at_once.columns), at_once)
+
+
 def test_a_merge_does_not_open_distant_hours(spark, tmp_path):
     store_scores(table(spark, TICKS, tick_rows("A", "9@0 10@7200")), str(tmp_path))
     # Corrupted on purpose: reading this file would fail the merge.

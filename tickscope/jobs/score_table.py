@@ -9,7 +9,13 @@ from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, usable_ticks
 from tickscope.series.folds import sum_of
 from tickscope.sources.scratch import cached, lookup_table, materialize
-from tickscope.sources.tables import only_hours, read_hours, upsert_hours, write_hours
+from tickscope.sources.tables import (
+    in_few_busy_hours,
+    only_hours,
+    read_hours,
+    upsert_hours,
+    write_hours,
+)
 
 SCORE_SCHEMA = (
     "symbol string, price double, event_time timestamp, window_count bigint, "
@@ -19,7 +25,9 @@ SCORE_SCHEMA = (
 
 def store_scores(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETECTOR) -> None:
     """Score the usable ticks and store them, in place of the hours that they cover."""
-    write_hours(raw_rolling_scores(ticks.select(*TICK_COLUMNS), detector), "event_time", table)
+    scores = raw_rolling_scores(ticks.select(*TICK_COLUMNS), detector)
+    is_busy = in_few_busy_hours(usable_ticks(ticks), "event_time")
+    write_hours(scores, "event_time", table, rebalance=not is_busy)
 
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
@@ -48,13 +56,19 @@ def merge_ticks(ticks: DataFrame, table: str, detector: Detector = DEFAULT_DETEC
     )
     given = ticks.withColumn("is_given", F.lit(1))
     old_count = F.col("old_count")
-    with cached(nearby.join(given, [*TICK_COLUMNS], "full")) as merged:
+    # The ids alone tell whether any tick is stored already, and usually none is.
+    if nearby.join(ticks, "tick_id", "left_semi").isEmpty():
+        merged = nearby.unionByName(given, allowMissingColumns=True)
+    else:
+        merged = nearby.join(given, [*TICK_COLUMNS], "full")
+    with cached(merged):
         changes = materialize(
             raw_rolling_scores(merged, detector, also={"given": (sum_of, F.col("is_given"))})
             .where((F.col("given") > 0) & ~F.col("window_count").eqNullSafe(old_count))
             .drop("is_given", "given")
         )
-    upsert_hours(changes.drop("old_z", "old_count"), "event_time", ["tick_id"], table)
+    scores = changes.drop("old_z", "old_count")
+    upsert_hours(scores, "event_time", ["tick_id"], table, balanced=True)
     return changes.select(
         "tick_id",
         "symbol",

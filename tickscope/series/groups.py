@@ -54,6 +54,15 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, row_count: int
+) -> DataFrame:
+    """Join tables that have `row_count` rows together, with no task holding much of either."""
+    if tasks_for(left.sparkSession, row_count) > 1:
+        left, right = spread(left, keys, row_count), spread(right, keys, row_count).hint("merge")
+    return left.join(right, list(keys), how)
+
+
 @dataclass(frozen=True)
 class Census:
     """What `large_groups` finds, and how many rows the small and the large groups have in all."""

@@ -7,32 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickscope.functions.times import HOUR, date_and_hour, slot_number
+from tickscope.series.groups import spread, spread_join, tasks_for
 from tickscope.sources import folders
 from tickscope.sources.scratch import cached
 
 HOUR_COLUMNS = ["date", "hour"]
 
+# With more hours than this, a shuffle is cheaper than a small file per task and hour.
+_MAX_HOURS_PER_TASK = 24
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the planner knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_hours(rows: DataFrame, time_column: str, path: str) -> None:
+def write_hours(rows: DataFrame, time_column: str, path: str, *, rebalance: bool = True) -> None:
     """Store rows by UTC date and hour, replacing just the hours that occur in `rows`.
 
-    Rebalancing gives a quiet hour one file and spreads a busy hour over many tasks.
+    Rebalancing gives a quiet hour one file and spreads a busy hour over many tasks. Rows that lie
+    `in_few_busy_hours` can do without it if they are spread over enough tasks already.
     """
+    rows = rows.withColumns(date_and_hour(time_column))
     (
-        rows.withColumns(date_and_hour(time_column))
-        .hint("rebalance", *HOUR_COLUMNS)
+        (rows.hint("rebalance", *HOUR_COLUMNS) if rebalance else rows)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", compression="zstd")
         .partitionBy(*HOUR_COLUMNS)
         .parquet(path)
     )
 
 
+def in_few_busy_hours(rows: DataFrame, time_column: str) -> bool:
+    """Whether the rows take several tasks, each of which can fill a file for every hour."""
+    hour = slot_number(time_column, HOUR)
+    row_count, hours = rows.agg(F.count("*"), F.count_distinct(hour)).first()
+    return hours <= _MAX_HOURS_PER_TASK and tasks_for(rows.sparkSession, row_count) > max(hours, 1)
+
+
 def read_hours(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table stored by date and hour. It is empty until its first hour is written."""
     schema = f"{schema}, date date, hour int"
@@ -50,16 +62,22 @@ def only_hours(stored: DataFrame, wanted: DataFrame, first: Column, last: Column
     return stored.where(is_wanted).drop(*HOUR_COLUMNS)
 
 
-def upsert_hours(rows: DataFrame, time_column: str, keys: Sequence[str], path: str) -> None:
+def upsert_hours(
+    rows: DataFrame, time_column: str, keys: Sequence[str], path: str, *, balanced: bool = False
+) -> None:
     """Add rows to an hourly table, in place of the stored rows with their `keys` in their hours.
 
-    Only those hours are read and rewritten. Repeating the call changes nothing.
+    Only those hours are read and rewritten. Repeating the call changes nothing. Rows that are
+    `balanced` over enough tasks already may be spared a shuffle.
     """
     spark, time = rows.sparkSession, F.col(time_column)
-    if not folders.exists(spark, path):
-        write_hours(rows, time_column, path)
-        return
     with cached(rows):
-        stored = only_hours(read_hours(spark, path, rows.schema.toDDL()), rows, time, time)
-        kept = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        write_hours(rows.unionByName(kept), time_column, path)
+        stored = rows.limit(0)
+        if folders.exists(spark, path):
+            stored = only_hours(read_hours(spark, path, rows.schema.toDDL()), rows, time, time)
+        both = rows.unionByName(stored)
+        size = both.count()
+        kept = spread_join(stored, rows.select(*keys), keys, "left_anti", size)
+        is_busy = tasks_for(spark, size) > 1 and in_few_busy_hours(both, time_column)
+        added = spread(rows, keys, size) if is_busy and not balanced else rows
+        write_hours(added.unionByName(kept), time_column, path, rebalance=not is_busy)
