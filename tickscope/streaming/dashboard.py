@@ -9,6 +9,7 @@ from tickscope.operators.reports import alert_minute
 from tickscope.operators.scored import DEFAULT_WINDOW, anomalies, newest_time, reportable
 from tickscope.operators.ticks import TICK_ORDER, usable_ticks
 from tickscope.operators.watchlists import unseen_alerts
+from tickscope.series.groups import spread_join
 from tickscope.sources.scratch import cached, materialize
 from tickscope.sources.tables import HOUR_COLUMNS, only_hours, read_hours, upsert_hours
 from tickscope.streaming.run import Run
@@ -108,7 +109,9 @@ def start_watchlist_alerts(
         with cached(batch):
             due = materialize(unseen_alerts(batch, watchlists))
         sent = only_hours(read_hours(due.sparkSession, table, _NOTICE), due, minute, minute)
-        compared = due.join(sent.withColumnRenamed("first_time", "sent_time"), _NOTICE_KEYS, "left")
+        sent = sent.withColumnRenamed("first_time", "sent_time")
+        # Notices compress so well that their bytes say little about the memory they need.
+        compared = spread_join(due, sent, _NOTICE_KEYS, "left", due.count() + sent.count())
         is_known = (F.col("sent_time") <= F.col("first_time")).eqNullSafe(True)
         news = materialize(compared.where(~is_known).drop("sent_time"))
         upsert_hours(news, "minute_start", _NOTICE_KEYS, table)
