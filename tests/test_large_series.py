@@ -2,11 +2,13 @@
 
 import math
 import random
+import tracemalloc
 from contextlib import contextmanager
 from itertools import combinations
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -106,3 +108,18 @@ def test_blocks_of_different_periods_never_meet(spark):
     series = correlation.in_blocks(starts.selectExpr("symbol", "sequence(start, start + 29) slots"))
     assert_same_rows(correlation.overlapping_blocks(series, 20), [(0, 0), (1, 1)])
     assert correlation.overlapping_blocks(series, 19).count() == 3
+
+
+def test_two_full_blocks_are_compared_in_little_memory():
+    returns = np.random.default_rng(0).normal(size=(1_500, 60))
+    tile = pd.DataFrame({"symbol": range(3_000), "returns": [*returns, *returns]}).assign(
+        slots=[np.arange(60)] * 3_000, block=np.repeat([0, 1], 1_500), low=0, high=1
+    )
+    tracemalloc.start()
+    try:
+        links = correlation._link_tile(tile, correlation.DEFAULT_LINK_RULE, spanning_only=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert links.to_numpy().tolist() == [[1_500 + n, n] for n in range(1_500)]
+    assert peak < 40_000_000

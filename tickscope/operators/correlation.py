@@ -26,6 +26,8 @@ from tickscope.sources.scratch import lookup_table, materialize
 # The most numbers in any one matrix of a task, and the most symbols in a block.
 _MAX_CELLS = 4_000_000
 _MAX_BLOCK_SYMBOLS = 1_500
+# A dozen matrices exist at once while pairs are compared, so each has only about so many numbers.
+_STEP_CELLS = 100_000
 # Screening uses sums of squares, which may be off by this share; an exact check follows it.
 _SCREEN_MARGIN = 1e-6
 
@@ -157,13 +159,14 @@ def _link_tile(tile: pd.DataFrame, rule: LinkRule, spanning_only: bool) -> pd.Da
     returns[row, column] = np.concatenate(tile["returns"].to_list())
 
     lows, highs = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low", "high"))
-    plausible = _screen(returns[lows], returns[highs], rule)
+    strips, others = np.array_split(lows, len(lows) * len(highs) // _STEP_CELLS + 1), returns[highs]
+    plausible = np.concatenate([_screen(returns[strip], others, rule) for strip in strips])
     if np.array_equal(lows, highs):
         plausible = np.triu(plausible, 1)
     left, right = (side[at] for side, at in zip((lows, highs), np.nonzero(plausible), strict=True))
 
     shared, correlation = np.zeros(len(left), dtype=np.int64), np.zeros(len(left))
-    for part in np.array_split(np.arange(len(left)), len(left) * len(slots) // _MAX_CELLS + 1):
+    for part in np.array_split(np.arange(len(left)), len(left) * len(slots) // _STEP_CELLS + 1):
         shared[part], correlation[part] = _correlate(returns[left[part]], returns[right[part]])
     linked = correlation >= rule.min_correlation - TOLERANCE
 
