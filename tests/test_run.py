@@ -19,3 +19,17 @@ def test_large_rows_reach_python_in_small_batches(spark, tmp_path):
         lambda batch, _: sizes.extend(row.size for row in batch.collect()),
     ).awaitTermination()
     assert sum(sizes) >= 30_000_000 and max(sizes) < 10_000_000
+
+
+def test_a_small_shuffle_after_a_stateful_step_takes_one_task(spark, tmp_path):
+    for first in (0, 50):
+        spark.range(first, first + 100, 1, 1).write.mode("append").parquet(f"{tmp_path}/inbox")
+    reader, seen = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1), []
+
+    def handle(batch, _):
+        tasks = batch.repartition(F.col("id") + 1).select(F.spark_partition_id()).collect()
+        seen.append((len(tasks), len(set(tasks))))
+
+    stream = reader.parquet(f"{tmp_path}/inbox").distinct()
+    Run(f"{tmp_path}/checkpoint", None).for_each_batch(stream, handle).awaitTermination()
+    assert seen == [(100, 1), (50, 1)]

@@ -1,6 +1,7 @@
 """Where a streaming job keeps its position, and how often it fires."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -25,6 +26,8 @@ _PLAIN_RENAMES = (
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -57,9 +60,10 @@ class Run:
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `handle` with each micro-batch and its id, and again if a failure interrupts it."""
+        adaptive = stream.sparkSession.conf.get(_ADAPTIVE_SETTING)
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(batch.sparkSession):
+            with scratch_scope(batch.sparkSession), _adapting(batch.sparkSession, adaptive):
                 handle(batch, batch_id)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
@@ -76,3 +80,18 @@ class Run:
         # A query copies the session's settings when it starts.
         with session_settings(spark, {**defaults, **self.settings}):
             return writer.option("checkpointLocation", self.checkpoint).start()
+
+
+@contextmanager
+def _adapting(own_session: SparkSession, enabled: str) -> Iterator[None]:
+    """Give a handler back the adaptive execution that Spark turns off for a stateful query.
+
+    The batch is planned by then. Without it, even the smallest shuffle in the handler would take
+    one task per state partition. No other query uses this session, so it needs no lock.
+    """
+    earlier = own_session.conf.get(_ADAPTIVE_SETTING)
+    own_session.conf.set(_ADAPTIVE_SETTING, enabled)
+    try:
+        yield
+    finally:
+        own_session.conf.set(_ADAPTIVE_SETTING, earlier)
