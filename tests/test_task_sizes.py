@@ -18,6 +18,7 @@ SORTS = {
     "repaired_prices": ("ticks", 2),
     "score_prior_window": ("ticks", 1),
     "score_rolling": ("ticks", 1),
+    "regime_aware_alerts": ("ticks", 1),
 }
 
 
