@@ -19,6 +19,7 @@ SORTS = {
     "score_prior_window": ("ticks", 1),
     "score_rolling": ("ticks", 1),
     "regime_aware_alerts": ("ticks", 1),
+    "backtest_injected_spikes": ("price_history", 1),
 }
 
 
