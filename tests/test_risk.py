@@ -2,8 +2,11 @@
 
 import re
 
+import numpy as np
+
 from tests.builders import WATCHLISTS, table
 from tests.compare import assert_same_rows
+from tickscope.operators import risk
 from tickscope.operators.risk import watchlist_risk
 from tickscope.series.groups import ROWS_PER_TASK_SETTING
 from tickscope.session import session_settings
@@ -24,3 +27,59 @@ def test_no_row_per_list_and_day_is_shuffled(spark, capsys):
     risks.explain()
     assert not re.search("Exchange hashpartitioning.*trade_date", capsys.readouterr().out)
     assert_same_rows(risks, [(n, *kind[1]) for n, kind in enumerate(kinds)])
+
+
+def history_of(spark, closes):
+    """A price history with a close per symbol and day, but none where `closes` has NaN."""
+    lines = [
+        (day, str(np.datetime64("2024-01-01") + day), f"S{symbol}", repr(float(close)))
+        for (symbol, day), close in np.ndenumerate(closes)
+        if not np.isnan(close)
+    ]
+    return table(spark, "line_no long, trade_date string, symbol string, price string", lines)
+
+
+def lists_of(spark, members):
+    """Watchlists from lists of symbol numbers."""
+    rows = [(n, [f"S{symbol}" for symbol in held], 1, None) for n, held in enumerate(members)]
+    return table(spark, WATCHLISTS, rows)
+
+
+def test_lists_are_sent_less_than_a_double_per_symbol_and_day(spark, monkeypatch):
+    closes = np.random.default_rng(0).uniform(90, 110, (20, 201))
+    sent, spread = [], risk.spread
+
+    def weighed(rows, *arguments):
+        sent.append(rows.toArrow().nbytes)
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(risk, "spread", weighed)
+    lists = lists_of(spark, np.arange(20).reshape(10, 2))
+    assert watchlist_risk(history_of(spark, closes), lists).where("day_count = 200").count() == 10
+    assert 0 < sum(sent) < closes.nbytes
+
+
+def test_screening_loses_no_worst_day(spark):
+    draw = np.random.default_rng(0)
+    closes = draw.uniform(90, 110, (8, 90))
+    # Flat, with moves far below one level, with only huge gains, with one, and with gaps.
+    closes[0] = 100
+    closes[1:3] = draw.uniform(99.999, 100.001, (2, 90))
+    closes[3] = np.cumprod(draw.uniform(10, 30, 90))
+    closes[4, 40] = 1e6
+    closes[5, draw.random(90) < 0.6] = np.nan
+    losses = np.full(closes.shape, np.nan)
+    for symbol, row in enumerate(closes):
+        days = np.flatnonzero(~np.isnan(row))
+        losses[symbol, days[1:]] = 1 - row[days[1:]] / row[days[:-1]]
+
+    members = [draw.choice(7, draw.integers(1, 5), replace=False) for _ in range(200)]
+    members += [(7, n % 7) for n in range(1_100)]
+    expected = []
+    for n, held in enumerate(members):
+        daily = np.sort(np.ma.masked_invalid(losses[list(held)]).mean(axis=0).compressed())
+        worst = daily[-len(daily) // 20 :]
+        expected.append((n, len(held), len(daily), worst.min(), worst.mean()))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "2000"}):
+        risks = watchlist_risk(history_of(spark, closes), lists_of(spark, members))
+    assert_same_rows(risks, expected)

@@ -1,14 +1,17 @@
 """How symbols depend on the market, and what holding a watchlist can lose in a day."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickscope.functions.barrier import computed_once
 from tickscope.functions.numbers import TOLERANCE, exceeds, parse_number
 from tickscope.functions.times import MINUTE, micros
 from tickscope.operators.correlation import slot_prices, slot_returns
 from tickscope.operators.ticks import has_symbol
 from tickscope.operators.watchlists import watched_symbols
-from tickscope.series.groups import spread, tasks_for
+from tickscope.series.groups import GROUP_ROWS, Census, spread, spread_join
 from tickscope.series.quantiles import medians
 from tickscope.sources.scratch import lookup_table, materialize
 
@@ -18,6 +21,13 @@ _MAX_RETURN = 0.1
 _FLAT = 1e-6
 # In an array, about so many losses take the bytes of one row.
 _LOSSES_PER_ROW = 10
+# A symbol on more lists than this is joined with them in several parts.
+_LISTS_PER_PART = 1_000
+_PART_KEYS = ["symbol", "part"]
+# A level is a loss rounded up to two bytes. No loss is above 1, but gains have no bound, so the
+# lowest level stands for every greater gain as well.
+_LEVELS_PER_UNIT = 2**12
+_LOWEST_LEVEL = -(2**15)
 
 
 def market_adjusted_moves(
@@ -87,58 +97,119 @@ def watchlist_risk(history: DataFrame, watchlists: DataFrame, one_day_in: int =
     """Value at risk and expected shortfall of each watchlist, held in equal parts.
 
     They are the least and the mean of the worst `one_day_in` of its daily losses, and null for a
-    list whose symbols have none. Lists are dealt into buckets, and a symbol's losses travel as one
-    row to each bucket that holds it. The rows per list, symbol and day are never shuffled.
+    list whose symbols have none. A list first gets bounds of its symbols' losses, which rule out
+    most days. Exact losses then travel for all the days that can still be among the worst.
     """
     # The calendar bounds a symbol's days, and a list's.
     series = materialize(
         daily_losses(history)
         .groupBy("symbol")
         .agg(F.collect_list(F.struct("trade_date", "loss")).alias("days"))
-        .select("symbol", "days.trade_date", "days.loss", F.size("days").alias("day_count"))
-    )
-    held = watched_symbols(watchlists).drop("viewed_at")
-    sizes = materialize(
-        held.join(series.select("symbol", "day_count"), "symbol")
-        .groupBy("watchlist_id")
-        .agg(F.count("*").alias("symbol_count"), F.sum("day_count").alias("loss_count"))
+        .select("symbol", "days.trade_date", "days.loss", F.size("days").alias("loss_count"))
     )
-    loss_count = sizes.agg(F.sum("loss_count")).first()[0] or 1
-    bucket = F.pmod(F.xxhash64("watchlist_id"), tasks_for(history.sparkSession, loss_count))
-    holders = held.groupBy(bucket.alias("bucket"), "symbol").agg(
-        F.collect_list("watchlist_id").alias("holders")
-    )
-    # The join multiplies its bytes, so it too needs tasks in proportion to its output.
-    holders = spread(holders, ["symbol"], loss_count // _LOSSES_PER_ROW)
-    days = (
-        spread(holders.join(series.drop("day_count"), "symbol"), ["bucket"], loss_count)
-        .select("bucket", "holders", F.inline(F.arrays_zip("trade_date", "loss")))
-        .select("bucket", "trade_date", "loss", F.explode("holders").alias("watchlist_id"))
-        .groupBy("bucket", "watchlist_id", "trade_date")
-        .agg(F.avg("loss").alias("loss"))
-        .groupBy("bucket", "watchlist_id")
-        .agg(F.sort_array(F.collect_list("loss"), asc=False).alias("losses"))
-    )
-    day_count = F.array_size("losses").cast("long")
-    tail_days = F.ceil(day_count / one_day_in).cast("int")
+    held, series, entry_count = _in_parts(watched_symbols(watchlists).drop("viewed_at"), series)
+    tail_days = F.ceil(F.col("day_count") / one_day_in).cast("int")
+    screened = materialize(_screen_days(held, series, entry_count, tail_days))
     tail = F.slice("losses", 1, tail_days)
     tail_sum = F.reduce(tail, F.lit(0.0), lambda a, b: a + b)
-    risks = days.select(
+    losses = _exact_losses(held, series, entry_count, screened)
+    risks = losses.join(screened.hint("merge"), "watchlist_id").withColumns(
+        {
+            "value_at_risk": F.array_min(tail),
+            "expected_shortfall": F.try_divide(tail_sum, tail_days),
+        }
+    )
+    return watchlists.join(risks, "watchlist_id", "left").select(
         "watchlist_id",
-        day_count.alias("day_count"),
-        F.array_min(tail).alias("value_at_risk"),
-        F.try_divide(tail_sum, tail_days).alias("expected_shortfall"),
+        *(F.zeroifnull(name).alias(name) for name in ("symbol_count", "day_count")),
+        "value_at_risk",
+        "expected_shortfall",
     )
+
+
+def _in_parts(held: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The lists' entries with a `part` each, each series once per part, and the entries' number."""
+    census = Census.of(held, ["symbol"], _LISTS_PER_PART)
+    parts = F.lit(1).cast("long")
+    if census.large is not None:
+        held, series = (rows.join(census.large, "symbol", "left") for rows in (held, series))
+        parts = F.coalesce(F.ceil(F.col(GROUP_ROWS) / _LISTS_PER_PART), parts)
     return (
-        watchlists.join(sizes, "watchlist_id", "left")
-        .join(risks, "watchlist_id", "left")
-        .select(
-            "watchlist_id",
-            *(F.zeroifnull(name).alias(name) for name in ("symbol_count", "day_count")),
-            "value_at_risk",
-            "expected_shortfall",
+        held.withColumn("part", F.pmod(F.xxhash64("watchlist_id"), parts)).drop(GROUP_ROWS),
+        series.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop(GROUP_ROWS),
+        census.small_rows + census.large_rows,
+    )
+
+
+def _screen_days(
+    held: DataFrame, series: DataFrame, entry_count: int, tail_days: Column
+) -> DataFrame:
+    """Each list's `symbol_count`, `day_count` and the `dates` that can be among its worst.
+
+    A date is ruled out only if `tail_days` others are sure to have lost more.
+    """
+    lengths = series.select(*_PART_KEYS, "loss_count")
+    entries = spread_join(held, lengths, _PART_KEYS, "inner", entry_count)
+    size = entry_count + _total(entries, F.col("loss_count")) // _LOSSES_PER_ROW
+    levels = series.select(*_PART_KEYS, "trade_date", F.transform("loss", _level).alias("level"))
+    sent = spread(spread_join(held, levels, _PART_KEYS, "inner", size), ["watchlist_id"], size)
+    at_least = F.when(F.min("day.level") > _LOWEST_LEVEL, F.avg("day.level") - 1)
+    lists = (
+        sent.select(
+            "watchlist_id", F.posexplode(F.arrays_zip("trade_date", "level")).alias("place", "day")
+        )
+        .groupBy("watchlist_id", "day.trade_date")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("new_symbols"),
+            at_least.otherwise(-math.inf).alias("at_least"),
+            F.avg("day.level").alias("at_most"),
+        )
+        .groupBy("watchlist_id")
+        .agg(
+            F.sum("new_symbols").alias("symbol_count"),
+            F.count("*").alias("day_count"),
+            F.collect_list(F.struct("trade_date", "at_least", "at_most")).alias("days"),
         )
     )
+    bar = F.element_at(F.sort_array("days.at_least"), -tail_days)
+    possible = F.filter("days", lambda day: day["at_most"] >= F.col("bar"))
+    return lists.withColumn("bar", computed_once(bar)).select(
+        "watchlist_id", "symbol_count", "day_count", possible["trade_date"].alias("dates")
+    )
+
+
+def _exact_losses(
+    held: DataFrame, series: DataFrame, entry_count: int, screened: DataFrame
+) -> DataFrame:
+    """Each list's `losses` on its screened dates, greatest first."""
+    asked_losses = _total(screened, F.col("symbol_count") * F.size("dates"))
+    size = entry_count + (asked_losses + _total(series, F.col("loss_count"))) // _LOSSES_PER_ROW
+    asked = spread_join(held, screened, ["watchlist_id"], "inner", size)
+    loss = F.get("loss", F.array_position("trade_date", F.col("date")).cast("int") - 1)
+    answers = (
+        spread_join(asked, series, _PART_KEYS, "inner", size)
+        .withColumn("date", F.explode("dates"))
+        .select(*_PART_KEYS, "watchlist_id", "date", loss.alias("loss"))
+        .groupBy(*_PART_KEYS, "watchlist_id")
+        .agg(F.collect_list(F.struct("date", "loss")).alias("days"))
+        .select("watchlist_id", "days.date", "days.loss")
+    )
+    return (
+        spread(answers, ["watchlist_id"], size)
+        .select("watchlist_id", F.inline(F.arrays_zip("date", "loss")))
+        .groupBy("watchlist_id", "date")
+        .agg(F.avg("loss").alias("loss"))
+        .groupBy("watchlist_id")
+        .agg(F.sort_array(F.collect_list("loss"), asc=False).alias("losses"))
+    )
+
+
+def _level(loss: Column) -> Column:
+    return F.ceil(F.greatest(loss * _LEVELS_PER_UNIT, F.lit(_LOWEST_LEVEL))).cast("short")
+
+
+def _total(rows: DataFrame, number: Column) -> int:
+    return rows.agg(F.sum(number)).first()[0] or 0
 
 
 def _without_noise(log_return: Column) -> Column:

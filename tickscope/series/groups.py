@@ -72,11 +72,11 @@ class Census:
     large_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count the groups in one scan."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Self:
+        """Count the groups in one scan. A `limit` takes the place of `max_group_rows`."""
         spark = rows.sparkSession
         sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-        is_large = F.col(GROUP_ROWS) > max_group_rows(spark)
+        is_large = F.col(GROUP_ROWS) > (max_group_rows(spark) if limit is None else limit)
         # All small groups share one row.
         summary = sizes.groupBy(
             is_large.alias("_is_large"), *(F.when(is_large, F.col(key)).alias(key) for key in keys)
