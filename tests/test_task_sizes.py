@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.builders import TICKS, at, table
 from tests.compare import assert_same_rows, run_sql
 from tests.test_large_series import counted_jobs
+from tickscope.operators import evaluation
 from tickscope.plans.catalog import all_queries
 from tickscope.plans.inputs import load_table
 from tickscope.series.groups import ROWS_PER_TASK_SETTING
@@ -40,3 +42,21 @@ def test_sorts_get_tasks_in_proportion_to_their_rows(spark, awkward_dir, name):
     expected = run_sql(awkward_dir, query.sql) if query.sql else query.run(spark, awkward_dir)
     assert_same_rows(result, expected)
     assert sum(tasks >= 16 for tasks in task_counts(spark, jobs)) >= sorts
+
+
+def steady_ticks(spark, symbols, seconds):
+    """One tick a second for every symbol."""
+    rows = [
+        (n, f"S{n % symbols}", 100.0 + n % 7, at(n // symbols), at(n // symbols), 0)
+        for n in range(symbols * seconds)
+    ]
+    return table(spark, TICKS, rows)
+
+
+def test_many_labels_are_joined_in_many_tasks(spark):
+    ticks = steady_ticks(spark, 20, 100)
+    labels = ticks.where("tick_id < 1000").selectExpr("tick_id", "tick_id < 300 AS is_spike")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}), counted_jobs(spark) as jobs:
+        labelled = evaluation.with_labels(ticks, labels).select("tick_id", "is_spike").toArrow()
+    assert_same_rows(labelled, [(n, n < 300 if n < 1000 else None) for n in range(2000)])
+    assert max(task_counts(spark, jobs)) >= 30
