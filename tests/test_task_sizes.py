@@ -1,13 +1,16 @@
 """More rows make more tasks, not larger ones, however few partitions the session is set to."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import TICKS, at, table
 from tests.compare import assert_same_rows, run_sql
 from tests.test_large_series import counted_jobs
 from tickscope.operators import evaluation
+from tickscope.operators.ticks import tick_series
 from tickscope.plans.catalog import all_queries
 from tickscope.plans.inputs import load_table
+from tickscope.series.folds import max_of
 from tickscope.series.groups import ROWS_PER_TASK_SETTING
 from tickscope.session import session_settings
 
@@ -60,3 +63,14 @@ def test_many_labels_are_joined_in_many_tasks(spark):
         labelled = evaluation.with_labels(ticks, labels).select("tick_id", "is_spike").toArrow()
     assert_same_rows(labelled, [(n, n < 300 if n < 1000 else None) for n in range(2000)])
     assert max(task_counts(spark, jobs)) >= 30
+
+
+def test_structs_carried_between_slices_are_sorted_in_many_tasks(spark, tiny_tasks):
+    ticks = steady_ticks(spark, 1, 2000)
+    latest = max_of(F.when(F.col("tick_id") % 500 == 0, F.struct("tick_id", "price")))
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}), counted_jobs(spark) as jobs:
+        rows = tick_series(ticks).running("latest", latest).to_frame()
+        found = rows.select("tick_id", F.col("latest.tick_id").alias("latest")).toArrow()
+    assert_same_rows(found, [(n, n - n % 500) for n in range(2000)])
+    # One stage for the windows, and one for what is carried between them.
+    assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 2

@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickscope.functions.barrier import computed_once
 from tickscope.series.folds import Fold, sum_of
@@ -82,7 +83,9 @@ class Series:
             return replace(self, rows=rows, unsorted_rows=0)
 
         earlier = self._across_slices(backward).rowsBetween(Window.unboundedPreceding, -1)
-        carry = self._per_slice(fold.of_rows(None)).withColumn(
+        part = fold.of_rows(None)
+        of_structs = isinstance(self.rows.agg(part).schema[0].dataType, StructType)
+        carry = self._per_slice(part, of_structs).withColumn(
             "_carried", fold.of_parts(F.col("_part"), earlier)
         )
         own = F.col(name)
@@ -120,7 +123,7 @@ class Series:
         if not self.has_cuts:
             return replace(self, rows=rows, unsorted_rows=0)
 
-        carry = self._per_slice(edge(value, F.struct(*self.order))).withColumn(
+        carry = self._per_slice(edge(value, F.struct(*self.order)), of_structs=True).withColumn(
             "_carried", look("_part").over(self._across_slices())
         )
         return self._with_carry(rows, carry, name, F.coalesce(name, "_carried"))
@@ -139,8 +142,10 @@ class Series:
     def _across_slices(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*_sorted([SLICE], backward))
 
-    def _per_slice(self, aggregate: Column) -> DataFrame:
-        return self.rows.where(_IS_CUT).groupBy(*self.keys, SLICE).agg(aggregate.alias("_part"))
+    def _per_slice(self, aggregate: Column, of_structs: bool) -> DataFrame:
+        # Spark aggregates structs by sorting all that a task reads.
+        rows = self._in_tasks() if of_structs else self.rows
+        return rows.where(_IS_CUT).groupBy(*self.keys, SLICE).agg(aggregate.alias("_part"))
 
     def _with_carry(self, rows: DataFrame, carry: DataFrame, name: str, result: Column) -> Self:
         joined = rows.join(F.broadcast(carry), [*self.keys, SLICE], "left")
