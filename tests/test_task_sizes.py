@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import TICKS, at, table
 from tests.compare import assert_same_rows, run_sql
 from tests.test_large_series import counted_jobs
-from tickscope.operators import evaluation
+from tickscope.operators import evaluation, scoring
 from tickscope.operators.ticks import tick_series
 from tickscope.plans.catalog import all_queries
 from tickscope.plans.inputs import load_table
@@ -74,3 +74,10 @@ def test_structs_carried_between_slices_are_sorted_in_many_tasks(spark, tiny_tas
     assert_same_rows(found, [(n, n - n % 500) for n in range(2000)])
     # One stage for the windows, and one for what is carried between them.
     assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 2
+
+
+def test_tasks_allow_for_both_copies_that_a_window_sorts(spark):
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        scores = scoring.score_prior_window(steady_ticks(spark, 400, 5))
+    assert_same_rows(scores.select("tick_id", "prior_count"), [(n, n // 400) for n in range(2000)])
+    assert scores.rdd.getNumPartitions() >= 20

@@ -34,6 +34,8 @@ _SPANS_PER_STRETCH = 12
 _LANE_FILL = 0.25
 # Lanes grow with the data so that there are never many more cells than this to broadcast.
 _MAX_CELLS = 500_000
+# For every span, a row is sorted in its own block and as the next one's history.
+_COPIES_PER_SPAN = 2
 
 Aggregates = Mapping[str, tuple[FoldFactory, Column]]
 
@@ -66,7 +68,8 @@ def with_trailing(
     by_stretch, lengths = [*keys, STRETCH], sorted({micros(span) for span in spans})
     instant = F.unix_micros(time_column)
     small = stretched = with_stretches(rows, time_column, max(spans))
-    census, parts = Census.of(stretched, by_stretch), []
+    census = Census.of(stretched, by_stretch)
+    copies, parts = _COPIES_PER_SPAN * len(lengths), []
     if census.large is not None:
         small = stretched.join(census.large, by_stretch, "left_anti")
         laned = _in_lanes(stretched, census, by_stretch, instant, lengths)
@@ -78,10 +81,10 @@ def with_trailing(
             parts.append(_fold_blocks(series, aggregates, strict))
             laned = laned.join(bursts, by_stretch, "left_anti")
         if bursts is None or not laned.isEmpty():
-            size = census.large_rows * len(lengths)
+            size = census.large_rows * copies
             parts.append(_fold_lanes(laned, size, by_stretch, instant, lengths, aggregates, strict))
 
-    small = spread(small, by_stretch, census.small_rows * len(lengths))
+    small = spread(small, by_stretch, census.small_rows * copies)
     blocks = _in_blocks(small, instant, lengths)
     parts.append(_fold_blocks(_uncut(blocks, by_stretch), aggregates, strict))
     is_own_stretch = F.col(STRETCH) == stretch_of(time_column, max(spans))
