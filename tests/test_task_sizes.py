@@ -81,3 +81,11 @@ def test_tasks_allow_for_both_copies_that_a_window_sorts(spark):
         scores = scoring.score_prior_window(steady_ticks(spark, 400, 5))
     assert_same_rows(scores.select("tick_id", "prior_count"), [(n, n // 400) for n in range(2000)])
     assert scores.rdd.getNumPartitions() >= 20
+
+
+def test_a_stretch_that_would_fill_a_task_is_spread_out(spark):
+    ticks = steady_ticks(spark, 1, 3000)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        scores = scoring.score_rolling(ticks).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(scores.drop_columns("task"), scoring.score_rolling(ticks))
+    assert scores["task"].to_pandas().value_counts().max() <= 1000

@@ -35,11 +35,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task is meant to sort."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks it takes to sort so many rows in memory."""
-    return math.ceil(
-        row_count / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    )
+    return math.ceil(row_count / rows_per_task(spark))
 
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tickscope.functions.barrier import computed_once
 from tickscope.functions.times import micros, shift, slot_number
 from tickscope.series.folds import Fold, FoldFactory
-from tickscope.series.groups import GROUP_ROWS, Census, large_groups, max_group_rows, spread
+from tickscope.series.groups import (
+    GROUP_ROWS,
+    Census,
+    large_groups,
+    max_group_rows,
+    rows_per_task,
+    spread,
+)
 from tickscope.series.ordered import Series
 from tickscope.sources.scratch import materialize
 
@@ -30,7 +37,9 @@ SPAN = "_span_micros"
 
 # Neighbouring stretches overlap by one span, so one row in this many is shuffled twice.
 _SPANS_PER_STRETCH = 12
-# Rows come unevenly, so a lane is planned for only this share of what a task may be given.
+# Stretches meet in tasks by chance, so one with more than this share of a task's rows is crowded.
+_CROWDED_SHARE = 0.05
+# Rows come unevenly, so a lane is planned for only this share of what makes a stretch crowded.
 _LANE_FILL = 0.25
 # Lanes grow with the data so that there are never many more cells than this to broadcast.
 _MAX_CELLS = 500_000
@@ -68,11 +77,11 @@ def with_trailing(
     by_stretch, lengths = [*keys, STRETCH], sorted({micros(span) for span in spans})
     instant = F.unix_micros(time_column)
     small = stretched = with_stretches(rows, time_column, max(spans))
-    census = Census.of(stretched, by_stretch)
+    census, lane_rows = _crowded_stretches(stretched, by_stretch, lengths)
     copies, parts = _COPIES_PER_SPAN * len(lengths), []
     if census.large is not None:
         small = stretched.join(census.large, by_stretch, "left_anti")
-        laned = _in_lanes(stretched, census, by_stretch, instant, lengths)
+        laned = _in_lanes(stretched, census, lane_rows, by_stretch, instant, lengths)
         bursts = large_groups(laned, [*by_stretch, "_lane"])
         if bursts is not None:
             # Cells cannot divide a burst, so its stretch is cut wherever its rows lie.
@@ -92,19 +101,34 @@ def with_trailing(
     return reduce(DataFrame.union, (part.where(is_own_stretch).select(*columns) for part in parts))
 
 
+def _crowded_stretches(
+    rows: DataFrame, keys: Sequence[str], lengths: Sequence[int]
+) -> tuple[Census, float]:
+    """The stretches to deal into lanes, and how many rows a lane is planned for."""
+    most = max_group_rows(rows.sparkSession)
+    limit = min(_CROWDED_SHARE * rows_per_task(rows.sparkSession), most)
+    census = Census.of(rows, keys, limit)
+    cells_per_lane = len(lengths) * _SPANS_PER_STRETCH * max(lengths) / math.gcd(*lengths)
+    lane_rows = max(_LANE_FILL * limit, census.large_rows * cells_per_lane / _MAX_CELLS)
+    if min(lane_rows, most) > limit:
+        # A stretch that fits in one lane would only add cells.
+        census = Census.of(rows, keys, min(lane_rows, most))
+    return census, lane_rows
+
+
 def _in_lanes(
-    rows: DataFrame, census: Census, keys: Sequence[str], instant: Column, lengths: Sequence[int]
+    rows: DataFrame,
+    census: Census,
+    lane_rows: float,
+    keys: Sequence[str],
+    instant: Column,
+    lengths: Sequence[int],
 ) -> DataFrame:
     """The stored rows of the crowded stretches, each with its `_lane` among the `_lanes`.
 
     Every span is a whole number of periods, and every period has one cell for each lane.
     """
     period = math.gcd(*lengths)
-    cells_per_lane = len(lengths) * _SPANS_PER_STRETCH * max(lengths) / period
-    lane_rows = max(
-        _LANE_FILL * max_group_rows(rows.sparkSession),
-        census.large_rows * cells_per_lane / _MAX_CELLS,
-    )
     lanes = F.least(F.ceil(F.col(GROUP_ROWS) / lane_rows), F.lit(period)).alias("_lanes")
     crowded = materialize(rows.join(census.large, list(keys)).select(*rows.columns, lanes))
     lane = _floor_div(F.pmod(instant, period) * F.col("_lanes"), period)
