@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import TICKS, at, table
 from tests.compare import assert_same_rows, run_sql
 from tests.test_large_series import counted_jobs
+from tickscope.models import regimes
 from tickscope.operators import evaluation, scoring
 from tickscope.operators.ticks import tick_series
 from tickscope.plans.catalog import all_queries
@@ -89,3 +90,14 @@ def test_a_stretch_that_would_fill_a_task_is_spread_out(spark):
         scores = scoring.score_rolling(ticks).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(scores.drop_columns("task"), scoring.score_rolling(ticks))
     assert scores["task"].to_pandas().value_counts().max() <= 1000
+
+
+def test_medians_and_regimes_meet_their_ticks_in_many_tasks(spark):
+    ticks = steady_ticks(spark, 500, 4).withColumn(
+        "event_time", F.timestamp_seconds(F.floor(F.col("tick_id") / 500) * 60)
+    )
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}), counted_jobs(spark) as jobs:
+        alerts = regimes.regime_aware_alerts(ticks)
+    assert_same_rows(alerts, regimes.regime_aware_alerts(ticks))
+    # Medians, models, three joins, base prices and trailing windows.
+    assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 7

@@ -17,7 +17,7 @@ from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import MINUTE, elapsed, micros, slot_start
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, positive_ticks, usable_ticks
-from tickscope.series.groups import Columns, map_groups
+from tickscope.series.groups import Columns, map_groups, spread, spread_join
 from tickscope.series.quantiles import medians
 from tickscope.sources.scratch import materialize
 
@@ -62,11 +62,15 @@ def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     by_minute = Window.partitionBy("symbol").orderBy("minute_start")
     priced = F.when(F.col("price").isNotNull(), F.struct("minute_start", "price"))
     base = F.last(priced, True).over(by_minute.rowsBetween(Window.unboundedPreceding, -1))
-    unpriced = ticks.where(F.col("price") <= 0).select(*_MINUTE_KEYS).distinct()
+    is_unpriced = F.col("price") <= 0
+    unpriced = ticks.where(is_unpriced).select(*_MINUTE_KEYS).distinct()
+    tick_count, unpriced_count = ticks.agg(F.count("*"), F.count_if(is_unpriced)).first()
+    minute_count = prices.count() + unpriced_count
+    regimes = _regimes(prices, minute_count)
+    labelled = spread_join(prices, regimes, _MINUTE_KEYS, "inner", 2 * minute_count)
+    all_minutes = spread_join(labelled, unpriced, _MINUTE_KEYS, "full", minute_count)
     minutes = materialize(
-        prices.join(_regimes(prices), _MINUTE_KEYS)
-        .join(unpriced, _MINUTE_KEYS, "full")
-        .select(
+        spread(all_minutes, ["symbol"], minute_count).select(
             *_MINUTE_KEYS,
             "regime",
             "regime_volatility",
@@ -79,10 +83,9 @@ def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     by_rule = F.col("is_anomaly")
     by_regime = F.coalesce(detector.flags(regime_z), by_rule)
     flagged_by = F.when(by_regime & by_rule, "both").when(by_regime, "regime")
+    scores = raw_rolling_scores(ticks, detector)
     alerts = materialize(
-        raw_rolling_scores(ticks, detector)
-        .join(minutes, _MINUTE_KEYS)
-        .select(
+        spread_join(scores, minutes, _MINUTE_KEYS, "inner", tick_count + minute_count).select(
             *TICK_COLUMNS,
             "regime",
             "regime_volatility",
@@ -116,7 +119,7 @@ def _minute_prices(ticks: DataFrame) -> DataFrame:
     return medians(minutes, _MINUTE_KEYS, F.col("price"), "price")
 
 
-def _regimes(prices: DataFrame) -> DataFrame:
+def _regimes(prices: DataFrame, row_count: int = 0) -> DataFrame:
     return map_groups(
         prices,
         ["symbol"],
@@ -124,6 +127,7 @@ def _regimes(prices: DataFrame) -> DataFrame:
         _label_minutes,
         "symbol string, minute_start timestamp, log_return double, regime string, "
         "turbulent_probability double, regime_volatility double",
+        row_count,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.series.folds import sum_of
-from tickscope.series.groups import split_by_size
+from tickscope.series.groups import Census, split_off, spread, tasks_for
 from tickscope.series.ordered import Series
 from tickscope.sources.scratch import materialize
 
@@ -32,7 +32,10 @@ def order_statistic(
     in one task; large ones are ranked across many.
     """
     values = rows.select(*keys, value.alias("_value")).dropna(subset="_value")
-    small, large = split_by_size(values, keys)
+    census = Census.of(values, keys)
+    small, large = split_off(values, keys, census.large)
+    if tasks_for(rows.sparkSession, census.small_rows) > 1:
+        small = spread(small, keys, census.small_rows)
     bounds = _pick_from_sorted(small, keys, rank)
     if large is not None:
         bounds = bounds.unionByName(_pick_by_counting(large, keys, rank))
