@@ -101,3 +101,10 @@ def test_medians_and_regimes_meet_their_ticks_in_many_tasks(spark):
     assert_same_rows(alerts, regimes.regime_aware_alerts(ticks))
     # Medians, models, three joins, base prices and trailing windows.
     assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 7
+
+
+def test_a_back_test_carries_no_free_text_through_its_sorts(spark):
+    rows = [(n, "A", 500.0 if n == 20 else 100.0, n == 20) for n in range(30)]
+    spiked = table(spark, "seq long, symbol string, price double, is_injected boolean", rows)
+    spiked = spiked.repartition(2).withColumn("remark", F.raise_error("read").cast("string"))
+    assert_same_rows(evaluation.backtest_injected_spikes(spiked), [("A", 30, 1, 0, 0)])

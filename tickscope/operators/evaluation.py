@@ -64,7 +64,9 @@ def with_rates(outcomes: DataFrame) -> DataFrame:
 def backtest_injected_spikes(spiked: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """Per symbol, how the detector fares on the output of `inject_spikes` played as a feed."""
     outcomes = outcome_counts(F.col("is_injected"), F.col("is_anomaly"))
-    with cached(as_paced_ticks(spiked)) as ticks:
+    # Spark prunes no columns below a cache, so free text would be sorted and kept with the prices.
+    paced = as_paced_ticks(spiked).select("symbol", "price", "event_time", "is_injected")
+    with cached(paced) as ticks:
         by_symbol = raw_rolling_scores(ticks, detector).groupBy("symbol")
         return materialize(by_symbol.agg(F.count("*").alias("tick_count"), *outcomes))
 
