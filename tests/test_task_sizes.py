@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones, however few partitions the session is set to."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,27 @@ def test_a_stretch_that_would_fill_a_task_is_spread_out(spark):
     assert scores["task"].to_pandas().value_counts().max() <= 1000
 
 
+def test_a_file_of_ticks_is_dealt_into_windows_by_many_tasks(spark, tmp_path):
+    ticks = steady_ticks(spark, 500, 4)
+    pq.write_table(ticks.toArrow(), tmp_path / "ticks.parquet", row_group_size=50)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}), counted_jobs(spark) as jobs:
+        scores = all_queries()["score_rolling"].run(spark, str(tmp_path)).toArrow()
+    assert_same_rows(scores, scoring.score_rolling(ticks.drop("received_at", "batch_no")))
+    # Counting the stretches, dealing them out, and the windows.
+    assert sum(tasks >= 10 for tasks in task_counts(spark, jobs)) >= 3
+
+
+def test_crowded_stretches_are_dealt_into_lanes_by_many_tasks(spark):
+    ticks = steady_ticks(spark, 1, 2000)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        planned = scoring.score_rolling(ticks)
+    with counted_jobs(spark) as jobs:
+        scores = planned.toArrow()
+    assert_same_rows(scores, scoring.score_rolling(ticks))
+    # Dealing out the stored rows, and the windows.
+    assert sum(tasks >= 10 for tasks in task_counts(spark, jobs)) >= 2
+
+
 def test_medians_and_regimes_meet_their_ticks_in_many_tasks(spark):
     ticks = steady_ticks(spark, 500, 4).withColumn(
         "event_time", F.timestamp_seconds(F.floor(F.col("tick_id") / 500) * 60)

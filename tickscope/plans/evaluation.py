@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.operators import evaluation
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.history import inject_spikes
-from tickscope.plans.inputs import load_table
+from tickscope.plans.inputs import load_table, load_ticks
 
 # Whatever is learned is learned from the ticks before this time, and tested on the rest.
 TRAIN_UNTIL = datetime(2025, 3, 4, 1, tzinfo=UTC)
@@ -30,7 +30,7 @@ FROM rolling GROUP BY symbol"""
 def detector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall on the labelled ticks for 24 settings of the detector."""
     return evaluation.detector_sweep(
-        load_table(spark, data_dir, "ticks"), load_table(spark, data_dir, "spike_labels")
+        load_ticks(spark, data_dir), load_table(spark, data_dir, "spike_labels")
     )
 
 
@@ -60,7 +60,7 @@ FROM verdicts GROUP BY horizon_seconds, min_std, threshold"""
 def missed_spike_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the detector missed each confirmed spike."""
     return evaluation.missed_spike_reasons(
-        load_table(spark, data_dir, "ticks"), load_table(spark, data_dir, "spike_labels")
+        load_ticks(spark, data_dir), load_table(spark, data_dir, "spike_labels")
     )
 
 
@@ -79,7 +79,7 @@ FROM rolling WHERE is_spike AND NOT {sql.IS_FLAGGED}"""
 
 def batch_rolling_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that are flagged live but not on history, or the reverse."""
-    return evaluation.batch_rolling_disagreement(load_table(spark, data_dir, "ticks"))
+    return evaluation.batch_rolling_disagreement(load_ticks(spark, data_dir))
 
 
 BATCH_ROLLING_DISAGREEMENT_SQL = f"""
@@ -92,7 +92,7 @@ WHERE (abs(r.z) > 3 + 1e-9) <> (abs(b.z) > 3 + 1e-9)"""
 
 def anomaly_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price had reverted or persisted a minute after each flagged tick."""
-    return evaluation.anomaly_aftermath(load_table(spark, data_dir, "ticks"))
+    return evaluation.anomaly_aftermath(load_ticks(spark, data_dir))
 
 
 ANOMALY_AFTERMATH_SQL = f"""
@@ -115,7 +115,7 @@ def calibrated_thresholds(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """A threshold per symbol that flags about one tick in 200, against the fixed one."""
-    return evaluation.calibrated_thresholds(load_table(spark, data_dir, "ticks"), train_until)
+    return evaluation.calibrated_thresholds(load_ticks(spark, data_dir), train_until)
 
 
 CALIBRATED_THRESHOLDS_SQL = f"""

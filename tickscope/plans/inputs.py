@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.operators.scored import clean_scored, reportable
+from tickscope.sources.splits import read_by_rows
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +11,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `ticks` in tasks sized by rows, for queries that deal it into trailing windows."""
+    return read_by_rows(spark, f"{data_dir}/ticks.parquet")
+
+
 def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `scored_rows` that have a symbol and a readable time, typed."""
     return reportable(clean_scored(load_table(spark, data_dir, "scored_rows")))

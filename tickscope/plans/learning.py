@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickscope.models import clusters, forecast, regimes, spikes
 from tickscope.plans import sql_parts as sql
 from tickscope.plans.evaluation import TRAIN_UNTIL
-from tickscope.plans.inputs import load_table
+from tickscope.plans.inputs import load_table, load_ticks
 from tickscope.sources.scratch import scratch_folder
 
 
@@ -68,4 +68,4 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_aware_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick judged by the volatility of its symbol's regime, and by the fixed rule."""
-    return regimes.regime_aware_alerts(load_table(spark, data_dir, "ticks"))
+    return regimes.regime_aware_alerts(load_ticks(spark, data_dir))

@@ -7,13 +7,13 @@ from tickscope.jobs import score_table
 from tickscope.operators import batches, clipping, drift, scoring
 from tickscope.operators.ticks import TICK_COLUMNS, is_late
 from tickscope.plans import sql_parts as sql
-from tickscope.plans.inputs import load_table
+from tickscope.plans.inputs import load_table, load_ticks
 from tickscope.sources.scratch import scratch_folder
 
 
 def score_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick scored against its symbol's trailing five minutes, however the ticks arrived."""
-    return scoring.score_rolling(load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS))
+    return scoring.score_rolling(load_ticks(spark, data_dir).select(*TICK_COLUMNS))
 
 
 SCORE_ROLLING_SQL = f"""
@@ -45,7 +45,7 @@ FROM baselines"""
 
 def score_prior_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick scored against earlier ticks only, so that a spike cannot hide itself."""
-    scores = scoring.score_prior_window(load_table(spark, data_dir, "ticks"))
+    scores = scoring.score_prior_window(load_ticks(spark, data_dir))
     return scores.select("tick_id", "symbol", "prior_count", "z_score", "is_anomaly")
 
 
@@ -62,7 +62,7 @@ FROM (SELECT *, {sql.Z_SCORE} AS z FROM prior_windows)"""
 
 def repaired_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick with a price fit for charts: a flagged one gives way to the last unflagged one."""
-    return scoring.repair_prices(load_table(spark, data_dir, "ticks").select(*TICK_COLUMNS))
+    return scoring.repair_prices(load_ticks(spark, data_dir).select(*TICK_COLUMNS))
 
 
 REPAIRED_PRICES_SQL = f"""
@@ -102,7 +102,7 @@ def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cusum_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sustained drifts, from cumulative sums of the rolling z-scores."""
-    return drift.cusum_drift_alerts(load_table(spark, data_dir, "ticks"))
+    return drift.cusum_drift_alerts(load_ticks(spark, data_dir))
 
 
 def price_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from tickscope.series.groups import (
 )
 from tickscope.series.ordered import Series
 from tickscope.sources.scratch import materialize
+from tickscope.sources.splits import store_by_rows
 
 STRETCH = "_stretch"
 SPAN = "_span_micros"
@@ -130,9 +131,9 @@ def _in_lanes(
     """
     period = math.gcd(*lengths)
     lanes = F.least(F.ceil(F.col(GROUP_ROWS) / lane_rows), F.lit(period)).alias("_lanes")
-    crowded = materialize(rows.join(census.large, list(keys)).select(*rows.columns, lanes))
+    crowded = rows.join(census.large, list(keys)).select(*rows.columns, lanes)
     lane = _floor_div(F.pmod(instant, period) * F.col("_lanes"), period)
-    return crowded.withColumn("_lane", lane)
+    return store_by_rows(crowded, census.large_rows).withColumn("_lane", lane)
 
 
 def _fold_lanes(
