@@ -125,6 +125,28 @@ def test_medians_and_regimes_meet_their_ticks_in_many_tasks(spark):
     assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 7
 
 
+def test_the_ticks_of_one_busy_minute_meet_their_regime_in_several_tasks(spark):
+    is_busy = F.col("tick_id") % 2 == 0
+    ticks = steady_ticks(spark, 100, 40).withColumn(
+        "symbol", F.when(is_busy, "BUSY").otherwise(F.col("symbol"))
+    )
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "500"}):
+        alerts = regimes.regime_aware_alerts(ticks)
+    assert_same_rows(alerts, regimes.regime_aware_alerts(ticks))
+    # Each task of the join writes one file, and the busy minute has 2,000 ticks.
+    files = alerts.groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 1000
+
+
+def test_minutes_are_counted_and_modelled_in_many_tasks(spark):
+    ticks = steady_ticks(spark, 2000, 1)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}), counted_jobs(spark) as jobs:
+        minutes = regimes.volatility_regimes(ticks).toArrow()
+    assert_same_rows(minutes, regimes.volatility_regimes(ticks))
+    # Counts, medians and models.
+    assert sum(tasks >= 20 for tasks in task_counts(spark, jobs)) >= 3
+
+
 def test_a_back_test_carries_no_free_text_through_its_sorts(spark):
     rows = [(n, "A", 500.0 if n == 20 else 100.0, n == 20) for n in range(30)]
     spiked = table(spark, "seq long, symbol string, price double, is_injected boolean", rows)

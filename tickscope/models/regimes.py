@@ -17,9 +17,17 @@ from tickscope.detector import DEFAULT_DETECTOR, Detector
 from tickscope.functions.times import MINUTE, elapsed, micros, slot_start
 from tickscope.operators.scoring import raw_rolling_scores
 from tickscope.operators.ticks import TICK_COLUMNS, positive_ticks, usable_ticks
-from tickscope.series.groups import Columns, map_groups, spread, spread_join
+from tickscope.series.groups import (
+    Columns,
+    map_groups,
+    shuffles_sized_for,
+    spread,
+    spread_join,
+    tasks_for,
+)
 from tickscope.series.quantiles import medians
 from tickscope.sources.scratch import materialize
+from tickscope.sources.splits import store_by_rows
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +55,8 @@ def volatility_regimes(ticks: DataFrame) -> DataFrame:
     `regime_volatility` is the deviation of one-minute returns in the minute's `regime`, by which
     an alert threshold can be scaled.
     """
-    return _regimes(_minute_prices(ticks))
+    prices = _minute_prices(ticks, ticks.count())
+    return _regimes(prices, prices.count())
 
 
 def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
@@ -58,18 +67,18 @@ def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     stands in. Both rules' alerts per regime are logged.
     """
     ticks = usable_ticks(ticks).select(*TICK_COLUMNS, _minute())
-    prices = materialize(_minute_prices(ticks))
     by_minute = Window.partitionBy("symbol").orderBy("minute_start")
     priced = F.when(F.col("price").isNotNull(), F.struct("minute_start", "price"))
     base = F.last(priced, True).over(by_minute.rowsBetween(Window.unboundedPreceding, -1))
     is_unpriced = F.col("price") <= 0
     unpriced = ticks.where(is_unpriced).select(*_MINUTE_KEYS).distinct()
     tick_count, unpriced_count = ticks.agg(F.count("*"), F.count_if(is_unpriced)).first()
+    prices = _minute_prices(ticks, tick_count)
     minute_count = prices.count() + unpriced_count
     regimes = _regimes(prices, minute_count)
     labelled = spread_join(prices, regimes, _MINUTE_KEYS, "inner", 2 * minute_count)
     all_minutes = spread_join(labelled, unpriced, _MINUTE_KEYS, "full", minute_count)
-    minutes = materialize(
+    minutes = store_by_rows(
         spread(all_minutes, ["symbol"], minute_count).select(
             *_MINUTE_KEYS,
             "regime",
@@ -84,18 +93,20 @@ def regime_aware_alerts(ticks: DataFrame, detector: Detector = DEFAULT_DETECTOR)
     by_regime = F.coalesce(detector.flags(regime_z), by_rule)
     flagged_by = F.when(by_regime & by_rule, "both").when(by_regime, "regime")
     scores = raw_rolling_scores(ticks, detector)
-    alerts = materialize(
-        spread_join(scores, minutes, _MINUTE_KEYS, "inner", tick_count + minute_count).select(
-            *TICK_COLUMNS,
-            "regime",
-            "regime_volatility",
-            "base_price",
-            regime_z.alias("regime_z"),
-            by_regime.alias("regime_alert"),
-            by_rule.alias("fixed_alert"),
-            flagged_by.when(by_rule, "fixed").otherwise("neither").alias("flagged_by"),
-        )
+    # Many minutes can be small enough on disk to be broadcast, and still large in memory.
+    is_small = tasks_for(ticks.sparkSession, tick_count + minute_count) <= 1
+    verdicts = scores.join(minutes if is_small else minutes.hint("merge"), _MINUTE_KEYS).select(
+        *TICK_COLUMNS,
+        "regime",
+        "regime_volatility",
+        "base_price",
+        regime_z.alias("regime_z"),
+        by_regime.alias("regime_alert"),
+        by_rule.alias("fixed_alert"),
+        flagged_by.when(by_rule, "fixed").otherwise("neither").alias("flagged_by"),
     )
+    with shuffles_sized_for(ticks.sparkSession, tick_count + minute_count):
+        alerts = materialize(verdicts)
     for counts in alerts_per_regime(alerts).collect():
         log.info("regime %s: %d ticks, %d alerts by regime, %d by the fixed rule", *counts)
     return alerts
@@ -114,12 +125,16 @@ def _minute() -> Column:
     return slot_start("event_time", MINUTE).alias("minute_start")
 
 
-def _minute_prices(ticks: DataFrame) -> DataFrame:
+def _minute_prices(ticks: DataFrame, tick_count: int) -> DataFrame:
+    """The stored median of the positive prices in each of a symbol's minutes."""
     minutes = positive_ticks(ticks).select("symbol", "price", _minute())
-    return medians(minutes, _MINUTE_KEYS, F.col("price"), "price")
+    # Medians count their groups first, and there can be nearly as many minutes as ticks.
+    with shuffles_sized_for(ticks.sparkSession, tick_count):
+        prices = medians(minutes, _MINUTE_KEYS, F.col("price"), "price")
+    return store_by_rows(prices)
 
 
-def _regimes(prices: DataFrame, row_count: int = 0) -> DataFrame:
+def _regimes(prices: DataFrame, row_count: int) -> DataFrame:
     return map_groups(
         prices,
         ["symbol"],

@@ -63,7 +63,7 @@ def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's minutes labelled calm or turbulent by a hidden Markov model."""
-    return regimes.volatility_regimes(load_table(spark, data_dir, "ticks"))
+    return regimes.volatility_regimes(load_ticks(spark, data_dir))
 
 
 def regime_aware_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Operators count their groups first and give the large ones a plan that spreads t
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickscope.session import session_settings
 from tickscope.sources.scratch import MAX_LOOKUP_ROWS, broadcast_or_store, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tickscope.maxGroupRows"
@@ -26,6 +28,8 @@ GROUP_ROWS = "_group_rows"
 _DEFAULT_MAX_GROUP_ROWS = 250_000
 _DEFAULT_ROWS_PER_TASK = 500_000
 _CHUNK_ROWS = 50_000
+# Hardly any row is compressed to fewer bytes than this in a shuffle.
+_LEAST_ROW_BYTES = 4
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray]
 
@@ -66,6 +70,29 @@ def spread_join(
     return left.join(right, list(keys), how)
 
 
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Give the jobs that run inside the block enough partitions for `row_count` rows.
+
+    Unlike `spread`, this leaves Spark free to aggregate before it shuffles, and to divide a join's
+    busy key among several tasks.
+    """
+    tasks = tasks_for(spark, row_count)
+    if tasks <= 1:
+        return nullcontext()
+    least_bytes = str(_LEAST_ROW_BYTES * rows_per_task(spark))
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # A join's partition is cut into average ones once it is twice the median.
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": least_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": least_bytes,
+    }
+    return session_settings(spark, settings)
+
+
 @dataclass(frozen=True)
 class Census:
     """What `large_groups` finds, and how many rows the small and the large groups have in all."""
